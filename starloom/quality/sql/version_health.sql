@@ -1,0 +1,15 @@
+-- uses: scd2_product_history, scd2_customer_history
+WITH versions AS (
+    SELECT *, count_if(is_current) OVER (PARTITION BY dimension, origin, id) AS current_versions
+    FROM (
+        SELECT 'product' AS dimension, origin, product_id AS id, valid_to, is_current
+        FROM scd2_product_history
+        UNION ALL
+        SELECT 'customer', origin, customer_id, valid_to, is_current FROM scd2_customer_history
+    )
+)
+SELECT dimension, origin, count(DISTINCT id) AS members, count(*) AS versions,
+       count(DISTINCT id) FILTER (current_versions <> 1) AS without_one_current,
+       count(valid_to) FILTER (is_current) AS current_with_end,
+       count(*) FILTER (NOT is_current AND valid_to IS NULL) AS closed_without_end
+FROM versions GROUP BY ALL
