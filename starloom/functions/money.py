@@ -14,46 +14,23 @@ FRACTION = "decimal(5,4)"
 # A single-precision float carries six reliable decimal digits.
 FLOAT_DIGITS = 6
 
-# Widest types whose product with an AMOUNT or a RATE stays exact within Spark's 38 digits.
-_WITH_FRACTION = "decimal(23,17)"
-_WHOLE = "decimal(23,0)"
-_FINEST_PLACE = 17
+# Types for floats, whose product with a RATE or an AMOUNT stays within Spark's 38 digits. A price
+# loses no digit that could affect a cent at any rate from 0.001 to 500.
+FLOAT_PRICE = "decimal(25,10)"
+FLOAT_FRACTION = "decimal(21,20)"
 
 
-def _rounded_to_float_digits(value: str) -> tuple[Column, Column, Column]:
-    """Whether the float has reliable decimal places, and its decimal value in either case.
-
-    The usual case scales the float to a six-digit integer, which is exact in double precision.
-    Only huge values take the slower way through text.
-    """
-    magnitude = f"floor(log10(greatest(abs({value}), 1e-30d)))"
-    places = f"int(least({FLOAT_DIGITS - 1} - {magnitude}, {_FINEST_PLACE}))"
-    digits = f"bigint({value} * pow(10, {places}) + 0.5d * signum({value}))"
-    units = ", ".join(f"1e-{place}BD" for place in range(1, _FINEST_PLACE + 1))
-    fractional = f"cast({digits} as decimal(7,0)) * element_at(array({units}), {places})"
-    whole = f"format_string('%.{FLOAT_DIGITS - 1}e', double({value}))"
-    return (
-        F.expr(f"abs({value}) < 1e{FLOAT_DIGITS - 1}d"),
-        F.expr(f"cast({fractional} as {_WITH_FRACTION})"),
-        F.expr(f"try_cast({whole} as {_WHOLE})"),
-    )
-
-
-def float_times(value: str, factor: Column, result_type: str) -> Column:
-    """The float column ``value``, read as six significant digits, times a decimal ``factor``.
+def float_decimal(value: str, result_type: str) -> Column:
+    """The float column ``value`` as a decimal of six significant digits.
 
-    A float stores 32.38 as 32.380001; reading six digits restores what was typed in. The product
-    is rounded once, to ``result_type``, and is null if it is not finite or does not fit.
+    A float stores 32.38 as 32.380001; reading six digits restores what was typed in. The result
+    is null if the value is not finite or does not fit. Scaling a float by a power of ten is exact
+    in double precision, so no digit is rounded twice.
     """
-    has_places, fractional, whole = _rounded_to_float_digits(value)
-    return F.when(has_places, (fractional * factor).try_cast(result_type)).when(
-        ~has_places, (whole * factor).try_cast(result_type)
-    )
-
-
-def float_decimal(value: str, result_type: str) -> Column:
-    """The float column ``value``, read as six significant digits and rounded to the type."""
-    return float_times(value, F.expr("1BD"), result_type)
+    places = f"({FLOAT_DIGITS - 1}d - floor(log10(greatest(abs({value}), 1e-30d))))"
+    up, down = (f"pow(10, greatest({sign}{places}, 0))" for sign in "+-")
+    digits = f"signum({value}) * floor(abs({value}) * {up} / {down} + 0.5d)"
+    return F.expr(f"try_cast({digits} * {down} / {up} AS {result_type})")
 
 
 def total(amount: str) -> Column:

@@ -33,6 +33,21 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def attach_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Left-join two tables that both grow with the data, such as lines to their headers.
+
+    Neither is ever broadcast. The result stays partitioned by the integer ``key``, so removing
+    copies or counting parents afterwards needs no further shuffle. By default Spark would give
+    up splitting a hot parent for the sake of that; the session is told to split it regardless
+    and to shuffle again in that case. Computing the parents' key gives them a shuffle of their
+    own, which splitting needs too.
+    """
+    children.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    others = [column for column in parents.columns if column != key]
+    keyed = parents.selectExpr(f"{key} + 0 AS _parent", *others).hint("merge")
+    return children.join(keyed, F.expr(f"{key} = _parent"), "left").drop("_parent")
+
+
 def used_members(
     dimension: DataFrame, key: str, fact: DataFrame, roles: Sequence[str]
 ) -> DataFrame:

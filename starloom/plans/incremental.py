@@ -89,7 +89,7 @@ def load_months(sources: Sources, store: Store, last_month: str | None = None) -
     star = DerivedStar(sources)
     screening = retail_sales(sources.substitute({RETAIL_LINES: lines, RETAIL_SALES: headers}), star)
     history = of_origin(star.history(PRODUCT), RETAIL)
-    tables = feed.write(_in_batches(screening, history, months), partition_by=["batch"])
+    tables = feed.write(_in_batches(screening, history, months))
     batches = literal_rows(sources.spark, [(month,) for month in months], "batch string")
     tables[LOADED_BATCHES] = store.appended(LOADED_BATCHES, store.write(LOADED_BATCHES, batches))
     store.publish(tables)

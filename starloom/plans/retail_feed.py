@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.sources.store import Store, Table
 from starloom.warehouse.facts import resubmitted_lines
-from starloom.warehouse.screening import ACCEPTED, NO_HEADER, REJECT_COLUMNS, Screening
+from starloom.warehouse.screening import ACCEPTED, NO_HEADER, REJECT_COLUMNS, REJECTED, Screening
+
+WAITING = "waiting"
 
 
 @dataclass(frozen=True)
@@ -41,14 +43,15 @@ class RetailFeed:
             return lines
         return lines.unionByName(resubmitted_lines(self.store.read(self.waiting)))
 
-    def write(self, screening: Screening, partition_by: Sequence[str] = ()) -> dict[str, Table]:
+    def write(self, screening: Screening) -> dict[str, Table]:
         """Write a screened batch in one pass; returns the three tables, ready to publish."""
-        labelled = screening.labelled()
-        written = self.store.write(self.fact, labelled, ["outcome", *partition_by])
-        accepted = written.part(f"outcome = '{ACCEPTED}'", labelled.drop("outcome", "reject").columns)
-        rejected = written.part(f"outcome NOT IN ('{ACCEPTED}', '{NO_HEADER}')", REJECT_COLUMNS)
+        outcome = F.expr(f"if(reject.reason = '{NO_HEADER}', '{WAITING}', outcome)")
+        lines = screening.labelled().withColumn("outcome", outcome)
+        written = self.store.write(self.fact, lines, partition_by=["outcome"])
+        accepted = written.part(f"outcome = '{ACCEPTED}'", lines.drop("outcome", "reject").columns)
+        rejected = written.part(f"outcome = '{REJECTED}'", REJECT_COLUMNS)
         return {
             self.fact: self.store.appended(self.fact, accepted),
             self.rejected: self.store.appended(self.rejected, rejected),
-            self.waiting: written.part(f"outcome = '{NO_HEADER}'", REJECT_COLUMNS),
+            self.waiting: written.part(f"outcome = '{WAITING}'", REJECT_COLUMNS),
         }

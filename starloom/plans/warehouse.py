@@ -36,7 +36,7 @@ from starloom.warehouse.model import (
     Dimension,
     Fact,
 )
-from starloom.warehouse.screening import ACCEPTED, REJECT_COLUMNS
+from starloom.warehouse.screening import ACCEPTED, REJECT_COLUMNS, REJECTED
 from starloom.warehouse.star import Star, StoredStar
 
 FACT_PARTITIONS = ("origin", "year")
@@ -98,13 +98,13 @@ def _write_fact(sources: Sources, store: Store, star: Star, fact: Fact) -> dict[
     labelled = stack(feed(sources, star).labelled() for feed in FEEDS[fact].values()).select(
         digest_key(fact.grain).alias(fact.surrogate),
         "*",
-        F.expr(f"int({fact.links[0].column} div 10000) AS year"),
+        F.expr(f"if(reject IS NULL, int({fact.links[0].column} div 10000), NULL) AS year"),
     )
     written = write_described(store, fact, labelled, partition_by=["outcome", *FACT_PARTITIONS])
     columns = labelled.drop("outcome", "reject").columns
     return {
         stored_name(fact): written.part(f"outcome = '{ACCEPTED}'", columns),
-        stored_name(fact, QUARANTINE): written.part(f"outcome <> '{ACCEPTED}'", REJECT_COLUMNS),
+        stored_name(fact, QUARANTINE): written.part(f"outcome = '{REJECTED}'", REJECT_COLUMNS),
     }
 
 

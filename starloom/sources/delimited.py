@@ -79,29 +79,30 @@ def _data_lines(downloads: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _field_texts(layout: Layout) -> tuple[Column, dict[str, Column]]:
-    """Whether a line has the layout's number of fields, and each field's text or null."""
+def _with_field_texts(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add whether a line ``has_all_fields``, and each field's text, null if it is empty."""
     field_pattern = _QUOTABLE_FIELD if layout.quotable else _PLAIN_FIELD
     pattern = rf"\A{';'.join([field_pattern] * len(layout.fields))}\z"
-    texts = {}
+    columns = [F.col("line").rlike(pattern).alias("has_all_fields")]
     for position, field in enumerate(layout.fields, start=1):
         text = F.regexp_extract("line", pattern, position)
         if layout.quotable:
-            inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+            inner = F.regexp_replace(F.regexp_extract(text, r'(?s)"(.*)"', 1), '""', '"')
             text = F.when(text.startswith('"'), inner).otherwise(text)
-        texts[field.name] = F.nullif(text, F.lit(""))
-    return F.col("line").rlike(pattern), texts
+        columns.append(F.nullif(text, F.lit("")).alias(field.name))
+    # Filters stop at a generator; through a projection they would each match the pattern anew.
+    return lines.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def read_files(downloads: DataFrame, layout: Layout) -> Parsed:
     """One typed row per key from all files of a kind; a later file, then a later line, wins."""
-    has_all_fields, texts = _field_texts(layout)
-    reason = F.when(~has_all_fields, "wrong_fields")
+    reason = F.when(~F.col("has_all_fields"), "wrong_fields")
     for field in layout.fields:
         text = F.col(field.name)
         is_given = F.lit(True) if field.required else text.isNotNull()
         reason = reason.when(is_given & field.convert(text).isNull(), f"bad_{field.name}")
-    lines = _data_lines(downloads, layout.kind).withColumns(texts).withColumn("reason", reason)
+    lines = _with_field_texts(_data_lines(downloads, layout.kind), layout)
+    lines = lines.withColumn("reason", reason)
 
     position = ["file_id", "line_number"]
     typed = [field.convert(F.col(field.name)).alias(field.name) for field in layout.fields]

@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
-from starloom.functions.money import AMOUNT, FRACTION, PRICE, RATE, float_decimal, float_times
-from starloom.operators.joins import lookup
+from starloom.functions.money import (
+    AMOUNT,
+    FLOAT_FRACTION,
+    FLOAT_PRICE,
+    FRACTION,
+    PRICE,
+    RATE,
+    float_decimal,
+)
+from starloom.operators.joins import attach_parents, lookup
 from starloom.sources.schemas import (
     EXPORT,
     EXPORT_LINES,
@@ -105,14 +113,13 @@ def _with_local_amounts(lines: DataFrame) -> DataFrame:
 def _with_converted_amounts(lines: DataFrame) -> DataFrame:
     """Amounts for a price in USD, rounded to cents step by step so that they add up exactly."""
     return (
-        lines.withColumn("unit_price", float_times("source_price", F.col("rate"), PRICE))
-        .selectExpr("*", f"try_cast(quantity * unit_price AS {AMOUNT}) AS gross")
-        .withColumns(
-            {
-                "discount_pct": float_decimal("source_discount", FRACTION),
-                "discount": float_times("source_discount", F.col("gross"), AMOUNT),
-            }
+        lines.selectExpr(
+            "*",
+            f"try_cast(exact_price * rate AS {PRICE}) AS unit_price",
+            f"try_cast(exact_discount AS {FRACTION}) AS discount_pct",
         )
+        .selectExpr("*", f"try_cast(quantity * unit_price AS {AMOUNT}) AS gross")
+        .selectExpr("*", f"try_cast(gross * exact_discount AS {AMOUNT}) AS discount")
         .selectExpr("*", f"try_cast(gross - discount AS {AMOUNT}) AS net")
     )
 
@@ -143,7 +150,9 @@ def retail_sales(sources: Sources, star: Star) -> Screening:
         "vlr_unitario AS source_price",
         "loaded_at",
     )
-    lines = lookup(lines.dropDuplicates(["line_id"]), _retail_headers(sources, star), "order_id")
+    lines = attach_parents(lines, _retail_headers(sources, star), "order_id")
+    # Copies of a line share its order, so they are removed within the join's partitions.
+    lines = lines.dropDuplicates(["order_id", "line_id"])
     return Screening(
         "retail",
         _with_local_amounts(_bind(lines, star, PRODUCT, RETAIL)),
@@ -229,7 +238,16 @@ def export_sales(sources: Sources, star: Star) -> Screening:
         "unit_price AS source_price",
         "discount AS source_discount",
     )
-    lines = lookup(lines, _bind(_export_orders(sources, star), star, SELLER, EXPORT), "order_id")
+    # Converted ahead of the shuffle: behind it, Catalyst would repeat the conversion in every
+    # rule, and the generated method would grow too long for the JVM to compile.
+    lines = lines.withColumns(
+        {
+            "exact_price": float_decimal("source_price", FLOAT_PRICE),
+            "exact_discount": float_decimal("source_discount", FLOAT_FRACTION),
+        }
+    )
+    orders = _bind(_export_orders(sources, star), star, SELLER, EXPORT)
+    lines = attach_parents(lines, orders, "order_id")
     return Screening(
         "export",
         _with_converted_amounts(_bind(lines, star, PRODUCT, EXPORT)),
@@ -326,7 +344,7 @@ def deliveries(sources: Sources, star: Star) -> Screening:
         sources.read(EXPORT_LINES).groupBy("order_id").agg(F.expr("int(count(*)) AS item_count"))
     )
     orders = _bind(_export_orders(sources, star), star, CARRIER, EXPORT)
-    orders = orders.withColumn("freight", float_times("source_freight", F.col("rate"), AMOUNT))
+    orders = orders.withColumn("exact_freight", float_decimal("source_freight", FLOAT_PRICE))
     return Screening(
         "deliveries",
         orders.join(item_counts, "order_id", "left"),
@@ -340,7 +358,7 @@ def deliveries(sources: Sources, star: Star) -> Screening:
             _if_known(CARRIER),
             *star.surrogates(CUSTOMER, CARRIER),
             *(star.surrogates(LOCALITY) or _CITY_LOCALITY),
-            "freight",
+            f"try_cast(exact_freight * rate AS {AMOUNT}) AS freight",
             "item_count",
             "datediff(ship_date, order_date) AS lead_days",
         ],

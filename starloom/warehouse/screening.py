@@ -7,7 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# What becomes of a record.
 ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+# Why a record is rejected.
 NO_HEADER = "no_header"
 BAD_DATE = "bad_date"
 NO_RATE = "no_rate"
@@ -16,13 +20,7 @@ NO_PRODUCT = "no_product"
 BAD_AMOUNT = "bad_amount"
 
 # The columns of a quarantine table, as selected from ``Screening.labelled``.
-REJECT_COLUMNS = (
-    "reject.fact AS fact",
-    "reject.record_id AS record_id",
-    "reject.product_id AS product_id",
-    "outcome AS reason",
-    "reject.source_values AS source_values",
-)
+REJECT_COLUMNS = ("reject.*",)
 
 
 @dataclass(frozen=True)
@@ -41,30 +39,42 @@ class Screening:
     record_id: str
     source_values: Sequence[str]
 
+    @property
+    def _reason(self) -> str:
+        """SQL for the first rule that a row breaks, null if it breaks none."""
+        cases = [f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in self.rules.items()]
+        return f"CASE {' '.join(cases)} END"
+
+    @property
+    def _reject_columns(self) -> list[str]:
+        return [
+            f"'{self.name}' AS fact",
+            f"{self.record_id} AS record_id",
+            "product_id" if "product_id" in self.columns else "bigint(NULL) AS product_id",
+            "reason",
+            f"to_json(struct({', '.join(self.source_values)})) AS source_values",
+        ]
+
     def accepted(self) -> DataFrame:
-        """The fact's rows. As a conjunction, the rules can be pushed into joins and scans."""
-        condition = " AND ".join(f"({rule})" for rule in self.rules.values())
-        return self.candidates.where(condition).selectExpr(*self.columns)
+        """The fact's rows.
+
+        The rules form one condition, not a conjunction that Catalyst could take apart to turn
+        the lookups into inner joins. In a left join the facts can never be the broadcast side.
+        """
+        return self.candidates.where(f"{self._reason} IS NULL").selectExpr(*self.columns)
 
     def labelled(self) -> DataFrame:
-        """Every candidate with its ``outcome`` and, unless that is 'accepted', its ``reject``.
+        """Every candidate with its ``outcome`` and, if it is rejected, its ``reject`` record.
 
         Written partitioned by outcome, this stores fact and quarantine in a single pass.
         """
-        cases = " ".join(
-            f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in self.rules.items()
-        )
-        product_id = "product_id" if "product_id" in self.columns else "bigint(NULL)"
-        values = f"to_json(struct({', '.join(self.source_values)}))"
-        reject = (
-            f"struct('{self.name}' AS fact, {self.record_id} AS record_id, "
-            f"{product_id} AS product_id, {values} AS source_values)"
-        )
-        judged = self.candidates.selectExpr("*", f"CASE {cases} ELSE '{ACCEPTED}' END AS outcome")
-        return judged.selectExpr(
-            *self.columns, "outcome", f"if(outcome <> '{ACCEPTED}', {reject}, NULL) AS reject"
+        return self.candidates.selectExpr("*", f"{self._reason} AS reason").selectExpr(
+            *self.columns,
+            f"if(reason IS NULL, '{ACCEPTED}', '{REJECTED}') AS outcome",
+            f"if(reason IS NULL, NULL, struct({', '.join(self._reject_columns)})) AS reject",
         )
 
     def rejected(self) -> DataFrame:
         """The records that are left out, each with its reason and source values."""
-        return self.labelled().where(f"outcome <> '{ACCEPTED}'").selectExpr(*REJECT_COLUMNS)
+        judged = self.candidates.selectExpr("*", f"{self._reason} AS reason")
+        return judged.where("reason IS NOT NULL").selectExpr(*self._reject_columns)
