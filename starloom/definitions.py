@@ -7,6 +7,7 @@ two. A file reads the source tables by name, and other results after a ``-- uses
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from pathlib import Path
 
 _USES = "-- uses:"
@@ -19,8 +20,8 @@ class SqlDefinitions:
         roots = (Path(__file__).parent, *folders)
         self._files = {file.stem: file for root in roots for file in root.rglob("*.sql")}
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._files
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._files)
 
     def text(self, name: str) -> str:
         return self._files[name].read_text(encoding="utf-8")

@@ -41,14 +41,15 @@ def rebuild_history(
 ) -> DataFrame:
     """All versions that dated extracts imply; a member has one state per date.
 
-    An extract opens a version if a tracked column differs from the extract before. Copies are
-    merged before the window, which therefore sees at most one row per member and day.
+    An extract opens a version if a tracked column differs from the extract before, and gives it
+    all its attributes. Copies are merged before the window, which therefore sees at most one row
+    per member and day.
     """
+    attributes = [column for column in extracts.columns if column not in (*key, observed_on)]
     timeline = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {observed_on})"
     state = f"struct({', '.join(tracked)})"
     return (
-        extracts.select(*key, observed_on, *tracked)
-        .distinct()
+        extracts.distinct()
         .selectExpr("*", f"{state} IS DISTINCT FROM lag({state}) {timeline} AS _opens")
         .where("_opens")
         .selectExpr(
@@ -57,7 +58,7 @@ def rebuild_history(
         .selectExpr(
             *key,
             "version",
-            *tracked,
+            *attributes,
             f"if(version = 1, DATE '{BEGINNING_OF_TIME}', {observed_on}) AS valid_from",
             "date_sub(_next, 1) AS valid_to",
             "_next IS NULL AS is_current",

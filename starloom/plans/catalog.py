@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import literal_rows
 from starloom.plans.marts import ensure_marts, stored_row_counts
+from starloom.session import run_concurrently
 from starloom.sources.store import Store, Table
 from starloom.sources.tables import Sources
 from starloom.warehouse.dictionary import LAYERS
@@ -25,7 +28,7 @@ def describe_tables(store: Store) -> DataFrame:
             position,
             column.name,
             column.dataType.simpleString(),
-            column.metadata.get("comment"),
+            table.comments[column.name],
             table.description,
         )
         for name, table in tables.items()
@@ -40,6 +43,53 @@ def describe_tables(store: Store) -> DataFrame:
     return listed.join(F.broadcast(stored_row_counts(store, tables)), ["layer", "table_name"])
 
 
+def list_tables(store: Store) -> DataFrame:
+    """Every published table with its format and each folder that holds rows of it."""
+    folders = [
+        (name, table.format, path, table.condition)
+        for name, table in sorted(store.tables().items())
+        for path in store.paths(table)
+    ]
+    return literal_rows(
+        store.spark, folders, "table_name string, format string, folder string, partitions string"
+    )
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _create_view(store: Store, name: str, table: Table) -> None:
+    rows = store.scan(table)
+    names = ", ".join(f"{c} COMMENT {_quoted(table.comments[c])}" for c in rows.columns)
+    if rows.isEmpty():
+        # A partitioned table without rows has no file that its schema could come from.
+        nulls = ", ".join(f"cast(NULL AS {dtype}) AS {column}" for column, dtype in rows.dtypes)
+        query = f"SELECT {nulls} WHERE false"
+    else:
+        query = " UNION ALL ".join(
+            f"SELECT {', '.join(rows.columns)} FROM parquet.`{path}` WHERE {table.condition or 'true'}"
+            for path in store.paths(table)
+        )
+    comment = _quoted(table.description)
+    store.spark.sql(f"CREATE OR REPLACE VIEW {name} ({names}) COMMENT {comment} AS {query}")
+
+
+def register_views(store: Store) -> None:
+    """Point one catalog view per warehouse and mart table at its currently published files.
+
+    The databases get folders of their own, so dropping one never touches stored rows.
+    """
+    tables = _documented_tables(store)
+    for layer in sorted({name.split(".")[0] for name in tables}):
+        store.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT {_quoted(LAYERS[layer])} "
+            f"LOCATION {_quoted(f'{store.root}/_catalog/{layer}')}"
+        )
+    jobs = {name: partial(_create_view, store, name, table) for name, table in tables.items()}
+    run_concurrently(store.spark, jobs)
+
+
 def data_dictionary(
     spark: SparkSession, source_dir: str, store_dir: str | None = None
 ) -> DataFrame:

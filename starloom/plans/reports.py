@@ -35,7 +35,7 @@ SEGMENT_MEMBERS = "07b_clientes_segmentados"
 FORECAST = "08_previsao"
 
 
-def volume_overview(store: Store) -> DataFrame:
+def table_volumes(store: Store) -> DataFrame:
     """Row counts of the calendar and of every fact, in the warehouse and in its mart."""
     names = [stored_name(table) for table in (*FACTS, DAY)]
     names += [stored_name(mart.fact, mart.name) for mart in MARTS]
@@ -49,7 +49,7 @@ def _single_reports(store: Store) -> dict[str, Callable[[], DataFrame]]:
         StoredStar(store, mart.name) for mart in (SALES_MART, SUPPLY_MART, LOGISTICS_MART)
     )
     return {
-        "00_visao_geral": lambda: volume_overview(store).orderBy("name"),
+        "00_visao_geral": lambda: table_volumes(store).orderBy("name"),
         "01_evolucao_mensal": lambda: sales.monthly_revenue(warehouse).orderBy("period", "origin"),
         "02_top_produtos": lambda: sales.top_products_by_revenue(selling),
         "03_faturamento_uf": lambda: sales.revenue_by_state(selling),
@@ -106,6 +106,15 @@ def export_reports(store: Store) -> list[str]:
     return sorted(name for name in tables if name != HEADLINES)
 
 
+def volume_overview(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The size of the calendar and of each fact in the warehouse and in its mart."""
+    store = Store.at(spark, store_dir)
+    ensure_marts(Sources(spark, source_dir), store)
+    return table_volumes(store)
+
+
 def analysis_report_export(
     spark: SparkSession, source_dir: str, store_dir: str | None = None
 ) -> DataFrame:

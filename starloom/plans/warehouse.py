@@ -98,7 +98,7 @@ def _write_fact(sources: Sources, store: Store, star: Star, fact: Fact) -> dict[
     labelled = stack(feed(sources, star).labelled() for feed in FEEDS[fact].values()).select(
         digest_key(fact.grain).alias(fact.surrogate),
         "*",
-        F.expr(f"if(reject IS NULL, int({fact.links[0].column} div 10000), NULL) AS year"),
+        F.expr(f"if(reject IS NULL, int({fact.day_key} div 10000), NULL) AS year"),
     )
     written = write_described(store, fact, labelled, partition_by=["outcome", *FACT_PARTITIONS])
     columns = labelled.drop("outcome", "reject").columns

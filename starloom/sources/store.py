@@ -64,6 +64,11 @@ class Table:
     key: Sequence[str] = ()
     sequence: str | None = None
 
+    @property
+    def comments(self) -> dict[str, str | None]:
+        """Every written column with its comment. Unlike the files, this has partition columns."""
+        return {field["name"]: field["metadata"].get("comment") for field in self.schema["fields"]}
+
     def part(self, condition: str | None, columns: Iterable[str]) -> Table:
         """A table made of some partitions and columns of this one."""
         return replace(self, condition=condition, columns=list(columns))

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, easter_sunday
@@ -114,12 +114,12 @@ def day_dimension(spark: SparkSession, first: date = FIRST_DAY, last: date = LAS
     )
 
 
-def calendar_profile(days: DataFrame) -> DataFrame:
-    """One row with the calendar's span and its numbers of holidays and optional days."""
-    return days.selectExpr(
-        "count(*) AS days",
-        "min(calendar_date) AS first_day",
-        "max(calendar_date) AS last_day",
-        "count_if(is_holiday) AS holidays",
-        "count_if(is_optional_day) AS optional_days",
-    )
+def calendar_census() -> list[Column]:
+    """Aggregates over days: how many, their span, and the holidays and optional days among them."""
+    return [
+        F.count("*").alias("days"),
+        F.min("calendar_date").alias("first_day"),
+        F.max("calendar_date").alias("last_day"),
+        F.count_if("is_holiday").alias("holidays"),
+        F.count_if("is_optional_day").alias("optional_days"),
+    ]

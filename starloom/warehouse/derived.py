@@ -64,7 +64,8 @@ class DerivedStar(Star):
 
     def history(self, dimension: Dimension) -> DataFrame:
         extracts = MEMBER_BUILDERS[dimension](self.sources, dimensions.every_extract)
-        return rebuild_history(extracts, dimension.natural, dimension.tracked, EXTRACTED_ON)
+        tracked = extracts.selectExpr(*dimension.natural, EXTRACTED_ON, *dimension.tracked)
+        return rebuild_history(tracked, dimension.natural, dimension.tracked, EXTRACTED_ON)
 
     def surrogates(self, *dimensions: Dimension) -> list[str]:
         return []

@@ -81,13 +81,19 @@ class Link:
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact. ``grain`` identifies a row, and the first link is the date it is filed under."""
+    """A fact. ``grain`` identifies a row, and the ``required`` columns are never null."""
 
     table: str
     surrogate: str
     grain: tuple[str, ...]
     links: tuple[Link, ...]
     main_measure: str
+    required: tuple[str, ...]
+
+    @property
+    def day_key(self) -> str:
+        """The date role under which a row is filed."""
+        return self.links[0].column
 
     @property
     def dimensions(self) -> tuple[Dimension, ...]:
@@ -111,6 +117,7 @@ SALES = Fact(
         Link("seller_sk", SELLER, optional=True),
     ),
     main_measure="net",
+    required=("order_id", "currency", "quantity", "unit_price", "gross", "discount", "net"),
 )
 PURCHASES = Fact(
     "fato_compras",
@@ -123,6 +130,7 @@ PURCHASES = Fact(
         Link("supplier_sk", SUPPLIER, optional=True),
     ),
     main_measure="gross",
+    required=("purchase_id", "quantity", "unit_cost", "gross"),
 )
 DELIVERIES = Fact(
     "fato_entregas",
@@ -136,6 +144,7 @@ DELIVERIES = Fact(
         Link("carrier_sk", CARRIER, optional=True),
     ),
     main_measure="freight",
+    required=("order_id",),
 )
 FACTS = (SALES, PURCHASES, DELIVERIES)
 

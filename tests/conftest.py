@@ -1,9 +1,12 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from starloom.plans.rebuild import full_load
 from starloom.session import build_session
+from starloom.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.support import Dataset, write_sources
 
@@ -21,6 +24,32 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep Spark from merging the partitions of a small shuffle into one."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture(scope="session")
 def sample(spark):
     """Realistic source tables."""
@@ -42,3 +71,16 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def dataset(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def loaded(spark, tmp_path_factory):
+    """The store after a full load of a dataset. Tests that alter its rows take a ``branch``."""
+
+    @cache
+    def load(dataset):
+        store = Store(spark, str(tmp_path_factory.mktemp("loaded")))
+        dataset.check("full_load", full_load(spark, dataset.folder, store.root))
+        return store
+
+    return load

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import math
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from starloom.definitions import SqlDefinitions
 from starloom.sources.schemas import SOURCE_TABLES, SourceTable
+from starloom.sources.store import Store
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
@@ -108,6 +110,13 @@ def write_sources(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def branch(store: Store) -> Store:
+    """A store that starts with the tables of another and can be changed by itself."""
+    copy = store.draft(uuid.uuid4().hex)
+    copy.publish(store.tables())
+    return copy
+
+
 def public_functions(module: ModuleType) -> dict[str, Callable]:
     return {
         name: function
