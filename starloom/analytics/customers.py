@@ -61,8 +61,9 @@ def customer_reach(star: Star) -> DataFrame:
         F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
         F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"),
     )
+    periods = F.array(month_label("month_key"), F.lit(ALL_PERIODS))
     return (
-        months.withColumn("period", F.explode(F.array(month_label("month_key"), F.lit(ALL_PERIODS))))
+        months.withColumn("period", F.explode(periods))
         .groupBy("origin", "category", "period")
         .agg(
             F.sum("sale_lines").alias("sale_lines"),

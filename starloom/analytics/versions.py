@@ -51,7 +51,10 @@ def sales_by_income_band(star: Star) -> DataFrame:
     """Retail sales by the customer's income band on the day of the sale and the band now."""
     newest_first = Window.partitionBy(*CUSTOMER.natural).orderBy(F.desc("version"))
     history = of_origin(star.history(CUSTOMER), RETAIL).withColumns(
-        {"band_at_sale": F.col("income_band"), "band_now": F.first("income_band").over(newest_first)}
+        {
+            "band_at_sale": F.col("income_band"),
+            "band_now": F.first("income_band").over(newest_first),
+        }
     )
     days = _daily_sales(star.fact(SALES, RETAIL), "customer_id")
     return (
@@ -76,8 +79,9 @@ def versions_in_use(star: Star) -> DataFrame:
         star.history(d).selectExpr("*", f"'{d.name}' AS dimension", f"{d.source_id} AS member_id")
         for d in VERSIONED_DIMENSIONS
     )
+    days = _daily_sales(lines, *member)
     members = (
-        with_version_on(_daily_sales(lines, *member), history, member, "day", "version", "is_current")
+        with_version_on(days, history, member, "day", "version", "is_current")
         .groupBy(*member)
         .agg(
             F.count_distinct("version").alias("versions"),

@@ -86,10 +86,11 @@ COMMANDS = {**JOBS, "analyse": analyse, "sql": sql, "tables": tables, "show": sh
 _ARGUMENTS = {
     "source_dir": ("source_dir", {"help": "folder with one <table>.parquet per source table"}),
     "store": ("store", {"help": "root folder of the stored tables"}),
-    "analysis": ("analysis", {"choices": list(ANALYSES), "metavar": "analysis", "help": "%(choices)s"}),
+    "analysis": ("analysis", {"choices": list(ANALYSES), "metavar": "name", "help": "%(choices)s"}),
     "statement": ("statement", {"help": "a Spark SQL query"}),
     "table": ("table", {"help": "<layer>.<table>"}),
     "store_dir": ("--store", {"help": "root folder of the stored tables; a trial run without"}),
+    "report_dir": ("--reports", {"help": "folder for the reports; by default the store"}),
     "layer": ("--layer", {"choices": list(LAYERS), "help": "the warehouse or a mart"}),
     "effective": ("--effective", {"type": date.fromisoformat, "help": "first day of new versions"}),
     "add_new_members": ("--add-new", {"action": "store_true", "help": "also add unknown members"}),
@@ -104,7 +105,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        headline = description.splitlines()[0]
+        command = commands.add_parser(name, help=headline, description=description)
         for parameter in list(inspect.signature(function).parameters)[1:]:
             flag, settings = _ARGUMENTS[parameter]
             if flag.startswith("--"):

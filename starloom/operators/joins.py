@@ -1,4 +1,10 @@
-"""Many-to-one joins that hold up when one key dominates the large side."""
+"""Many-to-one joins that hold up when one key has a large share of the rows.
+
+Adaptive execution measures every shuffle partition, splits an oversized one over many tasks and
+hands each of them the matching part of the other side. That is salting by measured sizes, for
+exactly the keys that need it. But Spark silently skips it if a side inherits its partitioning
+from an earlier step, or if a later step wants to inherit the join's. The joins here rule both out.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _always_split_hot_keys(rows: DataFrame) -> None:
+    """Have the session split a hot key even if a later step must then shuffle again."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -19,11 +30,11 @@ def lookup(
     """Join ``rows`` to a ``table`` in which at most one row has their key and meets ``where``.
 
     Nothing is broadcast by force: Spark broadcasts ``table`` only if it is below the session's
-    size threshold. Beyond it both sides are shuffled, and adaptive execution splits a hot key of
-    ``rows`` over many tasks. It only does so when the join has shuffles of its own, not when it
-    inherits the partitioning of an aggregate before it or hands it to one after it. Joining on
-    the key's hash as well as the key makes sure of that without changing the result.
+    size threshold, and shuffles both sides beyond it. Joining on the key's hash as well changes no
+    result, but gives ``table`` a shuffle of its own while Catalyst still sees that its key is
+    unique, and so drops a left lookup whose columns nobody uses.
     """
+    _always_split_hot_keys(rows)
     key = [on] if isinstance(on, str) else list(on)
     renamed = {column: f"_matched_{column}" for column in key}
     equals = "<=>" if null_safe else "="
@@ -38,12 +49,10 @@ def attach_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFra
     """Left-join two tables that both grow with the data, such as lines to their headers.
 
     Neither is ever broadcast. The result stays partitioned by the integer ``key``, so removing
-    copies or counting parents afterwards needs no further shuffle. By default Spark would give
-    up splitting a hot parent for the sake of that; the session is told to split it regardless
-    and to shuffle again in that case. Computing the parents' key gives them a shuffle of their
-    own, which splitting needs too.
+    copies or counting parents afterwards needs no further shuffle unless a parent had to be
+    split. Computing the parents' key gives them a shuffle of their own.
     """
-    children.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    _always_split_hot_keys(children)
     others = [column for column in parents.columns if column != key]
     keyed = parents.selectExpr(f"{key} + 0 AS _parent", *others).hint("merge")
     return children.join(keyed, F.expr(f"{key} = _parent"), "left").drop("_parent")

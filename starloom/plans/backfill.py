@@ -46,7 +46,8 @@ def _write_history(sources: Sources, store: Store, dimension: Dimension) -> Tabl
     versions = scd2.rebuild_history(extracts, dimension.natural, dimension.tracked, EXTRACTED_ON)
     keyed = with_keys(versions, [*dimension.natural, "version"], dimension.surrogate)
     written = write_described(store, dimension, keyed.select(*stored.columns))
-    lost = stored.select(*dimension.natural).subtract(store.scan(written).select(*dimension.natural))
+    members = stored.select(*dimension.natural)
+    lost = members.join(store.scan(written), list(dimension.natural), "left_anti")
     if member := lost.first():
         raise IntegrityError(f"the extracts no longer have {dimension.name} {tuple(member)}")
     return written
@@ -69,7 +70,8 @@ def backfill(sources: Sources, store: Store) -> None:
     jobs = {d: partial(_write_history, sources, store, d) for d in VERSIONED_DIMENSIONS}
     dimensions = run_concurrently(store.spark, jobs)
     versions = {dimension: store.scan(table) for dimension, table in dimensions.items()}
-    jobs = {f: partial(_write_rebound, store, f, versions) for f in FACTS if stored_name(f) in store}
+    stored_facts = [fact for fact in FACTS if stored_name(fact) in store]
+    jobs = {fact: partial(_write_rebound, store, fact, versions) for fact in stored_facts}
     facts = run_concurrently(store.spark, jobs)
     store.publish({stored_name(name): table for name, table in {**dimensions, **facts}.items()})
 

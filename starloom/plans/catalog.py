@@ -68,7 +68,8 @@ def _create_view(store: Store, name: str, table: Table) -> None:
         query = f"SELECT {nulls} WHERE false"
     else:
         query = " UNION ALL ".join(
-            f"SELECT {', '.join(rows.columns)} FROM parquet.`{path}` WHERE {table.condition or 'true'}"
+            f"SELECT {', '.join(rows.columns)} FROM parquet.`{path}` "
+            f"WHERE {table.condition or 'true'}"
             for path in store.paths(table)
         )
     comment = _quoted(table.description)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.analytics import customers, forecast, logistics, sales, summary, supply
+from starloom.analytics import customers, forecast, logistics, sales, supply
+from starloom.analytics.summary import executive_summary
 from starloom.operators.frames import row_counts
 from starloom.plans.marts import ensure_marts
 from starloom.plans.warehouse import stored_name
@@ -25,7 +24,7 @@ from starloom.warehouse.model import (
     SALES_MART,
     SUPPLY_MART,
 )
-from starloom.warehouse.star import StoredStar
+from starloom.warehouse.star import Star, StoredStar
 
 log = logging.getLogger(__name__)
 
@@ -42,68 +41,64 @@ def table_volumes(store: Store) -> DataFrame:
     return row_counts({(name,): store.read(name) for name in names}, ["name"])
 
 
-def _single_reports(store: Store) -> dict[str, Callable[[], DataFrame]]:
-    """The reports that share no work with another, each sorted for reading."""
-    warehouse = StoredStar(store)
-    selling, buying, shipping = (
-        StoredStar(store, mart.name) for mart in (SALES_MART, SUPPLY_MART, LOGISTICS_MART)
-    )
+def _segment_reports(selling: Star) -> dict[str, DataFrame]:
+    """The segments' profiles and their members, from one and the same model."""
+    members = customers.customer_segments(selling)
     return {
-        "00_visao_geral": lambda: table_volumes(store).orderBy("name"),
-        "01_evolucao_mensal": lambda: sales.monthly_revenue(warehouse).orderBy("period", "origin"),
-        "02_top_produtos": lambda: sales.top_products_by_revenue(selling),
-        "03_faturamento_uf": lambda: sales.revenue_by_state(selling),
-        "04a_por_dia_semana": lambda: sales.weekday_seasonality(warehouse).orderBy("weekday"),
-        "04b_feriado_vs_comum": lambda: sales.day_type_seasonality(warehouse).orderBy("day_type"),
-        "05_transportadoras": lambda: logistics.carrier_performance(shipping).orderBy(
-            F.asc_nulls_last("mean_lead_days"), "carrier_name"
-        ),
-        "06_margem_por_produto": lambda: supply.product_margin(selling, buying).orderBy(
-            F.desc_nulls_first("unit_margin"), "product_id"
-        ),
-        FORECAST: lambda: forecast.monthly_forecast(warehouse).orderBy("months_ahead"),
+        SEGMENT_PROFILES: customers.summarise_segments(members).orderBy("segment"),
+        SEGMENT_MEMBERS: members.orderBy(F.desc("total_value"), "customer_id"),
     }
 
 
-def _write_report(store: Store, report: str, build: Callable[[], DataFrame]) -> dict[str, Table]:
-    return store.write_all({f"{REPORTS}.{report}": build()}, format="csv")
+def _forecast_report(warehouse: Star) -> dict[str, DataFrame]:
+    return {FORECAST: forecast.monthly_forecast(warehouse).orderBy("months_ahead")}
 
 
-def _write_segment_reports(store: Store) -> dict[str, Table]:
-    """The segments' profiles and their members, from one and the same model."""
-    members = customers.customer_segments(StoredStar(store, SALES_MART.name))
-    reports = {
-        f"{REPORTS}.{SEGMENT_PROFILES}": customers.summarise_segments(members).orderBy("segment"),
-        f"{REPORTS}.{SEGMENT_MEMBERS}": members.orderBy(F.desc("total_value"), "customer_id"),
+def _calendar_reports(warehouse: Star) -> dict[str, DataFrame]:
+    return {
+        "01_evolucao_mensal": sales.monthly_revenue(warehouse).orderBy("period", "origin"),
+        "04a_por_dia_semana": sales.weekday_seasonality(warehouse).orderBy("weekday"),
+        "04b_feriado_vs_comum": sales.day_type_seasonality(warehouse).orderBy("day_type"),
+    }
+
+
+def _mart_reports(selling: Star, buying: Star, shipping: Star) -> dict[str, DataFrame]:
+    carriers = logistics.carrier_performance(shipping)
+    margins = supply.product_margin(selling, buying)
+    return {
+        "02_top_produtos": sales.top_products_by_revenue(selling),
+        "03_faturamento_uf": sales.revenue_by_state(selling),
+        "05_transportadoras": carriers.orderBy(F.asc_nulls_last("mean_lead_days"), "carrier_name"),
+        "06_margem_por_produto": margins.orderBy(F.desc_nulls_first("unit_margin"), "product_id"),
     }
-    return store.write_all(reports, format="csv")
 
 
-def _write_headlines(store: Store) -> dict[str, Table]:
-    figures = summary.executive_summary(
-        StoredStar(store, SALES_MART.name), StoredStar(store, LOGISTICS_MART.name)
+def export_reports(store: Store, output: Store) -> list[str]:
+    """Replace all reports and the headline figures in ``output``; returns the reports' names."""
+    warehouse = StoredStar(store)
+    selling, buying, shipping = (
+        StoredStar(store, mart.name) for mart in (SALES_MART, SUPPLY_MART, LOGISTICS_MART)
     )
-    return store.write_all({HEADLINES: figures})
 
+    def write(reports: dict[str, DataFrame]) -> dict[str, Table]:
+        return output.write_all({f"{REPORTS}.{name}": reports[name] for name in reports}, "csv")
 
-def export_reports(store: Store) -> list[str]:
-    """Replace all reports and the headline figures at once; returns the reports' table names."""
     jobs = {
-        "segments": partial(_write_segment_reports, store),
-        "headlines": partial(_write_headlines, store),
-        **{
-            report: partial(_write_report, store, report, build)
-            for report, build in _single_reports(store).items()
-        },
+        "segments": lambda: write(_segment_reports(selling)),
+        "forecast": lambda: write(_forecast_report(warehouse)),
+        "calendar": lambda: write(_calendar_reports(warehouse)),
+        "marts": lambda: write(_mart_reports(selling, buying, shipping)),
+        "overview": lambda: write({"00_visao_geral": table_volumes(store).orderBy("name")}),
+        "headlines": lambda: output.write_all({HEADLINES: executive_summary(selling, shipping)}),
     }
     written = run_concurrently(store.spark, jobs).values()
     tables = {name: table for group in written for name, table in group.items()}
-    store.publish(tables)
+    output.publish(tables)
 
-    log.info("executive summary: %s", store.read(HEADLINES).first().asDict())
-    fit = store.read(f"{REPORTS}.{FORECAST}").select("trend", "december_effect", "r2").first()
+    log.info("executive summary: %s", output.read(HEADLINES).first().asDict())
+    fit = output.read(f"{REPORTS}.{FORECAST}").select("trend", "december_effect", "r2").first()
     log.info("forecast fit: %s", fit.asDict() if fit else "too few months")
-    return sorted(name for name in tables if name != HEADLINES)
+    return sorted(name.removeprefix(f"{REPORTS}.") for name in tables if name != HEADLINES)
 
 
 def volume_overview(
@@ -116,10 +111,17 @@ def volume_overview(
 
 
 def analysis_report_export(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """Write the eleven standard reports below ``store_dir``, and count the rows read back."""
+    """Write the eleven standard reports as delimited text, and count the rows read back.
+
+    They go below ``report_dir``, or else into the store itself.
+    """
     store = Store.at(spark, store_dir)
+    output = Store(spark, report_dir) if report_dir else store
     ensure_marts(Sources(spark, source_dir), store)
-    reports = {(name.partition(".")[2],): store.read(name) for name in export_reports(store)}
-    return row_counts(reports, ["report"])
+    names = export_reports(store, output)
+    return row_counts({(name,): output.read(f"{REPORTS}.{name}") for name in names}, ["report"])

@@ -6,7 +6,7 @@ WITH delivered AS (
     FROM delimited_lines
     WHERE kind = 'fx_csv' AND data_cotacao >= DATE '0001-01-01'
       AND regexp_full_match(line, '\d{4}-\d\d-\d\d(;\d{1,6}(\.\d{1,6})?){2}')
-    QUALIFY row_number() OVER (PARTITION BY data_cotacao ORDER BY file_id DESC, line_number DESC) = 1
+    QUALIFY rank() OVER (PARTITION BY data_cotacao ORDER BY file_id DESC, line_number DESC) = 1
 )
 SELECT data_cotacao AS rate_date, coalesce(buy, cotacao_compra) AS buy_rate,
        coalesce(sell, cotacao_venda) AS sell_rate,

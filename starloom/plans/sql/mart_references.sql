@@ -7,7 +7,8 @@ WITH links AS (
         ['product_sk', 'dim_produto', origin || product_id],
         ['customer_sk', 'dim_cliente', origin || customer_id],
         ['locality_sk', 'dim_localidade',
-         if(city_key IS NULL, neighbourhood_id::VARCHAR, json_array(country, region, city_key)::VARCHAR)],
+         if(city_key IS NULL, neighbourhood_id::VARCHAR,
+            json_array(country, region, city_key)::VARCHAR)],
         ['seller_sk', 'dim_vendedor', seller_id::VARCHAR]]) AS link
     FROM sales_lines
     UNION ALL

@@ -15,7 +15,7 @@ from starloom.operators.frames import stack, tally
 from starloom.operators.keys import digest_key
 from starloom.plans.external import rate_tables
 from starloom.session import run_concurrently
-from starloom.sources.schemas import RETAIL
+from starloom.sources.schemas import EXPORT, RETAIL
 from starloom.sources.store import Store, Table
 from starloom.sources.tables import Sources
 from starloom.warehouse import dictionary
@@ -147,13 +147,16 @@ def dimension_census(star: Star) -> DataFrame:
     def is_home(dimension: Dimension) -> str:
         if dimension == LOCALITY:
             return f"country = '{HOME_COUNTRY}'"
-        return f"origin = '{RETAIL}'" if "origin" in dimension.natural else "true"
+        if "origin" in dimension.natural:
+            return f"CASE origin WHEN '{RETAIL}' THEN true WHEN '{EXPORT}' THEN false END"
+        return "true"
 
+    members = {
+        (dimension.table,): star.dimension(dimension).selectExpr(f"{is_home(dimension)} AS home")
+        for dimension in CONFORMED_DIMENSIONS
+    }
     return tally(
-        {
-            (dimension.table,): star.dimension(dimension).selectExpr(f"{is_home(dimension)} AS home")
-            for dimension in CONFORMED_DIMENSIONS
-        },
+        members,
         ["table_name"],
         F.expr("count_if(home) AS home_rows"),
         F.expr("count_if(NOT home) AS other_rows"),

@@ -15,8 +15,10 @@ WITH targets AS (
     UNION ALL SELECT 'enderecos', 'id_logradouro', 'street', list(id_logradouro) FROM enderecos
     UNION ALL SELECT 'order_details', 'order_id', 'order', list(order_id) FROM order_details
     UNION ALL SELECT 'order_details', 'product_id', 'EXPORT', list(product_id) FROM order_details
-    UNION ALL SELECT 'export_orders', 'customer_id', 'customer', list(customer_id) FROM export_orders
-    UNION ALL SELECT 'export_orders', 'employee_id', 'employee', list(employee_id) FROM export_orders
+    UNION ALL SELECT 'export_orders', 'customer_id', 'customer', list(customer_id)
+              FROM export_orders
+    UNION ALL SELECT 'export_orders', 'employee_id', 'employee', list(employee_id)
+              FROM export_orders
     UNION ALL SELECT 'export_orders', 'ship_via', 'shipper', list(ship_via) FROM export_orders
 ), dangling AS (
     SELECT table_name, column_name, count(id) AS orphans, count(DISTINCT id) AS orphan_keys

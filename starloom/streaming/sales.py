@@ -65,7 +65,8 @@ def _uncounted(batch: Sources, store: Store) -> Sources:
 def merge_daily_revenue(batch: Sources, store: Store) -> None:
     """Add each new line to its day's totals, and remember it so that it never counts again."""
     valued = DerivedStar(_uncounted(batch, store)).fact(SALES)
-    lines = store.write(COUNTED_LINES, valued.select(*SALES.grain, "sale_date_key", "quantity", "net"))
+    counted = valued.select(*SALES.grain, "sale_date_key", "quantity", "net")
+    lines = store.write(COUNTED_LINES, counted)
     parts = [
         store.scan(lines).select(
             "origin",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
 from starloom.warehouse import model
 
@@ -118,10 +118,10 @@ COLUMNS = {
 
 def with_comments(rows: DataFrame) -> DataFrame:
     """Attach each column's description as its comment, which Parquet files then carry along."""
-    fields = [
-        StructField(field.name, field.dataType, field.nullable, {"comment": COLUMNS[field.name]})
-        if field.name in COLUMNS
-        else field
-        for field in rows.schema
-    ]
-    return rows.to(StructType(fields))
+    uncommented = [field.name for field in rows.schema if "comment" not in field.metadata]
+    commented = {
+        name: F.col(name).alias(name, metadata={"comment": COLUMNS[name]})
+        for name in uncommented
+        if name in COLUMNS
+    }
+    return rows.select(*(commented.get(name, name) for name in rows.columns)) if commented else rows

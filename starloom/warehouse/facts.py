@@ -150,12 +150,12 @@ def retail_sales(sources: Sources, star: Star) -> Screening:
         "vlr_unitario AS source_price",
         "loaded_at",
     )
-    lines = attach_parents(lines, _retail_headers(sources, star), "order_id")
+    lines = attach_parents(_with_local_amounts(lines), _retail_headers(sources, star), "order_id")
     # Copies of a line share its order, so they are removed within the join's partitions.
     lines = lines.dropDuplicates(["order_id", "line_id"])
     return Screening(
         "retail",
-        _with_local_amounts(_bind(lines, star, PRODUCT, RETAIL)),
+        _bind(lines, star, PRODUCT, RETAIL),
         rules={
             NO_HEADER: "has_header",
             BAD_DATE: "well_dated",
@@ -369,7 +369,7 @@ def deliveries(sources: Sources, star: Star) -> Screening:
 
 # The builders that feed each fact, by the origin of their rows.
 FEEDS = {
-    SALES: {RETAIL: retail_sales, EXPORT: export_sales},
+    SALES: {EXPORT: export_sales, RETAIL: retail_sales},
     PURCHASES: {RETAIL: purchases},
     DELIVERIES: {EXPORT: deliveries},
 }

@@ -99,7 +99,7 @@ def _retail_tables(make: _Maker) -> dict[str, list[dict]]:
         for person in [*range(1, 41), HUGE_ID]
         for row in make.extracts(
             dict(id_pessoa=person, sexo="F", estado_civil=None, data_nascimento=date(1980, 2, 29)),
-            tipo_pessoa=lambda p=person: make.mostly(3 if p % 4 == 0 else 1 + p % 4 // 3, None, 2, 3, 9),
+            tipo_pessoa=lambda usual=(3, 1, 1, 2)[person % 4]: make.mostly(usual, None, 2, 3, 9),
             nome=lambda: make.one_of(NAMES),
             cpf_cnpj=lambda: make.one_of(["000.111.222-34", "7", "", "12 ", None]),
             renda=lambda: make.one_of([None, *map(Decimal, INCOMES)]),
@@ -249,7 +249,8 @@ def _downloads() -> list[dict]:
     files = [
         ("fx_json", "2010", json.dumps({"other": 1, "value": bulletins})),
         ("fx_json", None, json.dumps({"value": [_bulletin("2010-01-11 08:00:00.0", 1.25)]})),
-        *(("fx_json", "2011", body) for body in (None, "", "{}", lost[:-1], f"{lost} x", f"[{lost}]")),
+        *(("fx_json", "2011", body) for body in (None, "", "{}", lost[:-1], f"{lost} x")),
+        ("fx_json", "2011", f"[{lost}]"),
         ("fx_json", "2011", lost.replace('"', "'")),
         ("places_json", "SP", json.dumps([_place(1, "Belém")])),
         ("places_json", "SP", json.dumps(places, indent=1)),
@@ -280,7 +281,7 @@ def _downloads() -> list[dict]:
             '13;"Belém;PA;5;2022\n14; Belém;PA;1234567890;2022\n15;Belém;PA;1303403;\n'
             '16;Sa"o;SP;007;2022\n17;Niterói;RJ;481749;2022\n18;Sao Paulo;RJ;9;2022',
         ),
-        ("municipality_csv", "cities_2.csv", "\r\n17;Niterói;SP;10;2024\r\n19;Belém;RJ;-4;2024\r\n"),
+        ("municipality_csv", "cities_2.csv", "\r\n17;Niterói;SP;10;2024\r\n19;Belém;RJ;-4;\r\n"),
         ("unknown", "notes.txt", "a\nb"),
     ]
     return [

@@ -61,7 +61,8 @@ class Dataset:
 
     def expected(self, name: str) -> Result:
         for step in (*self.definitions.dependencies(name), name):
-            self._database.sql(f"CREATE TABLE IF NOT EXISTS {step} AS {self.definitions.text(step)}")
+            query = self.definitions.text(step)
+            self._database.sql(f"CREATE TABLE IF NOT EXISTS {step} AS {query}")
         table = self._database.table(name)
         types = [str(column_type).lower() for column_type in table.types]
         types = [_SPARK_TYPE_NAMES.get(column_type, column_type) for column_type in types]

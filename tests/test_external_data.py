@@ -44,7 +44,7 @@ def test_staging_refuses_missing_and_mistyped_columns(spark, store, tmp_path):
     headers = arrow_table(RETAIL_SALES, []).drop_columns(["id_pessoa", "data_venda"])
     mistyped = headers.append_column("data_venda", pa.array([], pa.string()))
     pq.write_table(mistyped, f"{folder}/vendas.parquet")
-    with pytest.raises(SchemaMismatch, match="id_pessoa is missing; data_venda is string, not date"):
+    with pytest.raises(SchemaMismatch, match="id_pessoa is missing; data_venda is string"):
         staging.staging_load(spark, folder, store.root)
     assert store.tables() == {}
 

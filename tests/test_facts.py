@@ -40,7 +40,8 @@ def export_sources(folder, orders, lines):
 def test_a_sunday_order_is_converted_at_fridays_rate_and_rounded_step_by_step(spark, tmp_path):
     sales = queries.fact_sales_export(spark, export_sources(tmp_path, [order(1)], [line(1)]))
     amounts = sales.select("rate", "unit_price", "gross", "discount", "net")
-    assert rows_of(amounts) == [tuple(map(Decimal, ("5.125", "51.20", "153.60", "23.04", "130.56")))]
+    expected = ("5.125", "51.20", "153.60", "23.04", "130.56")
+    assert rows_of(amounts) == [tuple(map(Decimal, expected))]
 
 
 def test_freight_counts_once_and_follows_the_latest_state(spark, tmp_path):

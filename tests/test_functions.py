@@ -99,7 +99,7 @@ def test_folding_is_canonical_decomposition_in_every_script(spark):
 
     # Characters as old as Unicode 3.2 are known to every Python and every JVM.
     old = unicodedata.ucd_3_2_0
-    letters = [chr(point) for point in range(0x30000) if old.normalize("NFD", chr(point)) != chr(point)]
+    letters = [c for c in map(chr, range(0x30000)) if old.normalize("NFD", c) != c]
     assert evaluate(spark, letters, "string", text.fold("value")) == list(map(folded, letters))
 
 
@@ -112,7 +112,8 @@ def test_country_labels_match_exactly(spark):
 def test_masks_show_only_the_end(spark):
     # The tax id is made up for the test.
     ids = ["000.111.222-34", "7", "", None]
-    assert evaluate(spark, ids, "string", text.mask("value", "*-", 2)) == ["*-34", "*-7", "*-", None]
+    masked = evaluate(spark, ids, "string", text.mask("value", "*-", 2))
+    assert masked == ["*-34", "*-7", "*-", None]
 
 
 def test_income_bands_include_their_upper_bound(spark):

@@ -40,7 +40,8 @@ def test_job_matches_its_definition(results, dataset, name):
 def test_update_opens_the_defined_versions_under_higher_keys(results, dataset, name):
     versions = results[name].result()
     assert_same(versions.without(f"{name}_sk"), dataset.expected(f"updated_{name}_versions"))
-    by_key = dict(sorted(zip(versions.column(f"{name}_sk"), versions.column("version"), strict=True)))
+    keys = versions.column(f"{name}_sk")
+    by_key = dict(sorted(zip(keys, versions.column("version"), strict=True)))
     assert list(by_key.values()) == sorted(versions.column("version"))
 
 
@@ -84,7 +85,8 @@ def test_marts_cut_after_a_backfill_keep_the_closed_versions_in_use(spark, loade
 
     findings = store.read(validation.MART_FINDINGS)
     assert findings.where("test_name IN ('references', 'unused') AND failed > 0").isEmpty()
-    kept = [r for r in awkward.expected("mart_history_retained").records() if r["dimension"] == "product"]
+    retained = awkward.expected("mart_history_retained").records()
+    kept = [row for row in retained if row["dimension"] == "product"]
     assert rows_of(findings.where("test_name = 'history'").select("checked", "failed")) == [
         (sum(r["versions_kept"] for r in kept), sum(r["closed_versions"] for r in kept))
     ]
@@ -97,7 +99,8 @@ def test_later_customers_continue_after_the_stored_keys(spark, awkward, store, t
         name: [row for row in tables[name] if row["extracted_on"] < date(2025, 1, 1)]
         for name in ("pessoas", "export_masters")
     }
-    first = key_map.surrogate_key_append(spark, write_sources(tmp_path / "early", **early), store.root)
+    early_sources = write_sources(tmp_path / "early", **early)
+    first = key_map.surrogate_key_append(spark, early_sources, store.root)
     assert 0 < first.count() < len(awkward.expected("surrogate_key_append").rows)
     for _ in range(2):
         keys = key_map.surrogate_key_append(spark, awkward.folder, store.root)

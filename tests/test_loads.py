@@ -7,10 +7,9 @@ from starloom.analytics import logistics, summary, supply
 from starloom.cli import ANALYSES
 from starloom.plans import catalog, marts, rebuild, reports, validation, warehouse
 from starloom.quality.warehouse_checks import table_constraints
-from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.warehouse import derived
-from starloom.warehouse.model import SENSITIVE_COLUMNS
+from starloom.warehouse.model import LOGISTICS_MART, SALES_MART, SENSITIVE_COLUMNS, SUPPLY_MART
 from starloom.warehouse.star import StoredStar
 from tests.support import Result, assert_same, branch, rows_of, run_all
 
@@ -106,11 +105,12 @@ def test_analyses_of_the_stored_warehouse_equal_those_of_the_sources(loaded, awk
 
 def test_analyses_drill_across_marts(loaded, awkward):
     selling, buying, shipping = (
-        StoredStar(loaded(awkward), mart) for mart in ("dm_vendas", "dm_suprimentos", "dm_logistica")
+        StoredStar(loaded(awkward), mart.name) for mart in (SALES_MART, SUPPLY_MART, LOGISTICS_MART)
     )
     awkward.check("product_margin", supply.product_margin(selling, buying))
     awkward.check("executive_summary", summary.executive_summary(selling, shipping))
-    awkward.check("locality_sales_by_carrier", logistics.locality_sales_by_carrier(shipping, selling))
+    by_carrier = logistics.locality_sales_by_carrier(shipping, selling)
+    awkward.check("locality_sales_by_carrier", by_carrier)
     awkward.check("holiday_lead_time", logistics.holiday_lead_time(shipping))
 
 
@@ -136,7 +136,8 @@ def worsened(before, after):
 def test_a_sound_warehouse_meets_every_constraint(spark, loaded, dataset):
     checks = validation.table_constraint_checks(spark, dataset.folder, loaded(dataset).root)
     rows = Result.of(checks).rows
-    sizes = {table: size for layer, table, size in dataset.expected("full_load").rows if layer == "dw"}
+    stored = dataset.expected("full_load").rows
+    sizes = {table: size for layer, table, size in stored if layer == "dw"}
     assert {(table, checked, failed) for table, _, checked, failed in rows} == {
         (table, size, 0) for table, size in sizes.items()
     }
@@ -149,7 +150,7 @@ def test_validation_finds_damage_to_the_warehouse(spark, loaded, awkward):
     store.replace(
         {
             "dw.fato_vendas": sales.withColumns(
-                {"net": sales.net + 1, "rate": F.nullif("rate", "rate"), "currency": F.expr("string(NULL)")}
+                dict(net=sales.net + 1, rate=sales.rate + None, currency=F.expr("string(NULL)"))
             ),
             "dw.dim_produto": products.union(products.limit(1)),
             "dw.dim_fornecedor": store.read("dw.dim_fornecedor").limit(0),
@@ -197,9 +198,9 @@ def test_validation_finds_damage_to_the_marts(loaded, awkward):
     }
 
 
-def test_reports_hold_the_analyses(spark, loaded, dataset):
-    store = loaded(dataset)
-    counts = dict(rows_of(reports.analysis_report_export(spark, dataset.folder, store.root)))
+def test_reports_hold_the_analyses(spark, loaded, dataset, store):
+    folders = dataset.folder, loaded(dataset).root, store.root
+    counts = dict(rows_of(reports.analysis_report_export(spark, *folders)))
     definitions = {
         "00_visao_geral": "volume_overview",
         "01_evolucao_mensal": "monthly_revenue",
@@ -218,7 +219,8 @@ def test_reports_hold_the_analyses(spark, loaded, dataset):
 
     members = store.read(f"reports.{reports.SEGMENT_MEMBERS}")
     sizes = rows_of(members.groupBy("segment").count())
-    assert rows_of(store.read(f"reports.{reports.SEGMENT_PROFILES}")["segment", "customers"]) == sizes
+    profiles = store.read(f"reports.{reports.SEGMENT_PROFILES}")
+    assert rows_of(profiles.select("segment", "customers")) == sizes
     assert counts == {
         reports.SEGMENT_PROFILES: len(sizes),
         reports.SEGMENT_MEMBERS: len(dataset.expected("customer_rfm").rows),

@@ -47,7 +47,7 @@ def test_sparse_series_fit_like_dense_ones(spark):
     values = [(s, t, int(y)) for (s, t), y in np.ndenumerate(series) if y]
     fitted = fit_series(
         literal_rows(spark, values, "series int, at int, y decimal(24,2)"),
-        literal_rows(spark, [(x[0], *x) for x in design.tolist()], "at int, t int, flag int, five int"),
+        literal_rows(spark, design[:, [0, 0, 1, 2]].tolist(), "at int, t int, flag int, five int"),
         "at",
         ["t", "flag", "five"],
         "y",
@@ -131,7 +131,8 @@ def assert_well_clustered(points, clusters, k=3):
     distances = distances_to_means(scores, clusters)
     assert distances.shape[1] == k
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
-    assert distances[np.arange(len(scores)), clusters].sum() <= 1.02 * lowest_cost(scores, k) + 1e-12
+    cost = distances[np.arange(len(scores)), clusters].sum()
+    assert cost <= 1.02 * lowest_cost(scores, k) + 1e-12
 
 
 def cluster(spark, points, partitions=4):

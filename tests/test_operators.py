@@ -70,7 +70,8 @@ def test_ranks_hold_across_partitions(spark, by):
 
 def test_ties_for_a_place_go_by_name_with_nulls_last(spark):
     rows = literal_rows(spark, [(None, 5), ("b", 5), ("B", 5), ("z", 9)], "name string, score int")
-    assert rows_of(ranking.top(rows, 3, "score", ["name"])) == [(1, "z", 9), (2, "B", 5), (3, "b", 5)]
+    best = ranking.top(rows, 3, "score", ["name"])
+    assert rows_of(best) == [(1, "z", 9), (2, "B", 5), (3, "b", 5)]
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -97,7 +98,8 @@ def test_digest_keys_tell_shifted_values_apart(spark):
 
 
 def test_values_are_carried_over_gaps_of_any_length(spark):
-    observed = {date(2019, 12, 30): 1, date(2020, 1, 2): 2, date(2023, 1, 1): 3, date(2023, 1, 2): 4}
+    seen = [date(2019, 12, 30), date(2020, 1, 2), date(2023, 1, 1), date(2023, 1, 2)]
+    observed = {day: value for value, day in enumerate(seen)}
     first, last = min(observed), max(observed)
     days = [first + timedelta(days=n) for n in range((last - first).days + 1)]
     expected = [(day, *max(item for item in observed.items() if item[0] <= day)) for day in days]
@@ -116,7 +118,7 @@ def test_events_get_the_last_state_up_to_their_day(spark):
 
     joined = as_of_join(
         literal_rows(spark, events, "key int, day int"),
-        literal_rows(spark, [(*at, v) for at, v in states.items()], "key int, since int, value int"),
+        literal_rows(spark, [(*at, v) for at, v in states.items()], "key int, since int, v int"),
         ["key"],
         "day",
         "since",

@@ -14,7 +14,8 @@ MEMBERS = "id int, price int, colour string"
 @pytest.fixture
 def dimension(spark):
     members = [(1, 10, "red"), (2, 10, "red"), (3, None, "red"), (4, 10, "red"), (5, 10, "red")]
-    return scd2.first_versions(literal_rows(spark, members, MEMBERS).selectExpr("*", "id * 7L AS sk"))
+    keyed = literal_rows(spark, members, MEMBERS).selectExpr("*", "id * 7L AS sk")
+    return scd2.first_versions(keyed)
 
 
 def merge(dimension, snapshot, effective=MARCH, **options):

@@ -62,7 +62,8 @@ def test_upserts_follow_their_sequence_whatever_the_arrival(spark, store, monkey
 
 def test_any_text_survives_a_delimited_report(spark, store):
     texts = [" a ", "a;b", 'say "x"', '""', "a\nb", "a\r\nb", "a\r", "Ação\\", "#1", " ", "", None]
-    rows = literal_rows(spark, [(t, n, t) for n, t in enumerate(texts)], "a string, n int, b string")
+    values = [(text, number, text) for number, text in enumerate(texts)]
+    rows = literal_rows(spark, values, "a string, n int, b string")
     store.publish(store.write_all({"reports.texts": rows}, format="csv"))
     assert rows_of(store.read("reports.texts")) == rows_of(rows)
     (file,) = Path(store.root).glob("reports/texts/*/*.csv")

@@ -93,7 +93,8 @@ def test_late_extracts_take_their_place_by_date(spark, awkward, store, tmp_path,
         assert inconsistent_members(versions, ["customer_id"]).isEmpty()
 
     query, job = queries.stream_customer_history, CUSTOMER_STREAM
-    versions = run_with_a_crash(spark, query, job, tmp_path / "in", store, monkeypatch, is_consistent)
+    folder = tmp_path / "in"
+    versions = run_with_a_crash(spark, query, job, folder, store, monkeypatch, is_consistent)
     awkward.check("stream_customer_history", versions)
     for name in store.tables():
         assert not {"cpf_cnpj", "renda"} & set(store.read(name).columns)
