@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import days_between_keys, key_date
 from starloom.functions.money import rounded_quotient, total
-from starloom.operators.joins import lookup
 from starloom.operators.scd2 import with_version_on
 from starloom.session import materialize
 from starloom.sources.schemas import RETAIL
@@ -132,17 +131,10 @@ def _with_adjacent_rises(history: DataFrame) -> DataFrame:
 
 def purchases_around_price_rise(star: Star) -> DataFrame:
     """Each purchase line with the list price of its day and the distance to the adjacent rises."""
-    lines = star.fact(PURCHASES).select(
-        "line_id", "product_id", key_date("order_date_key").alias("day")
-    )
-    versions = with_version_on(
-        lines.select("product_id", "day").distinct(),
-        _with_adjacent_rises(of_origin(star.history(PRODUCT), RETAIL)),
-        ["product_id"],
-        "day",
-        *("version", "price", "last_rise", "next_rise"),
-    )
-    return lookup(lines, versions, ["product_id", "day"]).selectExpr(
+    lines = star.fact(PURCHASES).withColumn("day", key_date("order_date_key"))
+    history = _with_adjacent_rises(of_origin(star.history(PRODUCT), RETAIL))
+    attributes = ("version", "price", "last_rise", "next_rise")
+    return with_version_on(lines, history, ["product_id"], "day", *attributes).selectExpr(
         "line_id",
         "product_id",
         "version AS product_version",

@@ -14,28 +14,22 @@ from starloom.warehouse.model import CUSTOMER, PRODUCT, SALES, VERSIONED_DIMENSI
 from starloom.warehouse.star import Star, of_origin
 
 
-def _daily_sales(lines: DataFrame, *key: str) -> DataFrame:
-    """One row per member and ``day``, which bounds the work that a single member can cause."""
-    return (
-        lines.groupBy(*key, "sale_date_key")
-        .agg(
-            F.count("*").alias("sale_lines"),
-            F.sum("quantity").alias("units"),
-            total("net").alias("revenue"),
-        )
-        .withColumn("day", key_date("sale_date_key"))
-    )
+def _dated_sales(star: Star, origin: str | None = None) -> DataFrame:
+    return star.fact(SALES, origin).withColumn("day", key_date("sale_date_key"))
 
 
 def sales_by_product_version(star: Star) -> DataFrame:
     """Every product version with what was sold while its list price held."""
     history = star.history(PRODUCT)
     version = [*PRODUCT.natural, "version"]
-    days = _daily_sales(star.fact(SALES), *PRODUCT.natural)
     sold = (
-        with_version_on(days, history, PRODUCT.natural, "day", "version")
+        with_version_on(_dated_sales(star), history, PRODUCT.natural, "day", "version")
         .groupBy(*version)
-        .agg(*(F.sum(measure).alias(measure) for measure in ("sale_lines", "units", "revenue")))
+        .agg(
+            F.count("*").alias("sale_lines"),
+            F.sum("quantity").alias("units"),
+            F.sum("net").alias("revenue"),
+        )
     )
     return history.join(sold, version, "left").selectExpr(
         *version,
@@ -56,14 +50,14 @@ def sales_by_income_band(star: Star) -> DataFrame:
             "band_now": F.first("income_band").over(newest_first),
         }
     )
-    days = _daily_sales(star.fact(SALES, RETAIL), "customer_id")
+    lines = _dated_sales(star, RETAIL)
     return (
-        with_version_on(days, history, ["customer_id"], "day", "band_at_sale", "band_now")
+        with_version_on(lines, history, ["customer_id"], "day", "band_at_sale", "band_now")
         .groupBy("band_at_sale", "band_now")
         .agg(
             F.count_distinct("customer_id").alias("customers"),
-            F.sum("sale_lines").alias("sale_lines"),
-            total("revenue").alias("revenue"),
+            F.count("*").alias("sale_lines"),
+            total("net").alias("revenue"),
         )
     )
 
@@ -72,21 +66,20 @@ def versions_in_use(star: Star) -> DataFrame:
     """How many product and customer versions a sales mart must keep, closed ones included."""
     member = ["dimension", "origin", "member_id"]
     roles = ", ".join(f"'{d.name}', {d.source_id}" for d in VERSIONED_DIMENSIONS)
-    lines = star.fact(SALES).selectExpr(
+    lines = _dated_sales(star).selectExpr(
         "*", f"stack({len(VERSIONED_DIMENSIONS)}, {roles}) AS (dimension, member_id)"
     )
     history = stack(
         star.history(d).selectExpr("*", f"'{d.name}' AS dimension", f"{d.source_id} AS member_id")
         for d in VERSIONED_DIMENSIONS
     )
-    days = _daily_sales(lines, *member)
     members = (
-        with_version_on(days, history, member, "day", "version", "is_current")
+        with_version_on(lines, history, member, "day", "version", "is_current")
         .groupBy(*member)
         .agg(
             F.count_distinct("version").alias("versions"),
             F.bool_or("is_current").alias("has_current"),
-            F.expr("sum(if(is_current, 0, sale_lines)) AS lines_on_closed"),
+            F.expr("count_if(NOT is_current) AS lines_on_closed"),
         )
     )
     return members.groupBy("dimension", "origin").agg(

@@ -91,6 +91,8 @@ _ARGUMENTS = {
     "table": ("table", {"help": "<layer>.<table>"}),
     "store_dir": ("--store", {"help": "root folder of the stored tables; a trial run without"}),
     "report_dir": ("--reports", {"help": "folder for the reports; by default the store"}),
+    "municipality_files": ("--municipalities", {"help": "delimited files to load instead"}),
+    "bulletin_files": ("--bulletins", {"help": "delimited files to load instead"}),
     "layer": ("--layer", {"choices": list(LAYERS), "help": "the warehouse or a mart"}),
     "effective": ("--effective", {"type": date.fromisoformat, "help": "first day of new versions"}),
     "add_new_members": ("--add-new", {"action": "store_true", "help": "also add unknown members"}),

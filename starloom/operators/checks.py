@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import literal_rows, stack
 
 
+class IntegrityError(RuntimeError):
+    """A table breaks a rule that later steps rely on, so it was not published."""
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """An integer ``column`` of ``rows`` whose values should occur in ``target_column``."""
@@ -77,6 +81,12 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
+    """Raise if two rows share the key."""
+    if repeated := repeated_keys(rows, key).select(*key).first():
+        raise IntegrityError(f"{table} has {repeated.asDict()} twice")
+
+
 def _paired(
     old: DataFrame, new: DataFrame, key: Sequence[str], attributes: Sequence[str]
 ) -> DataFrame:

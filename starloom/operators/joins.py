@@ -71,10 +71,10 @@ def used_members(
     return dimension.join(used, F.expr(f"{key} = _used"), "left_semi")
 
 
-def within_span(stored: DataFrame, key: str, rows: DataFrame, column: str) -> DataFrame:
-    """The ``stored`` rows whose ``key`` lies between the lowest and highest ``column`` of ``rows``.
+def within_span(stored: DataFrame, key: str, batch: DataFrame) -> DataFrame:
+    """The ``stored`` rows whose ``key`` lies between the lowest and the highest in ``batch``.
 
-    Ids grow with time, so ahead of a join with a small batch this lets the scan skip most files.
+    No possible partner is lost. Where ids grow with time, the scan can skip most files.
     """
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))

@@ -13,16 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.dates import key_date
 from starloom.operators import scd2
-from starloom.operators.joins import lookup
+from starloom.operators.checks import IntegrityError
 from starloom.operators.keys import with_keys
 from starloom.plans.history import version_history
-from starloom.plans.warehouse import (
-    FACT_PARTITIONS,
-    IntegrityError,
-    ensure_facts,
-    stored_name,
-    write_described,
-)
+from starloom.plans.warehouse import FACT_PARTITIONS, ensure_facts, stored_name, write_described
 from starloom.session import run_concurrently
 from starloom.sources.store import Store, Table
 from starloom.sources.tables import Sources
@@ -31,15 +25,6 @@ from starloom.warehouse.model import FACTS, SALES, VERSIONED_DIMENSIONS, Dimensi
 from starloom.warehouse.star import StoredStar
 
 
-def _keys_as_of(
-    rows: DataFrame, day_key: str, dimension: Dimension, versions: DataFrame
-) -> DataFrame:
-    """For each member and day among the fact rows, the surrogate key of the valid version."""
-    days = rows.select(*dimension.natural, day_key).distinct().withColumn("day", key_date(day_key))
-    keys = scd2.with_version_on(days, versions, dimension.natural, "day", dimension.surrogate)
-    return keys.drop("day")
-
-
 def _write_history(sources: Sources, store: Store, dimension: Dimension) -> Table:
     stored = store.read(stored_name(dimension))
     extracts = MEMBER_BUILDERS[dimension](sources, every_extract)
@@ -54,11 +39,12 @@ def _write_history(sources: Sources, store: Store, dimension: Dimension) -> Tabl
 
 
 def _write_rebound(store: Store, fact: Fact, versions: Mapping[Dimension, DataFrame]) -> Table:
-    stored = rows = store.read(stored_name(fact))
-    for dimension in fact.dimensions:
-        if dimension in versions:
-            keys = _keys_as_of(stored, fact.day_key, dimension, versions[dimension])
-            rows = lookup(rows.drop(dimension.surrogate), keys, [*dimension.natural, fact.day_key])
+    stored = store.read(stored_name(fact))
+    rows = stored.withColumn("day", key_date(fact.day_key))
+    for dimension, history in versions.items():
+        if dimension in fact.dimensions:
+            key = dimension.surrogate
+            rows = scd2.with_version_on(rows.drop(key), history, dimension.natural, "day", key)
     return write_described(store, fact, rows.select(*stored.columns), partition_by=FACT_PARTITIONS)
 
 

@@ -7,11 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.checks import require_unique
 from starloom.operators.frames import stack
+from starloom.operators.states import earliest
 from starloom.session import materialize, run_concurrently
 from starloom.sources.delimited import MUNICIPALITY_FILE, RATE_FILE, read_files
 from starloom.sources.documents import closing_bulletins, official_municipalities
-from starloom.sources.schemas import DOWNLOADS
+from starloom.sources.formats import DELIMITED, read_delimited
+from starloom.sources.schemas import BULLETINS, DOWNLOADS
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.warehouse.countries import country_map
@@ -37,13 +40,17 @@ BAD_PLACES = f"{QUARANTINE}.municipality_documents"
 BAD_MUNICIPALITY_LINES = f"{QUARANTINE}.municipality_lines"
 BAD_RATE_LINES = f"{QUARANTINE}.fx_lines"
 
+MUNICIPALITY_SCHEMA = (
+    "municipality_code string, city string, state_code string, population int, population_year int"
+)
+
 
 def _publish_extract(
     store: Store, name: str, rows: DataFrame, problems_name: str, problems: DataFrame
 ) -> None:
     """Publish a delimited extract together with the report of what it leaves out."""
     jobs = {
-        name: partial(store.write, name, rows, format="csv"),
+        name: partial(store.write, name, rows, file_format=DELIMITED),
         problems_name: partial(store.write, problems_name, problems),
     }
     store.publish(run_concurrently(store.spark, jobs))
@@ -122,15 +129,29 @@ def fx_file_merge(spark: SparkSession, source_dir: str, store_dir: str | None =
     return merged
 
 
-def load_external(sources: Sources, store: Store) -> None:
-    """Replace all tables of the external layer."""
-    store.replace(
-        {
-            **_municipality_tables(sources),
-            **rate_tables(sources),
-            COUNTRIES_TABLE: country_map(sources.spark),
-        }
-    )
+def load_external(
+    sources: Sources,
+    store: Store,
+    municipality_files: str | None = None,
+    bulletin_files: str | None = None,
+) -> None:
+    """Replace all tables of the external layer.
+
+    Municipalities and bulletins come from the sources, or from delimited files in the layout of
+    the extracts if their paths are given.
+    """
+    if bulletin_files:
+        bulletins = read_delimited(sources.spark, bulletin_files, BULLETINS.schema)
+        require_unique(bulletins, BULLETINS.key, bulletin_files)
+        sources = sources.substitute({BULLETINS: bulletins})
+    if municipality_files:
+        listed = read_delimited(sources.spark, municipality_files, MUNICIPALITY_SCHEMA)
+        # An extract lists a code once for each way in which the street list writes the city.
+        code, *attributes = listed.columns
+        tables = {MUNICIPALITIES_TABLE: earliest(listed, [code], attributes)}
+    else:
+        tables = _municipality_tables(sources)
+    store.replace({**tables, **rate_tables(sources), COUNTRIES_TABLE: country_map(sources.spark)})
 
 
 def external_census(store: Store) -> DataFrame:
@@ -151,9 +172,13 @@ def external_census(store: Store) -> DataFrame:
 
 
 def external_data_load(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    municipality_files: str | None = None,
+    bulletin_files: str | None = None,
 ) -> DataFrame:
     """Load the external layer and report what it holds."""
     store = Store.at(spark, store_dir)
-    load_external(Sources(spark, source_dir), store)
+    load_external(Sources(spark, source_dir), store, municipality_files, bulletin_files)
     return external_census(store)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import literal_rows
-from starloom.operators.joins import lookup, within_span
+from starloom.operators.joins import within_span
+from starloom.operators.scd2 import with_version_on
 from starloom.plans.retail_feed import RetailFeed
 from starloom.sources.schemas import RETAIL, RETAIL_LINES, RETAIL_SALES
 from starloom.sources.store import Store
@@ -24,6 +23,8 @@ from starloom.warehouse.star import of_origin
 LAYER = "monthly"
 LOADED_BATCHES = f"{LAYER}.batches"
 
+_BATCH = "left(string(batch_end), 7) AS batch"
+
 
 def _arrived_by(month: str) -> str:
     """SQL condition, which the scan can use: the row arrived in ``month`` (YYYY-MM) or before."""
@@ -31,34 +32,31 @@ def _arrived_by(month: str) -> str:
     return f"loaded_at < cast(add_months(DATE '{first_day}', 1) AS timestamp_ntz)"
 
 
-def _arrival_months(*tables: DataFrame) -> list[str]:
-    """The months (YYYY-MM) in which any of the rows arrived, in order."""
-    first, second = (table.selectExpr("last_day(date(loaded_at)) AS month") for table in tables)
-    months = first.union(second).distinct().selectExpr("date_format(month, 'yyyy-MM')")
-    return sorted(month for (month,) in months.collect())
+def _arrival_months(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """One ``batch`` (YYYY-MM) for each month in which a line or a header arrived."""
+    arrivals = lines.select("loaded_at").union(headers.select("loaded_at"))
+    months = arrivals.selectExpr("last_day(date(loaded_at)) AS batch_end").distinct()
+    return months.selectExpr(_BATCH)
 
 
-def _in_batches(screening: Screening, history: DataFrame, months: Sequence[str]) -> Screening:
-    """Give each line its batch and the product version that was current when the batch closed.
+def _last_loaded(store: Store) -> str | None:
+    if LOADED_BATCHES not in store:
+        return None
+    return store.read(LOADED_BATCHES).agg(F.max("batch")).first()[0]
 
-    Only versions valid at the end of one of the ``months`` take part, so a line is compared with
-    no more versions than the run has months.
-    """
-    month_ends = ", ".join(["date(NULL)", *(f"last_day(DATE '{month}-01')" for month in months)])
-    is_valid = "batch_end >= valid_from AND (valid_to IS NULL OR batch_end <= valid_to)"
-    versions = history.where(f"exists(array({month_ends}), batch_end -> {is_valid})").selectExpr(
-        "product_id", "version AS product_version", "valid_from", "valid_to"
-    )
+
+def _in_batches(screening: Screening, history: DataFrame) -> Screening:
+    """Give each line its batch and the product version that was current when the batch closed."""
     lines = screening.candidates.withColumn(
         "batch_end", F.expr("last_day(date(greatest(loaded_at, header_loaded_at)))")
     )
     return replace(
         screening,
-        candidates=lookup(lines, versions, "product_id", where=is_valid),
+        candidates=with_version_on(lines, history, ["product_id"], "batch_end", "version"),
         columns=[
             *screening.columns,
-            "left(string(batch_end), 7) AS batch",
-            "product_version",
+            _BATCH,
+            "version AS product_version",
             "batch_end > last_day(sale_date) AS is_late",
         ],
     )
@@ -73,26 +71,23 @@ def load_months(sources: Sources, store: Store, last_month: str | None = None) -
     """
     feed = RetailFeed(store, LAYER)
     arrived = _arrived_by(last_month) if last_month else "true"
-    loaded = store.read(LOADED_BATCHES).agg(F.max("batch")) if LOADED_BATCHES in store else None
-    last_loaded = loaded.first()[0] if loaded else None
+    last_loaded = _last_loaded(store)
     is_new = f"NOT {_arrived_by(last_loaded)}" if last_loaded else "true"
 
     headers = sources.read(RETAIL_SALES).where(arrived)
     lines = sources.read(RETAIL_LINES).where(arrived).where(is_new)
-    months = _arrival_months(lines, headers.where(is_new))
-    if not months and feed.fact in store:
+    batches = store.write(LOADED_BATCHES, _arrival_months(lines, headers.where(is_new)))
+    if feed.fact in store and store.scan(batches).isEmpty():
         return
 
     lines = feed.with_waiting(lines)
     if last_loaded:
-        headers = within_span(headers, "id_venda", lines, "id_venda")
+        headers = within_span(headers, "id_venda", lines)
     star = DerivedStar(sources)
     screening = retail_sales(sources.substitute({RETAIL_LINES: lines, RETAIL_SALES: headers}), star)
     history = of_origin(star.history(PRODUCT), RETAIL)
-    tables = feed.write(_in_batches(screening, history, months))
-    batches = literal_rows(sources.spark, [(month,) for month in months], "batch string")
-    tables[LOADED_BATCHES] = store.appended(LOADED_BATCHES, store.write(LOADED_BATCHES, batches))
-    store.publish(tables)
+    tables = feed.write(_in_batches(screening, history))
+    store.publish({**tables, LOADED_BATCHES: store.appended(LOADED_BATCHES, batches)})
 
 
 def incremental_sales_load(

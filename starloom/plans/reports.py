@@ -13,6 +13,7 @@ from starloom.operators.frames import row_counts
 from starloom.plans.marts import ensure_marts
 from starloom.plans.warehouse import stored_name
 from starloom.session import run_concurrently
+from starloom.sources.formats import DELIMITED
 from starloom.sources.store import Store, Table
 from starloom.sources.tables import Sources
 from starloom.warehouse.model import (
@@ -81,7 +82,7 @@ def export_reports(store: Store, output: Store) -> list[str]:
     )
 
     def write(reports: dict[str, DataFrame]) -> dict[str, Table]:
-        return output.write_all({f"{REPORTS}.{name}": reports[name] for name in reports}, "csv")
+        return output.write_all({f"{REPORTS}.{name}": reports[name] for name in reports}, DELIMITED)
 
     jobs = {
         "segments": lambda: write(_segment_reports(selling)),

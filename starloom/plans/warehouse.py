@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total
-from starloom.operators.checks import repeated_keys
+from starloom.operators.checks import require_unique
 from starloom.operators.frames import stack, tally
 from starloom.operators.keys import digest_key
 from starloom.plans.external import rate_tables
@@ -42,10 +42,6 @@ from starloom.warehouse.star import Star, StoredStar
 FACT_PARTITIONS = ("origin", "year")
 
 
-class IntegrityError(RuntimeError):
-    """Newly written tables break a rule, so they were not published."""
-
-
 def stored_name(table: Dimension | Fact, layer: str = WAREHOUSE) -> str:
     return f"{layer}.{table.table}"
 
@@ -62,12 +58,6 @@ def write_described(
     return replace(written, description=dictionary.TABLES[table.table])
 
 
-def require_unique_keys(rows: DataFrame, dimension: Dimension) -> None:
-    repeated = repeated_keys(rows, [dimension.surrogate]).first()
-    if repeated:
-        raise IntegrityError(f"{dimension.table} has the surrogate key {repeated[0]} twice")
-
-
 def load_calendar(store: Store) -> None:
     """Replace the day dimension."""
     store.publish({stored_name(DAY): write_described(store, DAY, day_dimension(store.spark))})
@@ -75,7 +65,7 @@ def load_calendar(store: Store) -> None:
 
 def _write_dimension(star: DerivedStar, store: Store, dimension: Dimension) -> Table:
     written = write_described(store, dimension, star.keyed(dimension))
-    require_unique_keys(store.scan(written), dimension)
+    require_unique(store.scan(written), [dimension.surrogate], dimension.table)
     return written
 
 

@@ -6,6 +6,7 @@ import json
 import threading
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,29 +21,35 @@ class CommitLog:
     """Appending is one rename, so a reader sees a document whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = folder
         self._files = self._path(folder).getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )
         self._last_read: tuple[int, dict] = (0, {})
 
+    def _document(self, number: int):
+        return self._path(f"{self._folder}/{number:012d}.json")
+
+    def _newest_number(self, known: int) -> int:
+        """The folder is listed only until a document is known; after that, probing is enough."""
+        if not known:
+            listed = self._files.globStatus(self._path(f"{self._folder}/*.json"))
+            if listed:
+                known = int(listed[len(listed) - 1].getPath().getName().removesuffix(".json"))
+        while self._files.exists(self._document(known + 1)):
+            known += 1
+        return known
+
     def head(self) -> tuple[int, dict]:
         """The number and content of the newest document; 0 and nothing before the first."""
-        listed = self._files.globStatus(self._path(f"{self._folder}/*.json"))
-        if not listed:
-            return 0, {}
-        newest = listed[len(listed) - 1].getPath()
-        number = int(newest.getName().removesuffix(".json"))
-        known = self._last_read
-        if known[0] != number:
-            stream = self._files.open(newest)
-            try:
-                known = self._last_read = (number, json.loads(bytes(stream.readAllBytes())))
-            finally:
-                stream.close()
-        return known
+        known, document = self._last_read
+        number = self._newest_number(known)
+        if number != known:
+            with closing(self._files.open(self._document(number))) as stream:
+                document = json.loads(bytes(stream.readAllBytes()))
+            self._last_read = (number, document)
+        return number, document
 
     def append(self, change: Callable[[dict], dict]) -> None:
         """Add the document that ``change`` makes of the newest one."""
@@ -50,11 +57,8 @@ class CommitLog:
             number, document = self.head()
             content = json.dumps(change(document)).encode()
             draft = self._path(f"{self._folder}/{uuid.uuid4().hex}.draft")
-            stream = self._files.create(draft, False)
-            try:
+            with closing(self._files.create(draft, False)) as stream:
                 stream.write(content)
-            finally:
-                stream.close()
-            target = self._path(f"{self._folder}/{number + 1:012d}.json")
+            target = self._document(number + 1)
             if self._files.exists(target) or not self._files.rename(draft, target):
                 raise ConcurrentCommit(f"{target} was published by another process")

@@ -19,45 +19,33 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.states import latest
 from starloom.session import new_work_folder, run_concurrently
+from starloom.sources import formats
 from starloom.sources.commits import CommitLog
+from starloom.sources.formats import PARQUET
 
 # Marks a change that removes its key from an upserted table.
 DELETED = "is_deleted"
 
-# An upserted table is rewritten once its changes lie in this many folders.
-MAX_CHANGE_FOLDERS = 16
-
-# ';'-separated UTF-8 with a header, in which any text survives the way out and back.
-_DELIMITED = {
-    "sep": ";",
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _DELIMITED}
-# With a null marker that never occurs, an empty field reads as null and "" as empty text.
-_READ_OPTIONS = {
-    "parquet": {},
-    "csv": {**_DELIMITED, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\0null\0"},
-}
+# As a table grows, this many folders of about equal size are merged into one.
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class Table:
     """Where a table's rows lie and how to read them.
 
-    ``base`` is relative to the store's root and holds the ``folders``. ``condition`` selects
-    partitions of folders that several tables share. With a ``key``, the folders hold changes, of
-    which the one with the highest ``sequence`` column counts.
+    ``base`` is relative to the store's root and holds the ``folders``, oldest first, which stem
+    from ``writes`` writes. ``condition`` and ``columns`` select a part of folders that several
+    tables share. With a ``key``, the folders hold changes, of which the one with the highest
+    ``sequence`` column counts.
     """
 
     base: str
-    folders: Sequence[str]
     schema: dict
-    format: str = "parquet"
+    format: str = PARQUET
+    partition_by: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    writes: int = 1
     description: str | None = None
     condition: str | None = None
     columns: Sequence[str] | None = None
@@ -91,13 +79,13 @@ class Store:
         """A store under the same root whose tables stay unseen until this one publishes them."""
         return Store(self.spark, self.root, f"_drafts/{name}")
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._log.head()[1]
+
     def tables(self) -> dict[str, Table]:
         """Every published table."""
         return {name: Table(**entry) for name, entry in self._log.head()[1].items()}
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._log.head()[1]
-
     def read(self, name: str) -> DataFrame:
         """The rows of a published table."""
         tables = self.tables()
@@ -107,31 +95,39 @@ class Store:
 
     def scan(self, table: Table) -> DataFrame:
         """The rows of a written table, published or not."""
-        rows = self._changes(table)
-        return rows.where(f"NOT {DELETED}").drop(DELETED) if table.key else rows
+        rows = self._load(table)
+        if table.key:
+            rows = rows.where(f"NOT {DELETED}").drop(DELETED)
+        return rows.selectExpr(*table.columns) if table.columns else rows
 
     def paths(self, table: Table) -> list[str]:
         return [f"{self.root}/{table.base}/{folder}" for folder in table.folders]
 
     def live_folders(self) -> set[str]:
-        """The folders that published tables use; any other ``load=`` folder is superseded."""
+        """The folders that published tables use.
+
+        Any other ``load=`` folder is superseded or belongs to a job that has not finished.
+        """
         return {path for table in self.tables().values() for path in self.paths(table)}
 
     def write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        file_format: str = PARQUET,
     ) -> Table:
         """Write ``rows`` to a new folder; nobody sees them until they are published."""
-        folder = f"load=x{uuid.uuid4().hex}"
-        table = Table(name.replace(".", "/"), [folder], rows.schema.jsonValue(), format)
-        writer = rows.write.format(format).options(**_WRITE_OPTIONS[format])
-        writer.partitionBy(*partition_by).save(self.paths(table)[0])
-        return table
+        base = name.replace(".", "/")
+        table = Table(base, rows.schema.jsonValue(), file_format, list(partition_by))
+        return replace(table, folders=[self._save(table, rows)])
 
     def write_all(
-        self, frames: Mapping[str, DataFrame], format: str = "parquet"
+        self, frames: Mapping[str, DataFrame], file_format: str = PARQUET
     ) -> dict[str, Table]:
         """Write several tables side by side."""
-        jobs = {name: partial(self.write, name, rows, (), format) for name, rows in frames.items()}
+        write = partial(self.write, file_format=file_format)
+        jobs = {name: partial(write, name, rows) for name, rows in frames.items()}
         return run_concurrently(self.spark, jobs)
 
     def appended(self, name: str, addition: Table) -> Table:
@@ -141,22 +137,19 @@ class Store:
             return addition
         if (stored.base, stored.format) != (addition.base, addition.format):
             raise ValueError(f"{addition.base} cannot extend {name}, which lies in {stored.base}")
-        return replace(addition, folders=[*stored.folders, *addition.folders])
+        folders = [*stored.folders, *addition.folders]
+        return self._compacted(replace(addition, folders=folders, writes=stored.writes + 1))
 
     def upserted(self, name: str, changes: DataFrame, key: Sequence[str], sequence: str) -> Table:
         """The table ``name`` after inserting, updating or deleting one row per key.
 
         A change counts unless the table has one with a higher ``sequence``, so changes may come
-        late or twice. Only the changes are written; readers merge them, and now and then the
-        table is rewritten to keep that cheap.
+        late or twice. Only the changes are written; readers merge them.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        keyed = partial(replace, key=list(key), sequence=sequence)
-        table = self.appended(name, keyed(self.write(name, changes)))
-        if len(table.folders) >= MAX_CHANGE_FOLDERS:
-            table = keyed(self.write(name, self._changes(table)))
-        return table
+        written = replace(self.write(name, changes), key=list(key), sequence=sequence)
+        return self.appended(name, written)
 
     def publish(self, tables: Mapping[str, Table]) -> None:
         """Make written tables visible, all at once, in place of any with the same names."""
@@ -171,15 +164,34 @@ class Store:
         """A number above that of every commit so far, to order successive changes."""
         return self._log.head()[0] + 1
 
-    def _changes(self, table: Table) -> DataFrame:
-        """The table's rows, and in an upserted table also the changes that delete a key."""
+    def _save(self, table: Table, rows: DataFrame) -> str:
+        # The leading letter keeps Spark from taking the id for a number.
+        folder = f"load=x{uuid.uuid4().hex}"
+        writer = formats.writer(rows, table.format).partitionBy(*table.partition_by)
+        writer.save(f"{self.root}/{table.base}/{folder}")
+        return folder
+
+    def _load(self, table: Table) -> DataFrame:
+        """The table's rows as they were written, including the changes that delete a key."""
         schema = StructType.fromJson(table.schema)
-        reader = self.spark.read.format(table.format).options(**_READ_OPTIONS[table.format])
-        reader = reader.option("basePath", f"{self.root}/{table.base}").schema(schema)
-        rows = reader.load(self.paths(table))
+        reader = formats.reader(self.spark, table.format).schema(schema)
+        rows = reader.load(self.paths(table), basePath=f"{self.root}/{table.base}")
         if table.condition:
             rows = rows.where(table.condition)
-        rows = rows.selectExpr(*(table.columns or schema.names))
         if table.key and len(table.folders) > 1:
-            rows = latest(rows, table.key, [table.sequence]).selectExpr(*rows.columns)
-        return rows
+            rows = latest(rows, table.key, [table.sequence])
+        return rows.selectExpr(*schema.names)
+
+    def _compacted(self, table: Table) -> Table:
+        """Merge the newest folders whenever the number of writes carries over to a new digit.
+
+        After n writes a table has O(log n) folders, and each row was rewritten O(log n) times.
+        """
+        writes, due = table.writes, 1
+        while writes % FOLDERS_PER_MERGE == 0:
+            writes //= FOLDERS_PER_MERGE
+            due += FOLDERS_PER_MERGE - 1
+        if due == 1:
+            return table
+        merged = self._save(table, self._load(replace(table, folders=table.folders[-due:])))
+        return replace(table, folders=[*table.folders[:-due], merged])

@@ -12,7 +12,9 @@ from starloom.sources.store import DELETED, Store
 from starloom.sources.tables import Sources
 from starloom.streaming.runner import LAYER, StreamJob
 from starloom.warehouse.derived import DerivedStar
+from starloom.warehouse.dimensions import carriers, export_customers
 from starloom.warehouse.facts import deliveries
+from starloom.warehouse.rates import source_rates
 from starloom.warehouse.screening import ACCEPTED
 
 DELIVERIES = f"{LAYER}.deliveries"
@@ -24,7 +26,7 @@ def merge_deliveries(batch: Sources, store: Store) -> None:
     Changes are ordered by ``loaded_at``, deletions included, so a stale state changes nothing
     whenever it arrives, and the stored fact need not be read at all.
     """
-    lines = within_span(batch.read(EXPORT_LINES), "order_id", batch.read(EXPORT_ORDERS), "order_id")
+    lines = within_span(batch.read(EXPORT_LINES), "order_id", batch.read(EXPORT_ORDERS))
     screening = deliveries(batch.substitute({EXPORT_LINES: lines}), DerivedStar(batch))
     changes = (
         replace(screening, columns=[*screening.columns, "loaded_at"])
@@ -35,4 +37,9 @@ def merge_deliveries(batch: Sources, store: Store) -> None:
     store.publish({DELIVERIES: store.upserted(DELIVERIES, changes, ["order_id"], "loaded_at")})
 
 
-DELIVERY_STREAM = StreamJob("deliveries", [EXPORT_ORDERS], merge_deliveries)
+DELIVERY_STREAM = StreamJob(
+    "deliveries",
+    [EXPORT_ORDERS],
+    merge_deliveries,
+    lookups=[export_customers, carriers, source_rates],
+)

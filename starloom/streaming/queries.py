@@ -21,7 +21,7 @@ def _run(
     job: StreamJob, spark: SparkSession, source_dir: str, store_dir: str | None, every: str | None
 ) -> Store:
     store = Store.at(spark, store_dir)
-    job.start(Sources(spark, source_dir), store, every).awaitTermination()
+    job.run(Sources(spark, source_dir), store, every)
     return store
 
 

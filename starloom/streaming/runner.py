@@ -1,12 +1,12 @@
-"""Start a stream that hands each micro-batch of some source tables to a merge function."""
+"""Run a stream that hands each micro-batch of some source tables to a merge function."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.operators.frames import labels, stack
@@ -22,19 +22,22 @@ class StreamJob:
     """``merge`` gets the sources with each of the ``tables`` replaced by its newly arrived rows.
 
     All tables share one query, so that one commit covers everything that arrived together.
+    ``lookups`` build what ``merge`` derives from the static sources. They are cached while the
+    stream runs, and Spark finds them again in the plan of every batch.
     """
 
     name: str
     tables: Sequence[SourceTable]
     merge: Callable[[Sources, Store], None]
+    lookups: Sequence[Callable[[Sources], DataFrame]] = ()
 
-    def start(
+    def run(
         self,
         sources: Sources,
         store: Store,
         every: str | None = None,
         files_per_batch: int | None = None,
-    ) -> StreamingQuery:
+    ) -> None:
         """Look for new files ``every`` so often, say '5 minutes'; by default catch up and end."""
         arrivals = stack(
             sources.stream(table, files_per_batch).select("*", *labels(_table=number))
@@ -50,10 +53,16 @@ class StreamJob:
             }
             self.merge(sources.substitute(arrived), store)
 
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             arrivals.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", f"{store.root}/_streams/{self.name}")
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        with ExitStack() as cleanup:
+            # Catching up without a file limit is a single batch, which has no use for a cache.
+            if every or files_per_batch:
+                for build in self.lookups:
+                    cleanup.callback(build(sources).persist().unpersist)
+            query = writer.start()
+            cleanup.callback(query.stop)
+            query.awaitTermination()

@@ -12,13 +12,16 @@ from starloom.functions.money import total
 from starloom.operators.frames import stack
 from starloom.operators.joins import lookup, within_span
 from starloom.plans.retail_feed import RetailFeed
-from starloom.sources.schemas import EXPORT_LINES, RETAIL_LINES, RETAIL_SALES
+from starloom.sources.schemas import EXPORT_LINES, EXPORT_ORDERS, RETAIL_LINES, RETAIL_SALES
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.streaming.runner import LAYER, StreamJob
 from starloom.warehouse.derived import DerivedStar
+from starloom.warehouse.dimensions import export_customers, products, retail_customers
 from starloom.warehouse.facts import retail_sales
+from starloom.warehouse.localities import preferred_addresses
 from starloom.warehouse.model import SALES
+from starloom.warehouse.rates import source_rates
 
 HEADERS = f"{LAYER}.retail_headers"
 COUNTED_LINES = f"{LAYER}.counted_lines"
@@ -27,7 +30,7 @@ DAILY_REVENUE = f"{LAYER}.daily_revenue"
 
 def _unseen(arrived: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
     """The arrived rows whose key is not in ``seen``, a table with just the key's columns."""
-    nearby = within_span(seen.toDF(*key), key[0], arrived, key[0])
+    nearby = within_span(seen.toDF(*key), key[0], arrived)
     return lookup(arrived, nearby, key, "left_anti")
 
 
@@ -45,21 +48,27 @@ def merge_retail_sales(batch: Sources, store: Store) -> None:
     all_headers = store.appended(HEADERS, store.write(HEADERS, headers))
     headers = store.scan(all_headers)
     if not is_first_batch:
-        headers = within_span(headers, "id_venda", lines, "id_venda")
+        headers = within_span(headers, "id_venda", lines)
     due = batch.substitute({RETAIL_LINES: lines, RETAIL_SALES: headers})
     store.publish({**feed.write(retail_sales(due, DerivedStar(batch))), HEADERS: all_headers})
 
 
 def _uncounted(batch: Sources, store: Store) -> Sources:
-    """The batch without lines that came before, in it or in an earlier batch."""
+    """The batch without lines that came before, and with just the headers that can matter."""
     retail = batch.read(RETAIL_LINES)
     export = batch.read(EXPORT_LINES).dropDuplicates(list(EXPORT_LINES.key))
-    if COUNTED_LINES in store:
-        counted = store.read(COUNTED_LINES)
-        retail = _unseen(retail, counted.select("line_id"), RETAIL_LINES.key)
-        counted_exports = counted.where("line_id IS NULL").select(*EXPORT_LINES.key)
-        export = _unseen(export, counted_exports, EXPORT_LINES.key)
-    return batch.substitute({RETAIL_LINES: retail, EXPORT_LINES: export})
+    if COUNTED_LINES not in store:
+        return batch.substitute({EXPORT_LINES: export})
+    counted = store.read(COUNTED_LINES)
+    counted_exports = counted.where("line_id IS NULL").select(*EXPORT_LINES.key)
+    return batch.substitute(
+        {
+            RETAIL_LINES: _unseen(retail, counted.select("line_id"), RETAIL_LINES.key),
+            EXPORT_LINES: _unseen(export, counted_exports, EXPORT_LINES.key),
+            RETAIL_SALES: within_span(batch.read(RETAIL_SALES), "id_venda", retail),
+            EXPORT_ORDERS: within_span(batch.read(EXPORT_ORDERS), "order_id", export),
+        }
+    )
 
 
 def merge_daily_revenue(batch: Sources, store: Store) -> None:
@@ -101,5 +110,15 @@ def merge_daily_revenue(batch: Sources, store: Store) -> None:
     )
 
 
-RETAIL_SALES_STREAM = StreamJob("retail_sales", [RETAIL_LINES, RETAIL_SALES], merge_retail_sales)
-DAILY_REVENUE_STREAM = StreamJob("daily_revenue", [RETAIL_LINES, EXPORT_LINES], merge_daily_revenue)
+RETAIL_SALES_STREAM = StreamJob(
+    "retail_sales",
+    [RETAIL_LINES, RETAIL_SALES],
+    merge_retail_sales,
+    lookups=[retail_customers, products, preferred_addresses],
+)
+DAILY_REVENUE_STREAM = StreamJob(
+    "daily_revenue",
+    [RETAIL_LINES, EXPORT_LINES],
+    merge_daily_revenue,
+    lookups=[retail_customers, export_customers, products, source_rates],
+)

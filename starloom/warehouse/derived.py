@@ -71,7 +71,7 @@ class DerivedStar(Star):
         return []
 
     def daily_rates(self) -> DataFrame:
-        return rates.daily_rates(rates.source_bulletins(self.sources))
+        return rates.source_rates(self.sources)
 
     def municipalities(self) -> DataFrame:
         if self._municipalities is None:

@@ -65,7 +65,7 @@ from starloom.warehouse.star import Star
 _CITY_LOCALITY = ("bigint(NULL) AS neighbourhood_id", *DESTINATION)
 _NEIGHBOURHOOD_LOCALITY = (
     "neighbourhood_id",
-    "country",
+    f"if(neighbourhood_id IS NULL, NULL, '{HOME_COUNTRY}') AS country",
     "string(NULL) AS region",
     "string(NULL) AS city_key",
 )
@@ -133,9 +133,7 @@ def _retail_headers(sources: Sources, star: Star) -> DataFrame:
         "loaded_at AS header_loaded_at",
         "true AS has_header",
     )
-    homes = preferred_addresses(sources).selectExpr(
-        "person_id AS customer_id", "neighbourhood_id", f"'{HOME_COUNTRY}' AS country"
-    )
+    homes = preferred_addresses(sources).selectExpr("person_id AS customer_id", "neighbourhood_id")
     headers = _bind(_with_date_keys(headers, "sale_date", "invoice_date"), star, CUSTOMER, RETAIL)
     return lookup(headers, _locate(homes, star, ("neighbourhood_id",)), "customer_id")
 

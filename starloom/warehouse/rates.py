@@ -28,6 +28,11 @@ def daily_rates(bulletins: DataFrame) -> DataFrame:
     return carry_forward(published, observed_on="bulletin_date", day="rate_date")
 
 
+def source_rates(sources: Sources) -> DataFrame:
+    """The daily rates that follow from the source's bulletins."""
+    return daily_rates(source_bulletins(sources))
+
+
 def merge_bulletins(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored bulletins with delivered ones added or put in their place, and each outcome."""
     rates = "struct(buy_rate, sell_rate)"

@@ -94,3 +94,32 @@ def test_merging_the_same_rate_files_again_changes_nothing(spark, awkward, store
     assert rows_of(store.read("ext.fx_bulletins")) == [row[:3] for row in first]
     assert rows_of(store.read("ext.fx_daily"))[-1][0] == first[-1][0]
     assert store.read(external.BAD_RATE_LINES).count() == 9
+
+
+def test_extracts_can_be_loaded_as_external_data(spark, sample, store):
+    bulletins = external.extract_fx_bulletins(spark, sample.folder, store.root)
+    cities = external.extract_municipalities(spark, sample.folder, store.root)
+    extracts = (external.MUNICIPALITY_EXTRACT, external.BULLETIN_EXTRACT)
+    paths = [store.paths(store.tables()[name])[0] for name in extracts]
+    external.external_data_load(spark, sample.folder, store.root, *paths)
+
+    assert rows_of(store.read("ext.fx_bulletins")) == rows_of(bulletins)
+    figures = ["municipality_code", "population", "population_year"]
+    found = cities.where("municipality_code IS NOT NULL").select(figures).distinct()
+    assert rows_of(store.read("ext.municipalities").select(figures)) == rows_of(found)
+
+
+@pytest.mark.parametrize(
+    "line, error",
+    [
+        ("2025-01-02;2;2", "twice"),
+        ("2025-01-03;1,5;2", "invalid cotacao_compra 1,5"),
+        ("2025-01-03;1.5", "FAILED_READ_FILE"),
+    ],
+)
+def test_a_faulty_bulletin_file_loads_nothing(spark, empty, store, tmp_path, line, error):
+    file = tmp_path / "rates.csv"
+    file.write_text(f"any;header;names\r\n2025-01-02;1.5;1.6\r\n{line}\r\n")
+    with pytest.raises(Exception, match=error):
+        external.external_data_load(spark, empty.folder, store.root, bulletin_files=str(file))
+    assert store.tables() == {}

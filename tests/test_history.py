@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from starloom.operators.checks import IntegrityError
 from starloom.plans import backfill, history, incremental, key_map, marts, validation
-from starloom.plans.warehouse import IntegrityError
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.warehouse.star import StoredStar

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.analytics import logistics, summary, supply
 from starloom.cli import ANALYSES
+from starloom.operators.checks import IntegrityError
 from starloom.plans import catalog, marts, rebuild, reports, validation, warehouse
 from starloom.quality.warehouse_checks import table_constraints
 from starloom.sources.tables import Sources
@@ -82,7 +83,7 @@ def test_a_stopped_load_shows_nothing_and_resumes_to_the_same_tables(
 
 def test_colliding_surrogate_keys_publish_no_dimension(spark, awkward, store, monkeypatch):
     monkeypatch.setattr(derived, "with_keys", lambda rows, _, name: rows.withColumn(name, F.lit(1)))
-    with pytest.raises(warehouse.IntegrityError, match="twice"):
+    with pytest.raises(IntegrityError, match="twice"):
         warehouse.dimensions_load(spark, awkward.folder, store.root)
     assert store.tables() == {}
 

@@ -43,8 +43,8 @@ def test_members_used_only_in_the_second_role_are_kept(spark):
 
 def test_span_filter_keeps_every_possible_partner(spark):
     stored, batch = spark.range(10), literal_rows(spark, [(6,), (None,), (4,)], "id bigint")
-    assert rows_of(within_span(stored, "id", batch, "id")) == [(4,), (5,), (6,)]
-    assert rows_of(within_span(stored, "id", batch.where("false"), "id")) == []
+    assert rows_of(within_span(stored, "id", batch)) == [(4,), (5,), (6,)]
+    assert rows_of(within_span(stored, "id", batch.where("false"))) == []
 
 
 def test_empty_frames_are_counted_too(spark):

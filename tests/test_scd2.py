@@ -84,3 +84,22 @@ def test_every_kind_of_inconsistency_is_found(spark):
         ("none current", 1, 0, 0, 0),
         ("two current", 2, 2, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("limit", [100, 1], ids=["trying every version", "along the timeline"])
+def test_events_find_the_version_of_their_day(spark, monkeypatch, limit):
+    monkeypatch.setattr(scd2, "MAX_TRIED_VERSIONS", limit)
+    versions = [(1, 10, START, END_OF_FEBRUARY), (1, 11, MARCH, None), (2, None, START, None)]
+    expected = [
+        (None, MARCH, None),
+        (1, None, None),
+        (1, date(1899, 12, 31), None),
+        (1, END_OF_FEBRUARY, 10),
+        (1, MARCH, 11),
+        (1, MARCH, 11),
+        (2, MARCH, None),
+        (3, MARCH, None),
+    ]
+    history = literal_rows(spark, versions, "id int, price int, valid_from date, valid_to date")
+    events = literal_rows(spark, [row[:2] for row in expected], "id int, day date")
+    assert rows_of(scd2.with_version_on(events, history, ["id"], "day", "price")) == expected

@@ -6,6 +6,7 @@ import pytest
 from starloom.operators.frames import literal_rows
 from starloom.session import new_work_folder, run_concurrently, shared_folder
 from starloom.sources import store as store_module
+from starloom.sources.formats import DELIMITED
 from starloom.sources.store import Store
 from tests.support import rows_of
 
@@ -47,7 +48,7 @@ def test_appends_and_empty_partitioned_writes_keep_the_schema(spark, store):
 
 @pytest.mark.parametrize("folders", [2, 16], ids=["compacted", "merged on reading"])
 def test_upserts_follow_their_sequence_whatever_the_arrival(spark, store, monkeypatch, folders):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", folders)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", folders)
     batches = [
         [(1, 5, "first", False), (2, 5, "first", False), (3, 5, "first", False)],
         [(1, 6, None, False), (2, 7, None, True)],
@@ -57,14 +58,26 @@ def test_upserts_follow_their_sequence_whatever_the_arrival(spark, store, monkey
         changes = literal_rows(spark, batch, "id int, at int, name string, is_deleted boolean")
         store.publish({"a.rows": store.upserted("a.rows", changes, ["id"], "at")})
     assert rows_of(store.read("a.rows")) == [(1, 6, None), (3, 5, "first"), (4, 1, "new")]
-    assert len(store.live_folders()) < folders
+
+
+def test_a_growing_table_keeps_few_folders_and_leaves_old_ones_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
+    folders = []
+    for number in range(12):
+        rows = spark.range(2).selectExpr(f"{number} AS number", "id AS side")
+        written = store.write("a.log", rows, ["side"]).part("side = 1", ["number"])
+        store.publish({"a.log": store.appended("a.log", written)})
+        folders.append(store.tables()["a.log"].folders)
+    assert rows_of(store.read("a.log")) == [(number,) for number in range(12)]
+    assert list(map(len, folders)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    assert folders[8][0] == folders[11][0]
 
 
 def test_any_text_survives_a_delimited_report(spark, store):
     texts = [" a ", "a;b", 'say "x"', '""', "a\nb", "a\r\nb", "a\r", "Ação\\", "#1", " ", "", None]
     values = [(text, number, text) for number, text in enumerate(texts)]
     rows = literal_rows(spark, values, "a string, n int, b string")
-    store.publish(store.write_all({"reports.texts": rows}, format="csv"))
+    store.publish(store.write_all({"reports.texts": rows}, DELIMITED))
     assert rows_of(store.read("reports.texts")) == rows_of(rows)
     (file,) = Path(store.root).glob("reports/texts/*/*.csv")
     assert file.read_bytes().startswith(b"a;n;b\n")

@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the order, batching, repeats and restarts."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 from starloom.operators.scd2 import inconsistent_members
 from starloom.sources.schemas import SOURCE_TABLES
 from starloom.sources.store import Store
+from starloom.sources.tables import Sources
 from starloom.streaming import queries
 from starloom.streaming.customers import CUSTOMER_STREAM
 from starloom.streaming.deliveries import DELIVERY_STREAM
 from starloom.streaming.sales import DAILY_REVENUE_STREAM, RETAIL_SALES_STREAM
+from starloom.warehouse.dimensions import retail_customers
 from tests.awkward import awkward_tables
 from tests.support import Result, arrow_table, assert_same, public_functions, run_all
 
@@ -98,3 +101,17 @@ def test_late_extracts_take_their_place_by_date(spark, awkward, store, tmp_path,
     awkward.check("stream_customer_history", versions)
     for name in store.tables():
         assert not {"cpf_cnpj", "renda"} & set(store.read(name).columns)
+
+
+def test_one_run_can_take_many_batches_from_cached_lookups(spark, awkward, store, tmp_path):
+    list(deliver_in_waves(tmp_path / "in", RETAIL_SALES_STREAM))
+    sources, cached = Sources(spark, str(tmp_path / "in")), []
+
+    def merge(batch, target):
+        RETAIL_SALES_STREAM.merge(batch, target)
+        cached.append(retail_customers(sources).storageLevel.useMemory)
+
+    replace(RETAIL_SALES_STREAM, merge=merge).run(sources, store, files_per_batch=1)
+    assert cached == [True] * WAVES
+    assert not retail_customers(sources).storageLevel.useMemory
+    awkward.check("stream_sales_fact", queries.stream_sales_fact(spark, sources.folder, store.root))
