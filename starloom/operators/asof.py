@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
+from starloom.session import materialize
+
+# Up to this many periods per key, comparing an event with each of them costs next to nothing.
+MAX_TRIED_PERIODS = 100
+
 
 def carry_forward(observations: DataFrame, observed_on: str, day: str) -> DataFrame:
     """Repeat each observation for every ``day`` until the next one; the last covers itself.
@@ -33,28 +39,47 @@ def carry_forward(observations: DataFrame, observed_on: str, day: str) -> DataFr
     )
 
 
-def as_of_join(
-    events: DataFrame, states: DataFrame, key: Sequence[str], day: str, since: str
-) -> DataFrame:
-    """Add to each event the columns of its key's last state whose ``since`` is not after ``day``.
+def _month_number(day: str) -> str:
+    return f"year({day}) * 12 + month({day})"
+
+
+def _slice(day: str) -> str:
+    """SQL for a busy key's month, held between its first and last change; 0 for other keys.
 
-    Events without such a state get nulls. Both sides are merged into one timeline per key and
-    scanned once, so the work is events plus states, not events times states. Aggregate the
-    events to one row per key and day first: then the calendar bounds every timeline, however
-    many facts the key has.
+    Later days never get a lower slice, so a day's slice lies among those of its period.
     """
-    attributes = ", ".join(column for column in states.columns if column not in key)
-    changes = states.selectExpr(*key, f"{since} AS {day}", f"struct({attributes}) AS _state")
-    timeline = events.unionByName(changes, allowMissingColumns=True).withColumn(
-        "_is_event", F.isnull("_state")
-    )
-    so_far = (
-        Window.partitionBy(*key)
-        .orderBy(day, "_is_event")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-        .where("_is_event")
-        .select(*events.columns, "_state.*")
+    held = f"least(greatest({_month_number(day)}, _first_change), _last_change)"
+    return f"if(_last_change IS NULL, 0, {held})"
+
+
+def period_lookup(events: DataFrame, periods: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+    """Add to each event the columns of its key's period that holds ``day``; nulls if none does.
+
+    A period runs from ``valid_from`` to ``valid_to``, both included, or on if that is null. A
+    key's periods must not overlap.
+
+    A key with few periods simply has them all tried. For one that changes daily, that would cost
+    events times periods, so its periods are filed by month and the month joins the key. Either
+    way the events are read once, and each is compared with a bounded number of periods.
+    """
+    periods = materialize(periods.where("valid_to IS NULL OR valid_to >= valid_from"))
+    busy = (
+        periods.groupBy(*key)
+        .agg(
+            F.count("*").alias("_periods"),
+            F.expr(f"{_month_number('min(valid_to)')} AS _first_change"),
+            F.expr(f"{_month_number('max(valid_from)')} AS _last_change"),
+        )
+        .where(f"_periods > {MAX_TRIED_PERIODS}")
     )
+    if not busy.isEmpty():
+
+        def sliced(rows: DataFrame, slices: str) -> DataFrame:
+            return lookup(rows, busy, key).selectExpr(*rows.columns, f"{slices} AS _slice")
+
+        last_slice = _slice("coalesce(valid_to, valid_from)")
+        events = sliced(events, _slice(day))
+        periods = sliced(periods, f"explode(sequence({_slice('valid_from')}, {last_slice}))")
+        key = [*key, "_slice"]
+    holds = f"{day} >= valid_from AND (valid_to IS NULL OR {day} <= valid_to)"
+    return lookup(events, periods, key, where=holds).drop("valid_from", "valid_to", "_slice")

@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.asof import as_of_join
+from starloom.operators.asof import period_lookup
 from starloom.operators.joins import lookup
 from starloom.operators.keys import highest_key, with_keys
 from starloom.session import materialize
@@ -21,9 +21,6 @@ from starloom.session import materialize
 BEGINNING_OF_TIME = date(1900, 1, 1)
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
-# Up to this many versions per member, comparing an event with each is cheaper than a shuffle.
-MAX_TRIED_VERSIONS = 100
-
 
 def _open_version(version: Column, start: date) -> dict[str, Column]:
     return {
@@ -72,21 +69,9 @@ def rebuild_history(
 def with_version_on(
     events: DataFrame, history: DataFrame, key: Sequence[str], day: str, *attributes: str
 ) -> DataFrame:
-    """Add ``attributes`` of the member's version that is valid on each event's ``day``.
-
-    While every member has few versions, one lookup tries them all. That would cost events times
-    versions for a member that changes daily, so beyond a checked limit the distinct days are
-    matched along each member's timeline instead. Both ways give the same rows.
-    """
-    periods = history.where("valid_to IS NULL OR valid_to >= valid_from")
-    versions = materialize(periods.select(*key, "valid_from", "valid_to", *attributes))
-    if versions.groupBy(*key).count().where(f"count > {MAX_TRIED_VERSIONS}").isEmpty():
-        is_valid = f"{day} >= valid_from AND (valid_to IS NULL OR {day} <= valid_to)"
-        matched = lookup(events, versions, key, where=is_valid)
-    else:
-        days = as_of_join(events.select(*key, day).distinct(), versions, key, day, "valid_from")
-        matched = lookup(events, days, [*key, day])
-    return matched.drop("valid_from", "valid_to")
+    """Add ``attributes`` of the member's version that is valid on each event's ``day``."""
+    versions = history.select(*key, "valid_from", "valid_to", *attributes)
+    return period_lookup(events, versions, key, day)
 
 
 def changed_members(

@@ -6,8 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import checks, keys, ranking
-from starloom.operators.asof import as_of_join, carry_forward
+from starloom.operators import asof, checks, keys, ranking
 from starloom.operators.frames import literal_rows, row_counts
 from starloom.operators.hierarchy import roll_up
 from starloom.operators.joins import lookup, used_members, within_span
@@ -104,26 +103,32 @@ def test_values_are_carried_over_gaps_of_any_length(spark):
     days = [first + timedelta(days=n) for n in range((last - first).days + 1)]
     expected = [(day, *max(item for item in observed.items() if item[0] <= day)) for day in days]
     rows = literal_rows(spark, observed.items(), "seen date, value int")
-    assert rows_of(carry_forward(rows, "seen", "day")) == expected
+    assert rows_of(asof.carry_forward(rows, "seen", "day")) == expected
 
 
-def test_events_get_the_last_state_up_to_their_day(spark):
+@pytest.mark.parametrize("limit", [100, 3, 0], ids=["no busy key", "some busy keys", "all busy"])
+def test_events_get_the_period_that_holds_their_day(spark, monkeypatch, limit):
+    monkeypatch.setattr(asof, "MAX_TRIED_PERIODS", limit)
     rng = random.Random(8)
-    states = {(rng.randint(1, 4), rng.randint(5, 40)): rng.choice([None, 1, 2]) for _ in range(30)}
-    events = [(key, day) for key in range(1, 6) for day in range(45)]
-
-    def state_on(key, day):
-        since = max((s for k, s in states if k == key and s <= day), default=None)
-        return since, states.get((key, since))
-
-    joined = as_of_join(
-        literal_rows(spark, events, "key int, day int"),
-        literal_rows(spark, [(*at, v) for at, v in states.items()], "key int, since int, v int"),
+    days = [date(2024, 10, 1) + timedelta(days=n) for n in range(300)]
+    periods = []
+    for key, changes in enumerate([1, 2, 5, 40]):
+        starts = sorted(rng.sample(days[40:-40], changes))
+        ends = [start - timedelta(days=rng.choice([1, 1, 3])) for start in starts[1:]] + [None]
+        periods += [(key, n, *span) for n, span in enumerate(zip(starts, ends, strict=True))]
+    events = [(key, day) for key in (None, 0, 1, 2, 3, 4) for day in (None, *days)]
+
+    def number_on(key, day):
+        holding = (n for k, n, a, b in periods if k == key and day and a <= day <= (b or day))
+        return next(holding, None)
+
+    joined = asof.period_lookup(
+        literal_rows(spark, events, "key int, day date"),
+        literal_rows(spark, periods, "key int, number int, valid_from date, valid_to date"),
         ["key"],
         "day",
-        "since",
     )
-    assert rows_of(joined) == [(*event, *state_on(*event)) for event in events]
+    assert rows_of(joined) == [(*event, number_on(*event)) for event in events]
 
 
 def _random_parents(seed):

@@ -86,9 +86,7 @@ def test_every_kind_of_inconsistency_is_found(spark):
     ]
 
 
-@pytest.mark.parametrize("limit", [100, 1], ids=["trying every version", "along the timeline"])
-def test_events_find_the_version_of_their_day(spark, monkeypatch, limit):
-    monkeypatch.setattr(scd2, "MAX_TRIED_VERSIONS", limit)
+def test_an_event_on_the_day_of_a_change_finds_the_new_version(spark):
     versions = [(1, 10, START, END_OF_FEBRUARY), (1, 11, MARCH, None), (2, None, START, None)]
     expected = [
         (None, MARCH, None),
