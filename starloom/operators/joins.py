@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import hot_keys, piece_count
+
 
 def _always_split_hot_keys(rows: DataFrame) -> None:
     """Have the session split a hot key even if a later step must then shuffle again."""
@@ -45,17 +47,34 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def attach_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def attach_parents(
+    children: DataFrame, parents: DataFrame, key: str, child: str, has_copies: bool = False
+) -> DataFrame:
     """Left-join two tables that both grow with the data, such as lines to their headers.
 
-    Neither is ever broadcast. The result stays partitioned by the integer ``key``, so removing
-    copies or counting parents afterwards needs no further shuffle unless a parent had to be
-    split. Computing the parents' key gives them a shuffle of their own.
+    ``child`` tells the children of one integer ``key`` apart; with ``has_copies``, only one row
+    per child is kept. Neither side is ever broadcast.
+
+    Usually the children are shuffled just once: the result stays partitioned by ``key``, which
+    also serves to remove copies and to count parents afterwards. If a parent is hot, copies are
+    removed first, starting within every task, and the parent is then salted over many tasks.
     """
     _always_split_hot_keys(children)
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates([key, child]) if has_copies else rows
+
+    # Computing the parents' key gives them a shuffle of their own.
     others = [column for column in parents.columns if column != key]
-    keyed = parents.selectExpr(f"{key} + 0 AS _parent", *others).hint("merge")
-    return children.join(keyed, F.expr(f"{key} = _parent"), "left").drop("_parent")
+    parents = parents.selectExpr(f"{key} + 0 AS _parent", *others).hint("merge")
+    pieces = hot_keys(children, key)
+    if not pieces:
+        return once_each(children.join(parents, F.expr(f"{key} = _parent"), "left").drop("_parent"))
+
+    salts = f"explode(sequence(0, {piece_count('_parent', pieces)} - 1)) AS _salt"
+    condition = f"{key} = _parent AND pmod(hash({child}), {piece_count(key, pieces)}) = _salt"
+    joined = once_each(children).join(parents.selectExpr("*", salts), F.expr(condition), "left")
+    return joined.drop("_parent", "_salt")
 
 
 def used_members(

@@ -1,0 +1,49 @@
+"""Find the keys that would overload one task, so that a join can spread them."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A table or a key below these sizes is quick work for a single task, whatever its share.
+SMALL_TABLE_BYTES = 16 << 20
+SMALL_KEY_ROWS = 100_000
+
+SAMPLE_FRACTION = 0.001
+MAX_SALTED_KEYS = 32
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
+    """The largest keys with more rows than an average shuffle partition, and their piece counts.
+
+    The sample only steers how rows are spread, never which rows there are: a key that it misses
+    is joined like any other, and is left to adaptive execution to split.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_TABLE_BYTES:
+        return {}
+    counts = (
+        rows.select(key)
+        .sample(SAMPLE_FRACTION, seed=0)
+        .rollup(key)
+        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
+        .orderBy(F.desc("is_total"), F.desc("size"))
+        .take(1 + MAX_SALTED_KEYS)
+    )
+    if not counts:
+        return {}
+    overall, *largest = counts
+    partition = overall.size / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(partition, SMALL_KEY_ROWS * SAMPLE_FRACTION)
+    # Pieces are kept well below a partition, since hashing puts several into some partitions.
+    return {row[key]: math.ceil(16 * row.size / partition) for row in largest if row.size > limit}
+
+
+def piece_count(key: str, pieces: dict[int | None, int]) -> str:
+    """SQL for the number of pieces into which a row's key is cut."""
+    cases = [
+        f"WHEN {key} <=> {'NULL' if value is None else value} THEN {count}"
+        for value, count in pieces.items()
+    ]
+    return f"CASE {' '.join(cases)} ELSE 1 END"

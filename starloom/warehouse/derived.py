@@ -24,8 +24,8 @@ _CUSTOMERS_BY_ORIGIN = {RETAIL: dimensions.retail_customers, EXPORT: dimensions.
 class DerivedStar(Star):
     """What an initial load would store, with facts that refer to members by natural key.
 
-    Nothing is computed until a query asks for it, and Catalyst drops the columns and lookups
-    that the query does not use.
+    Each table is only a plan, from which Catalyst drops the columns and lookups that a query
+    does not use.
     """
 
     def __init__(self, sources: Sources, municipalities: DataFrame | None = None):

@@ -148,9 +148,8 @@ def retail_sales(sources: Sources, star: Star) -> Screening:
         "vlr_unitario AS source_price",
         "loaded_at",
     )
-    lines = attach_parents(_with_local_amounts(lines), _retail_headers(sources, star), "order_id")
-    # Copies of a line share its order, so they are removed within the join's partitions.
-    lines = lines.dropDuplicates(["order_id", "line_id"])
+    lines, headers = _with_local_amounts(lines), _retail_headers(sources, star)
+    lines = attach_parents(lines, headers, "order_id", child="line_id", has_copies=True)
     return Screening(
         "retail",
         _bind(lines, star, PRODUCT, RETAIL),
@@ -245,7 +244,7 @@ def export_sales(sources: Sources, star: Star) -> Screening:
         }
     )
     orders = _bind(_export_orders(sources, star), star, SELLER, EXPORT)
-    lines = attach_parents(lines, orders, "order_id")
+    lines = attach_parents(lines, orders, "order_id", child="product_id")
     return Screening(
         "export",
         _with_converted_amounts(_bind(lines, star, PRODUCT, EXPORT)),

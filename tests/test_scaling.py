@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.analytics import queries as analytics
 from starloom.analytics.sales import weekday_seasonality
-from starloom.operators.joins import lookup
+from starloom.operators import skew
+from starloom.operators.joins import attach_parents, lookup
 from starloom.sources.schemas import RETAIL, RETAIL_LINES, RETAIL_SALES
 from starloom.sources.tables import Sources
 from starloom.warehouse import queries as warehouse
@@ -79,6 +81,29 @@ def test_hot_orders_products_and_customers_are_all_split(spark, sample, explain)
     assert split == {"order_id", "product_id", "customer_id"}
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    "hot_row",
+    ["7L, id", "bigint(NULL), id", "-1L, id", "7L, 0L"],
+    ids=["one order", "no order", "unknown order", "copies of one line"],
+)
+def test_a_third_of_all_lines_under_one_key_overloads_no_task(spark, monkeypatch, hot_row):
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    lines = (
+        spark.range(0, 900_000, 1, 8)
+        .selectExpr(f"if(id % 3 = 0, array({hot_row}), array(id div 4, id div 2 * 2 + 1)) AS ids")
+        .selectExpr("ids[0] AS order_id", "ids[1] AS line_id")
+    )
+    headers = spark.range(200_000).selectExpr("id AS order_id", "id % 9 AS shop")
+    joined = attach_parents(lines, headers, "order_id", child="line_id", has_copies=True)
+
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.2 * sum(sizes)
+    plain = lines.distinct().join(headers, "order_id", "left")
+    assert sum(sizes) == plain.count()
+    assert joined.exceptAll(plain).isEmpty()
+
+
 def test_retail_lines_are_joined_and_deduplicated_in_one_shuffle(spark, sample, explain):
     plan = explain(warehouse.fact_sales_retail(spark, sample.folder))
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan)
