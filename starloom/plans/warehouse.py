@@ -22,7 +22,7 @@ from starloom.warehouse import dictionary
 from starloom.warehouse.calendar import day_dimension
 from starloom.warehouse.countries import HOME_COUNTRY
 from starloom.warehouse.derived import DerivedStar
-from starloom.warehouse.facts import FEEDS
+from starloom.warehouse.facts import FEEDS, screenings
 from starloom.warehouse.model import (
     CONFORMED_DIMENSIONS,
     DAILY_RATES_TABLE,
@@ -85,7 +85,7 @@ def load_dimensions(
 
 def _write_fact(sources: Sources, store: Store, star: Star, fact: Fact) -> dict[str, Table]:
     """Write a fact and its quarantine in one pass over the source records."""
-    labelled = stack(feed(sources, star).labelled() for feed in FEEDS[fact].values()).select(
+    labelled = stack(feed.labelled() for feed in screenings(sources, star, [fact])).select(
         digest_key(fact.grain).alias(fact.surrogate),
         "*",
         F.expr(f"if(reject IS NULL, int({fact.day_key} div 10000), NULL) AS year"),

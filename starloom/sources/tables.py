@@ -40,11 +40,10 @@ class Sources:
         """The same sources with some tables replaced, say by staged copies or a micro-batch."""
         return replace(self, substitutes={**self.substitutes, **frames})
 
-    def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: SourceTable, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, present and future."""
         reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only when a pattern names it.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 

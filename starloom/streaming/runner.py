@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -16,14 +17,17 @@ from starloom.sources.tables import Sources
 
 LAYER = "stream"
 
+# A backlog is taken in steps of this many files per table, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """``merge`` gets the sources with each of the ``tables`` replaced by its newly arrived rows.
 
     All tables share one query, so that one commit covers everything that arrived together.
-    ``lookups`` build what ``merge`` derives from the static sources. They are cached while the
-    stream runs, and Spark finds them again in the plan of every batch.
+    ``lookups`` build what ``merge`` derives from the static sources. From a run's second batch on
+    they are cached, and Spark finds them again in the plan of every batch.
     """
 
     name: str
@@ -36,33 +40,35 @@ class StreamJob:
         sources: Sources,
         store: Store,
         every: str | None = None,
-        files_per_batch: int | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
     ) -> None:
         """Look for new files ``every`` so often, say '5 minutes'; by default catch up and end."""
         arrivals = stack(
             sources.stream(table, files_per_batch).select("*", *labels(_table=number))
             for number, table in enumerate(self.tables)
         )
+        cleanup, batches = ExitStack(), count(1)
 
         def on_batch(batch: DataFrame, _batch_id: int) -> None:
-            arrived = {
-                table: batch.where(f"_table = {number}").selectExpr(
-                    *StructType.fromDDL(table.schema).names
-                )
-                for number, table in enumerate(self.tables)
-            }
-            self.merge(sources.substitute(arrived), store)
-
-        writer = (
-            arrivals.writeStream.foreachBatch(on_batch)
-            .option("checkpointLocation", f"{store.root}/_streams/{self.name}")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        )
-        with ExitStack() as cleanup:
-            # Catching up without a file limit is a single batch, which has no use for a cache.
-            if every or files_per_batch:
+            if next(batches) == 2:
                 for build in self.lookups:
                     cleanup.callback(build(sources).persist().unpersist)
-            query = writer.start()
-            cleanup.callback(query.stop)
-            query.awaitTermination()
+            self.merge(sources.substitute(self._by_table(batch)), store)
+
+        with cleanup:
+            query = (
+                arrivals.writeStream.foreachBatch(on_batch)
+                .option("checkpointLocation", f"{store.root}/_streams/{self.name}")
+                .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+                .start()
+            )
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+    def _by_table(self, batch: DataFrame) -> dict[SourceTable, DataFrame]:
+        return {
+            table: batch.where(f"_table = {number}").select(StructType.fromDDL(table.schema).names)
+            for number, table in enumerate(self.tables)
+        }

@@ -13,9 +13,9 @@ from starloom.sources.tables import Sources
 from starloom.warehouse import dimensions, rates
 from starloom.warehouse.calendar import day_dimension
 from starloom.warehouse.dimensions import EXTRACTED_ON, MEMBER_BUILDERS
-from starloom.warehouse.facts import FEEDS
+from starloom.warehouse.facts import screenings
 from starloom.warehouse.localities import locality_members
-from starloom.warehouse.model import CUSTOMER, DAY, LOCALITY, Dimension, Fact
+from starloom.warehouse.model import CUSTOMER, DAY, FACTS, LOCALITY, Dimension, Fact
 from starloom.warehouse.star import Star, of_origin
 
 _CUSTOMERS_BY_ORIGIN = {RETAIL: dimensions.retail_customers, EXPORT: dimensions.export_customers}
@@ -33,13 +33,11 @@ class DerivedStar(Star):
         self._municipalities = municipalities
 
     def fact(self, fact: Fact, origin: str | None = None) -> DataFrame:
-        feeds = [feed for source, feed in FEEDS[fact].items() if origin in (None, source)]
-        return stack(feed(self.sources, self).accepted() for feed in feeds)
+        return stack(feed.accepted() for feed in screenings(self.sources, self, [fact], origin))
 
     def rejects(self) -> DataFrame:
         """Every source record that a fact leaves out."""
-        feeds = [feed for by_origin in FEEDS.values() for feed in by_origin.values()]
-        return stack(feed(self.sources, self).rejected() for feed in feeds)
+        return stack(feed.rejected() for feed in screenings(self.sources, self, FACTS))
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension == DAY:

@@ -7,6 +7,9 @@ locality, seller, rate) is looked up once per order, before the lines are joined
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from starloom.functions.money import (
     float_decimal,
 )
 from starloom.operators.joins import attach_parents, lookup
+from starloom.session import run_concurrently
 from starloom.sources.schemas import (
     EXPORT,
     EXPORT_LINES,
@@ -49,6 +53,7 @@ from starloom.warehouse.model import (
     SELLER,
     SUPPLIER,
     Dimension,
+    Fact,
 )
 from starloom.warehouse.screening import (
     BAD_AMOUNT,
@@ -370,3 +375,19 @@ FEEDS = {
     PURCHASES: {RETAIL: purchases},
     DELIVERIES: {EXPORT: deliveries},
 }
+
+
+def screenings(
+    sources: Sources, star: Star, facts: Iterable[Fact], origin: str | None = None
+) -> list[Screening]:
+    """The feeds of some facts, from one origin or all.
+
+    They are planned side by side, since planning one includes sampling its lines for hot orders.
+    """
+    jobs = {
+        feed: partial(feed, sources, star)
+        for fact in facts
+        for source, feed in FEEDS[fact].items()
+        if origin in (None, source)
+    }
+    return list(run_concurrently(sources.spark, jobs).values())
