@@ -96,7 +96,7 @@ _ARGUMENTS = {
     "layer": ("--layer", {"choices": list(LAYERS), "help": "the warehouse or a mart"}),
     "effective": ("--effective", {"type": date.fromisoformat, "help": "first day of new versions"}),
     "add_new_members": ("--add-new", {"action": "store_true", "help": "also add unknown members"}),
-    "last_month": ("--last-month", {"help": "last finished month to load, as YYYY-MM"}),
+    "last_month": ("--last-month", {"help": "last month to load, as YYYY-MM"}),
     "run_id": ("--run-id", {"help": "name of this run; give it again to resume after a stop"}),
     "every": ("--every", {"help": "keep running and look for files this often, e.g. '5 minutes'"}),
 }

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import hot_keys, piece_count
+from starloom.operators.states import without_copies
 
 
 def _always_split_hot_keys(rows: DataFrame) -> None:
@@ -62,7 +63,7 @@ def attach_parents(
     _always_split_hot_keys(children)
 
     def once_each(rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates([key, child]) if has_copies else rows
+        return without_copies(rows, [key, child]) if has_copies else rows
 
     # Computing the parents' key gives them a shuffle of their own.
     others = [column for column in parents.columns if column != key]

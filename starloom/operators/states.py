@@ -1,15 +1,15 @@
 """Pick one row per key from repeated or successive states.
 
-These are aggregates rather than windows: every task reduces its own rows first, so a key with
-very many states or copies reaches the shuffle once per task. Each column is picked by itself,
-which lets Spark prune the ones that a query does not use. Rows that tie must be copies.
+Every task reduces its own rows first, so a key with very many states or copies reaches the shuffle
+once per task. States are picked column by column, which lets Spark prune the columns that a query
+does not use; rows that tie must therefore be copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,13 @@ def earliest(rows: DataFrame, key: Sequence[str], by: Sequence[str], *extra: Col
 def latest(rows: DataFrame, key: Sequence[str], by: Sequence[str], *extra: Column) -> DataFrame:
     """Each key's row with the highest ``by``, plus any ``extra`` aggregates over its rows."""
     return _pick("max_by", rows, key, by, *extra)
+
+
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, like ``dropDuplicates`` but by sorting.
+
+    Where nearly every key is unique, that is much cheaper than a hash table of all rows. Spark
+    applies the limit within each task before it shuffles, if it has to shuffle at all.
+    """
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    return rows.withColumn("_copy", number).where("_copy = 1").drop("_copy")

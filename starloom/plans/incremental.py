@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import stack
 from starloom.operators.joins import within_span
 from starloom.operators.scd2 import with_version_on
 from starloom.plans.retail_feed import RetailFeed
@@ -24,6 +25,7 @@ LAYER = "monthly"
 LOADED_BATCHES = f"{LAYER}.batches"
 
 _BATCH = "left(string(batch_end), 7) AS batch"
+_LAST_ARRIVALS = ("last_line_at", "last_header_at")
 
 
 def _arrived_by(month: str) -> str:
@@ -32,17 +34,25 @@ def _arrived_by(month: str) -> str:
     return f"loaded_at < cast(add_months(DATE '{first_day}', 1) AS timestamp_ntz)"
 
 
-def _arrival_months(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One ``batch`` (YYYY-MM) for each month in which a line or a header arrived."""
-    arrivals = lines.select("loaded_at").union(headers.select("loaded_at"))
-    months = arrivals.selectExpr("last_day(date(loaded_at)) AS batch_end").distinct()
-    return months.selectExpr(_BATCH)
+def _arrived_after(moment: datetime | None) -> str:
+    return f"loaded_at > TIMESTAMP_NTZ '{moment}'" if moment else "true"
 
 
-def _last_loaded(store: Store) -> str | None:
+def _batch_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each month in which something arrived, with the times of its last line and last header."""
+    arrivals = stack(
+        rows.selectExpr("last_day(date(loaded_at)) AS batch_end", f"loaded_at AS {column}")
+        for rows, column in zip((lines, headers), _LAST_ARRIVALS, strict=True)
+    )
+    months = arrivals.groupBy("batch_end").agg(*(F.max(c).alias(c) for c in _LAST_ARRIVALS))
+    return months.selectExpr(_BATCH, *_LAST_ARRIVALS)
+
+
+def _loaded_through(store: Store) -> tuple[datetime | None, datetime | None]:
+    """When the last line and the last header arrived that an earlier run has seen."""
     if LOADED_BATCHES not in store:
-        return None
-    return store.read(LOADED_BATCHES).agg(F.max("batch")).first()[0]
+        return None, None
+    return tuple(store.read(LOADED_BATCHES).agg(*map(F.max, _LAST_ARRIVALS)).first())
 
 
 def _in_batches(screening: Screening, history: DataFrame) -> Screening:
@@ -65,24 +75,23 @@ def _in_batches(screening: Screening, history: DataFrame) -> Screening:
 def load_months(sources: Sources, store: Store, last_month: str | None = None) -> None:
     """Append all batches up to ``last_month`` (YYYY-MM) that are not loaded yet; by default all.
 
-    A line belongs to the month in which both it and its header had arrived. A month is loaded
-    once, so it must be over. The lines and the record of their batches are published together:
-    after a stop, the next run starts again from the last recorded batch.
+    A line belongs to the month in which both it and its header had arrived. A month that was not
+    over when it was loaded is topped up. The lines and the record of their batches are published
+    together, so after a stop the next run starts again from the last recorded arrival.
     """
     feed = RetailFeed(store, LAYER)
-    arrived = _arrived_by(last_month) if last_month else "true"
-    last_loaded = _last_loaded(store)
-    is_new = f"NOT {_arrived_by(last_loaded)}" if last_loaded else "true"
-
-    headers = sources.read(RETAIL_SALES).where(arrived)
-    lines = sources.read(RETAIL_LINES).where(arrived).where(is_new)
-    batches = store.write(LOADED_BATCHES, _arrival_months(lines, headers.where(is_new)))
-    if feed.fact in store and store.scan(batches).isEmpty():
-        return
-
-    lines = feed.with_waiting(lines)
-    if last_loaded:
+    is_due = _arrived_by(last_month) if last_month else "true"
+    last_line, last_header = _loaded_through(store)
+    lines = sources.read(RETAIL_LINES).where(is_due).where(_arrived_after(last_line))
+    headers = sources.read(RETAIL_SALES).where(is_due)
+    records = _batch_records(lines, headers.where(_arrived_after(last_header)))
+    batches = store.write(LOADED_BATCHES, records)
+    if feed.fact in store:
+        if store.scan(batches).isEmpty():
+            return
+        lines = feed.with_waiting(lines)
         headers = within_span(headers, "id_venda", lines)
+
     star = DerivedStar(sources)
     screening = retail_sales(sources.substitute({RETAIL_LINES: lines, RETAIL_SALES: headers}), star)
     history = of_origin(star.history(PRODUCT), RETAIL)

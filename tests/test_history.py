@@ -1,6 +1,6 @@
 """Jobs that change stored tables over time."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -130,3 +130,12 @@ def test_monthly_loads_add_up_whatever_the_steps_and_stops(spark, awkward, store
     assert_same(load("2024-11"), loaded_by("2025-01"))
     assert store.tables() == before
     assert_same(load(None), awkward.expected("incremental_sales_load"))
+
+
+def test_a_month_that_was_loaded_halfway_is_topped_up(spark, awkward, store, tmp_path):
+    tables = awkward_tables()
+    for name in ("vendas", "itens_vendas"):
+        tables[name] = [row for row in tables[name] if row["loaded_at"] < datetime(2025, 3, 15)]
+    for folder in (write_sources(tmp_path / "mid-march", **tables), awkward.folder):
+        lines = incremental.incremental_sales_load(spark, folder, store.root)
+    awkward.check("incremental_sales_load", lines)

@@ -9,6 +9,7 @@ from starloom.analytics import queries as analytics
 from starloom.analytics.sales import weekday_seasonality
 from starloom.operators import skew
 from starloom.operators.joins import attach_parents, lookup
+from starloom.quality import queries as quality
 from starloom.sources.schemas import RETAIL, RETAIL_LINES, RETAIL_SALES
 from starloom.sources.tables import Sources
 from starloom.warehouse import queries as warehouse
@@ -110,6 +111,24 @@ def test_retail_lines_are_joined_and_deduplicated_in_one_shuffle(spark, sample,
     assert len([keys for keys in shuffles if "order_id" in keys or "line_id" in keys]) == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.approx_customer_reach,
+        analytics.mart_history_retained,
+        analytics.revenue_by_state,
+        quality.unused_members,
+    ],
+)
+def test_queries_with_several_uses_for_the_lines_read_them_once(spark, sample, explain, query):
+    assert explain(query(spark, sample.folder), "formatted").count("itens_vendas.parquet") == 1
+
+
+def test_offers_are_cut_to_the_best_two_before_their_shuffle(spark, sample, explain):
+    plan = explain(analytics.cheapest_supplier(spark, sample.folder))
+    assert re.search(r"WindowGroupLimit .* 2, Partial", plan)
+
+
 def test_unused_lookups_and_columns_are_not_read(spark, sample, explain):
     plan = explain(analytics.monthly_revenue(spark, sample.folder), "formatted")
     assert not re.search("enderecos|logradouros|external_files", plan)
