@@ -8,6 +8,7 @@ deletes nothing: ``live_folders`` tells a retention job what to keep.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -23,6 +24,8 @@ from starloom.sources import formats
 from starloom.sources.commits import CommitLog
 from starloom.sources.formats import PARQUET
 
+log = logging.getLogger(__name__)
+
 # Marks a change that removes its key from an upserted table.
 DELETED = "is_deleted"
 
@@ -68,23 +71,26 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, commits: str = "_commits"):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._log = CommitLog(spark, f"{self.root}/{commits}")
+        self._commits = CommitLog(spark, f"{self.root}/{commits}")
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Store:
         """The store at ``root``, or a new one in the cluster's shared folder."""
-        return cls(spark, root or new_work_folder(spark))
+        if not root:
+            root = new_work_folder(spark)
+            log.info("trial run: tables go to %s", root)
+        return cls(spark, root)
 
     def draft(self, name: str) -> Store:
         """A store under the same root whose tables stay unseen until this one publishes them."""
         return Store(self.spark, self.root, f"_drafts/{name}")
 
     def __contains__(self, name: str) -> bool:
-        return name in self._log.head()[1]
+        return name in self._commits.head()[1]
 
     def tables(self) -> dict[str, Table]:
         """Every published table."""
-        return {name: Table(**entry) for name, entry in self._log.head()[1].items()}
+        return {name: Table(**entry) for name, entry in self._commits.head()[1].items()}
 
     def read(self, name: str) -> DataFrame:
         """The rows of a published table."""
@@ -154,7 +160,7 @@ class Store:
     def publish(self, tables: Mapping[str, Table]) -> None:
         """Make written tables visible, all at once, in place of any with the same names."""
         entries = {name: asdict(table) for name, table in tables.items()}
-        self._log.append(lambda published: {**published, **entries})
+        self._commits.append(lambda published: {**published, **entries})
 
     def replace(self, frames: Mapping[str, DataFrame]) -> None:
         """Write tables and publish them together."""
@@ -162,7 +168,7 @@ class Store:
 
     def next_revision(self) -> int:
         """A number above that of every commit so far, to order successive changes."""
-        return self._log.head()[0] + 1
+        return self._commits.head()[0] + 1
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         # The leading letter keeps Spark from taking the id for a number.

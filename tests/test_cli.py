@@ -1,4 +1,6 @@
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -32,3 +34,8 @@ def test_a_loaded_store_can_be_explored(loaded, awkward, capsys):
     ):
         cli.main(arguments)
         assert expected in capsys.readouterr().out
+
+
+def test_every_job_is_documented():
+    manual = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", manual, re.MULTILINE)) == set(cli.JOBS)
