@@ -100,6 +100,7 @@ def daily_forecast(star: Star) -> DataFrame:
         "calendar_date AS sale_date", *(f"int({rule}) AS {name}" for name, rule in features.items())
     )
     is_held_out = F.expr(f"sale_date > DATE '{last - timedelta(days=HELD_OUT_DAYS)}'")
+    # Days and revenue both have at most one row per calendar day, so they are safe to broadcast.
     training_days = F.broadcast(days.where(~is_held_out))
     model = fit_series(revenue, training_days, "sale_date", list(features), "revenue")
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import TOTAL, ratio, rounded_quotient, total
@@ -114,49 +114,56 @@ def destination_concentration(star: Star) -> DataFrame:
     )
 
 
-def holiday_lead_time(star: Star) -> DataFrame:
-    """Lead times by the number of holidays and optional days from order to shipment.
+def _with_days_off(spans: DataFrame) -> DataFrame:
+    """Add the ``holidays`` and ``optional_days`` from order to ship date to distinct spans.
 
-    Every day carries the number of days off so far in its year. A span's count is then the
-    difference between its two ends, taken year by year, and needs no range join.
+    Every day carries the number of days off in its year before it and through it. A span's count
+    is the difference between its two ends, taken year by year, and needs no range join.
     """
-    span = ["order_date_key", "ship_date_key", "lead_days"]
-    spans = star.fact(DELIVERIES).where("lead_days >= 0").groupBy(*span).count()
+    flags = {"holidays": "is_holiday", "optional_days": "is_optional_day"}
+    # A mart's calendar has only the days that its fact uses; the days between are needed too.
+    # The whole calendar has a fixed size, so it is safe to broadcast.
+    calendar = day_dimension(spans.sparkSession)
+
+    def counts(role: str, frame_end: int) -> DataFrame:
+        year = Window.partitionBy("year").orderBy("date_key")
+        so_far = year.rowsBetween(Window.unboundedPreceding, frame_end)
+        counted = [F.count_if(flag).over(so_far).alias(name) for name, flag in flags.items()]
+        days = calendar.select("date_key", F.struct(*counted))
+        return F.broadcast(days.toDF(f"{role}_day", role))
+
     pieces = spans.selectExpr(
         "*", "explode(sequence(order_date_key div 10000, ship_date_key div 10000)) AS year"
     ).selectExpr(
-        *spans.columns,
-        "int(greatest(order_date_key, year * 10000 + 101)) AS first_key",
-        "int(least(ship_date_key, year * 10000 + 1231)) AS last_key",
+        "*",
+        "int(greatest(order_date_key, year * 10000 + 101)) AS before_day",
+        "int(least(ship_date_key, year * 10000 + 1231)) AS through_day",
     )
-    # A mart's calendar has only the days that its fact uses; the days between are needed too.
-    so_far = "OVER (PARTITION BY year ORDER BY date_key)"
-    days = day_dimension(spans.sparkSession).selectExpr(
-        "date_key",
-        f"struct(count_if(is_holiday) {so_far} AS holidays, is_holiday, "
-        f"count_if(is_optional_day) {so_far} AS optional_days, is_optional_day)",
-    )
-    counted = (
-        pieces.join(F.broadcast(days.toDF("first_key", "first")), "first_key")
-        .join(F.broadcast(days.toDF("last_key", "last")), "last_key")
+    return (
+        pieces.join(counts("before", frame_end=-1), "before_day")
+        .join(counts("through", frame_end=0), "through_day")
         .groupBy(*spans.columns)
+        .agg(*(F.expr(f"int(sum(through.{name} - before.{name})) AS {name}") for name in flags))
+    )
+
+
+def holiday_lead_time(star: Star) -> DataFrame:
+    """Lead times by the number of holidays and optional days from order to shipment."""
+    spans = (
+        star.fact(DELIVERIES)
+        .where("lead_days >= 0")
+        .groupBy("order_date_key", "ship_date_key", "lead_days")
+        .agg(F.count("*").alias("orders"))
+    )
+    return (
+        _with_days_off(spans)
+        .groupBy("holidays", "optional_days")
         .agg(
-            *(
-                F.expr(f"int(sum(last.{days_off} - first.{days_off} + int(first.{flag})))").alias(
-                    days_off
-                )
-                for days_off, flag in (
-                    ("holidays", "is_holiday"),
-                    ("optional_days", "is_optional_day"),
-                )
-            )
+            F.sum("orders").alias("orders"),
+            F.expr("sum(lead_days * orders) / sum(orders) AS mean_lead_days"),
+            F.max("lead_days").alias("max_lead_days"),
         )
     )
-    return counted.groupBy("holidays", "optional_days").agg(
-        F.sum("count").alias("orders"),
-        F.expr("sum(lead_days * count) / sum(count) AS mean_lead_days"),
-        F.max("lead_days").alias("max_lead_days"),
-    )
 
 
 def locality_sales_by_carrier(star: Star, sales: Star | None = None) -> DataFrame:

@@ -50,12 +50,25 @@ def _functions(leading: Sequence[str], *modules: ModuleType) -> dict[str, Callab
     }
 
 
-JOBS = _functions(
-    ("spark", "source_dir"),
-    *(rebuild, staging, external, warehouse, validation, marts, history, backfill, key_map),
-    *(incremental, reports, catalog, streaming_queries),
-    *(warehouse_queries, quality_queries, analytics_queries),
+_JOB_MODULES = (
+    rebuild,
+    staging,
+    external,
+    warehouse,
+    validation,
+    marts,
+    history,
+    backfill,
+    key_map,
+    incremental,
+    reports,
+    catalog,
+    streaming_queries,
+    warehouse_queries,
+    quality_queries,
+    analytics_queries,
 )
+JOBS = _functions(("spark", "source_dir"), *_JOB_MODULES)
 ANALYSES = _functions(("star",), sales, customers, supply, logistics, versions, forecast, summary)
 
 

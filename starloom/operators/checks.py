@@ -60,6 +60,7 @@ def check_foreign_keys(foreign_keys: Sequence[ForeignKey]) -> DataFrame:
         [(number, key.table, key.column) for number, key in enumerate(foreign_keys)],
         "number int, table_name string, column_name string",
     )
+    # One row per foreign key at most; a key between two empty tables has none.
     return names.join(F.broadcast(counts), "number", "left").drop("number").fillna(0)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators.frames import literal_rows
 from starloom.plans.marts import ensure_marts, stored_row_counts
@@ -40,7 +39,7 @@ def describe_tables(store: Store) -> DataFrame:
         "layer string, table_name string, position int, column_name string, data_type string, "
         "column_description string, table_description string",
     )
-    return listed.join(F.broadcast(stored_row_counts(store, tables)), ["layer", "table_name"])
+    return listed.join(stored_row_counts(store, tables), ["layer", "table_name"])
 
 
 def list_tables(store: Store) -> DataFrame:

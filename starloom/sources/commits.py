@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _APPENDING = threading.Lock()
@@ -17,18 +18,27 @@ class ConcurrentCommit(RuntimeError):
     """Another process published first; the job can be run again."""
 
 
+def _file_system(spark: SparkSession, location: str) -> JavaObject:
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return spark._jvm.org.apache.hadoop.fs.Path(location).getFileSystem(settings)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute URI, which means the same to every part of Spark."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return _file_system(spark, location).makeQualified(path).toString()
+
+
 class CommitLog:
     """Appending is one rename, so a reader sees a document whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = folder
-        self._files = self._path(folder).getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+        self._files = _file_system(spark, folder)
         self._last_read: tuple[int, dict] = (0, {})
 
-    def _document(self, number: int):
+    def _document(self, number: int) -> JavaObject:
         return self._path(f"{self._folder}/{number:012d}.json")
 
     def _newest_number(self, known: int) -> int:

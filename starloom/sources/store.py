@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from starloom.operators.states import latest
 from starloom.session import new_work_folder, run_concurrently
 from starloom.sources import formats
-from starloom.sources.commits import CommitLog
+from starloom.sources.commits import CommitLog, qualified
 from starloom.sources.formats import PARQUET
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, commits: str = "_commits"):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = qualified(spark, str(root))
         self._commits = CommitLog(spark, f"{self.root}/{commits}")
 
     @classmethod
@@ -82,9 +82,14 @@ class Store:
         return cls(spark, root)
 
     def draft(self, name: str) -> Store:
-        """A store under the same root whose tables stay unseen until this one publishes them."""
+        """A store under the same root whose tables stay unseen until this one adopts them."""
         return Store(self.spark, self.root, f"_drafts/{name}")
 
+    def adopt(self, draft: Store) -> None:
+        """Publish all tables of a draft at once, and leave the draft empty for another use."""
+        self.publish(draft.tables())
+        draft._commits.append(lambda _: {})
+
     def __contains__(self, name: str) -> bool:
         return name in self._commits.head()[1]
 

@@ -1,7 +1,6 @@
 """Staging and the jobs that turn downloaded files into tables."""
 
 from collections import Counter
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,9 +48,9 @@ def test_staging_refuses_missing_and_mistyped_columns(spark, store, tmp_path):
     assert store.tables() == {}
 
 
-def test_bulletin_extract_is_a_sorted_file_with_a_report_of_omissions(spark, awkward, store):
+def test_bulletin_extract_is_sorted_and_reports_its_omissions(spark, awkward, store, tmp_path):
     external.extract_fx_bulletins(spark, awkward.folder, store.root)
-    (file,) = Path(store.root).glob("extracts/fx_bulletins/*/*.csv")
+    (file,) = tmp_path.glob("store/extracts/fx_bulletins/*/*.csv")
     assert file.read_bytes().splitlines() == [
         b"rate_date;buy_rate;sell_rate",
         b"2010-01-04;1.700001;2.000000",

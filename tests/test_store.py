@@ -1,4 +1,3 @@
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -34,8 +33,9 @@ def test_drafts_and_unpublished_writes_are_invisible(spark, store):
     store.draft("trial").replace({"a.one": spark.range(2)})
     with pytest.raises(LookupError, match="a.one"):
         store.read("a.one")
-    store.publish(store.draft("trial").tables())
+    store.adopt(store.draft("trial"))
     assert store.read("a.one").count() == 2
+    assert store.draft("trial").tables() == {}
 
 
 def test_appends_and_empty_partitioned_writes_keep_the_schema(spark, store):
@@ -73,13 +73,13 @@ def test_a_growing_table_keeps_few_folders_and_leaves_old_ones_alone(spark, stor
     assert folders[8][0] == folders[11][0]
 
 
-def test_any_text_survives_a_delimited_report(spark, store):
+def test_any_text_survives_a_delimited_report(spark, store, tmp_path):
     texts = [" a ", "a;b", 'say "x"', '""', "a\nb", "a\r\nb", "a\r", "Ação\\", "#1", " ", "", None]
     values = [(text, number, text) for number, text in enumerate(texts)]
     rows = literal_rows(spark, values, "a string, n int, b string")
     store.publish(store.write_all({"reports.texts": rows}, DELIMITED))
     assert rows_of(store.read("reports.texts")) == rows_of(rows)
-    (file,) = Path(store.root).glob("reports/texts/*/*.csv")
+    (file,) = tmp_path.glob("store/reports/texts/*/*.csv")
     assert file.read_bytes().startswith(b"a;n;b\n")
 
 
