@@ -19,17 +19,21 @@ MAX_CONCURRENT_JOBS = 8
 
 # Results do not depend on these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let measured sizes pick the join strategy and split hot keys.
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A fact has few partitions, so a task can write to all of them without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # The jobs share most of their stages; compile the code for each only once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-    "spark.sql.session.timeZone": "UTC",
+    # Unattended runs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

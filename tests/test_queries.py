@@ -12,8 +12,8 @@ from starloom.analytics.customers import SEGMENT_FEATURES, SEGMENTS
 from starloom.definitions import SqlDefinitions
 from starloom.quality import queries as quality
 from starloom.warehouse import queries as warehouse
+from tests.brute_force import assert_well_clustered
 from tests.support import assert_same, public_functions, run_all
-from tests.test_models import assert_well_clustered
 
 QUERIES = public_functions(warehouse) | public_functions(quality) | public_functions(analytics)
 DEFINED = sorted(set(QUERIES).intersection(SqlDefinitions()))

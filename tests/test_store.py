@@ -5,6 +5,7 @@ import pytest
 from starloom.operators.frames import literal_rows
 from starloom.session import new_work_folder, run_concurrently, shared_folder
 from starloom.sources import store as store_module
+from starloom.sources.commits import CommitLog, ConcurrentCommit
 from starloom.sources.formats import DELIMITED
 from starloom.sources.store import Store
 from tests.support import rows_of
@@ -38,6 +39,18 @@ def test_drafts_and_unpublished_writes_are_invisible(spark, store):
     assert store.draft("trial").tables() == {}
 
 
+def test_a_commit_never_overwrites_that_of_another_process(spark, tmp_path):
+    commits = CommitLog(spark, str(tmp_path))
+
+    def overtaken(_):
+        (tmp_path / "000000000001.json").write_text('{"by": "them"}')
+        return {"by": "us"}
+
+    with pytest.raises(ConcurrentCommit):
+        commits.append(overtaken)
+    assert commits.head() == (1, {"by": "them"})
+
+
 def test_appends_and_empty_partitioned_writes_keep_the_schema(spark, store):
     for size in (0, 2, 3):
         rows = spark.range(size).selectExpr("string(id % 2) AS part", "id")

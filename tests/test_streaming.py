@@ -1,6 +1,8 @@
 """Streams give the batch result, whatever the order, batching, repeats and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -46,7 +48,9 @@ def deliver_in_waves(folder: Path, job):
                 rows = rows[wave::WAVES] + rows[: 30 * WAVES : WAVES]
             files = folder / f"{table.name}.parquet"
             files.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(table, rows), files / f"{wave}.parquet")
+            # A running stream must not see a file before it is complete.
+            pq.write_table(arrow_table(table, rows), folder / "upload")
+            (folder / "upload").rename(files / f"{wave}.parquet")
         yield wave
 
 
@@ -115,3 +119,22 @@ def test_one_run_can_take_many_batches_from_cached_lookups(spark, awkward, store
     assert cached == [False, True, True]
     assert not retail_customers(sources).storageLevel.useMemory
     awkward.check("stream_sales_fact", queries.stream_sales_fact(spark, sources.folder, store.root))
+
+
+def test_a_running_stream_takes_files_as_they_arrive(spark, awkward, store, tmp_path):
+    waves = deliver_in_waves(tmp_path / "in", CUSTOMER_STREAM)
+    next(waves)
+    with ThreadPoolExecutor(1) as pool:
+        folders = str(tmp_path / "in"), store.root
+        run = pool.submit(queries.stream_customer_history, spark, *folders, every="1 second")
+        while not spark.streams.active and not run.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for _ in waves:
+                stream.processAllAvailable()
+            # The first call may have been answered by a look at the folder before the last file.
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    awkward.check("stream_customer_history", run.result())
