@@ -42,8 +42,8 @@ def lookup(
     renamed = {column: f"_matched_{column}" for column in key}
     equals = "<=>" if null_safe else "="
     conditions = [f"{left} {equals} {right}" for left, right in renamed.items()]
-    key_type = dict(table.dtypes)[key[0]]
-    conditions.append(f"hash(try_cast({key[0]} AS {key_type})) = hash({renamed[key[0]]})")
+    key_type = dict(table.dtypes)[key[-1]]
+    conditions.append(f"hash(try_cast({key[-1]} AS {key_type})) = hash({renamed[key[-1]]})")
     condition = F.expr(f"{' AND '.join(conditions)} AND ({where})")
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 

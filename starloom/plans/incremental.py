@@ -29,7 +29,7 @@ _LAST_ARRIVALS = ("last_line_at", "last_header_at")
 
 
 def _arrived_by(month: str) -> str:
-    """SQL condition, which the scan can use: the row arrived in ``month`` (YYYY-MM) or before."""
+    """SQL condition: the row arrived in ``month`` (YYYY-MM) or before."""
     first_day = date.fromisoformat(f"{month}-01")
     return f"loaded_at < cast(add_months(DATE '{first_day}', 1) AS timestamp_ntz)"
 
@@ -83,6 +83,10 @@ def load_months(sources: Sources, store: Store, last_month: str | None = None) -
     is_due = _arrived_by(last_month) if last_month else "true"
     last_line, last_header = _loaded_through(store)
     lines = sources.read(RETAIL_LINES).where(is_due).where(_arrived_after(last_line))
+    if last_line:
+        # Spark skips no files by a zone-less timestamp, but does by id. One narrow scan finds the
+        # span of the new ids, and every later pass reads only that.
+        lines = within_span(lines, "id_itemvenda", lines)
     headers = sources.read(RETAIL_SALES).where(is_due)
     records = _batch_records(lines, headers.where(_arrived_after(last_header)))
     batches = store.write(LOADED_BATCHES, records)

@@ -1,4 +1,4 @@
-"""Judge a clustering against plain, exhaustive k-means."""
+"""Compare a clustering with plain, exhaustive k-means."""
 
 import numpy as np
 
