@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from starloom.llm import (
     decontamination,
+    extraction,
     language,
     near_duplicates,
+    neighbours,
+    ngram_model,
     packing,
     personal_data,
     quality,
+    warc,
 )
+from starloom.llm.frames import stored
+from starloom.session import new_work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 QUALITY_THRESHOLD = 0.7
@@ -42,6 +48,25 @@ def quality_model(spark: SparkSession, sf_dir: str) -> quality.QualityModel:
     return quality.fit_quality_model(read_table(spark, sf_dir, "documents"), labels)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document under a trigram model of four fifths of them."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, 5)
+    model = ngram_model.train_ngram_model(documents.where(~held_out))
+    scores = ngram_model.score_documents(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others found to have the largest inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, by a network that learned from two thirds of them."""
     documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, 3)
@@ -85,6 +110,22 @@ def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_table(spark, sf_dir, "documents"))
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, and report each as it is read back from there."""
+    archives = warc.write_archives(read_table(spark, sf_dir, "pages"), new_work_folder(spark))
+    captures = warc.reassemble(warc.read_records(archives)).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "problem",
+        "record_id",
+        "original_id",
+    )
+    resolved = warc.resolve_revisits(stored(captures.distinct()), "payload_bytes", "payload_digest")
+    return resolved.select(*captures.columns[:4], "refers_to", "problem")
+
+
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its seeds by kind, their digest, and all spans as ``kind:start:end``."""
     documents = read_table(spark, sf_dir, "documents")
