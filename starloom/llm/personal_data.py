@@ -114,10 +114,11 @@ def _mentions(texts: DataFrame) -> DataFrame:
         return F.nullif(F.regexp_extract(context, pattern, 0), F.lit(""))
 
     last_word = words("before", r"\p{L}++\P{L}*+$")
+    # From the most specific to the most general.
     contexts = F.array(
-        F.concat(last_word, F.lit(" _")),
         F.concat(words("before", r"\p{L}++\P{L}++\p{L}++\P{L}*+$"), F.lit(" _")),
         F.concat(last_word, F.lit(" _ "), words("after", r"^\P{L}*+\p{L}++")),
+        F.concat(last_word, F.lit(" _")),
     )
     return (
         placed.withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
@@ -127,20 +128,35 @@ def _mentions(texts: DataFrame) -> DataFrame:
             "kind",
             "start",
             "end",
-            # The graph needs only to tell values apart, so no personal data is stored in clear.
+            # The graph needs only to tell values apart, so they are stored as hashes.
             F.xxhash64("value").alias("value"),
             F.array_compact(contexts).alias("patterns"),
         )
     )
 
 
+def _edges(mentions: DataFrame, min_support: int) -> DataFrame:
+    """value, pattern and the pattern's ``degree``, for patterns with enough values to judge by.
+
+    Only the most specific such pattern speaks for a mention. Otherwise the evidence for "call me
+    on" would also make a bare "on" trusted, and with it every date after "shipped on".
+    """
+
+    def with_degrees(edges: DataFrame) -> DataFrame:
+        degrees = edges.groupBy("pattern").agg(F.count_distinct("value").alias("degree"))
+        return edges.join(degrees.where(F.col("degree") > min_support), "pattern")
+
+    options = mentions.select("value", "patterns", F.posexplode("patterns").alias("rank", "pattern"))
+    chosen = with_degrees(options).groupBy("value", "patterns")
+    chosen = chosen.agg(F.min_by("pattern", "rank").alias("pattern")).drop("patterns").distinct()
+    return with_degrees(stored(chosen))
+
+
 def _bootstrap(
     mentions: DataFrame, iterations: int, min_confidence: float, min_support: int
 ) -> DataFrame:
     """value, kind and confidence of the values that trusted patterns add to the seeds."""
-    edges = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
-    degrees = edges.groupBy("pattern").agg(F.count("*").alias("degree"))
-    edges = stored(edges.join(degrees.where(F.col("degree") > min_support), "pattern"))
+    edges = stored(_edges(mentions, min_support))
     seeds = mentions.where("kind IS NOT NULL").select("value", "kind").distinct()
     seeds = seeds.withColumn("confidence", F.lit(1.0))
     discovered, size = seeds.limit(0), 0
