@@ -4,8 +4,8 @@ The paragraphs of an article share a path of tags from the root, and that path h
 much punctuation per node, where menus and notices have little of either. For each page:
 
 1. Text outside links and punctuation are summed per path and divided by the path's nodes.
-2. Both ratios are fused with the amount of text that the path has in one container. Markup that
-   says "article" raises the result, and markup that says "menu" or "comments" lowers it.
+2. Both ratios are fused with the amount of text that the path has in one container. The page's
+   headline and markup that says "article" raise the result; "menu" or "comments" lowers it.
 3. The result is smoothed over neighbouring nodes, the more so the closer their paths are.
 4. Paths above a share of the best are content. The best one marks out the article, and within it
    headings, lists and other plain prose come along, however short they are.
@@ -23,12 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Element, parse_blocks
+from starloom.llm.frames import readable
+from starloom.llm.html_blocks import HEADINGS, LAYOUT_TAGS, PROSE_TAGS, Block, Element, parse_blocks
 from starloom.llm.text import chunks
 
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 ARTICLE_WEIGHT = 8.0
-FURNITURE_WEIGHT = 1e-4
+HEADLINE_WEIGHT = 4.0
+HINT_WEIGHT = 0.02
+# Text whose class says furniture is an article only with a headline or with this many blocks.
+MIN_HINTED_BLOCKS = 3
 THRESHOLD = 0.5
 MAX_LINK_SHARE = 0.7
 # A Gaussian kernel: the weights of the nodes one and two places away.
@@ -45,44 +49,61 @@ def _totals(groups: np.ndarray, values: Iterable[float] | None = None) -> np.nda
     return np.bincount(groups, values)[groups]
 
 
+def _is_container(element: Element) -> bool:
+    return element.tag not in PROSE_TAGS or element.tag in LAYOUT_TAGS
+
+
 def _container(element: Element) -> Element:
-    """The element that holds a paragraph, or a division that has bare text in it."""
-    holds_paragraphs = element.tag not in PROSE_TAGS or element.tag in ("td", "section")
-    has_several = element.end - element.first > 1 or element.tag in ("article", "main")
-    return element if holds_paragraphs and has_several else element.parent or element
+    """The division around a block; one that holds just this block stands for a paragraph."""
+    if element.end - element.first == 1 and element.tag in LAYOUT_TAGS:
+        element = element.parent
+    while not _is_container(element):
+        element = element.parent
+    return element
+
 
+def _under_headline(blocks: list[Block]) -> Element | None:
+    """The part of the page that opens with its headline, unless that is the whole page."""
+    for index, block in enumerate(blocks):
+        if block.element.tag == "h1" and not block.element.is_furniture and not block.link_chars:
+            part = block.element
+            while part.parent and (not _is_container(part) or part.end - index < 2):
+                part = part.parent
+            return part if part.first >= index - 1 and part.end - part.first < len(blocks) else None
+    return None
 
-def _smoothed(scores: np.ndarray, containers: np.ndarray) -> np.ndarray:
-    """Each score averaged with its neighbours; those in another container count a quarter."""
+
+def _is_within(element: Element, outer: Element | None) -> bool:
+    return outer is not None and outer.first <= element.first and element.end <= outer.end
+
+
+def _smoothed(scores: np.ndarray, paths: np.ndarray, containers: np.ndarray) -> np.ndarray:
+    """Each score averaged with its neighbours; another path or container halves their weight."""
     sums, weights = scores.copy(), np.ones(len(scores))
     for distance, weight in enumerate(NEIGHBOUR_WEIGHTS, 1):
         earlier, later = slice(None, -distance), slice(distance, None)
-        shared = weight * np.where(containers[earlier] == containers[later], 1, 0.25)
+        shared = weight / 2 ** sum(each[earlier] != each[later] for each in (paths, containers))
         for own, other in ((earlier, later), (later, earlier)):
             sums[own] += shared * scores[other]
             weights[own] += shared
     return sums / weights
 
 
-def _article(blocks: list[Block], lead: int, strong: np.ndarray) -> tuple[Element, range]:
-    """The element around the best path's content, and which of its blocks may belong to that."""
-    region = _container(blocks[lead].element)
-    # A path of bare divisions may lead to the sidebar too; a named one is the article throughout.
-    is_telling = region.is_named or region.tag in PROSE_TAGS - {"td", "tr"}
-    parts = [
-        _container(block.element)
-        for block, is_strong in zip(blocks, strong, strict=True)
-        if block.element.path == blocks[lead].element.path and (is_strong or is_telling)
-    ]
-    first, end = min(part.first for part in parts), max(part.end for part in parts)
-    outer = region
+def _article(lead: Element, peers: list[tuple[Element, bool]], titled: Element | None) -> Element:
+    """The element around the article, given the nodes on the best path and which are strong."""
+    region = outer = _container(lead)
     while outer.in_article and outer.tag != "article":
         outer = outer.parent
     if outer.tag == "article":
-        return outer, range(outer.first, outer.end)
-    while region.first > first or region.end < end or region.tag in PROSE_TAGS - {"td", "tr", "section"}:
-        region = region.parent
-    return region, range(region.first, region.end) if is_telling else range(first, end)
+        return outer
+    # A path of bare divisions may lead to the sidebar too; a named one is the article throughout.
+    is_telling = region.is_named or region.tag == "section"
+    if _is_within(region, titled):
+        region = titled
+    for peer, is_strong in peers:
+        while (is_telling or (is_strong and region is not titled)) and not _is_within(peer, region):
+            region = region.parent
+    return region
 
 
 def main_text(page: str) -> str:
@@ -90,44 +111,53 @@ def main_text(page: str) -> str:
     blocks = parse_blocks(page)
     if not blocks:
         return ""
-    elements = [block.element for block in blocks]
-    paths = _numbered((element.path, element.furniture) for element in elements)
+    elements, titled = [block.element for block in blocks], _under_headline(blocks)
+    paths = _numbered((element.path, element.hints) for element in elements)
     containers = _numbered(map(_container, elements))
     together = _numbered(zip(paths, containers, strict=True))
     lengths = np.array([len(block.text) for block in blocks])
     plain = lengths - [block.link_chars for block in blocks]
     marks = [len(PUNCTUATION.findall(block.text)) for block in blocks]
+    is_links = _totals(together, plain) < (1 - MAX_LINK_SHARE) * _totals(together, lengths)
+
+    def weight(element: Element) -> float:
+        if element.is_furniture:
+            return 0
+        markup = ARTICLE_WEIGHT**element.in_article
+        if _is_within(element, titled):
+            return markup * HEADLINE_WEIGHT * HINT_WEIGHT ** max(0, element.hints - titled.hints)
+        return markup * HINT_WEIGHT**element.hints
 
     text_ratio, mark_ratio = (_totals(paths, each) / _totals(paths) for each in (plain, marks))
-    markup = [FURNITURE_WEIGHT**each.furniture * ARTICLE_WEIGHT**each.in_article for each in elements]
-    fused = _totals(together, plain) * (text_ratio * (1 + mark_ratio)) ** 0.25 * markup
-    lead = int(fused.argmax())
-    strong = np.maximum(fused, _smoothed(fused, containers)) >= THRESHOLD * fused[lead]
-    is_links = _totals(together, plain) < (1 - MAX_LINK_SHARE) * _totals(together, lengths)
-    if is_links[lead] or _is_furniture(elements[lead]):
+    fused = _totals(together, plain) * (text_ratio * (1 + mark_ratio)) ** 0.25
+    fused *= np.where(is_links, 0, list(map(weight, elements)))
+    best = int(fused.argmax())
+    lead, is_long = elements[best], _totals(together)[best] >= MIN_HINTED_BLOCKS
+    if not fused[best] or (lead.hints and not is_long and not _is_within(lead, titled)):
         return ""
-
-    region, span = _article(blocks, lead, strong)
-    prose_depths = (region.wrappers, _container(elements[lead]).wrappers)
+    strong = np.maximum(fused, _smoothed(fused, paths, containers)) >= THRESHOLD * fused[best]
+    peers = [(elements[index], strong[index]) for index in np.flatnonzero(paths == paths[best])]
+    region = _article(lead, peers, titled)
+    home = _container(lead)
+    is_marked_out = region.tag == "article" or region is titled or region is home or home.is_named
+    strong_containers = set(containers[strong])
 
     def is_content(index: int) -> bool:
         element = elements[index]
-        if element.furniture > elements[lead].furniture:
+        if element.tag == "h1":
+            return element.hints <= lead.hints or (index >= region.first and bool(region.parent))
+        if index < region.first or element.hints > lead.hints:
             return False
-        if index not in span:
-            return element.tag == "h1"
-        is_prose = element.wrappers in prose_depths or element.tag == "h1"
-        return (strong[index] or is_prose) and (element.tag in HEADINGS or not is_links[index])
-
-    with_title = range(max(0, span.start - 2), span.stop)
-    return "\n\n".join(blocks[index].text for index in with_title if is_content(index))
-
+        if is_links[index] and element.tag not in HEADINGS:
+            return False
+        if region.tag == "article" and element.tag in PROSE_TAGS:
+            return strong[index] or element.wrappers <= max(home.wrappers, region.wrappers + 1)
+        if element.wrapper_path == home.wrapper_path or element.path == lead.path:
+            return is_marked_out or home.tag == "section" or containers[index] in strong_containers
+        return strong[index] or (is_marked_out and element.wrapper_path == region.wrapper_path)
 
-def _is_furniture(element: Element) -> bool:
-    """Whether even a page's best text is furniture: unlike a class, these tags leave no doubt."""
-    while element.furniture and element.tag not in ("aside", "dialog", "footer", "header", "nav"):
-        element = element.parent
-    return element.furniture > 0
+    with_headline = range(max(0, region.first - 2), region.end)
+    return "\n\n".join(blocks[index].text for index in with_headline if is_content(index))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -142,9 +172,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = pa.array(map(main_text, batch["html"].to_pylist()), pa.string())
             yield batch.drop_columns("html").append_column("text", texts)
 
-    page_id, html = F.col("page_id").cast("long"), F.coalesce("html", F.lit("")).alias("html")
+    labels = F.col("page_id").cast("long"), F.col("url").cast("string")
     return (
-        pages.select(page_id, F.col("url").cast("string"), html)
+        pages.select(*labels, readable("html").alias("html"))
         .mapInArrow(extract, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )

@@ -18,10 +18,15 @@ ROW_GROUP_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def texts_of(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The id and ``text`` of every row that has an id; a null text counts as empty."""
-    text = F.coalesce("text", F.lit("")).alias("text")
-    return rows.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
+def readable(text: Column | str) -> Column:
+    """A null text counts as empty, and bytes that are not UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def texts_of(rows: DataFrame) -> DataFrame:
+    """The id and ``text`` of every row that has an id; see ``readable``."""
+    rows = rows.where(F.col("doc_id").isNotNull())
+    return rows.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
 
 
 def stored(rows: DataFrame) -> DataFrame:

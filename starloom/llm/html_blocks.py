@@ -14,10 +14,11 @@ PROSE_TAGS = HEADINGS | set(
     "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre section "
     "table tbody td tfoot th thead tr ul".split()
 )
-FURNITURE_TAGS = set("address aside dialog footer form menu nav".split())
+FURNITURE_TAGS = set("address aside dialog footer menu nav".split())
 BLOCK_TAGS = (PROSE_TAGS | FURNITURE_TAGS).union(
-    "article center details div fieldset hr legend main summary".split()
+    "article center details div fieldset form hr legend main summary".split()
 )
+LAYOUT_TAGS = {"div", "section", "td"}
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ol", "ul", "menu"}),
@@ -53,9 +54,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Element:
     """An element, which holds the page's blocks from ``first`` up to ``end``.
 
-    ``path`` numbers its tag path from the root, in which a tag is told apart by its first class.
-    ``furniture`` and ``wrappers`` count the elements on that path that are marked as page furniture
-    and that are not part of ordinary prose.
+    ``path`` numbers its tag path from the root, in which layout tags are told apart by their first
+    class. ``wrappers`` counts the elements on that path that are no part of ordinary prose, and
+    ``wrapper_path`` leads to the last of them. ``hints`` counts those that look like page
+    furniture, and ``is_furniture`` tells whether a tag leaves no doubt about it.
     """
 
     tag: str = ""
@@ -64,8 +66,10 @@ class Element:
     is_named: bool = False
     first: int = 0
     end: int = 0
-    furniture: int = 0
     wrappers: int = 0
+    wrapper_path: int = 0
+    hints: int = 0
+    is_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
     is_unseen: bool = False
@@ -113,27 +117,34 @@ class _Parser:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         words = set(re.findall("[a-z]+", _STATE_CLASS.sub("", names)))
         outer, parent = self._open[-1], self._open_blocks[-1]
-        is_furniture = (
-            tag in FURNITURE_TAGS
+        is_furniture = tag in FURNITURE_TAGS or (tag == "header" and not outer.in_article)
+        is_hinted = (
+            is_furniture
+            or tag == "form"
             or not (tag in HEADINGS or words.isdisjoint(FURNITURE_WORDS))
-            or ("header" in (tag, *words) and not outer.in_article)
+            or ("header" in words and not outer.in_article)
         )
-        is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
-        first_class = attributes.get("class", "").split()[:1]
+        is_unseen = (
+            tag in UNSEEN_TAGS
+            or "hidden" in attributes
+            or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+            or (is_hinted and tag not in BLOCK_TAGS and parent.tag != "pre")
+        )
+        first_class = attributes.get("class", "").split()[:1] if tag in LAYOUT_TAGS else []
+        path = self._paths.setdefault((parent.path, tag, *first_class), len(self._paths) + 1)
         element = Element(
             tag,
             parent,
-            path=self._paths.setdefault((parent.path, tag, *first_class), len(self._paths) + 1),
+            path,
             is_named=bool(first_class),
             first=len(self.blocks),
-            furniture=outer.furniture + is_furniture,
             wrappers=parent.wrappers + (tag not in PROSE_TAGS),
+            wrapper_path=parent.wrapper_path if tag in PROSE_TAGS else path,
+            hints=outer.hints + is_hinted,
+            is_furniture=outer.is_furniture or is_furniture,
             in_article=outer.in_article or tag in ("article", "main"),
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
-            is_unseen=outer.is_unseen
-            or tag in UNSEEN_TAGS
-            or bool(is_hidden)
-            or (is_furniture and tag not in BLOCK_TAGS and parent.tag != "pre"),
+            is_unseen=outer.is_unseen or is_unseen,
         )
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)

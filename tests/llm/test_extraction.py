@@ -44,6 +44,15 @@ LAYOUTS = {
         {STORY.replace("p>", "div>")}</div>""",
     "sections": f"""<div>{NOTICE}</div><div><h1>{TITLE}</h1>
         {"".join(f"<section><p>{paragraph}</section>" for paragraph in PARAGRAPHS)}</div>""",
+    "misleading wrapper": f"""<div class="layout sidebar-right"><div>{STORY}</div></div>
+        <div>{NOTICE}</div>""",
+    "longer comment": f"<div>{MENU}</div><div>{STORY}</div><div><p>{REMARK * 5}</div>",
+    "teasers as articles": f"""<div>{STORY}</div><div>{f"<article><p>{NOTICE}</article>" * 5}</div>""",
+    "split by an advert": f"""<div>{MENU}</div><div><h1>{TITLE}</h1><div><p>{PARAGRAPHS[0]}</div>
+        <div><a href="/buy">{NOTICE}</a></div><div><p>{"<p>".join(PARAGRAPHS[1:])}</div></div>""",
+    "lead in its own box": f"""<article><h1>{TITLE}</h1><div class="k"><p>{PARAGRAPHS[0]}</div>
+        <div class="z">{NOTICE}</div><p class="u">{"<p class=v>".join(PARAGRAPHS[1:])}</article>""",
+    "no container": f"<header><h1>Gazette</h1></header>{MENU}{STORY}<div>{NOTICE}</div>",
     "whole page in a form": f"""<form><div class="menu">{MENU}</div><div>{STORY}
         <button>Send</button><p hidden>{NOTICE}</p></div></form>""",
 }
@@ -90,7 +99,7 @@ def test_very_long_and_very_deep_pages_are_whole():
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{MENU}</nav><footer>{NOTICE}</footer>")]
+    rows = [(1, None, None), (2, "u", ""), (3, "u", f"{MENU}<p class=ad>{NOTICE}<footer>{BODY}")]
     rows += [(None, "u", "𝒳 y")] * 2
     pages = table(spark, rows, "page_id long, url string, html string")
     expected = [(None, "u", "𝒳 y", 3)] * 2 + [(1, None, "", 0), (2, "u", "", 0), (3, "u", "", 0)]
