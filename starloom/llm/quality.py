@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import mix, owners_of, row_sums, runs
-from starloom.llm.frames import texts_of
+from starloom.llm.frames import readable, texts_of
 from starloom.llm.text import Texts, chunks
 from starloom.llm.training import Adam, training_sample
 
@@ -211,13 +211,15 @@ def fit_quality_model(
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
     Training uses at most ``max_documents`` labelled documents and ``max_chars`` characters of
-    each. Other values of ``quality``, null included, are no labels. Without any label the model
-    has no opinion and gives every line 0.5.
+    each. Other values of ``quality``, null included, are no labels. Without any label nothing
+    is known to be bad, and every line gets 1.
     """
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     labels = labels.where(F.col("label").isin(0, 1))
     sample = training_sample(texts_of(documents), labels, max_documents, max_chars)
     lines = Lines.of(Texts.of(sample["text"].combine_chunks()))
+    if not len(lines.lengths):
+        return QualityModel(steps=np.ones_like(QualityModel().steps))
     is_good = sample["label"].to_numpy().repeat(np.diff(lines.offsets))
     in_pairs = np.append(lines.offsets[:-1:2], lines.offsets[-1])
     return _train(replace(lines, offsets=in_pairs), is_good, iterations)
@@ -231,7 +233,7 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
         parts = chunks([pa.record_batch({"text": strings})])
         return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in parts)]))
 
-    return score(F.coalesce(text, F.lit("")))
+    return score(readable(text))
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:

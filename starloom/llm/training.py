@@ -20,11 +20,14 @@ def training_sample(
     ``balanced``, labels get about equal shares as far as their documents last.
     """
     labels = labels.where(F.col("label").isNotNull()).join(texts, "doc_id", "left_semi").distinct()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).cast("double")
     if balanced:
         labels = labels.join(labels.groupBy("label").count(), "label")
-        draw = draw * F.col("count")
-    chosen = labels.orderBy(draw, "doc_id", "label").limit(max_documents).select("doc_id", "label")
+    else:
+        labels = labels.withColumn("count", F.lit(labels.count()))
+    # About a document's rank in a shuffled list. Ranks without a chance never reach the sort.
+    rank = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40) * F.col("count")
+    chosen = labels.where(rank < 2 * max_documents).orderBy(rank, "doc_id", "label")
+    chosen = chosen.limit(max_documents).select("doc_id", "label")
     order = F.xxhash64("doc_id", F.lit(1))
     start = F.pmod(order, F.greatest(F.length("text") - max_chars + 1, F.lit(1))).cast("int")
     sample = texts.join(F.broadcast(chosen), "doc_id").select(

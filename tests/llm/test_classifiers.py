@@ -72,11 +72,11 @@ def test_quality_of_odd_rows(spark, quality_model, good_lines):
     assert rows_of(kept) == rows_of(documents.where("doc_id = 9"))
 
 
-def test_quality_without_labels_is_undecided(spark):
+def test_quality_without_labels_rejects_nothing(spark):
     labels = table(spark, [(1, None), (None, 1), (1, 7), (2, 1)], "doc_id long, quality int")
     documents = corpus(spark, {1: "Some words."})
     model = quality.fit_quality_model(documents, labels)
-    assert documents.select(quality.quality_score("text", model)).first()[0] == 0.5
+    assert documents.select(quality.quality_score("text", model)).first()[0] == 1
     assert quality.keep_good(corpus(spark, {}), model).count() == 0
 
 
