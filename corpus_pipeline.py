@@ -22,7 +22,7 @@ from starloom.llm.quality import keep_good
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's labelled ones, rejects.
 
-    Null and empty texts go. So does everything if there is no label to learn from.
+    Null and empty texts go; if there is no label to learn from, all others stay.
     """
     return keep_good(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
