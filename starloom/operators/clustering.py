@@ -1,28 +1,32 @@
-"""K-means with many starts for the price of a few scans.
+"""K-means in which all starts share every pass over the rows.
 
-Running every start to convergence over all rows would take hundreds of scans. Instead, one
-aggregation condenses the rows into a bounded grid of weighted cells, and the starts settle on
-that grid. One scan then scores all of them against every row, and Lloyd's iterations over all
-rows finish the best. Nothing depends on partitioning or row order, so reruns agree.
+A pass measures each point against the centres of every start that is still moving, and one
+aggregation by start and cluster returns the new centres. Nothing but centres reaches the driver.
+Random choices come from hashes of the points, so they do not depend on partitioning or row order.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_GRID_CELLS = 50_000
-CELLS_PER_DEVIATION = 8.0
+from starloom.session import materialize
+
 MAX_ITERATIONS = 300
-# Iterations end once no more than this share of the rows would change cluster.
-SETTLED_SHARE = 0.002
+# A start has converged once its centres' squared steps, in standard scores, add up to less.
+TOLERANCE = 1e-6
 # Means are rounded so that the order of floating-point sums cannot show in the result.
 DECIMALS = 10
 
+Centres = Sequence[Sequence[float]]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -32,6 +36,14 @@ class Clustering:
     means: dict[int, dict[str, float]]
 
 
+class _Step(NamedTuple):
+    """The centres that drew points to them, those points' means, and their summed distances."""
+
+    cost: float
+    centres: Centres
+    means: Centres
+
+
 def _standard_scores(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """One SQL expression per feature with mean 0 and deviation 1, or 0 if it is constant."""
     moments = rows.selectExpr(
@@ -45,112 +57,106 @@ def _standard_scores(rows: DataFrame, features: Sequence[str]) -> list[str]:
     ]
 
 
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
-    """SQL for the struct of the squared ``distance`` to the nearest centre and its ``index``."""
-    candidates = []
-    for index, centre in enumerate(centres):
-        gaps = [f"pow({axis} - {at:.17e}d, 2)" for axis, at in zip(axes, centre, strict=True)]
-        candidates.append(f"struct({' + '.join(gaps)} AS distance, {index} AS index)")
-    return f"least({', '.join(candidates)})" if len(candidates) > 1 else candidates[0]
-
-
-def _mean(axes: Sequence[str]) -> Column:
-    return F.array(*(F.avg(axis) for axis in axes)).alias("mean")
-
-
-def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and weight of every occupied cell; cells widen towards the tails."""
-    resolution = CELLS_PER_DEVIATION
-    while True:
-        cell = F.array(*(F.floor(F.asinh(axis) * resolution) for axis in points.columns))
-        summary = points.groupBy(cell.alias("cell")).agg(_mean(points.columns), F.count("*"))
-        cells = sorted(summary.take(MAX_GRID_CELLS + 1))
-        if len(cells) <= MAX_GRID_CELLS:
-            means = np.array([mean for _, mean, _ in cells]).round(DECIMALS)
-            return means, np.array([weight for _, _, weight in cells], dtype=float)
-        resolution /= 2
-
-
-def _start(cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """One start: greedy k-means++ seeds (Arthur and Vassilvitskii, 2007), settled on the grid."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((centres[:, None, :] - cells) ** 2).sum(axis=2)
+def _constant(starts: Sequence[Centres]) -> str:
+    """All centres as one SQL value, so that every pass can reuse the same generated code."""
+    return f"from_json('{json.dumps(starts)}', 'array<array<array<double>>>')"
 
-    centres = cells[rng.choice(len(cells), 1, p=weights / weights.sum())]
-    while len(centres) < k and (gaps := distances(centres).min(axis=0)).any():
-        trials = cells[rng.choice(len(cells), k, p=gaps * weights / (gaps @ weights))]
-        costs = np.minimum(gaps, distances(trials)) @ weights
-        centres = np.vstack([centres, trials[costs.argmin()]])
-
-    for _ in range(MAX_ITERATIONS):
-        owner = distances(centres).argmin(axis=0)
-        owned = [owner == index for index in np.unique(owner)]
-        moved = np.array([np.average(cells[own], axis=0, weights=weights[own]) for own in owned])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return np.unique(centres.round(DECIMALS), axis=0)
-
-
-def _best_start(points: DataFrame, starts: Sequence[np.ndarray]) -> np.ndarray:
-    """The start with the lowest summed squared distance over all rows."""
-    different = list({start.tobytes(): start for start in starts}.values())
-    if len(different) == 1:
-        return different[0]
-    costs = [f"sum({_nearest(points.columns, start)}.distance)" for start in different]
-    totals = [float(f"{cost:.{DECIMALS}e}") for cost in points.selectExpr(*costs).first()]
-    return different[int(np.argmin(totals))]
 
+def _nearest(axes: Sequence[str], size: int, centres: str = "centres") -> tuple[str, str]:
+    """SQL for the squared distance to the nearest of ``size`` centres, and for its index."""
+    distances = [
+        " + ".join(f"pow({axis} - {centres}[{index}][{n}], 2)" for n, axis in enumerate(axes))
+        for index in range(size)
+    ]
+    distances = f"array({', '.join(distances)})"
+    least = f"array_min({distances})"
+    return least, f"int(array_position({distances}, {least})) - 1"
 
-def _refine(points: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iterations over all rows; returns the centres and their clusters' means.
 
-    While fewer than ``k`` clusters are in use, the row farthest from its centre founds one.
-    """
-    axes, earlier = points.columns, None
-    position = f"array({', '.join(axes)})"
-    for _ in range(MAX_ITERATIONS):
-        before = "-1" if earlier is None else f"{_nearest(axes, earlier)}.index"
-        assigned = points.selectExpr("*", f"{_nearest(axes, centres)} AS nearest")
-        clusters = sorted(
-            assigned.groupBy("nearest.index")
-            .agg(
-                _mean(axes),
-                F.count("*").alias("size"),
-                F.expr(f"count_if(nearest.index <> {before}) AS moved"),
-                F.expr(" OR ".join(f"min({x}) < max({x})" for x in axes)).alias("divisible"),
+@dataclass(frozen=True)
+class _Points:
+    """The distinct points, each with its number of rows as ``weight``."""
+
+    rows: DataFrame
+    axes: Sequence[str]
+
+    def _aggregate(self, starts: Sequence[Centres], by: str, *measures: str) -> list[tuple]:
+        distance, index = _nearest(self.axes, len(starts[0]))
+        query = f"""
+            SELECT {by}, {", ".join(measures)}
+            FROM (
+                SELECT *, {distance} AS distance, {index} AS index
+                FROM {{points}} LATERAL VIEW posexplode({_constant(starts)}) AS start, centres
             )
-            .collect()
-        )
-        means = np.array([cluster["mean"] for cluster in clusters]).round(DECIMALS)
-        divisible = [cluster["index"] for cluster in clusters if cluster["divisible"]]
-        if len(clusters) < k and divisible:
-            candidates = assigned.where(F.col("nearest.index").isin(divisible))
-            farthest = candidates.selectExpr(f"max(struct(nearest.distance, {position} AS at)).at")
-            earlier, centres = None, np.vstack([means, farthest.first()[0]])
-            continue
-        if sum(c["moved"] for c in clusters) <= SETTLED_SHARE * sum(c["size"] for c in clusters):
+            GROUP BY {by}"""
+        return sorted(self.rows.sparkSession.sql(query, points=self.rows).collect())
+
+    def draw(self, starts: Sequence[Centres], chance: str, count: int, seed: int) -> list[Centres]:
+        """For each start, ``count`` points drawn in proportion to ``chance``, if any has one.
+
+        Every point gets an exponential waiting time with that rate, and the shortest wins.
+        """
+        point = f"array({', '.join(self.axes)})"
+        uniform = f"(pmod(xxhash64({point}, start, {{}}, {seed}), {1 << 52}) + 1) / {1 << 52}"
+        draws = [
+            f"min_by({point}, try_divide(-ln({uniform.format(number)}), {chance}))"
+            for number in range(count)
+        ]
+        return [list(filter(None, row[1:])) for row in self._aggregate(starts, "start", *draws)]
+
+    def step(self, starts: Sequence[Centres]) -> list[_Step]:
+        """One of Lloyd's iterations for each start."""
+        mean = ", ".join(f"round(sum({x} * weight) / sum(weight), {DECIMALS})" for x in self.axes)
+        rows = self._aggregate(starts, "start, index", f"array({mean})", "sum(distance * weight)")
+        steps = []
+        for start, clusters in groupby(rows, lambda row: row.start):
+            _, used, means, costs = zip(*clusters, strict=True)
+            cost = float(f"{sum(costs):.{DECIMALS}e}")
+            steps.append(_Step(cost, [starts[start][index] for index in used], means))
+        return steps
+
+
+def _seeds(points: _Points, k: int, count: int, seed: int) -> list[Centres]:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each centre is the best of a few draws."""
+    starts = points.draw([[[0.0] * len(points.axes)]] * count, "weight", 1, seed)
+    for size in range(1, k if starts else 0):
+        drawn = points.draw(starts, "weight * distance", k, seed + size)
+        if not all(drawn):
             break
-        earlier, centres = centres[[cluster["index"] for cluster in clusters]], means
-    return (centres if earlier is None else earlier), centres
+        trials = [[*start, new] for start, some in zip(starts, drawn, strict=True) for new in some]
+        tried = points.step(trials)
+        starts = [min(tried[first : first + k]).centres for first in range(0, len(tried), k)]
+    return starts
 
 
 def k_means(rows: DataFrame, features: Sequence[str], k: int, starts: int, seed: int) -> Clustering:
     """Cluster the standardised ``features``, keeping the best of several starts.
 
-    There are ``k`` clusters unless the rows have fewer distinct points. ``rows`` is scanned
-    several times: materialize it first.
+    There are ``k`` clusters unless the rows have fewer distinct points. ``rows`` is scanned twice.
     """
     scores = _standard_scores(rows, features)
-    points = rows.selectExpr(*(f"{score} AS axis_{n}" for n, score in enumerate(scores)))
-    cells, weights = _grid(points)
-    if not len(cells):
+    axes = [f"axis_{n}" for n in range(len(scores))]
+    distinct = rows.selectExpr(*scores).toDF(*axes).groupBy(*axes).agg(F.count("*").alias("weight"))
+    points = _Points(materialize(distinct), axes)
+    seeds = _seeds(points, k, starts, seed)
+    if not seeds:
         return Clustering(F.lit(0), {})
-    rng = np.random.default_rng(seed)
-    best = _best_start(points, [_start(cells, weights, k, rng) for _ in range(starts)])
-    centres, means = _refine(points, best, k)
+
+    moving, settled = points.step(seeds), []
+    for _ in range(MAX_ITERATIONS):
+        earlier, moving = moving, []
+        steps = points.step([before.means for before in earlier])
+        for before, step in zip(earlier, steps, strict=True):
+            if len(step.centres) < len(before.centres):
+                settled.append(before)
+            elif np.square(np.subtract(step.means, step.centres)).sum() < TOLERANCE:
+                settled.append(step)
+            else:
+                moving.append(step)
+        if not moving:
+            break
+    best = min(settled + moving)
     return Clustering(
-        F.expr(f"{_nearest(scores, centres)}.index"),
-        {index: dict(zip(features, mean, strict=True)) for index, mean in enumerate(means)},
+        F.expr(_nearest(scores, len(best.centres), f"{_constant([best.centres])}[0]")[1]),
+        {index: dict(zip(features, mean, strict=True)) for index, mean in enumerate(best.means)},
     )

@@ -7,11 +7,10 @@ import numpy as np
 import pytest
 
 from starloom.analytics import queries
-from starloom.operators import clustering
 from starloom.operators.clustering import k_means
 from starloom.operators.frames import literal_rows
 from starloom.operators.regression import fit_series
-from tests.brute_force import assert_well_clustered
+from tests.brute_force import assert_well_clustered, distances_to_means, standardised
 from tests.support import rows_of, write_sources
 
 
@@ -117,10 +116,21 @@ def test_clusters_of_skewed_points_are_as_good_as_brute_force(spark):
     assert np.array_equal(result, cluster(spark, points[::-1], partitions=7))
 
 
-def test_clusters_stay_good_when_the_grid_must_be_coarse(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "MAX_GRID_CELLS", 40)
-    result = cluster(spark, np.random.default_rng(2).gamma(2, size=(800, 3)).tolist())
-    assert_well_clustered(result[:, :3], result[:, 3])
+def test_only_centres_reach_the_driver(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("exp(randn(1)) AS a", "id % 3 AS b", "rand(2) AS c")
+    collect, sizes = type(rows).collect, []
+
+    def counted(frame):
+        sizes.append(len(collected := collect(frame)))
+        return collected
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", counted)
+        model = k_means(rows, rows.columns, k=3, starts=10, seed=42)
+    assert 10 * 3 in sizes and max(sizes) <= 10 * 3 * 3
+    result = np.array(rows.select("*", model.cluster).collect())
+    nearest = distances_to_means(standardised(result[:, :3]), result[:, 3]).argmin(axis=1)
+    assert (nearest == result[:, 3]).mean() >= 0.999
 
 
 @pytest.mark.parametrize(
@@ -130,7 +140,7 @@ def test_clusters_stay_good_when_the_grid_must_be_coarse(spark, monkeypatch):
         ([(1, 1, 1), (1, 1, 2), (1, 1, 2)], 2),
         ([(0, 1, 0), (0, 1, 0.01), (0, 1, 0.01), (0, 1, 50_000)], 3),
     ],
-    ids=["one point", "two points", "two points in one grid cell"],
+    ids=["one point", "two points", "two close points and an outlier"],
 )
 def test_there_are_as_many_clusters_as_the_points_allow(spark, points, clusters):
     assert len(set(cluster(spark, points)[:, 3])) == clusters
