@@ -1,3 +1,3 @@
 """Starloom: a star-schema warehouse, its data marts and their analyses as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -114,7 +114,7 @@ def destination_concentration(star: Star) -> DataFrame:
     )
 
 
-def _with_days_off(spans: DataFrame) -> DataFrame:
+def _with_days_off(spans: DataFrame, star: Star) -> DataFrame:
     """Add the ``holidays`` and ``optional_days`` from order to ship date to distinct spans.
 
     Every day carries the number of days off in its year before it and through it. A span's count
@@ -123,7 +123,7 @@ def _with_days_off(spans: DataFrame) -> DataFrame:
     flags = {"holidays": "is_holiday", "optional_days": "is_optional_day"}
     # A mart's calendar has only the days that its fact uses; the days between are needed too.
     # The whole calendar has a fixed size, so it is safe to broadcast.
-    calendar = day_dimension(spans.sparkSession)
+    calendar = day_dimension(spans.sparkSession, *star.span)
 
     def counts(role: str, frame_end: int) -> DataFrame:
         year = Window.partitionBy("year").orderBy("date_key")
@@ -156,7 +156,7 @@ def holiday_lead_time(star: Star) -> DataFrame:
         .agg(F.count("*").alias("orders"))
     )
     return (
-        _with_days_off(spans)
+        _with_days_off(spans, star)
         .groupBy("holidays", "optional_days")
         .agg(
             F.sum("orders").alias("orders"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import customers, forecast, logistics, sales, summary, supply, versions
 from starloom.analytics import queries as analytics_queries
+from starloom.operators.frames import literal_rows
 from starloom.plans import (
     backfill,
     catalog,
@@ -22,6 +23,7 @@ from starloom.plans import (
     key_map,
     marts,
     rebuild,
+    refresh,
     reports,
     staging,
     validation,
@@ -52,6 +54,7 @@ def _functions(leading: Sequence[str], *modules: ModuleType) -> dict[str, Callab
 
 _JOB_MODULES = (
     rebuild,
+    refresh,
     staging,
     external,
     warehouse,
@@ -93,7 +96,12 @@ def show(spark: SparkSession, store: str, table: str) -> DataFrame:
     return Store(spark, store).read(table)
 
 
-COMMANDS = {**JOBS, "analyse": analyse, "sql": sql, "tables": tables, "show": show}
+def unused(spark: SparkSession, store: str) -> DataFrame:
+    """List the folders that no published table uses; they may be deleted while no job runs."""
+    return literal_rows(spark, zip(Store(spark, store).unused_folders()), "folder string")
+
+
+COMMANDS = JOBS | {tool.__name__: tool for tool in (analyse, sql, tables, show, unused)}
 
 # How each parameter of a command appears on the command line.
 _ARGUMENTS = {
@@ -108,6 +116,12 @@ _ARGUMENTS = {
     "bulletin_files": ("--bulletins", {"help": "delimited files to load instead"}),
     "layer": ("--layer", {"choices": list(LAYERS), "help": "the warehouse or a mart"}),
     "effective": ("--effective", {"type": date.fromisoformat, "help": "first day of new versions"}),
+    "first_day": ("--first-day", {"type": date.fromisoformat, "help": "start of the calendar"}),
+    "last_day": ("--last-day", {"type": date.fromisoformat, "help": "end of the calendar"}),
+    "members": (
+        "--member",
+        {"type": history.Member.parse, "action": "append", "help": "e.g. product:RETAIL:17"},
+    ),
     "add_new_members": ("--add-new", {"action": "store_true", "help": "also add unknown members"}),
     "last_month": ("--last-month", {"help": "last month to load, as YYYY-MM"}),
     "run_id": ("--run-id", {"help": "name of this run; give it again to resume after a stop"}),

@@ -14,25 +14,55 @@ FRACTION = "decimal(5,4)"
 # A single-precision float carries six reliable decimal digits.
 FLOAT_DIGITS = 6
 
-# Types for floats, whose product with a RATE or an AMOUNT stays within Spark's 38 digits. A price
-# loses no digit that could affect a cent at any rate from 0.001 to 500.
-FLOAT_PRICE = "decimal(25,10)"
+# Holds a float fraction, and its product with an AMOUNT stays within Spark's 38 digits.
 FLOAT_FRACTION = "decimal(21,20)"
 
 
+def _significant(value: str) -> tuple[str, str]:
+    """SQL for a float's six digits as a whole number, and for how many of them are decimals.
+
+    Scaling a float by a power of ten is exact in double precision, so no digit is rounded twice.
+    """
+    places = f"({FLOAT_DIGITS - 1}d - floor(log10(greatest(abs({value}), 1e-30d))))"
+    up, down = (f"pow(10, greatest({sign}{places}, 0))" for sign in "+-")
+    return f"signum({value}) * floor(abs({value}) * {up} / {down} + 0.5d)", places
+
+
 def float_decimal(value: str, result_type: str) -> Column:
     """The float column ``value`` as a decimal of six significant digits.
 
     A float stores 32.38 as 32.380001; reading six digits restores what was typed in. The result
-    is null if the value is not finite or does not fit. Scaling a float by a power of ten is exact
-    in double precision, so no digit is rounded twice.
+    is null if the value is not finite or does not fit.
     """
-    places = f"({FLOAT_DIGITS - 1}d - floor(log10(greatest(abs({value}), 1e-30d))))"
+    digits, places = _significant(value)
     up, down = (f"pow(10, greatest({sign}{places}, 0))" for sign in "+-")
-    digits = f"signum({value}) * floor(abs({value}) * {up} / {down} + 0.5d)"
     return F.expr(f"try_cast({digits} * {down} / {up} AS {result_type})")
 
 
+def float_parts(value: str) -> dict[str, Column]:
+    """The float column ``value`` as a fraction of integers: half cents per millionth of a rate.
+
+    The bounds change no amount: beyond them it overflows, or is less than half a cent, anyway.
+    """
+    digits, places = _significant(value)
+    up, down = (f"pow(10, greatest({sign}({places} + 4), 0))" for sign in "-+")
+    numerator = f"bigint(least(greatest(2 * {digits} * {up}, -9e18), 9e18))"
+    return {
+        "float_numerator": F.expr(f"if(abs({value}) < double('inf'), {numerator}, NULL)"),
+        "float_denominator": F.expr(f"bigint(least({down}, 9e18))"),
+    }
+
+
+def converted(rate: str, result_type: str) -> str:
+    """SQL for the float in ``float_parts`` times ``rate``, in cents; null if that does not fit.
+
+    Six digits times the twelve of a rate fit a 64-bit integer, so the product is exact whatever
+    the float's magnitude. Whole half cents are all that the rounding needs to know of it.
+    """
+    product = f"try_multiply(float_numerator, bigint({rate} * 1000000))"
+    return f"try_cast({product} DIV float_denominator * 0.005 AS {result_type})"
+
+
 def total(amount: str) -> Column:
     """Aggregate: the exact sum of an amount column, null if it has no value."""
     return F.expr(f"cast(sum({amount}) as {TOTAL})")

@@ -3,23 +3,25 @@
 Adaptive execution measures every shuffle partition, splits an oversized one over many tasks and
 hands each of them the matching part of the other side. That is salting by measured sizes, for
 exactly the keys that need it. But Spark silently skips it if a side inherits its partitioning
-from an earlier step, or if a later step wants to inherit the join's. The joins here rule both out.
+from an earlier step, which the joins here rule out. It also skips it if a later step wants to
+inherit the join's partitioning, unless the session has ``SPLIT_HOT_KEYS_SETTING``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import hot_keys, piece_count
 from starloom.operators.states import without_copies
+from starloom.session import SPLIT_HOT_KEYS_SETTING
 
-
-def _always_split_hot_keys(rows: DataFrame) -> None:
-    """Have the session split a hot key even if a later step must then shuffle again."""
-    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+# A batch's ids are counted in this many slices of their span, and covered by this many ranges.
+ID_SLICES = 1 << 14
+MAX_ID_RANGES = 32
 
 
 def lookup(
@@ -37,7 +39,6 @@ def lookup(
     result, but gives ``table`` a shuffle of its own while Catalyst still sees that its key is
     unique, and so drops a left lookup whose columns nobody uses.
     """
-    _always_split_hot_keys(rows)
     key = [on] if isinstance(on, str) else list(on)
     renamed = {column: f"_matched_{column}" for column in key}
     equals = "<=>" if null_safe else "="
@@ -56,26 +57,19 @@ def attach_parents(
     ``child`` tells the children of one integer ``key`` apart; with ``has_copies``, only one row
     per child is kept. Neither side is ever broadcast.
 
-    Usually the children are shuffled just once: the result stays partitioned by ``key``, which
-    also serves to remove copies and to count parents afterwards. If a parent is hot, copies are
-    removed first, starting within every task, and the parent is then salted over many tasks.
+    The children are shuffled just once: the result stays partitioned by ``key``, which also serves
+    to remove copies and to count parents afterwards. In a session that would then leave a hot
+    parent in one task, copies are removed first, in a shuffle of their own.
     """
-    _always_split_hot_keys(children)
-
-    def once_each(rows: DataFrame) -> DataFrame:
-        return without_copies(rows, [key, child]) if has_copies else rows
-
+    if has_copies and children.sparkSession.conf.get(SPLIT_HOT_KEYS_SETTING) != "true":
+        return attach_parents(without_copies(children, [key, child]), parents, key, child)
     # Computing the parents' key gives them a shuffle of their own.
     others = [column for column in parents.columns if column != key]
     parents = parents.selectExpr(f"{key} + 0 AS _parent", *others).hint("merge")
-    pieces = hot_keys(children, key)
-    if not pieces:
-        return once_each(children.join(parents, F.expr(f"{key} = _parent"), "left").drop("_parent"))
-
-    salts = f"explode(sequence(0, {piece_count('_parent', pieces)} - 1)) AS _salt"
-    condition = f"{key} = _parent AND pmod(hash({child}), {piece_count(key, pieces)}) = _salt"
-    joined = once_each(children).join(parents.selectExpr("*", salts), F.expr(condition), "left")
-    return joined.drop("_parent", "_salt")
+    joined = children.join(parents, F.expr(f"{key} = _parent"), "left").drop("_parent")
+    # Once a hot parent is split, an aggregation merges its copies before they are shuffled again.
+    values = [F.first(column).alias(column) for column in joined.drop(key, child).columns]
+    return joined.groupBy(key, child).agg(*values) if has_copies else joined
 
 
 def used_members(
@@ -91,10 +85,25 @@ def used_members(
     return dimension.join(used, F.expr(f"{key} = _used"), "left_semi")
 
 
-def within_span(stored: DataFrame, key: str, batch: DataFrame) -> DataFrame:
-    """The ``stored`` rows whose ``key`` lies between the lowest and the highest in ``batch``.
+def near_ids(stored: DataFrame, key: str, batch: DataFrame) -> DataFrame:
+    """The ``stored`` rows whose integer ``key`` lies in one of the ranges that ``batch`` touches.
 
-    No possible partner is lost. Where ids grow with time, the scan can skip most files.
+    No possible partner is lost. The ranges leave out the widest gaps between the batch's ids, so an
+    old id among new ones opens only its own place, and a scan of sorted files skips the rest.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    ids = batch.select(key).dropna()
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return stored.where("false")
+    slices = ids.groupBy(F.shiftright(key, ((highest - lowest) // ID_SLICES).bit_length()))
+    touched = sorted(row[1:] for row in slices.agg(F.min(key), F.max(key)).collect())
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(touched) if start - end > 1]
+    widest = sorted(nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    bounds = [lowest, *chain.from_iterable(widest), highest]
+    ranges = zip(bounds[::2], bounds[1::2], strict=True)
+    return stored.where(" OR ".join(f"({key} >= {a}L AND {key} <= {b}L)" for a, b in ranges))
+
+
+def unseen(arrived: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The arrived rows whose key is not in ``seen``, a table with just the key's columns."""
+    return lookup(arrived, near_ids(seen.toDF(*key), key[0], arrived), key, "left_anti")

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
 from starloom.operators.ranking import preceding_total
 
 # Number of interleaved key sequences. Changing it changes every key.
 SEQUENCES = 1 << 16
+GENERATION_BYTES = 3
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -18,6 +20,12 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
+def _interleaved(natural: Sequence[str], order: Sequence[str], after: int) -> Column:
+    sequence = F.pmod(F.xxhash64(*natural), SEQUENCES)
+    position = F.row_number().over(Window.partitionBy(sequence).orderBy(*order)).cast("bigint")
+    return (position - 1) * SEQUENCES + sequence + (after + 1)
+
+
 def with_keys(rows: DataFrame, natural: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add unique integer keys above ``after``; they may have gaps.
 
@@ -25,9 +33,16 @@ def with_keys(rows: DataFrame, natural: Sequence[str], name: str, after: int = 0
     by itself. That takes one even shuffle and no global sort, and unlike a plain hash it cannot
     collide.
     """
-    sequence = F.pmod(F.xxhash64(*natural), SEQUENCES)
-    position = F.row_number().over(Window.partitionBy(sequence).orderBy(*natural)).cast("bigint")
-    return rows.withColumn(name, (position - 1) * SEQUENCES + sequence + (after + 1))
+    return rows.withColumn(name, _interleaved(natural, natural, after))
+
+
+def with_stable_keys(
+    rows: DataFrame, natural: Sequence[str], name: str, stored: DataFrame
+) -> DataFrame:
+    """Add each row's key in ``stored``, or for a new row a key above all that are stored."""
+    known = stored.groupBy(*natural).agg(F.min(name).alias(name))
+    new_key = _interleaved(natural, [name, *natural], highest_key(stored, name))
+    return lookup(rows, known, natural, null_safe=True).withColumn(name, F.coalesce(name, new_key))
 
 
 def with_dense_keys(
@@ -38,11 +53,18 @@ def with_dense_keys(
     return numbered.withColumn(name, F.col(name) + (after + 1))
 
 
-def digest_key(grain: Sequence[str]) -> Column:
+def digest_key(grain: Sequence[str], generation: int = 0) -> Column:
     """A 128-bit key for a fact row, computed from the columns that identify it.
 
     Facts are too large to shuffle for the sake of a number that nothing joins on, and too large
-    for a 64-bit hash, which would collide from a few billion rows on.
+    for a 64-bit hash, which would collide from a few billion rows on. The key begins with the
+    ``generation`` of the load, so rows of a later load get higher keys.
     """
     parts = ", ".join(f"coalesce(string({column}), '')" for column in grain)
-    return F.expr(f"unhex(md5(concat_ws('|', {parts})))")
+    prefix = generation.to_bytes(GENERATION_BYTES, "big").hex()
+    return F.expr(f"unhex(left('{prefix}' || md5(concat_ws('|', {parts})), 32))")
+
+
+def next_generation(rows: DataFrame, key: str) -> int:
+    """The generation whose digest keys exceed all those in ``rows``."""
+    return int.from_bytes((highest_key(rows, key) or b"")[:GENERATION_BYTES], "big") + 1

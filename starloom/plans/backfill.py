@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.dates import key_date
 from starloom.operators import scd2
 from starloom.operators.checks import IntegrityError
-from starloom.operators.keys import with_keys
-from starloom.plans.history import version_history
+from starloom.operators.keys import with_stable_keys
+from starloom.plans.history import LISTED_ATTRIBUTES, version_history
+from starloom.plans.marts import load_marts
 from starloom.plans.warehouse import FACT_PARTITIONS, ensure_facts, stored_name, write_described
 from starloom.session import run_concurrently
 from starloom.sources.store import Store, Table
 from starloom.sources.tables import Sources
 from starloom.warehouse.dimensions import EXTRACTED_ON, MEMBER_BUILDERS, every_extract
-from starloom.warehouse.model import FACTS, SALES, VERSIONED_DIMENSIONS, Dimension, Fact
+from starloom.warehouse.model import FACTS, MARTS, SALES, VERSIONED_DIMENSIONS, Dimension, Fact
 from starloom.warehouse.star import StoredStar
 
 
@@ -29,7 +30,7 @@ def _write_history(sources: Sources, store: Store, dimension: Dimension) -> Tabl
     stored = store.read(stored_name(dimension))
     extracts = MEMBER_BUILDERS[dimension](sources, every_extract)
     versions = scd2.rebuild_history(extracts, dimension.natural, dimension.tracked, EXTRACTED_ON)
-    keyed = with_keys(versions, [*dimension.natural, "version"], dimension.surrogate)
+    keyed = with_stable_keys(versions, dimension.row_key, dimension.surrogate, stored)
     written = write_described(store, dimension, keyed.select(*stored.columns))
     members = stored.select(*dimension.natural)
     lost = members.join(store.scan(written), list(dimension.natural), "left_anti")
@@ -49,9 +50,9 @@ def _write_rebound(store: Store, fact: Fact, versions: Mapping[Dimension, DataFr
 
 
 def backfill(sources: Sources, store: Store) -> None:
-    """Replace products, customers and the facts that refer to them, all in one commit.
+    """Replace products, customers, the facts that refer to them and their marts in one commit.
 
-    Surrogate keys change, so marts that are to be joined with the warehouse must be cut anew.
+    A stored version keeps its surrogate key.
     """
     jobs = {d: partial(_write_history, sources, store, d) for d in VERSIONED_DIMENSIONS}
     dimensions = run_concurrently(store.spark, jobs)
@@ -59,7 +60,9 @@ def backfill(sources: Sources, store: Store) -> None:
     stored_facts = [fact for fact in FACTS if stored_name(fact) in store]
     jobs = {fact: partial(_write_rebound, store, fact, versions) for fact in stored_facts}
     facts = run_concurrently(store.spark, jobs)
-    store.publish({stored_name(name): table for name, table in {**dimensions, **facts}.items()})
+    with store.transaction() as draft:
+        draft.publish({stored_name(name): table for name, table in (dimensions | facts).items()})
+        load_marts(draft, [mart for mart in MARTS if stored_name(mart.fact, mart.name) in store])
 
 
 def history_backfill(
@@ -69,4 +72,4 @@ def history_backfill(
     sources, store = Sources(spark, source_dir), Store.at(spark, store_dir)
     ensure_facts(sources, store, [SALES])
     backfill(sources, store)
-    return version_history(StoredStar(store))
+    return version_history(StoredStar(store)).drop(*LISTED_ATTRIBUTES)

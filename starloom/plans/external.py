@@ -26,12 +26,7 @@ from starloom.warehouse.model import (
     MUNICIPALITIES_TABLE,
     QUARANTINE,
 )
-from starloom.warehouse.rates import (
-    BULLETIN_COLUMNS,
-    daily_rates,
-    merge_bulletins,
-    source_bulletins,
-)
+from starloom.warehouse.rates import daily_rates, merge_bulletins, source_bulletins
 
 BULLETIN_EXTRACT = "extracts.fx_bulletins"
 MUNICIPALITY_EXTRACT = "extracts.municipalities"
@@ -102,6 +97,29 @@ def rate_tables(sources: Sources) -> dict[str, DataFrame]:
     return {BULLETINS_TABLE: bulletins, DAILY_RATES_TABLE: daily_rates(bulletins)}
 
 
+def stored_municipalities(store: Store) -> DataFrame | None:
+    return store.read(MUNICIPALITIES_TABLE) if MUNICIPALITIES_TABLE in store else None
+
+
+def _known_bulletins(sources: Sources, store: Store) -> DataFrame:
+    """The stored bulletins with their corrections, and the source's for all other days."""
+    if BULLETINS_TABLE not in store:
+        return source_bulletins(sources)
+    return merge_bulletins(source_bulletins(sources), store.read(BULLETINS_TABLE)).drop("outcome")
+
+
+def _publish_rates(store: Store, bulletins: DataFrame, **others: DataFrame) -> None:
+    """The daily rates are renewed in the same commit, so the two tables never disagree."""
+    tables = store.write_all({BULLETINS_TABLE: bulletins, **others})
+    daily = store.write(DAILY_RATES_TABLE, daily_rates(store.scan(tables[BULLETINS_TABLE])))
+    store.publish({**tables, DAILY_RATES_TABLE: daily})
+
+
+def extend_rates(sources: Sources, store: Store) -> None:
+    """Add the source's new bulletins to the stored ones."""
+    _publish_rates(store, _known_bulletins(sources, store))
+
+
 def municipality_file_read(
     spark: SparkSession, source_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -114,19 +132,13 @@ def municipality_file_read(
 def fx_file_merge(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge delivered rate files into the stored bulletins and tell what happened to each day.
 
-    The daily rates are renewed in the same commit, so the two tables never disagree.
+    The outcome compares a day with the source's own bulletin, so it is the same on a rerun.
     """
     sources, store = Sources(spark, source_dir), Store.at(spark, store_dir)
-    stored = store.read(BULLETINS_TABLE) if BULLETINS_TABLE in store else source_bulletins(sources)
     delivered, bad_lines = read_files(sources.read(DOWNLOADS), RATE_FILE)
-    tables = store.write_all(
-        {BULLETINS_TABLE: merge_bulletins(stored, delivered), BAD_RATE_LINES: bad_lines}
-    )
-    merged = store.scan(tables[BULLETINS_TABLE])
-    tables[BULLETINS_TABLE] = tables[BULLETINS_TABLE].part(None, BULLETIN_COLUMNS)
-    tables[DAILY_RATES_TABLE] = store.write(DAILY_RATES_TABLE, daily_rates(merged.drop("outcome")))
-    store.publish(tables)
-    return merged
+    merged = merge_bulletins(_known_bulletins(sources, store), delivered).drop("outcome")
+    _publish_rates(store, merged, **{BAD_RATE_LINES: bad_lines})
+    return merge_bulletins(source_bulletins(sources), store.read(BULLETINS_TABLE))
 
 
 def load_external(

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import stack
-from starloom.operators.joins import within_span
+from starloom.operators.joins import near_ids
 from starloom.operators.scd2 import with_version_on
 from starloom.plans.retail_feed import RetailFeed
-from starloom.sources.schemas import RETAIL, RETAIL_LINES, RETAIL_SALES
+from starloom.session import materialize
+from starloom.sources.schemas import RETAIL, RETAIL_LINES, RETAIL_SALES, SourceTable
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.warehouse.derived import DerivedStar
@@ -25,7 +26,8 @@ LAYER = "monthly"
 LOADED_BATCHES = f"{LAYER}.batches"
 
 _BATCH = "left(string(batch_end), 7) AS batch"
-_LAST_ARRIVALS = ("last_line_at", "last_header_at")
+# A file that is written again under the same name counts as another file.
+_FILE = ("file_path", "file_size", "file_modification_time")
 
 
 def _arrived_by(month: str) -> str:
@@ -34,25 +36,27 @@ def _arrived_by(month: str) -> str:
     return f"loaded_at < cast(add_months(DATE '{first_day}', 1) AS timestamp_ntz)"
 
 
-def _arrived_after(moment: datetime | None) -> str:
-    return f"loaded_at > TIMESTAMP_NTZ '{moment}'" if moment else "true"
-
-
-def _batch_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each month in which something arrived, with the times of its last line and last header."""
-    arrivals = stack(
-        rows.selectExpr("last_day(date(loaded_at)) AS batch_end", f"loaded_at AS {column}")
-        for rows, column in zip((lines, headers), _LAST_ARRIVALS, strict=True)
+def _deliveries(sources: Sources, table: SourceTable, is_due: str) -> DataFrame:
+    """One row per file of a table and month in it, with the span of those rows' ids."""
+    (key,) = table.key
+    rows = sources.read(table).where(is_due)
+    file = [f"_metadata.{part} AS {part}" for part in _FILE]
+    return (
+        rows.selectExpr(key, "last_day(date(loaded_at)) AS batch_end", *file)
+        .groupBy("batch_end", *_FILE)
+        .agg(F.min(key).alias("first_id"), F.max(key).alias("last_id"))
+        .selectExpr(f"'{table.name}' AS table_name", _BATCH, *_FILE, "first_id", "last_id")
     )
-    months = arrivals.groupBy("batch_end").agg(*(F.max(c).alias(c) for c in _LAST_ARRIVALS))
-    return months.selectExpr(_BATCH, *_LAST_ARRIVALS)
 
 
-def _loaded_through(store: Store) -> tuple[datetime | None, datetime | None]:
-    """When the last line and the last header arrived that an earlier run has seen."""
-    if LOADED_BATCHES not in store:
-        return None, None
-    return tuple(store.read(LOADED_BATCHES).agg(*map(F.max, _LAST_ARRIVALS)).first())
+def _delivered_lines(sources: Sources, deliveries: DataFrame) -> DataFrame:
+    """The lines of the given files and months; the span of their ids lets the scan skip others."""
+    deliveries = deliveries.where(F.col("table_name") == RETAIL_LINES.name)
+    first, last = map(F.lit, deliveries.agg(F.min("first_id"), F.max("last_id")).first())
+    lines = sources.read(RETAIL_LINES).where(F.col("id_itemvenda").between(first, last))
+    dated = lines.selectExpr("*", "_metadata.file_path", "last_day(date(loaded_at)) AS batch_end")
+    new = dated.selectExpr("*", _BATCH).join(deliveries, ["file_path", "batch"], "left_semi")
+    return new.select(*lines.columns)
 
 
 def _in_batches(screening: Screening, history: DataFrame) -> Screening:
@@ -75,32 +79,30 @@ def _in_batches(screening: Screening, history: DataFrame) -> Screening:
 def load_months(sources: Sources, store: Store, last_month: str | None = None) -> None:
     """Append all batches up to ``last_month`` (YYYY-MM) that are not loaded yet; by default all.
 
-    A line belongs to the month in which both it and its header had arrived. A month that was not
-    over when it was loaded is topped up. The lines and the record of their batches are published
-    together, so after a stop the next run starts again from the last recorded arrival.
+    A line belongs to the month in which both it and its header had arrived. What is loaded is
+    recorded per source file and month, in the same commit as the lines. So a file is picked up
+    whenever it lands and whatever times its rows carry, and a stopped run leaves no trace.
     """
-    feed = RetailFeed(store, LAYER)
+    feed, tables = RetailFeed(store, LAYER), (RETAIL_LINES, RETAIL_SALES)
+    # The files are listed once, so that none is recorded that was not read.
+    sources = sources.substitute({table: sources.read(table) for table in tables})
     is_due = _arrived_by(last_month) if last_month else "true"
-    last_line, last_header = _loaded_through(store)
-    lines = sources.read(RETAIL_LINES).where(is_due).where(_arrived_after(last_line))
-    if last_line:
-        # Spark skips no files by a zone-less timestamp, but does by id. One narrow scan finds the
-        # span of the new ids, and every later pass reads only that.
-        lines = within_span(lines, "id_itemvenda", lines)
-    headers = sources.read(RETAIL_SALES).where(is_due)
-    records = _batch_records(lines, headers.where(_arrived_after(last_header)))
-    batches = store.write(LOADED_BATCHES, records)
-    if feed.fact in store:
+    lines, headers = (sources.read(table).where(is_due) for table in tables)
+    new = stack(_deliveries(sources, table, is_due) for table in tables)
+    if LOADED_BATCHES in store:
+        new = new.subtract(store.read(LOADED_BATCHES))
+    batches = store.write(LOADED_BATCHES, new)
+    if LOADED_BATCHES in store:
         if store.scan(batches).isEmpty():
             return
-        lines = feed.with_waiting(lines)
-        headers = within_span(headers, "id_venda", lines)
+        lines = feed.due(materialize(_delivered_lines(sources, store.scan(batches))))
+        headers = near_ids(headers, "id_venda", lines)
 
     star = DerivedStar(sources)
     screening = retail_sales(sources.substitute({RETAIL_LINES: lines, RETAIL_SALES: headers}), star)
     history = of_origin(star.history(PRODUCT), RETAIL)
-    tables = feed.write(_in_batches(screening, history))
-    store.publish({**tables, LOADED_BATCHES: store.appended(LOADED_BATCHES, batches)})
+    written = feed.write(_in_batches(screening, history))
+    store.publish({**written, LOADED_BATCHES: store.appended(LOADED_BATCHES, batches)})
 
 
 def incremental_sales_load(

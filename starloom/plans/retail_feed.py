@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import unseen
+from starloom.sources.schemas import RETAIL_LINES
 from starloom.sources.store import Store, Table
 from starloom.warehouse.facts import resubmitted_lines
 from starloom.warehouse.screening import ACCEPTED, NO_HEADER, REJECT_COLUMNS, REJECTED, Screening
@@ -19,7 +21,7 @@ class RetailFeed:
     """Three tables in one layer, which between them hold every line seen so far exactly once.
 
     ``fact`` and ``rejected`` only grow. ``waiting`` has the lines whose header is still to come;
-    they are screened again with every batch.
+    they are screened again with every batch. A line that names no header is rejected at once.
     """
 
     store: Store
@@ -37,17 +39,21 @@ class RetailFeed:
     def waiting(self) -> str:
         return f"{self.layer}.waiting_lines"
 
-    def with_waiting(self, lines: DataFrame) -> DataFrame:
-        """New source lines together with those that wait for their header."""
-        if self.waiting not in self.store:
+    def due(self, lines: DataFrame) -> DataFrame:
+        """The source lines that are not settled yet, and those that wait for their header."""
+        if self.fact not in self.store:
             return lines
-        return lines.unionByName(resubmitted_lines(self.store.read(self.waiting)))
+        stored = self.store.read(self.fact).select("line_id")
+        settled = stored.union(self.store.read(self.rejected).select("record_id"))
+        waiting = resubmitted_lines(self.store.read(self.waiting))
+        return unseen(lines, settled, RETAIL_LINES.key).unionByName(waiting)
 
     def write(self, screening: Screening) -> dict[str, Table]:
         """Write a screened batch in one pass; returns the three tables, ready to publish."""
-        outcome = F.expr(f"if(reject.reason = '{NO_HEADER}', '{WAITING}', outcome)")
+        may_wait = f"reject.reason = '{NO_HEADER}' AND order_id IS NOT NULL"
+        outcome = F.expr(f"if({may_wait}, '{WAITING}', outcome)")
         lines = screening.labelled().withColumn("outcome", outcome)
-        written = self.store.write(self.fact, lines, partition_by=["outcome"])
+        written = self.store.write(self.fact, lines, ["outcome"], sort_by=["line_id"])
         accepted = written.part(f"outcome = '{ACCEPTED}'", lines.drop("outcome", "reject").columns)
         rejected = written.part(f"outcome = '{REJECTED}'", REJECT_COLUMNS)
         return {

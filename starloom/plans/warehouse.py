@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import month_key
 from starloom.functions.money import total
 from starloom.operators.checks import require_unique
 from starloom.operators.frames import stack, tally
+from starloom.operators.joins import used_members
 from starloom.operators.keys import digest_key
-from starloom.plans.external import rate_tables
-from starloom.session import run_concurrently
-from starloom.sources.schemas import EXPORT, RETAIL
+from starloom.plans.external import rate_tables, stored_municipalities
+from starloom.session import materialize, run_concurrently
+from starloom.sources.schemas import EXPORT, EXPORT_ORDERS, PURCHASE_LINES, RETAIL, RETAIL_SALES
 from starloom.sources.store import Store, Table
 from starloom.sources.tables import Sources
 from starloom.warehouse import dictionary
-from starloom.warehouse.calendar import day_dimension
+from starloom.warehouse.calendar import FIRST_DAY, LAST_DAY, day_dimension, in_calendar
 from starloom.warehouse.countries import HOME_COUNTRY
 from starloom.warehouse.derived import DerivedStar
 from starloom.warehouse.facts import FEEDS, screenings
@@ -29,7 +33,7 @@ from starloom.warehouse.model import (
     DAY,
     FACTS,
     LOCALITY,
-    MUNICIPALITIES_TABLE,
+    MARTS,
     PURCHASES,
     QUARANTINE,
     WAREHOUSE,
@@ -39,7 +43,16 @@ from starloom.warehouse.model import (
 from starloom.warehouse.screening import ACCEPTED, REJECT_COLUMNS, REJECTED
 from starloom.warehouse.star import Star, StoredStar
 
+log = logging.getLogger(__name__)
+
 FACT_PARTITIONS = ("origin", "year")
+UNCOVERED_DATES = "validation.uncovered_dates"
+# The dates under which the sources' records are filed in the facts.
+BUSINESS_DATES = {
+    RETAIL_SALES: "data_venda",
+    PURCHASE_LINES: "data_pedido",
+    EXPORT_ORDERS: "order_date",
+}
 
 
 def stored_name(table: Dimension | Fact, layer: str = WAREHOUSE) -> str:
@@ -54,17 +67,42 @@ def write_described(
     partition_by: Sequence[str] = (),
 ) -> Table:
     """Write a warehouse or mart table along with its entries in the data dictionary."""
-    written = store.write(stored_name(table, layer), dictionary.with_comments(rows), partition_by)
+    order = [table.day_key] if isinstance(table, Fact) else []
+    described = dictionary.with_comments(rows)
+    written = store.write(stored_name(table, layer), described, partition_by, sort_by=order)
     return replace(written, description=dictionary.TABLES[table.table])
 
 
-def load_calendar(store: Store) -> None:
-    """Replace the day dimension."""
-    store.publish({stored_name(DAY): write_described(store, DAY, day_dimension(store.spark))})
+def _loses_references(store: Store, fact: Fact, dimension: Dimension, written: Table) -> bool:
+    """Whether the stored fact refers to a row that the dimension's new table lacks."""
+    roles = fact.roles(dimension)
+    if not (roles and stored_name(fact) in store and stored_name(dimension) in store):
+        return False
+    gone = store.read(stored_name(dimension)).join(store.scan(written), dimension.surrogate, "anti")
+    used = used_members(gone, dimension.surrogate, store.read(stored_name(fact)), roles)
+    return not gone.isEmpty() and not used.isEmpty()
+
+
+def _publish_dimensions(store: Store, written: Mapping[Dimension, Table]) -> None:
+    """Publish dimensions, and withdraw any fact and mart that would point at a vanished row."""
+    stale = []
+    for mart in MARTS:
+        if any(_loses_references(store, mart.fact, *each) for each in written.items()):
+            log.warning("%s and %s are withdrawn until their next load", mart.fact.table, mart.name)
+            stale += [stored_name(mart.fact, layer) for layer in (WAREHOUSE, QUARANTINE)]
+            stale += [stored_name(table, mart.name) for table in mart.tables]
+    store.publish({stored_name(d): table for d, table in written.items()}, withdraw=stale)
+
+
+def load_calendar(store: Store, first: date = FIRST_DAY, last: date = LAST_DAY) -> None:
+    """Replace the day dimension. Later loads accept the facts from ``first`` to ``last``."""
+    days = day_dimension(store.spark, first, last)
+    _publish_dimensions(store, {DAY: write_described(store, DAY, days)})
 
 
 def _write_dimension(star: DerivedStar, store: Store, dimension: Dimension) -> Table:
-    written = write_described(store, dimension, star.keyed(dimension))
+    stored = store.read(stored_name(dimension)) if stored_name(dimension) in store else None
+    written = write_described(store, dimension, star.keyed(dimension, stored))
     require_unique(store.scan(written), [dimension.surrogate], dimension.table)
     return written
 
@@ -74,30 +112,37 @@ def load_dimensions(
 ) -> None:
     """Replace dimensions by an initial load, all of them or none.
 
-    Surrogate keys repeat for the same input only: after a load from changed sources, the facts
-    must be loaded again as well. ``plans.history`` updates dimensions under existing facts.
+    Stored members keep their surrogate keys and new ones get higher keys, so stored facts stay
+    true. A fact that refers to a member or a later version that goes is withdrawn with its mart.
+    ``plans.refresh`` updates dimensions without losing their history.
     """
-    has_municipalities = MUNICIPALITIES_TABLE in store
-    star = DerivedStar(sources, store.read(MUNICIPALITIES_TABLE) if has_municipalities else None)
-    jobs = {stored_name(d): partial(_write_dimension, star, store, d) for d in dimensions}
-    store.publish(run_concurrently(sources.spark, jobs))
+    star = DerivedStar(sources, stored_municipalities(store))
+    jobs = {d: partial(_write_dimension, star, store, d) for d in dimensions}
+    _publish_dimensions(store, run_concurrently(sources.spark, jobs))
 
 
-def _write_fact(sources: Sources, store: Store, star: Star, fact: Fact) -> dict[str, Table]:
-    """Write a fact and its quarantine in one pass over the source records."""
-    labelled = stack(feed.labelled() for feed in screenings(sources, star, [fact])).select(
-        digest_key(fact.grain).alias(fact.surrogate),
-        "*",
-        F.expr(f"if(reject IS NULL, int({fact.day_key} div 10000), NULL) AS year"),
-    )
-    written = write_described(store, fact, labelled, partition_by=["outcome", *FACT_PARTITIONS])
-    columns = labelled.drop("outcome", "reject").columns
+def write_screened(store: Store, fact: Fact, labelled: DataFrame) -> dict[str, Table]:
+    """Write a fact and its quarantine in one pass over the screened and keyed records.
+
+    A file holds few months, in the order of their days. Spark splits a month that is too large.
+    """
+    year = F.expr(f"if(reject IS NULL, int({fact.day_key} div 10000), NULL)")
+    rows = labelled.withColumns({"year": year, "month": month_key(fact.day_key)})
+    rows = rows.hint("rebalance", "origin", "month").drop("month")
+    written = write_described(store, fact, rows, partition_by=["outcome", *FACT_PARTITIONS])
+    columns = rows.drop("outcome", "reject").columns
     return {
         stored_name(fact): written.part(f"outcome = '{ACCEPTED}'", columns),
         stored_name(fact, QUARANTINE): written.part(f"outcome = '{REJECTED}'", REJECT_COLUMNS),
     }
 
 
+def _write_fact(sources: Sources, store: Store, star: Star, fact: Fact) -> dict[str, Table]:
+    labelled = stack(feed.labelled() for feed in screenings(sources, star, [fact]))
+    keyed = labelled.select(digest_key(fact.grain).alias(fact.surrogate), "*")
+    return write_screened(store, fact, keyed)
+
+
 def load_facts(sources: Sources, store: Store, facts: Iterable[Fact] = FACTS) -> None:
     """Replace facts and their quarantines, all or none, bound to the current stored members."""
     star = StoredStar(store)
@@ -156,13 +201,40 @@ def dimension_census(star: Star) -> DataFrame:
 def fact_census(star: Star) -> DataFrame:
     """Rows and the total of the main measure, per fact and origin."""
     amounts = {
-        (fact.table, origin): star.fact(fact, origin).selectExpr(f"{fact.main_measure} AS amount")
-        for fact, origins in FEEDS.items()
-        for origin in origins
+        (feed.fact.table, feed.origin): star.fact(feed.fact, feed.origin).selectExpr(
+            f"{feed.fact.main_measure} AS amount"
+        )
+        for feed in FEEDS
     }
     return tally(amounts, ["table_name", "origin"], total("amount").alias("total"))
 
 
+def calendar_load(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+) -> DataFrame:
+    """Store the day dimension; returns its days and whether a sale or an order falls on each.
+
+    Source dates that the calendar lacks are counted in ``validation.uncovered_dates``.
+    """
+    sources, store = Sources(spark, source_dir), Store.at(spark, store_dir)
+    dates = stack(
+        sources.read(table).selectExpr(f"'{table.name}' AS table_name", f"{day} AS calendar_date")
+        for table, day in BUSINESS_DATES.items()
+    )
+    dates = materialize(dates.dropna().groupBy(*dates.columns).agg(F.count("*").alias("row_count")))
+    load_calendar(store, first_day, last_day)
+    is_covered = F.expr(in_calendar("calendar_date", first_day, last_day))
+    store.replace({UNCOVERED_DATES: dates.where(~is_covered)})
+    days = store.read(stored_name(DAY))
+    used = dates.where(is_covered).selectExpr("calendar_date", "true AS used").distinct()
+    marked = days.join(used, "calendar_date", "left")
+    return marked.selectExpr(*days.columns, "used IS NOT NULL AS in_use")
+
+
 def dimensions_load(
     spark: SparkSession, source_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -67,11 +67,6 @@ def unused_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_checks.unused_members(derive(spark, source_dir))
 
 
-def version_health(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether every product and customer history has one current version and proper ends."""
-    return warehouse_checks.version_health(derive(spark, source_dir))
-
-
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per calendar year: its days and days off, and how many of them have a rate or sales."""
     return warehouse_checks.calendar_coverage(derive(spark, source_dir))

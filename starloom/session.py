@@ -15,6 +15,7 @@ K = TypeVar("K")
 V = TypeVar("V")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 MAX_CONCURRENT_JOBS = 8
 
 # Results do not depend on these settings; they only make the jobs cheaper.
@@ -22,7 +23,7 @@ RECOMMENDED_SETTINGS = {
     # Let measured sizes pick the join strategy and split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS_SETTING: "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A fact has few partitions, so a task can write to all of them without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",

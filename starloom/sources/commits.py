@@ -29,6 +29,21 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _file_system(spark, location).makeQualified(path).toString()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern."""
+    found = _file_system(spark, pattern).globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern))
+    return [status.getPath().toString() for status in found or ()]
+
+
+def swap_in(spark: SparkSession, folder: str, place: str, archive: str) -> None:
+    """Rename ``folder`` to ``place``; whatever was there is kept as ``archive``."""
+    files = _file_system(spark, place)
+    new, fixed, old = map(spark._jvm.org.apache.hadoop.fs.Path, (folder, place, archive))
+    files.mkdirs(fixed.getParent())
+    if (files.exists(fixed) and not files.rename(fixed, old)) or not files.rename(new, fixed):
+        raise OSError(f"{folder} could not take the place of {place}")
+
+
 class CommitLog:
     """Appending is one rename, so a reader sees a document whole or not at all."""
 

@@ -3,14 +3,19 @@
 Every write goes to a new folder, ``<root>/<layer>/<table>/load=<id>``. It becomes visible when
 a commit names it, and one commit can name any number of tables. A job that stops halfway thus
 leaves the earlier tables as they were, and a running reader never loses its files. The store
-deletes nothing: ``live_folders`` tells a retention job what to keep.
+deletes nothing: ``unused_folders`` tells a retention job what may go.
+
+Delimited tables are for readers who know nothing of commits. They are written below ``_exports``,
+and publishing renames them to the fixed folder ``<root>/<layer>/<table>``. The files of the run
+before are kept below ``_exports``.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -21,7 +26,7 @@ from pyspark.sql.types import StructType
 from starloom.operators.states import latest
 from starloom.session import new_work_folder, run_concurrently
 from starloom.sources import formats
-from starloom.sources.commits import CommitLog, qualified
+from starloom.sources.commits import CommitLog, matching, qualified, swap_in
 from starloom.sources.formats import PARQUET
 
 log = logging.getLogger(__name__)
@@ -29,6 +34,8 @@ log = logging.getLogger(__name__)
 # Marks a change that removes its key from an upserted table.
 DELETED = "is_deleted"
 
+EXPORTS = "_exports/"
+
 # As a table grows, this many folders of about equal size are merged into one.
 FOLDERS_PER_MERGE = 16
 
@@ -40,7 +47,7 @@ class Table:
     ``base`` is relative to the store's root and holds the ``folders``, oldest first, which stem
     from ``writes`` writes. ``condition`` and ``columns`` select a part of folders that several
     tables share. With a ``key``, the folders hold changes, of which the one with the highest
-    ``sequence`` column counts.
+    ``sequence`` column counts. Each file is sorted by ``sort_by``, so that scans can skip in it.
     """
 
     base: str
@@ -54,6 +61,7 @@ class Table:
     columns: Sequence[str] | None = None
     key: Sequence[str] = ()
     sequence: str | None = None
+    sort_by: Sequence[str] = ()
 
     @property
     def comments(self) -> dict[str, str | None]:
@@ -65,6 +73,11 @@ class Table:
         return replace(self, condition=condition, columns=list(columns))
 
 
+def _new_folder() -> str:
+    # The leading letter keeps Spark from taking the id for a number.
+    return f"load=x{uuid.uuid4().hex}"
+
+
 class Store:
     """Tables named ``<layer>.<table>`` under one root. A table has one writer at a time."""
 
@@ -90,6 +103,14 @@ class Store:
         self.publish(draft.tables())
         draft._commits.append(lambda _: {})
 
+    @contextmanager
+    def transaction(self) -> Iterator[Store]:
+        """A draft that starts with all tables; its changes are published unless the block fails."""
+        draft, before = self.draft(uuid.uuid4().hex), self.tables()
+        draft.publish(before)
+        yield draft
+        self.publish({name: new for name, new in draft.tables().items() if new != before.get(name)})
+
     def __contains__(self, name: str) -> bool:
         return name in self._commits.head()[1]
 
@@ -115,22 +136,27 @@ class Store:
         return [f"{self.root}/{table.base}/{folder}" for folder in table.folders]
 
     def live_folders(self) -> set[str]:
-        """The folders that published tables use.
-
-        Any other ``load=`` folder is superseded or belongs to a job that has not finished.
-        """
+        """The folders that published tables use."""
         return {path for table in self.tables().values() for path in self.paths(table)}
 
+    def unused_folders(self) -> list[str]:
+        """The folders that are superseded, or belong to a job that has not finished."""
+        patterns = (f"{self.root}/{prefix}*/*/load=*" for prefix in ("", EXPORTS))
+        found = {folder for pattern in patterns for folder in matching(self.spark, pattern)}
+        return sorted(found - self.live_folders())
+
     def write(
         self,
         name: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         file_format: str = PARQUET,
+        sort_by: Sequence[str] = (),
     ) -> Table:
         """Write ``rows`` to a new folder; nobody sees them until they are published."""
-        base = name.replace(".", "/")
-        table = Table(base, rows.schema.jsonValue(), file_format, list(partition_by))
+        base = ("" if file_format == PARQUET else EXPORTS) + name.replace(".", "/")
+        layout = {"partition_by": list(partition_by), "sort_by": list(sort_by)}
+        table = Table(base, rows.schema.jsonValue(), file_format, **layout)
         return replace(table, folders=[self._save(table, rows)])
 
     def write_all(
@@ -162,10 +188,10 @@ class Store:
         written = replace(self.write(name, changes), key=list(key), sequence=sequence)
         return self.appended(name, written)
 
-    def publish(self, tables: Mapping[str, Table]) -> None:
-        """Make written tables visible, all at once, in place of any with the same names."""
-        entries = {name: asdict(table) for name, table in tables.items()}
-        self._commits.append(lambda published: {**published, **entries})
+    def publish(self, tables: Mapping[str, Table], withdraw: Collection[str] = ()) -> None:
+        """At one stroke, put written tables in place of any with their names and hide others."""
+        entries = {name: asdict(self._in_place(table)) for name, table in tables.items()}
+        self._commits.append(lambda old: {n: old[n] for n in old if n not in withdraw} | entries)
 
     def replace(self, frames: Mapping[str, DataFrame]) -> None:
         """Write tables and publish them together."""
@@ -175,9 +201,19 @@ class Store:
         """A number above that of every commit so far, to order successive changes."""
         return self._commits.head()[0] + 1
 
+    def _in_place(self, table: Table) -> Table:
+        """The table at its fixed folder if it is a newly written export, else where it is."""
+        if not table.base.startswith(EXPORTS):
+            return table
+        (written,), (layer, name) = self.paths(table), table.base.split("/")[1:]
+        archive = f"{self.root}/{table.base}/{_new_folder()}"
+        swap_in(self.spark, written, f"{self.root}/{layer}/{name}", archive)
+        return replace(table, base=layer, folders=[name])
+
     def _save(self, table: Table, rows: DataFrame) -> str:
-        # The leading letter keeps Spark from taking the id for a number.
-        folder = f"load=x{uuid.uuid4().hex}"
+        folder = _new_folder()
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         writer = formats.writer(rows, table.format).partitionBy(*table.partition_by)
         writer.save(f"{self.root}/{table.base}/{folder}")
         return folder

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
 from starloom.sources.schemas import SourceTable
@@ -20,25 +25,74 @@ def _without_zone(data_type: DataType) -> DataType:
     return TimestampNTZType() if data_type == TimestampType() else data_type
 
 
+def _require_columns(table: SourceTable, schema: StructType, place: str) -> None:
+    found = {column.name: _without_zone(column.dataType) for column in schema}
+    problems = [
+        f"{column.name} is {found[column.name].simpleString()}, "
+        f"not {column.dataType.simpleString()}"
+        if column.name in found
+        else f"{column.name} is missing"
+        for column in StructType.fromDDL(table.schema)
+        # A partition column is in a file's path instead.
+        if found.get(column.name) != column.dataType and f"/{column.name}=" not in place
+    ]
+    if problems:
+        raise SchemaMismatch(f"{place}: {'; '.join(problems)}")
+
+
+def _file_schemas(spark: SparkSession, folder: str, columns: Collection[str]) -> DataFrame:
+    """Each different ``schema`` that the files give ``columns``, and the first ``path`` with it."""
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schemas = []
+            for path in batch["path"].to_pylist():
+                schema = StructType()
+                for column in pq.read_schema(path.replace("s3a://", "s3://", 1)):
+                    if column.name in columns:
+                        schema.add(column.name, from_arrow_type(column.type))
+                schemas.append(schema.json())
+            yield batch.append_column("schema", pa.array(schemas, pa.string()))
+
+    paths = spark.read.load(folder, "binaryFile").selectExpr("_metadata.file_path AS path")
+    footers = paths.mapInArrow(read_footers, "path string, schema string")
+    return footers.groupBy("schema").agg(F.min("path").alias("path"))
+
+
 @dataclass(frozen=True)
 class Sources:
-    """A folder that holds each table as ``<name>.parquet``, one file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, one file or a folder of files.
+
+    The tables in ``deduplicated`` are known to have no row twice.
+    """
 
     spark: SparkSession
     folder: str
     substitutes: Mapping[SourceTable, DataFrame] = field(default_factory=dict)
+    conditions: Mapping[SourceTable, str] = field(default_factory=dict)
+    deduplicated: Collection[SourceTable] = ()
 
     def path(self, table: SourceTable) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: SourceTable) -> DataFrame:
-        if table in self.substitutes:
-            return self.substitutes[table]
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        rows = self.substitutes.get(table)
+        if rows is None:
+            rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        return rows.where(self.conditions[table]) if table in self.conditions else rows
+
+    def has_copies(self, table: SourceTable) -> bool:
+        return table.may_repeat and table not in self.deduplicated
 
     def substitute(self, frames: Mapping[SourceTable, DataFrame]) -> Sources:
         """The same sources with some tables replaced, say by staged copies or a micro-batch."""
-        return replace(self, substitutes={**self.substitutes, **frames})
+        untouched = [table for table in self.deduplicated if table not in frames]
+        return replace(self, substitutes={**self.substitutes, **frames}, deduplicated=untouched)
+
+    def where(self, conditions: Mapping[SourceTable, str]) -> Sources:
+        """The same sources with only those rows of some tables that meet an SQL condition."""
+        both = {t: f"({self.conditions.get(t, 'true')}) AND ({conditions[t]})" for t in conditions}
+        return replace(self, conditions={**self.conditions, **both})
 
     def stream(self, table: SourceTable, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, present and future."""
@@ -48,16 +102,13 @@ class Sources:
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
     def verify(self, table: SourceTable) -> None:
-        """Raise unless the files have every declared column; Spark would read nulls instead."""
-        stored = self.spark.read.parquet(self.path(table)).schema
-        found = {column.name: _without_zone(column.dataType) for column in stored}
-        problems = [
-            f"{column.name} is {found[column.name].simpleString()}, "
-            f"not {column.dataType.simpleString()}"
-            if column.name in found
-            else f"{column.name} is missing"
-            for column in StructType.fromDDL(table.schema)
-            if found.get(column.name) != column.dataType
-        ]
-        if problems:
-            raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
+        """Raise unless each file has every declared column; Spark would read nulls instead.
+
+        Spark takes a table's schema from one file, so executors read the footers of the others.
+        """
+        stored = self.spark.read.parquet(self.path(table))
+        if len(stored.inputFiles()) > 1:
+            columns = StructType.fromDDL(table.schema).names
+            for schema, path in _file_schemas(self.spark, self.path(table), columns).collect():
+                _require_columns(table, StructType.fromJson(json.loads(schema)), path)
+        _require_columns(table, stored.schema, self.path(table))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, near_ids
 from starloom.operators.scd2 import rebuild_history
 from starloom.sources.schemas import PEOPLE
 from starloom.sources.store import Store
@@ -27,12 +27,12 @@ def merge_customer_history(batch: Sources, store: Store) -> None:
     arrived = retail_customers(batch, every_extract).select(
         "customer_id", EXTRACTED_ON, *CUSTOMER.tracked
     )
-    written = store.write(CUSTOMER_EXTRACTS, arrived)
+    written = store.write(CUSTOMER_EXTRACTS, arrived, sort_by=["customer_id"])
     extracts = store.scan(written)
     if CUSTOMER_EXTRACTS in store:
         touched = extracts.select("customer_id").distinct()
-        earlier = lookup(store.read(CUSTOMER_EXTRACTS), touched, "customer_id", "left_semi")
-        extracts = extracts.unionByName(earlier)
+        nearby = near_ids(store.read(CUSTOMER_EXTRACTS), "customer_id", extracts)
+        extracts = extracts.unionByName(lookup(nearby, touched, "customer_id", "left_semi"))
     versions = rebuild_history(extracts, ["customer_id"], CUSTOMER.tracked, EXTRACTED_ON)
     changes = versions.withColumn("revision", F.lit(store.next_revision()))
     store.publish(

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import within_span
+from starloom.operators.joins import near_ids
 from starloom.sources.schemas import EXPORT_LINES, EXPORT_ORDERS
 from starloom.sources.store import DELETED, Store
 from starloom.sources.tables import Sources
@@ -26,7 +26,7 @@ def merge_deliveries(batch: Sources, store: Store) -> None:
     Changes are ordered by ``loaded_at``, deletions included, so a stale state changes nothing
     whenever it arrives, and the stored fact need not be read at all.
     """
-    lines = within_span(batch.read(EXPORT_LINES), "order_id", batch.read(EXPORT_ORDERS))
+    lines = near_ids(batch.read(EXPORT_LINES), "order_id", batch.read(EXPORT_ORDERS))
     screening = deliveries(batch.substitute({EXPORT_LINES: lines}), DerivedStar(batch))
     changes = (
         replace(screening, columns=[*screening.columns, "loaded_at"])

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_date
 from starloom.functions.money import total
 from starloom.operators.frames import stack
-from starloom.operators.joins import lookup, within_span
+from starloom.operators.joins import near_ids, unseen
 from starloom.plans.retail_feed import RetailFeed
 from starloom.sources.schemas import EXPORT_LINES, EXPORT_ORDERS, RETAIL_LINES, RETAIL_SALES
 from starloom.sources.store import Store
@@ -28,27 +25,18 @@ COUNTED_LINES = f"{LAYER}.counted_lines"
 DAILY_REVENUE = f"{LAYER}.daily_revenue"
 
 
-def _unseen(arrived: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The arrived rows whose key is not in ``seen``, a table with just the key's columns."""
-    nearby = within_span(seen.toDF(*key), key[0], arrived)
-    return lookup(arrived, nearby, key, "left_anti")
-
-
 def merge_retail_sales(batch: Sources, store: Store) -> None:
     """Store each new line once its header is there too; the others wait or go to quarantine."""
     feed = RetailFeed(store, LAYER)
-    lines, headers = batch.read(RETAIL_LINES), batch.read(RETAIL_SALES)
+    lines, headers = feed.due(batch.read(RETAIL_LINES)), batch.read(RETAIL_SALES)
     is_first_batch = feed.fact not in store
     if not is_first_batch:
-        stored = store.read(feed.fact).select("line_id")
-        settled = stored.union(store.read(feed.rejected).select("record_id"))
-        lines = feed.with_waiting(_unseen(lines, settled, RETAIL_LINES.key))
-        headers = _unseen(headers, store.read(HEADERS).select("id_venda"), RETAIL_SALES.key)
+        headers = unseen(headers, store.read(HEADERS).select("id_venda"), RETAIL_SALES.key)
 
-    all_headers = store.appended(HEADERS, store.write(HEADERS, headers))
+    all_headers = store.appended(HEADERS, store.write(HEADERS, headers, sort_by=RETAIL_SALES.key))
     headers = store.scan(all_headers)
     if not is_first_batch:
-        headers = within_span(headers, "id_venda", lines)
+        headers = near_ids(headers, "id_venda", lines)
     due = batch.substitute({RETAIL_LINES: lines, RETAIL_SALES: headers})
     store.publish({**feed.write(retail_sales(due, DerivedStar(batch))), HEADERS: all_headers})
 
@@ -63,10 +51,10 @@ def _uncounted(batch: Sources, store: Store) -> Sources:
     counted_exports = counted.where("line_id IS NULL").select(*EXPORT_LINES.key)
     return batch.substitute(
         {
-            RETAIL_LINES: _unseen(retail, counted.select("line_id"), RETAIL_LINES.key),
-            EXPORT_LINES: _unseen(export, counted_exports, EXPORT_LINES.key),
-            RETAIL_SALES: within_span(batch.read(RETAIL_SALES), "id_venda", retail),
-            EXPORT_ORDERS: within_span(batch.read(EXPORT_ORDERS), "order_id", export),
+            RETAIL_LINES: unseen(retail, counted.select("line_id"), RETAIL_LINES.key),
+            EXPORT_LINES: unseen(export, counted_exports, EXPORT_LINES.key),
+            RETAIL_SALES: near_ids(batch.read(RETAIL_SALES), "id_venda", retail),
+            EXPORT_ORDERS: near_ids(batch.read(EXPORT_ORDERS), "order_id", export),
         }
     )
 
@@ -75,7 +63,7 @@ def merge_daily_revenue(batch: Sources, store: Store) -> None:
     """Add each new line to its day's totals, and remember it so that it never counts again."""
     valued = DerivedStar(_uncounted(batch, store)).fact(SALES)
     counted = valued.select(*SALES.grain, "sale_date_key", "quantity", "net")
-    lines = store.write(COUNTED_LINES, counted)
+    lines = store.write(COUNTED_LINES, counted, sort_by=["line_id", "order_id"])
     parts = [
         store.scan(lines).select(
             "origin",

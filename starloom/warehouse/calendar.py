@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, easter_sunday
 
-# Facts outside these days are rejected, so any table with one row per day has at most 11,323.
+# The calendar's days unless a load names others.
 FIRST_DAY = date(1996, 1, 1)
 LAST_DAY = date(2026, 12, 31)
 
@@ -48,9 +48,9 @@ MOVABLE_HOLIDAYS = {-2: "Sexta-feira Santa (Paixão de Cristo)"}
 OPTIONAL_DAYS = {-47: "Carnaval (ponto facultativo)", 60: "Corpus Christi (ponto facultativo)"}
 
 
-def in_calendar(day: str) -> str:
+def in_calendar(day: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> str:
     """SQL condition: the calendar has this date. It is null for a null date."""
-    return f"{day} BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'"
+    return f"({day} >= DATE '{first}' AND {day} <= DATE '{last}')"
 
 
 def _nth(names: Sequence[str], position: str) -> str:
@@ -76,6 +76,8 @@ def day_dimension(spark: SparkSession, first: date = FIRST_DAY, last: date = LAS
     Optional days off have a name but are no holidays. Where a movable feast meets a fixed
     holiday, the day takes the name of the movable one.
     """
+    if first > last:
+        raise ValueError(f"the calendar cannot begin on {first} and end on {last}")
     days = (
         spark.range((last - first).days + 1, numPartitions=1)
         .selectExpr(f"date_add(DATE '{first}', int(id)) AS calendar_date")

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.frames import stack
-from starloom.operators.keys import with_keys
+from starloom.operators.keys import with_keys, with_stable_keys
 from starloom.operators.scd2 import first_versions, rebuild_history
 from starloom.sources.delimited import MUNICIPALITY_FILE, read_files
 from starloom.sources.schemas import DOWNLOADS, EXPORT, RETAIL
 from starloom.sources.tables import Sources
 from starloom.warehouse import dimensions, rates
-from starloom.warehouse.calendar import day_dimension
+from starloom.warehouse.calendar import FIRST_DAY, LAST_DAY, day_dimension
 from starloom.warehouse.dimensions import EXTRACTED_ON, MEMBER_BUILDERS
-from starloom.warehouse.facts import screenings
-from starloom.warehouse.localities import locality_members
-from starloom.warehouse.model import CUSTOMER, DAY, FACTS, LOCALITY, Dimension, Fact
+from starloom.warehouse.facts import screenings, without_evident_rejects
+from starloom.warehouse.localities import (
+    REGIONAL_ATTRIBUTES,
+    locality_members,
+    with_regional_attributes,
+)
+from starloom.warehouse.model import CUSTOMER, DAY, DELIVERIES, FACTS, LOCALITY, Dimension, Fact
 from starloom.warehouse.star import Star, of_origin
 
 _CUSTOMERS_BY_ORIGIN = {RETAIL: dimensions.retail_customers, EXPORT: dimensions.export_customers}
@@ -28,12 +34,20 @@ class DerivedStar(Star):
     does not use.
     """
 
-    def __init__(self, sources: Sources, municipalities: DataFrame | None = None):
+    def __init__(
+        self,
+        sources: Sources,
+        municipalities: DataFrame | None = None,
+        span: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    ):
         self.sources = sources
+        self.span = span
         self._municipalities = municipalities
 
     def fact(self, fact: Fact, origin: str | None = None) -> DataFrame:
-        return stack(feed.accepted() for feed in screenings(self.sources, self, [fact], origin))
+        # A delivery counts all the lines of its order, rejected or not.
+        rows = self.sources if fact == DELIVERIES else without_evident_rejects(self.sources, self)
+        return stack(feed.accepted() for feed in screenings(rows, self, [fact], origin))
 
     def rejects(self) -> DataFrame:
         """Every source record that a fact leaves out."""
@@ -41,17 +55,26 @@ class DerivedStar(Star):
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension == DAY:
-            return day_dimension(self.sources.spark)
+            return day_dimension(self.sources.spark, *self.span)
         if dimension == LOCALITY:
             return locality_members(self.sources, self.municipalities())
         members = MEMBER_BUILDERS[dimension](self.sources).drop(EXTRACTED_ON)
         return first_versions(members) if dimension.tracked else members
 
-    def keyed(self, dimension: Dimension) -> DataFrame:
-        """The dimension as it is first stored: natural key, surrogate key, attributes."""
+    def describe(self, rows: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
+        missing = [attribute for attribute in attributes if attribute not in rows.columns]
+        if dimension == LOCALITY and missing and REGIONAL_ATTRIBUTES.issuperset(missing):
+            return with_regional_attributes(rows, self.sources, self.municipalities(), missing)
+        return super().describe(rows, dimension, *attributes)
+
+    def keyed(self, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
+        """Natural key, surrogate key and attributes; ``stored`` members keep their keys."""
         members = self.dimension(dimension)
         attributes = [column for column in members.columns if column not in dimension.natural]
-        keyed = with_keys(members, dimension.natural, dimension.surrogate)
+        if stored is None:
+            keyed = with_keys(members, dimension.natural, dimension.surrogate)
+        else:
+            keyed = with_stable_keys(members, dimension.row_key, dimension.surrogate, stored)
         return keyed.selectExpr(*dimension.natural, dimension.surrogate, *attributes)
 
     def current(self, dimension: Dimension, origin: str | None = None) -> DataFrame:

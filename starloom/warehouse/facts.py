@@ -7,7 +7,8 @@ locality, seller, rate) is looked up once per order, before the lines are joined
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from starloom.functions.dates import date_key
 from starloom.functions.money import (
     AMOUNT,
     FLOAT_FRACTION,
-    FLOAT_PRICE,
     FRACTION,
     PRICE,
     RATE,
+    converted,
     float_decimal,
+    float_parts,
 )
 from starloom.operators.joins import attach_parents, lookup
 from starloom.session import run_concurrently
@@ -88,21 +90,22 @@ def _locate(rows: DataFrame, star: Star, by: tuple[str, ...]) -> DataFrame:
     """Add the surrogate key of the locality that the ``by`` columns name, if ``star`` has keys."""
     if not star.surrogates(LOCALITY):
         return rows
-    return lookup(rows, star.dimension(LOCALITY).select(*by, LOCALITY.surrogate), by)
+    return lookup(rows, star.current(LOCALITY).select(*by, LOCALITY.surrogate), by)
 
 
 def _if_known(dimension: Dimension) -> str:
     return f"if(known_{dimension.name}, {dimension.source_id}, NULL) AS {dimension.source_id}"
 
 
-def _with_date_keys(rows: DataFrame, *days: str) -> DataFrame:
+def _with_date_keys(rows: DataFrame, star: Star, *days: str) -> DataFrame:
     """Add a key per date, null outside the calendar, and whether the dates are ``well_dated``.
 
     The first date is required; the others may be null.
     """
     first, *others = days
-    conditions = [in_calendar(first), *(f"({d} IS NULL OR {in_calendar(d)})" for d in others)]
-    keys = {f"{day}_key": F.when(F.expr(in_calendar(day)), date_key(day)) for day in days}
+    inside = {day: in_calendar(day, *star.span) for day in days}
+    conditions = [inside[first], *(f"({day} IS NULL OR {inside[day]})" for day in others)]
+    keys = {f"{day}_key": F.when(F.expr(inside[day]), date_key(day)) for day in days}
     return rows.withColumns({**keys, "well_dated": F.expr(" AND ".join(conditions))})
 
 
@@ -120,7 +123,7 @@ def _with_converted_amounts(lines: DataFrame) -> DataFrame:
     return (
         lines.selectExpr(
             "*",
-            f"try_cast(exact_price * rate AS {PRICE}) AS unit_price",
+            f"{converted('rate', PRICE)} AS unit_price",
             f"try_cast(exact_discount AS {FRACTION}) AS discount_pct",
         )
         .selectExpr("*", f"try_cast(quantity * unit_price AS {AMOUNT}) AS gross")
@@ -139,7 +142,8 @@ def _retail_headers(sources: Sources, star: Star) -> DataFrame:
         "true AS has_header",
     )
     homes = preferred_addresses(sources).selectExpr("person_id AS customer_id", "neighbourhood_id")
-    headers = _bind(_with_date_keys(headers, "sale_date", "invoice_date"), star, CUSTOMER, RETAIL)
+    headers = _with_date_keys(headers, star, "sale_date", "invoice_date")
+    headers = _bind(headers, star, CUSTOMER, RETAIL)
     return lookup(headers, _locate(homes, star, ("neighbourhood_id",)), "customer_id")
 
 
@@ -154,7 +158,7 @@ def retail_sales(sources: Sources, star: Star) -> Screening:
         "loaded_at",
     )
     lines, headers = _with_local_amounts(lines), _retail_headers(sources, star)
-    lines = attach_parents(lines, headers, "order_id", child="line_id", has_copies=True)
+    lines = attach_parents(lines, headers, "order_id", "line_id", sources.has_copies(RETAIL_LINES))
     return Screening(
         "retail",
         _bind(lines, star, PRODUCT, RETAIL),
@@ -225,9 +229,10 @@ def _export_orders(sources: Sources, star: Star) -> DataFrame:
         "true AS has_header",
     )
     # At most one row per calendar day, so this is safe to broadcast.
-    rates = star.daily_rates().where(in_calendar("rate_date"))
+    rates = star.daily_rates().where(in_calendar("rate_date", *star.span))
     rates = F.broadcast(rates.selectExpr("rate_date AS order_date", "buy_rate AS rate"))
-    orders = _with_date_keys(orders, "order_date", "ship_date").join(rates, "order_date", "left")
+    orders = _with_date_keys(orders, star, "order_date", "ship_date")
+    orders = orders.join(rates, "order_date", "left")
     return _locate(_bind(orders, star, CUSTOMER, EXPORT), star, DESTINATION)
 
 
@@ -242,12 +247,8 @@ def export_sales(sources: Sources, star: Star) -> Screening:
     )
     # Converted ahead of the shuffle: behind it, Catalyst would repeat the conversion in every
     # rule, and the generated method would grow too long for the JVM to compile.
-    lines = lines.withColumns(
-        {
-            "exact_price": float_decimal("source_price", FLOAT_PRICE),
-            "exact_discount": float_decimal("source_discount", FLOAT_FRACTION),
-        }
-    )
+    exact_discount = float_decimal("source_discount", FLOAT_FRACTION)
+    lines = lines.withColumns({**float_parts("source_price"), "exact_discount": exact_discount})
     orders = _bind(_export_orders(sources, star), star, SELLER, EXPORT)
     lines = attach_parents(lines, orders, "order_id", child="product_id")
     return Screening(
@@ -304,7 +305,7 @@ def purchases(sources: Sources, star: Star) -> Screening:
         "quantidade AS quantity",
         "vlr_unitario AS source_price",
     )
-    lines = _with_date_keys(_with_local_amounts(lines), "order_date", "entry_date")
+    lines = _with_date_keys(_with_local_amounts(lines), star, "order_date", "entry_date")
     return Screening(
         "purchases",
         _bind(_bind(lines, star, SUPPLIER, RETAIL), star, PRODUCT, RETAIL),
@@ -346,7 +347,7 @@ def deliveries(sources: Sources, star: Star) -> Screening:
         sources.read(EXPORT_LINES).groupBy("order_id").agg(F.expr("int(count(*)) AS item_count"))
     )
     orders = _bind(_export_orders(sources, star), star, CARRIER, EXPORT)
-    orders = orders.withColumn("exact_freight", float_decimal("source_freight", FLOAT_PRICE))
+    orders = orders.withColumns(float_parts("source_freight"))
     return Screening(
         "deliveries",
         orders.join(item_counts, "order_id", "left"),
@@ -360,7 +361,7 @@ def deliveries(sources: Sources, star: Star) -> Screening:
             _if_known(CARRIER),
             *star.surrogates(CUSTOMER, CARRIER),
             *(star.surrogates(LOCALITY) or _CITY_LOCALITY),
-            f"try_cast(exact_freight * rate AS {AMOUNT}) AS freight",
+            f"{converted('rate', AMOUNT)} AS freight",
             "item_count",
             "datediff(ship_date, order_date) AS lead_days",
         ],
@@ -369,25 +370,49 @@ def deliveries(sources: Sources, star: Star) -> Screening:
     )
 
 
-# The builders that feed each fact, by the origin of their rows.
-FEEDS = {
-    SALES: {EXPORT: export_sales, RETAIL: retail_sales},
-    PURCHASES: {RETAIL: purchases},
-    DELIVERIES: {EXPORT: deliveries},
-}
+@dataclass(frozen=True)
+class Feed:
+    """The rows that one source system gives a fact; ``key`` tells its records apart."""
+
+    name: str
+    fact: Fact
+    origin: str
+    key: tuple[str, ...]
+    screen: Callable[[Sources, Star], Screening]
+
+
+FEEDS = (
+    Feed("export", SALES, EXPORT, ("order_id", "product_id"), export_sales),
+    Feed("retail", SALES, RETAIL, ("line_id",), retail_sales),
+    Feed("purchases", PURCHASES, RETAIL, ("line_id",), purchases),
+    Feed("deliveries", DELIVERIES, EXPORT, ("order_id",), deliveries),
+)
 
 
 def screenings(
     sources: Sources, star: Star, facts: Iterable[Fact], origin: str | None = None
 ) -> list[Screening]:
-    """The feeds of some facts, from one origin or all.
-
-    They are planned side by side, since planning one includes sampling its lines for hot orders.
-    """
+    """The feeds of some facts, from one origin or all, planned side by side."""
     jobs = {
-        feed: partial(feed, sources, star)
+        feed: partial(feed.screen, sources, star)
         for fact in facts
-        for source, feed in FEEDS[fact].items()
-        if origin in (None, source)
+        for feed in FEEDS
+        if feed.fact == fact and origin in (None, feed.origin)
     }
     return list(run_concurrently(sources.spark, jobs).values())
+
+
+def without_evident_rejects(sources: Sources, star: Star) -> Sources:
+    """The sources less the rows that break a rule all by themselves, which the scans can drop.
+
+    The facts stay the same, so this serves every reader that does not want the quarantine.
+    """
+    priced = "id_produto IS NOT NULL AND quantidade IS NOT NULL AND vlr_unitario IS NOT NULL"
+    return sources.where(
+        {
+            RETAIL_SALES: in_calendar("data_venda", *star.span),
+            RETAIL_LINES: f"id_venda IS NOT NULL AND {priced}",
+            PURCHASE_LINES: f"{in_calendar('data_pedido', *star.span)} AND {priced}",
+            EXPORT_LINES: "discount > -10F AND discount < 10F",
+        }
+    )

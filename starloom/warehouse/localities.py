@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starloom.warehouse.countries import HOME_COUNTRY, standard_country
 
 DESTINATION = ("country", "region", "city_key")
 OFFICIAL_FIGURES = ("municipality_code", "population", "population_year")
+REGIONAL_ATTRIBUTES = {"state_code", "state_name", *OFFICIAL_FIGURES}
 
 
 def preferred_addresses(sources: Sources) -> DataFrame:
@@ -114,8 +117,10 @@ def destination_labels(spellings: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def destinations(sources: Sources, municipalities: DataFrame) -> DataFrame:
-    """One locality per export destination; Brazilian ones conform to the retail system's."""
+def _with_state_and_figures(
+    cities: DataFrame, sources: Sources, municipalities: DataFrame
+) -> DataFrame:
+    """Add what follows from a destination's key; Brazilian ones conform to the retail system."""
     home_states = (
         sources.read(STREETS)
         .groupBy(F.col("sigla").alias("region"))
@@ -132,20 +137,38 @@ def destinations(sources: Sources, municipalities: DataFrame) -> DataFrame:
         DESTINATION,
         ["municipality_code"],
     )
-    members = destination_labels(destination_spellings(sources), sources)
-    members = members.join(figures, list(DESTINATION), "left")
+    members = lookup(cities, figures, DESTINATION)
     members = lookup(lookup(members, home_states, "region"), export_states, "region")
     return members.selectExpr(
-        *DESTINATION,
-        "city",
+        *cities.columns,
+        "nullif(region, '') AS state_code",
         f"coalesce(if(country = '{HOME_COUNTRY}', home_state, NULL), export_state) AS state_name",
         *OFFICIAL_FIGURES,
     )
 
 
+def destinations(sources: Sources, municipalities: DataFrame) -> DataFrame:
+    """One locality per export destination."""
+    cities = destination_labels(destination_spellings(sources), sources).drop("has_variants")
+    return _with_state_and_figures(cities, sources, municipalities)
+
+
 def locality_members(sources: Sources, municipalities: DataFrame) -> DataFrame:
     """Both grains in one dimension, comparable through ``country``, ``state_code`` and ``city``."""
-    cities = destinations(sources, municipalities).withColumn(
-        "state_code", F.expr("nullif(region, '')")
+    return stack([neighbourhoods(sources, municipalities), destinations(sources, municipalities)])
+
+
+def with_regional_attributes(
+    rows: DataFrame, sources: Sources, municipalities: DataFrame, attributes: Sequence[str]
+) -> DataFrame:
+    """Add ``REGIONAL_ATTRIBUTES`` to rows with a locality's natural key; rows without one go.
+
+    Unlike a join with all members, this needs no second pass over the orders.
+    """
+    located = rows.where("country IS NOT NULL")
+    homes = neighbourhoods(sources, municipalities).selectExpr(
+        "neighbourhood_id", *(f"{name} AS own_{name}" for name in attributes)
     )
-    return stack([neighbourhoods(sources, municipalities), cities])
+    as_cities = _with_state_and_figures(located, sources, municipalities)
+    both = lookup(as_cities, homes, "neighbourhood_id")
+    return both.selectExpr(*rows.columns, *(f"coalesce(own_{a}, {a}) AS {a}" for a in attributes))

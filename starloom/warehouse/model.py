@@ -22,14 +22,23 @@ COUNTRIES_TABLE = f"{EXTERNAL}.country_labels"
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension. With ``tracked`` attributes, a change in one of them opens a new version."""
+    """A dimension, whose ``required`` attributes should never be null.
+
+    With ``tracked`` attributes, a change in one of them opens a new version.
+    """
 
     name: str
     table: str
     surrogate: str
     natural: tuple[str, ...]
+    required: tuple[str, ...] = ()
     tracked: tuple[str, ...] = ()
 
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        """What a surrogate key stands for: a member, or one version of a member."""
+        return (*self.natural, "version") if self.tracked else self.natural
+
     @property
     def source_id(self) -> str:
         """The column with the member's number in its source system."""
@@ -40,18 +49,20 @@ class Dimension:
         return f"{self.name}_name"
 
 
-DAY = Dimension("day", "dim_tempo", "date_key", ("date_key",))
+DAY = Dimension("day", "dim_tempo", "date_key", ("date_key",), required=("calendar_date",))
 LOCALITY = Dimension(
     "locality",
     "dim_localidade",
     "locality_sk",
     ("neighbourhood_id", "country", "region", "city_key"),
+    required=("country",),
 )
 PRODUCT = Dimension(
     "product",
     "dim_produto",
     "product_sk",
     ("origin", "product_id"),
+    required=("origin", "product_name", "discontinued", "version", "valid_from", "is_current"),
     tracked=("product_name", "category", "price", "discontinued"),
 )
 CUSTOMER = Dimension(
@@ -59,11 +70,20 @@ CUSTOMER = Dimension(
     "dim_cliente",
     "customer_sk",
     ("origin", "customer_id"),
+    required=("origin", "version", "valid_from", "is_current"),
     tracked=("customer_name", "income_band"),
 )
-SUPPLIER = Dimension("supplier", "dim_fornecedor", "supplier_sk", ("origin", "supplier_id"))
+SUPPLIER = Dimension(
+    "supplier",
+    "dim_fornecedor",
+    "supplier_sk",
+    ("origin", "supplier_id"),
+    required=("origin", "supplier_name"),
+)
 SELLER = Dimension("seller", "dim_vendedor", "seller_sk", ("seller_id",))
-CARRIER = Dimension("carrier", "dim_transportadora", "carrier_sk", ("carrier_id",))
+CARRIER = Dimension(
+    "carrier", "dim_transportadora", "carrier_sk", ("carrier_id",), required=("carrier_name",)
+)
 
 # The dimensions that come from the source systems; the calendar is generated.
 CONFORMED_DIMENSIONS = (LOCALITY, PRODUCT, CUSTOMER, SUPPLIER, SELLER, CARRIER)

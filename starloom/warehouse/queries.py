@@ -45,7 +45,7 @@ def dim_locality_domestic(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_locality_destination(spark: SparkSession, source_dir: str) -> DataFrame:
     """City-level localities: one per export destination, however it is spelled."""
     star = derive(spark, source_dir)
-    return localities.destinations(star.sources, star.municipalities())
+    return localities.destinations(star.sources, star.municipalities()).drop("state_code")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,8 +8,6 @@ from starloom.operators.asof import carry_forward
 from starloom.sources.schemas import BULLETINS
 from starloom.sources.tables import Sources
 
-BULLETIN_COLUMNS = ("rate_date", "buy_rate", "sell_rate")
-
 
 def source_bulletins(sources: Sources) -> DataFrame:
     """The closing bulletins, one per day on which one was published."""

@@ -7,6 +7,8 @@ a mart, or directly on the sources.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,10 @@ def of_origin(rows: DataFrame, origin: str | None) -> DataFrame:
 class Star(ABC):
     """Facts, their dimensions and the external data behind them."""
 
+    # The calendar's first and last day. Facts outside it are rejected, which bounds the size of
+    # any table with one row per day.
+    span: tuple[date, date]
+
     @abstractmethod
     def fact(self, fact: Fact, origin: str | None = None) -> DataFrame:
         """The rows of a fact, from one source system or from all."""
@@ -96,6 +102,11 @@ class StoredStar(Star):
             self._frames[name] = self._store.scan(self._tables[name])
         return self._frames[name]
 
+    @cached_property
+    def span(self) -> tuple[date, date]:
+        days = self._read(f"{WAREHOUSE}.{DAY.table}")
+        return tuple(days.agg(F.min("calendar_date"), F.max("calendar_date")).first())
+
     def fact(self, fact: Fact, origin: str | None = None) -> DataFrame:
         return of_origin(self._read(f"{self.layer}.{fact.table}"), origin)
 

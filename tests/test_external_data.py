@@ -6,8 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.plans import external, staging
-from starloom.sources.schemas import RETAIL_SALES
+from starloom.plans import external, rebuild, staging
+from starloom.sources.schemas import RETAIL_LINES, RETAIL_SALES, SOURCE_TABLES
 from starloom.sources.tables import SchemaMismatch
 from tests.support import arrow_table, assert_same, rows_of, run_all, write_sources
 
@@ -48,9 +48,33 @@ def test_staging_refuses_missing_and_mistyped_columns(spark, store, tmp_path):
     assert store.tables() == {}
 
 
+@pytest.mark.parametrize("job", [staging.staging_load, rebuild.full_load])
+def test_a_column_missing_from_any_one_file_stops_the_load(spark, store, tmp_path, job):
+    for table in SOURCE_TABLES:
+        files = tmp_path / "new sources" / f"{table.name}.parquet"
+        files.mkdir(parents=True)
+        for number in range(3):
+            lacking = ["vlr_unitario"] if (table, number) == (RETAIL_LINES, 1) else []
+            rows = arrow_table(table, []).drop_columns(lacking)
+            pq.write_table(rows, files / f"{number}.parquet")
+    with pytest.raises(SchemaMismatch, match="_vendas.parquet/1.parquet: vlr_unitario is missing"):
+        job(spark, str(tmp_path / "new sources"), store.root)
+    assert store.tables() == {}
+
+
+@pytest.mark.parametrize("name", ["fx_bulletins", "municipalities"])
+def test_a_rerun_leaves_one_runs_rows_for_any_csv_reader(spark, awkward, store, name):
+    def plain_read():
+        JOBS[f"extract_{name}"](spark, awkward.folder, store.root)
+        return rows_of(spark.read.csv(f"{store.root}/extracts/{name}", recursiveFileLookup=True))
+
+    first = plain_read()
+    assert len(first) > 1 and plain_read() == first
+
+
 def test_bulletin_extract_is_sorted_and_reports_its_omissions(spark, awkward, store, tmp_path):
     external.extract_fx_bulletins(spark, awkward.folder, store.root)
-    (file,) = tmp_path.glob("store/extracts/fx_bulletins/*/*.csv")
+    (file,) = tmp_path.glob("store/extracts/fx_bulletins/*.csv")
     assert file.read_bytes().splitlines() == [
         b"rate_date;buy_rate;sell_rate",
         b"2010-01-04;1.700001;2.000000",
@@ -89,7 +113,7 @@ def test_merging_the_same_rate_files_again_changes_nothing(spark, awkward, store
     first = rows_of(external.fx_file_merge(spark, awkward.folder, store.root))
     second = rows_of(external.fx_file_merge(spark, awkward.folder, store.root))
     assert {row[3] for row in first} == {"inserted", "updated", "unchanged"}
-    assert second == [(*row[:3], "unchanged") for row in first]
+    assert second == first
     assert rows_of(store.read("ext.fx_bulletins")) == [row[:3] for row in first]
     assert rows_of(store.read("ext.fx_daily"))[-1][0] == first[-1][0]
     assert store.read(external.BAD_RATE_LINES).count() == 9

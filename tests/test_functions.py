@@ -54,17 +54,38 @@ def test_floats_become_decimals_of_six_significant_digits(spark):
         .quantize(Decimal("1e-10"), ROUND_HALF_UP)
         for value in stored
     ]
-    as_decimal = money.float_decimal("value", money.FLOAT_PRICE)
+    as_decimal = money.float_decimal("value", "decimal(25,10)")
     assert evaluate(spark, stored, "float", as_decimal) == expected
     assert expected[:2] == [Decimal("32.38"), Decimal("0.15")]
 
 
 def test_floats_that_are_no_amounts_become_null(spark):
     values = [float("nan"), float("inf"), float("-inf"), 1e30, None]
-    as_decimal = money.float_decimal("value", money.FLOAT_PRICE)
+    as_decimal = money.float_decimal("value", "decimal(25,10)")
     assert evaluate(spark, values, "float", as_decimal) == [None] * 5
 
 
+def test_floats_of_any_magnitude_are_converted_exactly_at_any_rate(spark):
+    rng = random.Random(5)
+    pairs = [(2e15, 1), (9.99999e15, 1), (1e16, 1), (1.23457e-7, 10**12 - 1), (-0.125, 10**6)]
+    pairs += [(0.0, 1), (3e38, 0), (1e-45, 10**12 - 1)]
+    pairs += [
+        (rng.uniform(-1, 1) * 10.0 ** rng.randint(-12, 18), rng.randrange(10 ** rng.randint(1, 12)))
+        for _ in range(3000)
+    ]
+    pairs = [(struct.unpack("f", struct.pack("f", x))[0], Decimal(n) / 10**6) for x, n in pairs]
+    six_digits = Context(prec=6, rounding=ROUND_HALF_UP).create_decimal_from_float
+    exact = [(six_digits(x) * rate).quantize(Decimal("0.01"), ROUND_HALF_UP) for x, rate in pairs]
+    expected = [amount if abs(amount) < 10**10 else None for amount in exact]
+    assert expected[:5] == [2_000_000_000, 9_999_990_000, None, Decimal("0.12"), Decimal("-0.13")]
+
+    pairs += [(price, Decimal(1)) for price in (float("nan"), float("-inf"), None)] + [(1.0, None)]
+    rows = spark.createDataFrame(pairs, f"price float, rate {money.RATE}")
+    rows = rows.withColumns(money.float_parts("price"))
+    amounts = rows.selectExpr(money.converted("rate", money.PRICE)).collect()
+    assert [amount for (amount,) in amounts] == [*expected, None, None, None, None]
+
+
 @pytest.mark.parametrize("scale", [1, 2])
 def test_quotients_are_rounded_once_and_away_from_zero(spark, scale):
     rng = random.Random(scale)

@@ -3,21 +3,26 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.operators.checks import IntegrityError
-from starloom.plans import backfill, history, incremental, key_map, marts, validation
+from starloom.plans import backfill, history, incremental, key_map, marts, validation, warehouse
+from starloom.sources.schemas import RETAIL_LINES, RETAIL_SALES, SOURCE_TABLES
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.warehouse.star import StoredStar
 from tests.awkward import awkward_tables
-from tests.support import Result, assert_same, branch, rows_of, run_all, write_sources
+from tests.support import Result, arrow_table, assert_same, branch, rows_of, run_all, write_sources
 
 JOBS = {
     job.__name__: job
     for job in (
         history.pending_changes,
         history.history_update,
+        history.member_history,
+        validation.version_health,
+        warehouse.calendar_load,
         backfill.history_backfill,
         key_map.surrogate_key_append,
         incremental.incremental_sales_load,
@@ -90,7 +95,8 @@ def test_marts_cut_after_a_backfill_keep_the_closed_versions_in_use(spark, loade
     assert rows_of(findings.where("test_name = 'history'").select("checked", "failed")) == [
         (sum(r["versions_kept"] for r in kept), sum(r["closed_versions"] for r in kept))
     ]
-    awkward.check("history_backfill", history.version_history(StoredStar(store)))
+    versions = history.version_history(StoredStar(store)).drop(*history.LISTED_ATTRIBUTES)
+    awkward.check("history_backfill", versions)
 
 
 def test_later_customers_continue_after_the_stored_keys(spark, awkward, store, tmp_path):
@@ -139,3 +145,22 @@ def test_a_month_that_was_loaded_halfway_is_topped_up(spark, awkward, store, tmp
     for folder in (write_sources(tmp_path / "mid-march", **tables), awkward.folder):
         lines = incremental.incremental_sales_load(spark, folder, store.root)
     awkward.check("incremental_sales_load", lines)
+
+
+def test_files_that_land_late_or_split_a_timestamp_lose_no_line(spark, awkward, store, tmp_path):
+    """Every wave has rows of all times, some of which were sent before."""
+    tables = awkward_tables()
+    for wave in range(3):
+        for table in (RETAIL_LINES, RETAIL_SALES) if wave else SOURCE_TABLES:
+            rows = tables[table.name]
+            if table in (RETAIL_LINES, RETAIL_SALES):
+                rows = rows[wave::3] + (rows[:30] if table.may_repeat else [])
+            files = tmp_path / "in" / f"{table.name}.parquet"
+            files.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(table, rows), files / f"{wave}.parquet")
+        lines = incremental.incremental_sales_load(spark, str(tmp_path / "in"), store.root)
+    awkward.check("incremental_sales_load", lines)
+
+    left_out = store.read("monthly.rejected_lines").union(store.read("monthly.waiting_lines"))
+    seen = rows_of(lines.select("line_id").union(left_out.select("record_id")))
+    assert seen == sorted({(line["id_itemvenda"],) for line in tables["itens_vendas"]})

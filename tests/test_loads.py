@@ -7,10 +7,18 @@ from starloom.analytics import logistics, summary, supply
 from starloom.cli import ANALYSES
 from starloom.operators.checks import IntegrityError
 from starloom.plans import catalog, marts, rebuild, reports, validation, warehouse
-from starloom.quality.warehouse_checks import table_constraints
+from starloom.quality.warehouse_checks import table_constraints, version_health
 from starloom.sources.tables import Sources
 from starloom.warehouse import derived
-from starloom.warehouse.model import LOGISTICS_MART, SALES_MART, SENSITIVE_COLUMNS, SUPPLY_MART
+from starloom.warehouse.model import (
+    CARRIER,
+    LOGISTICS_MART,
+    PRODUCT,
+    SALES_MART,
+    SENSITIVE_COLUMNS,
+    SUPPLIER,
+    SUPPLY_MART,
+)
 from starloom.warehouse.star import StoredStar
 from tests.support import Result, assert_same, branch, rows_of, run_all
 
@@ -134,26 +142,62 @@ def worsened(before, after):
     return {finding for finding, failed in failures(after).items() if failed > before[finding]}
 
 
-def test_a_sound_warehouse_meets_every_constraint(spark, loaded, dataset):
+def test_a_fresh_warehouse_breaks_constraints_only_where_its_sources_do(spark, loaded, dataset):
     checks = validation.table_constraint_checks(spark, dataset.folder, loaded(dataset).root)
     rows = Result.of(checks).rows
     stored = dataset.expected("full_load").rows
-    sizes = {table: size for layer, table, size in stored if layer == "dw"}
-    assert {(table, checked, failed) for table, _, checked, failed in rows} == {
-        (table, size, 0) for table, size in sizes.items()
+    sizes = {(table, size) for layer, table, size in stored if layer == "dw"}
+    assert {(table, checked) for table, _, checked, _ in rows} == sizes
+
+    members = {d: dataset.expected(f"{d.name}_members") for d in (PRODUCT, SUPPLIER, CARRIER)}
+    expected = {
+        (d.table, "required values"): members[d].column(d.label).count(None) for d in members
+    }
+    names = [
+        (row["country"], row.get("state_code", row.get("region") or None))
+        + (row["city"], row.get("neighbourhood"))
+        for grain in ("domestic", "destination")
+        for row in dataset.expected(f"dim_locality_{grain}").records()
+    ]
+    expected["dim_localidade", "unique place name"] = len(names) - len(set(names))
+    assert all(failed == expected.get((table, rule), 0) for table, rule, _, failed in rows)
+
+
+def test_each_rule_of_a_dimension_reports_a_damaged_row(loaded, awkward):
+    damage = {
+        "dim_localidade": dict(country="string(NULL)", city="'X'", neighbourhood="'X'"),
+        "dim_produto": dict(product_name="string(NULL)", valid_to="valid_from"),
+        "dim_cliente": dict(is_current="false", valid_from="date(NULL)"),
+        "dim_fornecedor": dict(supplier_name="string(NULL)"),
+        "dim_transportadora": dict(carrier_name="string(NULL)"),
+    }
+    store = branch(loaded(awkward))
+    before = failures(table_constraints(StoredStar(store), facts=()))
+    for table, values in damage.items():
+        changes = {column: F.expr(value) for column, value in values.items()}
+        store.replace({f"dw.{table}": store.read(f"dw.{table}").withColumns(changes)})
+    assert worsened(before, table_constraints(StoredStar(store), facts=())) == {
+        *((table, "required values") for table in damage),
+        ("dim_localidade", "unique place name"),
+        ("dim_produto", "current version has no end"),
+        ("dim_cliente", "one current version"),
+        ("dim_cliente", "closed version has an end"),
     }
+    for dimension, _, members, _, *faults in version_health(StoredStar(store)).collect():
+        assert faults == ([0, members, 0] if dimension == "product" else [members, 0, members])
 
 
 def test_validation_finds_damage_to_the_warehouse(spark, loaded, awkward):
     store = branch(loaded(awkward))
     before = failures(store.read(validation.WAREHOUSE_FINDINGS))
+    constraints = failures(table_constraints(StoredStar(store)))
     sales, products = store.read("dw.fato_vendas"), store.read("dw.dim_produto")
     store.replace(
         {
             "dw.fato_vendas": sales.withColumns(
                 dict(net=sales.net + 1, rate=sales.rate + None, currency=F.expr("string(NULL)"))
             ),
-            "dw.dim_produto": products.union(products.limit(1)),
+            "dw.dim_produto": products.union(products.dropna(subset="product_name").limit(1)),
             "dw.dim_fornecedor": store.read("dw.dim_fornecedor").limit(0),
         }
     )
@@ -167,8 +211,8 @@ def test_validation_finds_damage_to_the_warehouse(spark, loaded, awkward):
         ("references", "fato_compras.supplier_sk"),
         ("current_version", "dim_produto"),
     }
-    broken = table_constraints(StoredStar(store)).where("failed > 0")
-    assert set(failures(broken)) == {
+    assert worsened(constraints, table_constraints(StoredStar(store))) == {
+        ("dim_produto", "one current version"),
         ("fato_vendas", "required values"),
         ("dim_produto", "unique surrogate key"),
         ("dim_produto", "unique member"),
@@ -180,9 +224,12 @@ def test_validation_finds_damage_to_the_marts(loaded, awkward):
     store = branch(loaded(awkward))
     before = failures(store.read(validation.MART_FINDINGS))
     closed = store.read("dw.dim_produto").withColumn("is_current", F.lit(False))
+    sellers = store.read("dm_vendas.dim_vendedor")
+    assert not any(failed for (test, _), failed in before.items() if test == "warehouse_keys")
     store.replace(
         {
             "dm_vendas.dim_produto": closed,
+            "dm_vendas.dim_vendedor": sellers.withColumn("seller_id", sellers.seller_id + 1),
             "dm_vendas.dim_tempo": store.read("dm_vendas.dim_tempo").limit(1),
             "dm_logistica.fato_entregas": store.read("dw.fato_entregas").limit(150),
             "dm_logistica.dim_cliente": store.read("dw.dim_cliente").drop("masked_tax_id"),
@@ -191,6 +238,7 @@ def test_validation_finds_damage_to_the_marts(loaded, awkward):
     validation.validate_marts(store)
     assert worsened(before, store.read(validation.MART_FINDINGS)) >= {
         ("fact_rows", "fato_entregas"),
+        ("warehouse_keys", "dm_vendas.dim_vendedor"),
         ("orphans", "fato_vendas.sale_date_key"),
         ("conformance", "dm_suprimentos.dim_produto"),
         ("unused", "fato_vendas.product_sk"),

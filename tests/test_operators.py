@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators import asof, checks, keys, ranking
 from starloom.operators.frames import literal_rows, row_counts
 from starloom.operators.hierarchy import roll_up
-from starloom.operators.joins import lookup, used_members, within_span
+from starloom.operators.joins import lookup, near_ids, used_members
 from starloom.operators.states import earliest, latest
 from tests.support import rows_of
 
@@ -40,10 +40,13 @@ def test_members_used_only_in_the_second_role_are_kept(spark):
     assert rows_of(used_members(days, "day", fact, ["sold", "invoiced"])) == [(1,), (2,)]
 
 
-def test_span_filter_keeps_every_possible_partner(spark):
+def test_id_ranges_keep_every_possible_partner(spark):
     stored, batch = spark.range(10), literal_rows(spark, [(6,), (None,), (4,)], "id bigint")
-    assert rows_of(within_span(stored, "id", batch)) == [(4,), (5,), (6,)]
-    assert rows_of(within_span(stored, "id", batch.where("false"))) == []
+    assert rows_of(near_ids(stored, "id", batch)) == [(4,), (6,)]
+    assert rows_of(near_ids(stored, "id", batch.where("false"))) == []
+    extremes = literal_rows(spark, [(-(2**63),), (2**63 - 1,)], "id bigint")
+    scattered = spark.range(5000).selectExpr("xxhash64(id) AS id").union(extremes)
+    assert near_ids(scattered, "id", scattered).count() == 5002
 
 
 def test_empty_frames_are_counted_too(spark):

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.analytics import queries as analytics
 from starloom.analytics.sales import weekday_seasonality
-from starloom.operators import skew
 from starloom.operators.joins import attach_parents, lookup
+from starloom.plans.staging import staged
 from starloom.quality import queries as quality
+from starloom.quality.warehouse_checks import reconcile_counts
+from starloom.session import SPLIT_HOT_KEYS_SETTING
 from starloom.sources.schemas import RETAIL, RETAIL_LINES, RETAIL_SALES
 from starloom.sources.tables import Sources
 from starloom.warehouse import queries as warehouse
@@ -30,7 +32,6 @@ def as_if_large(configure):
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
 
@@ -82,14 +83,15 @@ def test_hot_orders_products_and_customers_are_all_split(spark, sample, explain)
     assert split == {"order_id", "product_id", "customer_id"}
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large", "many_partitions")
+@pytest.mark.parametrize("splits", ["true", "false"], ids=["own session", "default session"])
 @pytest.mark.parametrize(
     "hot_row",
     ["7L, id", "bigint(NULL), id", "-1L, id", "7L, 0L"],
     ids=["one order", "no order", "unknown order", "copies of one line"],
 )
-def test_a_third_of_all_lines_under_one_key_overloads_no_task(spark, monkeypatch, hot_row):
-    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+def test_a_third_of_all_lines_under_one_key_overloads_no_task(spark, configure, hot_row, splits):
+    configure({SPLIT_HOT_KEYS_SETTING: splits})
     lines = (
         spark.range(0, 900_000, 1, 8)
         .selectExpr(f"if(id % 3 = 0, array({hot_row}), array(id div 4, id div 2 * 2 + 1)) AS ids")
@@ -98,7 +100,8 @@ def test_a_third_of_all_lines_under_one_key_overloads_no_task(spark, monkeypatch
     headers = spark.range(200_000).selectExpr("id AS order_id", "id % 9 AS shop")
     joined = attach_parents(lines, headers, "order_id", child="line_id", has_copies=True)
 
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.max("line_id"), F.count("*"))
+    sizes = [size for *_, size in tasks.collect()]
     assert max(sizes) < 0.2 * sum(sizes)
     plain = lines.distinct().join(headers, "order_id", "left")
     assert sum(sizes) == plain.count()
@@ -137,6 +140,39 @@ def test_unused_lookups_and_columns_are_not_read(spark, sample, explain):
     assert not re.search("order_details|export_masters", plan)
 
 
+def test_states_and_municipalities_need_no_second_pass_over_the_orders(spark, sample, explain):
+    by_state = explain(analytics.revenue_by_state(spark, sample.folder), "formatted")
+    per_head = explain(analytics.sales_per_inhabitant(spark, sample.folder), "formatted")
+    assert by_state.count("export_orders.parquet") == per_head.count("export_orders.parquet") == 1
+    assert "external_files" not in by_state
+
+
+def test_rules_on_a_single_table_reach_its_scan(spark, sample, explain):
+    plan = explain(analytics.monthly_revenue(spark, sample.folder), "formatted")
+    pushed = dict(re.findall(r"(\w+)\.parquet\]\nPushedFilters: (.*)", plan))
+    assert "IsNotNull(vlr_unitario)" in pushed["itens_vendas"]
+    assert "LessThanOrEqual(data_venda,2026-12-31)" in pushed["vendas"]
+    assert "LessThan(discount,10.0)" in pushed["order_details"]
+
+
+def test_building_a_query_starts_no_job_and_changes_no_setting(spark, sample, configure):
+    configure({SPLIT_HOT_KEYS_SETTING: "false"})
+    context, settings = spark.sparkContext, spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", "building")
+    try:
+        analytics.monthly_revenue(spark, sample.folder)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("building") == []
+    assert spark.conf.getAll == settings
+
+
+def test_staged_lines_are_not_deduplicated_again(spark, loaded, awkward, explain):
+    sources = staged(Sources(spark, awkward.folder), loaded(awkward))
+    plan = explain(reconcile_counts(sources, DerivedStar(sources)))
+    assert not re.search(r"(Aggregate|Window).*(line_id|id_itemvenda)", plan)
+
+
 def test_stored_facts_are_pruned_to_the_needed_partitions(loaded, awkward, explain):
     plan = explain(weekday_seasonality(StoredStar(loaded(awkward))), "formatted")
     assert re.search(r"PartitionFilters.*= accepted.*= RETAIL", plan)

@@ -27,6 +27,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, store):
     store.replace({"a.one": spark.range(3)})
     assert (reader.count(), store.read("a.one").count()) == (1, 3)
     assert store.live_folders().isdisjoint(before)
+    assert store.unused_folders() == sorted(before)
 
 
 def test_drafts_and_unpublished_writes_are_invisible(spark, store):
@@ -92,7 +93,7 @@ def test_any_text_survives_a_delimited_report(spark, store, tmp_path):
     rows = literal_rows(spark, values, "a string, n int, b string")
     store.publish(store.write_all({"reports.texts": rows}, DELIMITED))
     assert rows_of(store.read("reports.texts")) == rows_of(rows)
-    (file,) = tmp_path.glob("store/reports/texts/*/*.csv")
+    (file,) = tmp_path.glob("store/reports/texts/*.csv")
     assert file.read_bytes().startswith(b"a;n;b\n")
 
 

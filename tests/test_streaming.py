@@ -9,9 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from starloom.operators.scd2 import inconsistent_members
-from starloom.sources.schemas import SOURCE_TABLES
+from starloom.sources.schemas import PEOPLE, RETAIL_LINES, RETAIL_SALES, SOURCE_TABLES
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.streaming import queries
@@ -81,6 +82,42 @@ def test_lines_and_headers_meet_in_any_order(spark, awkward, store, tmp_path, mo
     rejects = awkward.expected("fact_rejects")
     retail = Result(rejects.dtypes, [row for row in rejects.rows if row[0] == "retail"])
     assert_same(Result.of(left_out.drop("source_values")), retail)
+    assert store.read("stream.waiting_lines").where("source_values NOT LIKE '%order_id%'").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [RETAIL_SALES_STREAM, DAILY_REVENUE_STREAM, CUSTOMER_STREAM], ids=lambda job: job.name
+)
+def test_a_batch_with_one_old_repeat_reads_little_of_the_history(spark, awkward, store, job):
+    sale = awkward.expected("fact_sales_retail").records()[0]
+    day, now = "DATE '2025-01-02'", "TIMESTAMP_NTZ '2025-01-02'"
+    values = {
+        RETAIL_LINES: ["id", "id", sale["product_id"], 1, 1, now],
+        RETAIL_SALES: ["id", sale["customer_id"], day, day, 1, now],
+        PEOPLE: ["id", day, 1, *["NULL"] * 6],
+    }
+
+    def merge(ids):
+        frames = {}
+        for table in job.tables & values.keys():
+            schema = StructType.fromDDL(table.schema)
+            frames[table] = ids.selectExpr(*map(str, values[table])).toDF(*schema.names).to(schema)
+        job.merge(Sources(spark, awkward.folder).substitute(frames), store)
+
+    for first in range(0, 100_000, 25_000):
+        merge(spark.range(first, first + 25_000))
+    # The files of the batches between the repeat and the new ids are deliberately corrupted,
+    # except for their footers, so a scan fails unless it skips them.
+    for table in store.tables().values():
+        for folder in [] if table.key else store.paths(table)[1:]:
+            for file in Path(folder.removeprefix("file:")).rglob("*.parquet"):
+                content = file.read_bytes()
+                footer = int.from_bytes(content[-8:-4], "little") + 8
+                file.write_bytes(content[-footer:].rjust(len(content), b"\xff"))
+                file.with_name(f".{file.name}.crc").write_bytes(b"")
+    merge(spark.range(100_000, 100_010).union(spark.range(7, 8)))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        merge(spark.range(50_000, 50_001))
 
 
 def test_late_and_repeated_lines_count_once(spark, awkward, store, tmp_path, monkeypatch):
