@@ -113,7 +113,8 @@ class _Parser:
                 self._open_blocks.pop().end = len(self.blocks)
 
     def _enter(self, tag: str, source: str) -> None:
-        attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
+        pairs = _ATTRIBUTE.findall(source.lower())
+        attributes = {name: value.strip("\"'") for name, value in pairs}
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         words = set(re.findall("[a-z]+", _STATE_CLASS.sub("", names)))
         outer, parent = self._open[-1], self._open_blocks[-1]

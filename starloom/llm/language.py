@@ -176,7 +176,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in chunks(batches):
             shares = np.zeros((len(batch), len(names)))
             if model.languages:
-                shares[:, 1:] = model.vote(pc.if_else(_has_letter(batch["text"]), batch["text"], ""))
+                texts = batch["text"]
+                shares[:, 1:] = model.vote(pc.if_else(_has_letter(texts), texts, ""))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

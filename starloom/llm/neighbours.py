@@ -104,7 +104,8 @@ class Curves:
 
         positions = sample.mapInArrow(place, ", ".join(f"{name} long" for name in names)).toArrow()
         ranks = np.arange(1, cells) * len(positions) // cells
-        return replace(self, boundaries=np.array([np.sort(each)[ranks] for each in positions.columns]))
+        boundaries = np.array([np.sort(on_curve)[ranks] for on_curve in positions.columns])
+        return replace(self, boundaries=boundaries)
 
     def cells(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
         """Each row's cell on every curve."""
@@ -158,7 +159,8 @@ def recall_by_window(curves: Curves, probes: pa.Table, candidates: DataFrame, k:
             ids = batch["vec_id"].to_numpy()
             rows, columns, scores = _best(matrix, _matrix(batch, curves.width), ids, k)
             gaps = np.abs(cells[rows] - curves.cells(batch.take(columns))).min(axis=1)
-            yield pa.record_batch({"probe": rows, "vec_id": ids[columns], "score": scores, "gap": gaps})
+            best = {"probe": rows, "vec_id": ids[columns], "score": scores, "gap": gaps}
+            yield pa.record_batch(best)
 
     found = candidates.mapInArrow(scan, "probe long, vec_id long, score double, gap long")
     gaps = _top(found, "probe", k).toArrow()["gap"].to_numpy()
@@ -179,7 +181,8 @@ def _search(batches: Batches, width: int, k: int) -> Batches:
                         asked = batch.slice(first, ROWS_PER_PRODUCT)
                         which, columns, scores = _best(_matrix(asked, width), matrix, ids, k)
                         keys = asked["vec_id"].take(which)
-                        yield pa.record_batch({"key": keys, "vec_id": ids[columns], "score": scores})
+                        best = {"key": keys, "vec_id": ids[columns], "score": scores}
+                        yield pa.record_batch(best)
 
 
 def nearest_neighbours(

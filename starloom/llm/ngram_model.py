@@ -249,7 +249,8 @@ class NgramModel:
         hashes = np.append(END_HASH, frequent["word"].to_numpy())
         counts = np.append([0, rare_tokens or 0, ends or 0], frequent["count"].to_numpy())
         share = spark.sparkContext.broadcast
-        return cls(word_counts, Shards(folder, tokens_per_shard, share(hashes), share(counts), rare_words))
+        shards = Shards(folder, tokens_per_shard, share(hashes), share(counts), rare_words)
+        return cls(word_counts, shards)
 
 
 def train_ngram_model(

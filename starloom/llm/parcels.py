@@ -31,7 +31,8 @@ def _pack(compressor: zstandard.ZstdCompressor, columns: Sequence[np.ndarray]) -
         width = -(-int(values.max()).bit_length() // 8)
         parts.append(stream.compress(struct.pack(_HEADER, len(values), width)))
         for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 

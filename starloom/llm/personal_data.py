@@ -146,7 +146,8 @@ def _edges(mentions: DataFrame, min_support: int) -> DataFrame:
         degrees = edges.groupBy("pattern").agg(F.count_distinct("value").alias("degree"))
         return edges.join(degrees.where(F.col("degree") > min_support), "pattern")
 
-    options = mentions.select("value", "patterns", F.posexplode("patterns").alias("rank", "pattern"))
+    ranked = F.posexplode("patterns").alias("rank", "pattern")
+    options = mentions.select("value", "patterns", ranked)
     chosen = with_degrees(options).groupBy("value", "patterns")
     chosen = chosen.agg(F.min_by("pattern", "rank").alias("pattern")).drop("patterns").distinct()
     return with_degrees(stored(chosen))
@@ -226,7 +227,9 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     # With four bytes to a code point, a slice does not have to count from the start of the text.
     def spliced(wide: Column) -> Column:
         def piece(cut: Column) -> Column:
-            kept = F.substring(wide, 4 * cut["kept_from"] + 1, 4 * (cut["start"] - cut["kept_from"]))
+            first, end = 4 * cut["kept_from"], 4 * cut["start"]
+            kept = F.substring(wide, first + 1, end - first)
+            # The decoder swallows one byte-order mark, which must not be the text's own.
             kept = F.decode(F.concat(F.lit(BOM_UTF32_BE), kept), "UTF-32")
             return F.concat(kept, F.lit("["), F.upper(cut["kind"]), F.lit("]"))
 

@@ -112,7 +112,7 @@ class Lines:
         return index - self.offsets[sequence], self.offsets[sequence + 1] - index - 1
 
     def contexts(self) -> np.ndarray:
-        """Levels of the previous, own and next line by feature; an end line is its own neighbour."""
+        """By feature, levels of the previous, own and next line; at an end, the own once more."""
         index, (before, after) = np.arange(len(self.lengths)), self.neighbours()
         rows = (index - (before > 0), index, index + (after > 0))
         return np.vstack([self.levels[row].T for row in rows])
@@ -256,4 +256,5 @@ def label_lines(documents: DataFrame, model: QualityModel) -> DataFrame:
                 }
             )
 
-    return texts_of(documents).mapInArrow(label, "doc_id long, line long, n_bytes long, good double")
+    schema = "doc_id long, line long, n_bytes long, good double"
+    return texts_of(documents).mapInArrow(label, schema)

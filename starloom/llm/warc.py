@@ -108,7 +108,9 @@ def write_archives(
     def record_id(page_id: int, segment: int = 1) -> str:
         return f"<{uuid.uuid5(run, f'{page_id}/{segment}').urn}>"
 
-    def records(page_id: int, url: str | None, payload: bytes, original: int | None) -> Iterator[bytes]:
+    def records(
+        page_id: int, url: str | None, payload: bytes, original: int | None
+    ) -> Iterator[bytes]:
         target = url and re.sub(r"[\s\x00-\x1f\x7f]", lambda match: quote(match[0]), url)
         common = {"WARC-Date": date, "WARC-Target-URI": target}
         first_id = record_id(page_id)
@@ -163,7 +165,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def _file_records(path: str) -> Iterator[dict]:
     with files.open_file(path) as raw:
-        file = gzip.GzipFile(fileobj=raw, mode="rb") if path.endswith(".gz") else io.BufferedReader(raw)
+        file = gzip.open(raw) if path.endswith(".gz") else io.BufferedReader(raw)
         try:
             for fields, block in parse_records(file):
                 row = {column: fields.get(name) for column, name in TEXT_FIELDS.items()}
@@ -251,5 +253,6 @@ def resolve_revisits(captures: DataFrame, *columns: str) -> DataFrame:
         F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *columns
     )
     revisits = captures.where(is_revisit).drop("refers_to", *columns)
-    revisits = revisits.join(stored(originals.dropDuplicates(["original_id"])), "original_id", "left")
+    originals = stored(originals.dropDuplicates(["original_id"]))
+    revisits = revisits.join(originals, "original_id", "left")
     return others.unionByName(revisits, allowMissingColumns=True)

@@ -83,8 +83,8 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     star = [(500, leaf) for leaf in range(400, 700)]
     edges = chain + star + [(900, 901), (901, 900), (950, 950)]
     random.Random(0).shuffle(edges)
-    found = connected_components(spark.createDataFrame(edges)).orderBy("component", "node").collect()
-    members = [[row.node for row in rows] for _, rows in itertools.groupby(found, lambda row: row[1])]
+    found = connected_components(spark.createDataFrame(edges)).groupBy("component")
+    members = [sorted(nodes) for _, nodes in found.agg({"node": "collect_list"}).collect()]
     assert sorted(members) == [list(range(60)), list(range(400, 700)), [900, 901]]
 
 
@@ -105,4 +105,5 @@ def test_training_sample_is_bounded_balanced_and_independent_of_partitions(spark
     sample = training_sample(texts, labels, 60, 20, balanced=True)
     assert len(sample) == 60 and {len(text) for text in sample["text"].to_pylist()} == {20}
     assert 20 <= sum(sample["label"].to_pylist()) <= 40
-    assert sample == training_sample(texts.repartition(7), labels.coalesce(1), 60, 20, balanced=True)
+    texts, labels = texts.repartition(7), labels.coalesce(1)
+    assert sample == training_sample(texts, labels, 60, 20, balanced=True)

@@ -3,7 +3,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.llm import language, quality, queries
 from tests.llm.support import ODD_TEXTS, by_id, column, corpus, plan_of, table
@@ -30,7 +29,8 @@ def test_quality_of_held_out_documents(spark, sample):
     scores = queries.document_quality(spark, sample.folder)
     assert "Exchange" not in plan_of(scores) and plan_of(scores).count("ArrowEvalPython") == 1
     found, labels = by_id(scores), column(sample.folder, "labels", "doc_id", "quality")
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found.values())
+    assert all(0 <= row.score <= 1 for row in found.values())
+    assert all(row.predicted == (row.score >= 0.7) for row in found.values())
     for label in (0, 1):
         rows = [found[key] for key in labels if labels[key] == label and found[key].held_out]
         assert np.mean([row.predicted == label for row in rows]) >= 0.95
@@ -65,7 +65,8 @@ def test_quality_of_odd_rows(spark, quality_model, good_lines):
     long_text = "\n".join(good_lines[:5] + [JUNK] * 20_000)
     rows = [*enumerate([*ODD_TEXTS, long_text]), (9, good_lines[0]), (9, good_lines[0])]
     documents = corpus(spark, rows)
-    scores = dict(documents.select("doc_id", quality.quality_score("text", quality_model)).collect())
+    score = quality.quality_score("text", quality_model)
+    scores = dict(documents.select("doc_id", score).collect())
     assert scores[0] == scores[1] == scores[2] == 0 and scores[6] < 0.01
     assert all(0 <= score <= 1 for score in scores.values())
     kept = quality.keep_good(documents.where("doc_id NOT IN (3, 4, 5)"), quality_model)
@@ -92,7 +93,8 @@ def test_network_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     model = language.LanguageModel.untrained(("a", "b", "c"), 2, random)
     model = replace(model, embeddings=model.embeddings.astype(np.float64))
-    windows, labels = random.integers(0, 256, (4, language.WINDOW_BYTES + 4)), np.array([0, 1, 2, 1])
+    windows = random.integers(0, 256, (4, language.WINDOW_BYTES + 4))
+    labels = np.array([0, 1, 2, 1])
 
     def loss():
         return -np.log(model.probabilities(windows)[np.arange(4), labels]).mean()
@@ -105,12 +107,14 @@ def test_network_gradients_match_finite_differences():
 
 def test_the_whole_text_votes_and_odd_texts_are_undetermined(spark):
     latin, greek = "the river runs past the mill ", "το ποτάμι περνά τον μύλο "
-    rows = [(1, latin * 9, "en"), (2, greek * 9, "el"), (3, "123", "xx"), (4, latin, None), (5, None, "yy")]
+    rows = [(1, latin * 9, "en"), (2, greek * 9, "el")]
+    rows += [(3, "123", "xx"), (4, latin, None), (5, None, "yy")]
     training = table(spark, rows, "doc_id long, text string, lang string")
     model = language.fit_language_model(training, steps=60)
     assert model.languages == ("el", "en")
     texts = [None, "", "12 … ½!", latin * 5000 + greek * 40_000, latin.upper()]
-    found = rows_of(language.identify_languages(corpus(spark, [*enumerate(texts), (4, texts[4])]), model))
+    documents = corpus(spark, [*enumerate(texts), (4, texts[4])])
+    found = rows_of(language.identify_languages(documents, model))
     assert [row[1] for row in found] == ["und", "und", "und", "el", "en", "en"]
     assert found[0][2] == 0 and 0.8 < found[3][2] < 0.98
 
@@ -119,5 +123,6 @@ def test_the_whole_text_votes_and_odd_texts_are_undetermined(spark):
 def test_languages_with_little_to_learn(spark, rows, expected):
     training = table(spark, rows, "doc_id long, text string, lang string")
     model = language.fit_language_model(training)
-    assert rows_of(language.identify_languages(corpus(spark, {1: "text"}), model)) == [(1, *expected)]
+    found = language.identify_languages(corpus(spark, {1: "text"}), model)
+    assert rows_of(found) == [(1, *expected)]
     assert language.identify_languages(training, model).count() == len(rows)

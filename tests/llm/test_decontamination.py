@@ -44,7 +44,8 @@ def test_partial_leaks_of_items_of_every_size(spark, monkeypatch, threshold, bro
     for size, item in items.items():
         for share in (0.3, 0.5, 0.79, 0.8, 0.81, 1):
             words = item.split()[: int(size * share) + 4]
-            texts[len(texts)] = f"{prose(draw.randrange(400), draw.random())} {', '.join(words).upper()}"
+            disguised = ", ".join(words).upper()
+            texts[len(texts)] = f"{prose(draw.randrange(400), draw.random())} {disguised}"
     found = find_contamination(corpus(spark, texts), benchmark_of(spark, items.items()), threshold)
     assert rows_of(found) == brute_force(texts, items, threshold)
 
@@ -53,7 +54,8 @@ def test_odd_rows(spark):
     item = prose(12, 1)
     texts = dict(enumerate([*ODD_TEXTS, f"{prose(200_000, 2)}\n{item}", "x marks a spot"]))
     documents = corpus(spark, [*texts.items(), (6, texts[6]), (None, item)])
-    benchmark = benchmark_of(spark, [(1, item), (1, item), (None, item), (2, None), (3, "?"), (4, "X!")])
+    items = [(1, item), (1, item), (None, item), (2, None), (3, "?"), (4, "X!")]
+    benchmark = benchmark_of(spark, items)
     leaks = [(3, 4, 1, 1, 1.0), (6, None, 8, 8, 1.0), (6, 1, 8, 8, 1.0)]
     assert rows_of(find_contamination(documents, benchmark)) == leaks
     kept = drop_contaminated(documents, benchmark)

@@ -12,9 +12,11 @@ from tests.support import rows_of
 
 TITLE = "A harbour reopens"
 PARAGRAPHS = [
-    "The old harbour, closed for nine years, took in its first ship on Monday. Crowds lined the quay.",
+    "The old harbour, closed for nine years, took in its first ship on Monday. "
+    "Crowds lined the quay.",
     "Nobody cheered.",
-    "Dredging cost twice what was planned, the council said, and took three winters instead of one.",
+    "Dredging cost twice what was planned, the council said, "
+    "and took three winters instead of one.",
     "Fishing boats return in spring; ferries, if the new ramp is ready, will follow in the autumn.",
 ]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
@@ -47,7 +49,7 @@ LAYOUTS = {
     "misleading wrapper": f"""<div class="layout sidebar-right"><div>{STORY}</div></div>
         <div>{NOTICE}</div>""",
     "longer comment": f"<div>{MENU}</div><div>{STORY}</div><div><p>{REMARK * 5}</div>",
-    "teasers as articles": f"""<div>{STORY}</div><div>{f"<article><p>{NOTICE}</article>" * 5}</div>""",
+    "teasers as articles": f"<div>{STORY}</div><div>" + f"<article><p>{NOTICE}</article>" * 5,
     "split by an advert": f"""<div>{MENU}</div><div><h1>{TITLE}</h1><div><p>{PARAGRAPHS[0]}</div>
         <div><a href="/buy">{NOTICE}</a></div><div><p>{"<p>".join(PARAGRAPHS[1:])}</div></div>""",
     "lead in its own box": f"""<article><h1>{TITLE}</h1><div class="k"><p>{PARAGRAPHS[0]}</div>
@@ -83,7 +85,7 @@ def test_all_pages_give_exactly_their_articles(spark, sample):
 
 
 TAGS = "a article aside b body br div h1 li p pre section svg table td tr ul".split()
-SCRAPS = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *"<>&=\"x.", "<div class=a>"]
+SCRAPS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + [*'<>&="x.', "<div class=a>"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
@@ -95,7 +97,8 @@ def test_any_tag_soup_gives_clean_blocks(scraps):
 
 def test_very_long_and_very_deep_pages_are_whole():
     assert main_text(f"<article>{BODY * 5000}</article>") == "\n\n".join(PARAGRAPHS * 5000)
-    assert main_text("<div>" * 30_000 + "Deep &#" + "9" * 5000 + ";" + '<a b="' * 20_000) == "Deep �"
+    hostile = "<div>" * 30_000 + "Deep &#" + "9" * 5000 + ";" + '<a b="' * 20_000
+    assert main_text(hostile) == "Deep \N{REPLACEMENT CHARACTER}"
 
 
 def test_odd_rows(spark):

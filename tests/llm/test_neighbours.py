@@ -2,7 +2,6 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from starloom.llm import queries
@@ -29,7 +28,8 @@ def recall(found, vectors, k):
     for query, neighbours in found.items():
         scores = dict(zip(ids, matrix @ vectors[query], strict=True))
         del scores[query]
-        assert len(neighbours) == k and neighbours == sorted(neighbours, key=lambda n: (-n[1], n[0]))
+        assert len(neighbours) == k
+        assert neighbours == sorted(neighbours, key=lambda each: (-each[1], each[0]))
         assert dict(neighbours) == pytest.approx({key: scores[key] for key, _ in neighbours}, 1e-12)
         hits += len(dict(neighbours).keys() & sorted(scores, key=lambda key: -scores[key])[:k])
     return hits / (k * len(found))
@@ -51,7 +51,7 @@ def test_recall_on_the_embeddings(spark, sample):
 def test_recall_with_unequal_lengths_small_samples_and_cells_of_several_blocks(spark):
     vectors = clustered(3000)
     frame = vectors_of(spark, vectors.items())
-    options = {"k": 10, "block_rows": 30, "index_sample": 700, "recall_sample": 40, "curve_count": 6}
+    options = dict(k=10, block_rows=30, index_sample=700, recall_sample=40, curve_count=6)
     found = results(nearest_neighbours(frame.where("vec_id % 13 = 0"), frame, **options))
     assert len(found) == 231 and recall(found, vectors, 10) >= 0.9
 

@@ -79,7 +79,7 @@ def assert_scores(scores, texts, plain):
     assert scores.keys() == texts.keys()
     for doc_id, text in texts.items():
         expected = plain.row(text)
-        assert {name: scores[doc_id][name] for name in expected} == pytest.approx(expected, rel=1e-9)
+        assert {name: scores[doc_id][name] for name in expected} == pytest.approx(expected, 1e-9)
 
 
 def test_scores_of_the_corpus_equal_those_of_a_plain_model(spark, sample):

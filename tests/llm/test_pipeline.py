@@ -16,7 +16,8 @@ def source_folder(spark, sample, tmp_path):
     def write(documents):
         documents.write.parquet(f"{tmp_path}/documents.parquet")
         for name in ("labels", "benchmark"):
-            queries.read_table(spark, sample.folder, name).write.parquet(f"{tmp_path}/{name}.parquet")
+            rows = queries.read_table(spark, sample.folder, name)
+            rows.write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
 
     return write

@@ -34,7 +34,7 @@ def test_all_pages_are_read_back(spark, sample):
     assert rows_of(queries.archived_pages(spark, sample.folder)) == report_of(pages)
 
 
-@pytest.mark.parametrize("pages", [{}, {5: None, 2: "", 9: "é", **dict.fromkeys(range(10, 300), "é")}])
+@pytest.mark.parametrize("pages", [{}, {5: None, 2: "", **dict.fromkeys(range(9, 300), "é")}])
 def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path, pages):
     rows = [(key, None, page) for key, page in pages.items()]
     pages_of(spark, [*rows, *rows[:3], (None, None, "")]).write.parquet(f"{tmp_path}/pages.parquet")
@@ -79,7 +79,8 @@ def test_faults_in_foreign_archives_are_reported(spark, tmp_path):
         *(first("digest", b"a", **digest), later("digest", 2, b"b", 2)),
     ]
     (tmp_path / "plain file.warc").write_bytes(b"".join(records))
-    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(records[1]) + gzip.compress(records[3])[:30])
+    repeated, cut_short = gzip.compress(records[1]), gzip.compress(records[3])[:30]
+    (tmp_path / "cut.warc.gz").write_bytes(repeated + cut_short)
     captures = warc.reassemble(warc.read_records(warc.list_archives(spark, str(tmp_path))))
     assert rows_of(captures.select("record_id", "problem", "payload")) == [
         (None, "damaged file", None),
