@@ -42,7 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and count ``n_chars`` anew; every document stays."""
-    return redact(docs, find_personal_data(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact(docs, find_personal_data(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
