@@ -35,7 +35,7 @@ BYTE_CLASSES = (
     b"!?",
     bytes(range(0x80, 0x100)),
 )
-SHAPE_FEATURES = len(BYTE_CLASSES) + 1 + 8
+SHAPE_FEATURES = len(BYTE_CLASSES) + 1 + 7
 LEVELS = 12
 WORD_BUCKETS = 1 << 14
 
@@ -94,7 +94,6 @@ class Lines:
             word_share(repeated(hashes, owners_of(word_offsets))),
             word_share(repeated(pairs, text_of_word)),
             repeated(row_sums(mix(pairs), word_offsets, np.uint64), text_of_line),
-            np.isin(texts.data[ends - 1], list(b".!?\"")),
         ]
         return cls(
             offsets=np.searchsorted(first_words, words.offsets),

@@ -2,6 +2,7 @@ import itertools
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starloom.llm import language, quality, queries
@@ -61,6 +62,11 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark, quality_mod
     assert score == pytest.approx(mean)
 
 
+def test_a_good_line_stays_good_when_it_is_cut_off(quality_model, good_lines):
+    scores = quality_model.scores(pa.array(line[:-20].rstrip(". ") for line in good_lines))
+    assert (scores >= 0.7).mean() > 0.97
+
+
 def test_quality_of_odd_rows(spark, quality_model, good_lines):
     long_text = "\n".join(good_lines[:5] + [JUNK] * 20_000)
     rows = [*enumerate([*ODD_TEXTS, long_text]), (9, good_lines[0]), (9, good_lines[0])]
