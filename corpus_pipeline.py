@@ -7,6 +7,8 @@ benchmark items, which need the texts as they were written.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from starloom.llm.near_duplicates import drop_near_duplicates
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import find_personal_data, redact
 from starloom.llm.quality import keep_good
+from starloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source_dir).write.parquet(arguments.output)
