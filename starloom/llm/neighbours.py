@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import mix
 from starloom.llm.frames import groups, stored
 from starloom.llm.hilbert import curve_positions
+from starloom.operators.joins import lookup
 
 DIMENSIONS = 8
 BITS_PER_DIMENSION = 6
@@ -242,5 +243,7 @@ def nearest_neighbours(
         .mapInArrow(partial(_search, width=width, k=depth), "key long, vec_id long, score double")
     )
     askers = askers.select("key", F.col("vec_id").alias("query_id"))
-    answers = _top(found, "key", depth).join(askers, "key").where("vec_id != query_id")
+    best = F.collect_list(F.struct("vec_id", "score")).alias("best")
+    answers = lookup(askers, _top(found, "key", depth).groupBy("key").agg(best), "key")
+    answers = answers.select("query_id", F.inline("best")).where("vec_id != query_id")
     return _top(answers, "query_id", k).select("query_id", "rank", "vec_id", "score")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import broadcast_if_small, let, stored, texts_of
+from starloom.operators.joins import lookup
 
 # What a seed of each kind looks like. Possessive repeats and the guards in front change no match;
 # they keep the search linear, and its stack flat, on long runs of letters or digits.
@@ -144,7 +145,7 @@ def _edges(mentions: DataFrame, min_support: int) -> DataFrame:
 
     def with_degrees(edges: DataFrame) -> DataFrame:
         degrees = edges.groupBy("pattern").agg(F.count_distinct("value").alias("degree"))
-        return edges.join(degrees.where(F.col("degree") > min_support), "pattern")
+        return lookup(edges, degrees.where(F.col("degree") > min_support), "pattern", "inner")
 
     ranked = F.posexplode("patterns").alias("rank", "pattern")
     options = mentions.select("value", "patterns", ranked)

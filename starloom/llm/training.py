@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
+
 
 def training_sample(
     texts: DataFrame, labels: DataFrame, max_documents: int, max_chars: int, balanced: bool = False
@@ -21,7 +23,7 @@ def training_sample(
     """
     labels = labels.where(F.col("label").isNotNull()).join(texts, "doc_id", "left_semi").distinct()
     if balanced:
-        labels = labels.join(labels.groupBy("label").count(), "label")
+        labels = lookup(labels, labels.groupBy("label").count(), "label")
     else:
         labels = labels.withColumn("count", F.lit(labels.count()))
     # About a document's rank in a shuffled list. Ranks without a chance never reach the sort.

@@ -34,6 +34,7 @@ from starloom.llm.warc_format import (
     payload_digest,
     record_bytes,
 )
+from starloom.operators.joins import lookup
 
 # The columns that are read from a record's header, and the fields that they come from.
 TEXT_FIELDS = {
@@ -82,7 +83,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     digests = pages.where(F.length("payload") >= min_revisit_bytes)
     digests = stored(digests.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
-    revisits = stored(digests.join(originals, "digest").where("page_id != original").drop("digest"))
+    revisits = lookup(digests, originals, "digest").where("page_id != original")
+    revisits = stored(revisits.drop("digest"))
     return pages.join(broadcast_if_small(revisits.distinct(), revisits.count()), "page_id", "left")
 
 
