@@ -10,14 +10,15 @@
 4. The sets tied together in this way are compared exactly, in tiles of bounded size.
 
 No step emits pairs. A bucket or a tile returns one row per set, with its number of links and an
-edge of a spanning forest. Counting the links inside a cluster of distinct near copies does take
-time quadratic in its size, as matrix products that are spread evenly over the executors.
+edge of a spanning forest. In a large cluster, the sets close to its centre are all linked by the
+triangle inequality and are never compared with each other, so a flood of slight variants takes
+linear time. Only a cluster's outer sets meet all the others, in evenly spread matrix products.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import count
 
@@ -25,18 +26,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import mix, offsets_of, owners_of, ranges, row_sums, runs
 from starloom.llm.components import connected_components, local_components
 from starloom.llm.frames import groups, match_ids, stored, texts_of
 from starloom.llm.text import Texts, chunks
+from starloom.operators.joins import lookup
 
 SIGNATURE_SIZE = 128
 # How many splits are made before bucket sizes are counted again.
 SPLITS_PER_ROUND = (1, 3, 6)
 MAX_BLOCK_SHINGLES = 500_000
+CENTRE_SAMPLE = 7
 SHINGLES_PER_PRODUCT = 4096
 
 _MULTIPLIERS = mix(np.arange(1, SIGNATURE_SIZE + 1)).astype(np.uint32) | 1
@@ -153,24 +156,28 @@ def _candidate_edges(
             F.min("doc_id").alias("root"),
             F.xxhash64(F.sum(F.xxhash64("doc_id").cast("decimal(28)"))).alias("bucket"),
         )
-        buckets = stored(branches.join(summary.where("size > 1"), "path"))
+        buckets = stored(lookup(branches, summary.where("size > 1"), "path", "inner"))
         settled.append(buckets.where(F.col("size") <= max_bucket).select("bucket", "doc_id"))
         crowded = buckets.where(F.col("size") > max_bucket)
         if crowded.isEmpty():
             break
     small = _attach(stored(reduce(DataFrame.union, settled).distinct()), signatures)
     members = F.sort_array(F.collect_list(F.struct("doc_id", "signature"))).alias("members")
-    forests = small.groupBy("bucket").agg(members)
-    forests = forests.mapInArrow(partial(_brute_force, threshold=threshold), "root long, doc_id long")
+    search = partial(_brute_force, threshold=threshold)
+    forests = small.groupBy("bucket").agg(members).mapInArrow(search, "root long, doc_id long")
     return forests.union(crowded.select("root", "doc_id"))
 
 
+def _incidence(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct pairs of a shingle's number and the index of a text that has it."""
+    hashes, offsets = shingles(strings, width)
+    entries = np.sort(pd.factorize(hashes)[0] * len(strings) + owners_of(offsets))
+    return np.divmod(entries[runs(entries)[:-1]], len(strings))
+
+
 def jaccard_matrix(strings: pa.Array, width: int) -> np.ndarray:
     """The exact similarity of every two of a bounded number of texts, all of which have words."""
-    hashes, offsets = shingles(strings, width)
-    size = len(strings)
-    entries = np.sort(pd.factorize(hashes)[0] * size + owners_of(offsets))
-    columns, rows = np.divmod(entries[runs(entries)[:-1]], size)
+    size, (columns, rows) = len(strings), _incidence(strings, width)
     sizes = np.bincount(rows, minlength=size)
     # A shingle of a single text adds to no intersection.
     is_shared = np.bincount(columns) > 1
@@ -186,42 +193,87 @@ def jaccard_matrix(strings: pa.Array, width: int) -> np.ndarray:
     return common / (sizes[:, None] + sizes - common)
 
 
-def _count_links(
-    batches: Iterator[pa.RecordBatch], width: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    for _, parts in groups(batches, "tile"):
-        tile = pa.concat_batches(list(parts))
-        ids, blocks, opposite = (tile[name].to_numpy() for name in ("doc_id", "block", "opposite"))
-        linked = (jaccard_matrix(tile["text"], width) >= threshold) & (opposite[:, None] == blocks)
-        np.fill_diagonal(linked, False)
-        links = linked @ tile["copies"].to_numpy()
-        found = {"root": ids[local_components(linked)], "doc_id": ids, "links": links}
-        yield pa.record_batch(found).filter(links > 0)
+def _count_links(tile: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBatch:
+    """Each set's links to the sets of the ``opposite`` block, weighted by their copies."""
+    ids, blocks, opposite = (tile[name].to_numpy() for name in ("doc_id", "block", "opposite"))
+    linked = (jaccard_matrix(tile["text"], width) >= threshold) & (opposite[:, None] == blocks)
+    np.fill_diagonal(linked, False)
+    links = linked @ tile["copies"].to_numpy()
+    found = {"root": ids[local_components(linked)], "doc_id": ids, "links": links}
+    return pa.record_batch(found).filter(links > 0)
 
 
-def _verify(
-    clusters: DataFrame, texts: DataFrame, width: int, threshold: float, max_block: int
+def _near_centre(tile: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBatch:
+    """The sets within half the allowed distance of the shingles that most of the sample has."""
+    (columns, rows), in_sample = _incidence(tile["text"], width), np.array(tile["in_sample"])
+    centre = 2 * np.bincount(columns, in_sample[rows]) > in_sample.sum()
+    common = np.bincount(rows, centre[columns])
+    distances = 1 - common / (np.bincount(rows) + centre.sum() - common)
+    return tile.select(["doc_id"]).filter((2 * distances < 1 - threshold - 1e-9) & ~in_sample)
+
+
+def _by_tile(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Cut each cluster into blocks and let every two blocks meet in a tile of their own."""
-    blocks = F.greatest(F.count("*") / max_block, F.sum("n_shingles") / MAX_BLOCK_SHINGLES)
-    sizes = clusters.groupBy("component").agg(F.ceil(blocks).alias("blocks"))
+    def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (work(pa.concat_batches(list(parts))) for _, parts in groups(batches, "tile"))
+
+    # Near copies compress so well that sizing the tasks by shuffled bytes would leave too few.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
+    return rows.mapInArrow(each_tile, schema)
+
+
+def _blocks_for(is_counted: Column, max_block: int) -> Column:
+    """Aggregate: the number of blocks of bounded size that some of a cluster's sets need."""
+    shingle_count = F.sum(F.when(is_counted, F.col("n_shingles")))
+    needs = F.count_if(is_counted) / max_block, shingle_count / MAX_BLOCK_SHINGLES
+    return F.ceil(F.greatest(*needs))
+
+
+def _with_core(clusters: DataFrame, width: int, threshold: float, max_block: int) -> DataFrame:
+    """Add ``in_core``: whether a set lies so near a large cluster's centre as to link all such."""
+    large = clusters.groupBy("component").agg(_blocks_for(F.lit(True), max_block).alias("blocks"))
+    large = large.where("blocks > 1")
+    if large.isEmpty():
+        return clusters.withColumn("in_core", F.lit(False))
+    members = lookup(clusters, large, "component", "inner")
+    draw = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("doc_id")))
+    sample = members.withColumn("draw", draw).where(F.col("draw") <= CENTRE_SAMPLE)
+    kept = ("component", "doc_id", "text")
+    own_block = "pmod(xxhash64(doc_id), blocks) AS block"
+    tiles = members.selectExpr(*kept, "false AS in_sample", own_block)
+    tiles = tiles.union(sample.selectExpr(*kept, "true", "explode(sequence(0, blocks - 1))"))
+    tiles = tiles.withColumn("tile", F.xxhash64("component", "block"))
+    near_centre = partial(_near_centre, width=width, threshold=threshold)
+    core = stored(_by_tile(tiles, near_centre, "doc_id long"))
+    return clusters.join(core.withColumn("in_core", F.lit(True)), "doc_id", "left").fillna(False)
+
+
+def _verify(clusters: DataFrame, width: int, threshold: float, max_block: int) -> DataFrame:
+    """Cut each cluster into blocks; every two meet in a tile, unless both are of its core."""
+    clusters, in_core = _with_core(clusters, width, threshold, max_block), F.col("in_core")
+    layout = clusters.groupBy("component").agg(
+        _blocks_for(~in_core, max_block).alias("outer_blocks"),
+        _blocks_for(in_core, max_block).alias("core_blocks"),
+        F.min(F.when(in_core, F.col("doc_id"))).alias("core_root"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+    )
+    clusters = lookup(clusters, layout, "component")
+    # The outer blocks count from 0 up, and those of the core from -1 down.
+    draw = "xxhash64(doc_id)"
+    block = f"if(in_core, -1 - pmod({draw}, core_blocks), pmod({draw}, outer_blocks))"
+    opposites = "explode(sequence(if(in_core, 0, -core_blocks), outer_blocks - 1))"
     tile = F.xxhash64("component", F.least("block", "opposite"), F.greatest("block", "opposite"))
     tiles = (
-        _attach(stored(clusters.join(sizes, "component")), texts)
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        clusters.where("outer_blocks > 0")
+        .selectExpr("*", f"{block} AS block", f"{opposites} AS opposite")
         .select(tile.alias("tile"), "doc_id", "block", "opposite", "copies", "text")
     )
-    # Near copies compress so well that sizing the tasks by shuffled bytes would leave too few.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        tiles.repartition(tasks, "tile")
-        .sortWithinPartitions("tile", "doc_id")
-        .mapInArrow(
-            partial(_count_links, width=width, threshold=threshold),
-            "root long, doc_id long, links long",
-        )
-    )
+    count_links = partial(_count_links, width=width, threshold=threshold)
+    compared = _by_tile(tiles, count_links, "root long, doc_id long, links long")
+    proved = clusters.where(in_core).selectExpr("core_root", "doc_id", "core_copies - copies")
+    return compared.union(proved)
 
 
 def near_duplicate_classes(
@@ -250,19 +302,21 @@ def near_duplicate_classes(
     schema = "doc_id long, n_shingles long, digest binary, signature binary"
     sketches = stored(texts.mapInArrow(partial(_sketch, width=width), schema))
     members = sketches.select("doc_id", "digest", "n_shingles").distinct()
-    sets = members.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-    members = stored(members.join(sets, "digest").drop("digest"))
+    sets = members.groupBy("digest").agg(
+        F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
+    )
+    members = stored(lookup(members, sets, "digest").drop("digest"))
 
     redundant = members.where("doc_id != set_id").select("doc_id")
     signatures = sketches.select("doc_id", "signature")
     edges = _candidate_edges(signatures, redundant, threshold, recall, max_bucket)
     clusters = connected_components(edges).toDF("doc_id", "component").join(members, "doc_id")
-    verified = stored(_verify(clusters, texts, width, threshold, max_block))
+    verified = stored(_verify(stored(_attach(clusters, texts)), width, threshold, max_block))
 
     classes = connected_components(verified.select("root", "doc_id")).toDF("set_id", "component")
     names = classes.groupBy("component").agg(F.min("set_id").alias("first_id"))
     links = verified.groupBy(F.col("doc_id").alias("set_id")).agg(F.sum("links").alias("links"))
-    linked = members.join(classes.join(names, "component").join(links, "set_id"), "set_id", "left")
+    linked = lookup(members, lookup(classes, names, "component").join(links, "set_id"), "set_id")
     class_id = F.coalesce("first_id", "set_id", "doc_id")
     return (
         texts.select("doc_id")
@@ -278,7 +332,7 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
-    """One row, with all its columns, of each class of ``near_duplicate_classes``: the smallest id."""
+    """Of each class of ``near_duplicate_classes``, one whole row: that with the smallest id."""
     classes = near_duplicate_classes(documents, **options)
     documents = documents.where(F.col("doc_id").isNotNull())
     kept = match_ids(documents, stored(classes.where("is_duplicate").select("doc_id")), "left_anti")

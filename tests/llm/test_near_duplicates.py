@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from starloom.llm import queries
+from starloom.llm import near_duplicates, queries
 from starloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, runs_needed
 from tests.llm.support import ODD_TEXTS, column, corpus, prose
 from tests.support import rows_of
@@ -15,7 +15,8 @@ def brute_force(texts, threshold=0.8):
     for key, text in texts.items():
         if words := (text or "").lower().encode().split():
             sets[key] = {b" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
-    for (a, first), (b, second) in combinations(sorted(sets.items(), key=lambda each: len(each[1])), 2):
+    by_size = sorted(sets.items(), key=lambda each: len(each[1]))
+    for (a, first), (b, second) in combinations(by_size, 2):
         common = len(first & second) if len(first) / len(second) >= threshold else 0
         if common / (len(first) + len(second) - common) >= threshold:
             links[a].add(b)
@@ -56,9 +57,20 @@ def test_crowds_chains_and_pairs_at_the_threshold(spark):
     assert rows_of(found) == brute_force(texts)
 
 
+def test_a_flood_of_slight_variants_is_linked_without_comparing_them(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("two variants were compared")
+
+    monkeypatch.setattr(near_duplicates, "_count_links", refuse)
+    variants = {seed: edited(prose(120, 0), 1, seed) for seed in range(3000)}
+    found = near_duplicate_classes(corpus(spark, variants))
+    assert rows_of(found) == [(key, 0, 2999, key > 0) for key in variants]
+
+
 def test_odd_rows(spark):
     long_text = prose(200_000, 0)
-    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, "X ", long_text, edited(long_text, 900, 0)], -2))
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "X ", long_text, edited(long_text, 900, 0)]
+    texts = dict(enumerate(texts, -2))
     documents = corpus(spark, [*texts.items(), (1, "x"), (-2, None), (None, "x")])
     expected = brute_force(texts)
     assert rows_of(near_duplicate_classes(documents)) == expected
