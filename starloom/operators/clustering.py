@@ -68,9 +68,9 @@ def _nearest(axes: Sequence[str], size: int, centres: str = "centres") -> tuple[
         " + ".join(f"pow({axis} - {centres}[{index}][{n}], 2)" for n, axis in enumerate(axes))
         for index in range(size)
     ]
-    distances = f"array({', '.join(distances)})"
-    least = f"array_min({distances})"
-    return least, f"int(array_position({distances}, {least})) - 1"
+    least = f"least({', '.join(distances)}, double('inf'))"
+    cases = [f"WHEN {distance} THEN {index}" for index, distance in enumerate(distances)]
+    return least, f"CASE {least} {' '.join(cases)} END"
 
 
 @dataclass(frozen=True)
@@ -96,13 +96,13 @@ class _Points:
 
         Every point gets an exponential waiting time with that rate, and the shortest wins.
         """
-        point = f"array({', '.join(self.axes)})"
-        uniform = f"(pmod(xxhash64({point}, start, {{}}, {seed}), {1 << 52}) + 1) / {1 << 52}"
-        draws = [
-            f"min_by({point}, try_divide(-ln({uniform.format(number)}), {chance}))"
-            for number in range(count)
-        ]
-        return [list(filter(None, row[1:])) for row in self._aggregate(starts, "start", *draws)]
+        draws = []
+        for number in range(count):
+            bits = f"pmod(xxhash64({', '.join(self.axes)}, start, {number}, {seed}), {1 << 52})"
+            wait = f"try_divide(-ln(({bits} + 1) / {1 << 52}), {chance})"
+            draws.append(f"array({', '.join(f'min_by({axis}, {wait})' for axis in self.axes)})")
+        rows = self._aggregate(starts, "start", *draws)
+        return [[point for point in points if None not in point] for _, *points in rows]
 
     def step(self, starts: Sequence[Centres]) -> list[_Step]:
         """One of Lloyd's iterations for each start."""

@@ -50,10 +50,12 @@ def _deliveries(sources: Sources, table: SourceTable, is_due: str) -> DataFrame:
 
 
 def _delivered_lines(sources: Sources, deliveries: DataFrame) -> DataFrame:
-    """The lines of the given files and months; the span of their ids lets the scan skip others."""
+    """The lines of the given files and months; the scan skips older files and distant ids."""
     deliveries = deliveries.where(F.col("table_name") == RETAIL_LINES.name)
-    first, last = map(F.lit, deliveries.agg(F.min("first_id"), F.max("last_id")).first())
-    lines = sources.read(RETAIL_LINES).where(F.col("id_itemvenda").between(first, last))
+    bounds = F.min("first_id"), F.max("last_id"), F.min(F.unix_micros("file_modification_time"))
+    first, last, oldest = map(F.lit, deliveries.agg(*bounds).first())
+    is_recent = F.unix_micros("_metadata.file_modification_time") >= oldest
+    lines = sources.read(RETAIL_LINES).where(is_recent & F.col("id_itemvenda").between(first, last))
     dated = lines.selectExpr("*", "_metadata.file_path", "last_day(date(loaded_at)) AS batch_end")
     new = dated.selectExpr("*", _BATCH).join(deliveries, ["file_path", "batch"], "left_semi")
     return new.select(*lines.columns)

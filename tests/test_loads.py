@@ -178,6 +178,7 @@ def test_each_rule_of_a_dimension_reports_a_damaged_row(loaded, awkward):
         store.replace({f"dw.{table}": store.read(f"dw.{table}").withColumns(changes)})
     assert worsened(before, table_constraints(StoredStar(store), facts=())) == {
         *((table, "required values") for table in damage),
+        ("dim_localidade", "unique member"),
         ("dim_localidade", "unique place name"),
         ("dim_produto", "current version has no end"),
         ("dim_cliente", "one current version"),
