@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from tokenizers import Tokenizer, pre_tokenizers
 
-from starloom.llm.arrays import offsets_of, ranges, slices
+from starloom.llm.arrays import offsets_of, ranges, runs
 from starloom.llm.text import Spans, Texts
 
 MAX_REMEMBERED_IDS = 4_000_000
-BYTES_PER_CALL = 4096
+BYTES_PER_CALL = 2048
 
+_BYTES = np.arange(256)
 # The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BEGIN_SPACE = np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+
+def _opens_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether there is a space or line feed at each place, and then no further white space."""
+    is_space = (data[at] == ord(" ")) | (data[at] == ord("\n"))
+    return is_space & ~_MAY_BEGIN_SPACE[data.take(at + 1, mode="clip")]
 
 
 class Encoder:
     """Gives the ids that ``tokenizers`` gives for whole texts without special tokens.
 
-    A byte-level tokenizer starts afresh at every space that is followed by something other than
-    white space, so a text can be cut there and its pieces looked up. Any other tokenizer gets the
-    texts uncut. The name of a special token within a text is ordinary text.
+    A byte-level tokenizer always starts afresh at the white space that opens a word, and at a
+    comma or full stop after a letter. So a text can be cut there and its pieces looked up. Any
+    other tokenizer gets the texts uncut. The name of a special token in a text is ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -29,44 +39,60 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        splitter = self._tokenizer.pre_tokenizer
+        splitter, vocabulary = self._tokenizer.pre_tokenizer, self._tokenizer.get_vocab()
         self._may_cut = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
+            and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
+            and vocabulary.keys() >= set(splitter.alphabet())
+            and "".join(self._tokenizer.encode("zqxj", add_special_tokens=False).tokens) == "zqxj"
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
+        # A byte-level token has one character per byte.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
         self._forget()
 
     def _forget(self) -> None:
         self._known = pd.Index(np.empty(0, np.uint64))
-        self._sizes = np.empty(0, np.int64)
+        self._offsets = np.zeros(1, np.int64)
         self._ids = np.empty(0, np.uint32)
 
-    def _pieces(self, texts: Texts) -> Spans:
-        is_edge = np.zeros(len(texts.data) + 1, bool)
-        if self._may_cut:
-            spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-            is_edge[spaces] = ~_MAY_BEGIN_SPACE[texts.data[spaces + 1]]
+    def _encode_uncut(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.empty(0, np.uint32)]
+        for start, end in pairwise(texts.offsets):
+            text = texts.data[start:end].tobytes().decode()
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            encoded.append(np.array(encoding.ids, np.uint32))
+        return np.concatenate(encoded), np.cumsum(list(map(len, encoded)))
+
+    @staticmethod
+    def _pieces(texts: Texts) -> Spans:
+        data, is_edge = texts.data, np.zeros(len(texts.data) + 1, bool)
+        spaces = np.flatnonzero(data <= ord(" "))
+        is_edge[spaces] = _opens_word(data, spaces)
+        marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        is_edge[marks] = _IS_LETTER[data[marks - 1]]
+        # White space at the end of a text does not open the first word of the next.
+        is_edge[texts.offsets - 1] = False
         is_edge[texts.offsets] = True
         edges = np.flatnonzero(is_edge)
         return Spans(edges[:-1], edges[1:], np.searchsorted(edges, texts.offsets))
 
-    def _learn(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        data = texts.data.tobytes()
-        pieces = [data[piece].decode() for piece in map(slice, starts.tolist(), ends.tolist())]
-        ids, sizes = [self._ids], [self._sizes]
-        for first, end in slices(offsets_of(ends - starts), BYTES_PER_CALL):
-            encoding = self._tokenizer.encode(
-                pieces[first:end], is_pretokenized=True, add_special_tokens=False
-            )
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=end - first))
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
-        self._known = pd.Index(np.concatenate([self._known.to_numpy(), hashes]))
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode new pieces in few calls: one that opens a word can follow any other."""
+        sizes = ends - starts
+        bounds, stands_apart = offsets_of(sizes), ~_opens_word(data, starts) | (sizes < 2)
+        calls = runs(stands_apart.cumsum() + bounds[:-1] // BYTES_PER_CALL)
+        ids, _ = self._encode_uncut(Texts(data[ranges(starts, sizes)], bounds[calls]))
+        offsets = np.searchsorted(self._token_bytes[ids].cumsum(), bounds[1:], side="right")
+        self._offsets = np.append(self._offsets, len(self._ids) + offsets)
+        self._ids = np.append(self._ids, ids)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets by text."""
+        if not self._may_cut:
+            return self._encode_uncut(texts)
         if len(self._ids) > MAX_REMEMBERED_IDS:
             self._forget()
         pieces = self._pieces(texts)
@@ -75,7 +101,7 @@ class Encoder:
         unknown = np.flatnonzero(slots < 0)
         new, firsts, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
         slots[unknown] = len(self._known) + which
-        self._learn(texts, pieces.starts[unknown[firsts]], pieces.ends[unknown[firsts]], new)
-        sizes = self._sizes[slots]
-        ids = self._ids[ranges(offsets_of(self._sizes)[slots], sizes)]
-        return ids, offsets_of(sizes)[pieces.offsets]
+        self._learn(texts.data, pieces.starts[unknown[firsts]], pieces.ends[unknown[firsts]])
+        self._known = pd.Index(np.append(self._known, new))
+        sizes = self._offsets[slots + 1] - self._offsets[slots]
+        return self._ids[ranges(self._offsets[slots], sizes)], offsets_of(sizes)[pieces.offsets]

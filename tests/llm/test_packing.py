@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -84,7 +84,8 @@ def test_cutting_texts_into_remembered_pieces_changes_no_id(name, monkeypatch):
     encoder, tokenizer = tokenization.Encoder(definition), Tokenizer.from_str(definition)
 
     @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-    @given(st.lists(st.text("  \n\t\x1c\x85  　'stA1.é文😀")))
+    @given(st.lists(st.text("  \n\t\x1c\x85\xa0\N{EM SPACE}'stA1.,é文😀")))
+    @example(["one\n\n", "two...", ".three"])
     def check(strings):
         ids, offsets = encoder.encode(Texts.of(pa.array(strings, pa.string())))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
