@@ -28,6 +28,7 @@ from starloom.llm.tokenization import Encoder
 HASHED_FEATURES = 1 << 12
 DIMENSIONS = 8
 BITS_PER_DIMENSION = 5
+TOKENS_PER_SHARE = 1024
 
 PIECE_SCHEMA = (
     "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, "
@@ -48,18 +49,23 @@ def _project(ids: np.ndarray, offsets: np.ndarray, directions: np.ndarray) -> np
     entries, counts = np.unique(owners_of(offsets) * HASHED_FEATURES + features, return_counts=True)
     documents, features = np.divmod(entries, HASHED_FEATURES)
     weights = np.sqrt(counts / np.diff(offsets)[documents])
-    return np.column_stack([np.bincount(documents, weights * each[features]) for each in directions])
+    return np.column_stack([np.bincount(documents, weights * way[features]) for way in directions])
 
 
 def _ranges(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the curve into one range per task: their first positions, and the tokens before them."""
+    """Cut the curve into one range per task: their first positions, and the tokens before them.
+
+    Long documents lie together on the curve, so each counts as many rows as its length is worth.
+    """
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = F.least("share", F.lit(TOKENS_PER_SHARE))
     totals = (
         documents.select("position", "doc_id", "doc_tokens")
         .distinct()
+        .withColumn("share", F.expr(f"explode(sequence(doc_tokens, 1, -{TOKENS_PER_SHARE}))"))
         .repartitionByRange(tasks, "position")
         .groupBy(F.spark_partition_id())
-        .agg(F.min("position").alias("first"), F.sum("doc_tokens").alias("tokens"))
+        .agg(F.min("position").alias("first"), F.sum(tokens).alias("tokens"))
         .toArrow()
         .sort_by("first")
     )
@@ -159,6 +165,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
