@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import offsets_of, owners_of
 from starloom.llm.frames import texts_of
-from starloom.llm.text import Texts, chunks
+from starloom.llm.text import IS_LETTER, Texts, chunks
 from starloom.llm.training import Adam, training_sample
 
 UNDETERMINED = "und"
@@ -32,7 +32,6 @@ WINDOWS_PER_BATCH = 96
 
 _REACH = max(FILTER_WIDTHS)
 _PADDING = ord(" ")
-_IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
 
 
 def _has_letter(strings: pa.Array) -> pa.Array:
@@ -124,7 +123,7 @@ class LanguageModel:
         for first in range(0, len(owners), WINDOWS_PER_BATCH):
             batch = slice(first, first + WINDOWS_PER_BATCH)
             windows = _windows(texts, starts[batch], texts.offsets[owners[batch] + 1])
-            letters = _IS_LETTER[windows[:, :WINDOW_BYTES]].sum(axis=1, keepdims=True)
+            letters = IS_LETTER[windows[:, :WINDOW_BYTES]].sum(axis=1, keepdims=True)
             np.add.at(votes, owners[batch], self.probabilities(windows) * letters)
         return votes / np.maximum(votes.sum(axis=1, keepdims=True), 1e-9)
 

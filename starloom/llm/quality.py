@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import mix, owners_of, row_sums, runs
 from starloom.llm.frames import readable, texts_of
-from starloom.llm.text import Texts, chunks
+from starloom.llm.text import IS_LETTER, Texts, chunks
 from starloom.llm.training import Adam, training_sample
 
 # Kinds of bytes whose shares describe a line; all other bytes form one more kind.
@@ -35,9 +35,13 @@ BYTE_CLASSES = (
     b"!?",
     bytes(range(0x80, 0x100)),
 )
-SHAPE_FEATURES = len(BYTE_CLASSES) + 1 + 7
+SHAPE_FEATURES = len(BYTE_CLASSES) + 1 + 8
 LEVELS = 12
 WORD_BUCKETS = 1 << 14
+# Penalties on the squared weights of the previous, own and next line. In training all three mostly
+# share a label, but a good neighbour must not be able to excuse a bad line.
+SHAPE_PENALTIES = (10, 1, 10)
+WORD_PENALTY = 0.01
 
 _BYTE_CLASS = np.array(
     [
@@ -85,11 +89,13 @@ class Lines:
         previous[first_words] = 0
         pairs = mix(previous) + hashes
         kinds = _BYTE_CLASS[texts.data]
+        is_lexical = IS_LETTER[texts.data[words.starts]] | IS_LETTER[texts.data[words.ends - 1]]
         shape = [
             *(np.sqrt(byte_share(kinds == kind)) for kind in range(len(BYTE_CLASSES) + 1)),
             np.log2(lengths) / 12,
             lengths / word_counts / 16,
-            word_share(words.ends - words.starts <= 3),
+            word_share(~is_lexical),
+            np.sqrt(word_share(is_lexical & (words.ends - words.starts <= 3))),
             word_share(previous == hashes),
             word_share(repeated(hashes, owners_of(word_offsets))),
             word_share(repeated(pairs, text_of_word)),
@@ -184,19 +190,21 @@ def _train(lines: Lines, is_good: np.ndarray, iterations: int) -> QualityModel:
     contexts, word_counts = lines.contexts(), np.diff(lines.word_offsets)
     later = np.flatnonzero(lines.neighbours()[0] > 0)
     observed = np.bincount(2 * is_good[later - 1] + is_good[later], minlength=4).reshape(2, 2)
-    for _ in range(iterations):
+    step_penalties = np.repeat(SHAPE_PENALTIES, SHAPE_FEATURES)[:, None]
+    for iteration in range(iterations):
         good, expected = model.infer(lines)
         errors = good - is_good
         by_level = np.array([np.bincount(levels, errors, LEVELS) for levels in contexts])
         by_word = np.bincount(lines.words, (errors / word_counts).repeat(word_counts), WORD_BUCKETS)
         gradients = [
-            by_level[:, ::-1].cumsum(axis=1)[:, ::-1] + model.steps,
-            by_word + 0.01 * model.words,
+            by_level[:, ::-1].cumsum(axis=1)[:, ::-1] + step_penalties * model.steps,
+            by_word + WORD_PENALTY * model.words,
             expected - observed + model.transitions,
         ]
         # Errors shrink fast; at unit length the first gradients do not drown the later ones.
         length = np.sqrt(sum((gradient**2).sum() for gradient in gradients)) + 1e-12
-        optimiser.step([gradient / length for gradient in gradients], rate=0.05)
+        rate = 0.1 * (1 - iteration / iterations)
+        optimiser.step([gradient / length for gradient in gradients], rate)
     return model
 
 

@@ -17,6 +17,9 @@ ROW_BYTES = 64
 # Longer spans are too rare to be worth hashing side by side.
 SHORT_SPAN_BYTES = 64
 
+# Beyond ASCII, every byte counts as part of a letter.
+IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
