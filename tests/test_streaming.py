@@ -99,7 +99,7 @@ def test_a_batch_with_one_old_repeat_reads_little_of_the_history(spark, awkward,
 
     def merge(ids):
         frames = {}
-        for table in job.tables & values.keys():
+        for table in [PEOPLE] if PEOPLE in job.tables else [RETAIL_LINES, RETAIL_SALES]:
             schema = StructType.fromDDL(table.schema)
             frames[table] = ids.selectExpr(*map(str, values[table])).toDF(*schema.names).to(schema)
         job.merge(Sources(spark, awkward.folder).substitute(frames), store)
