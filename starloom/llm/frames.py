@@ -7,7 +7,7 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import runs
@@ -16,6 +16,17 @@ from starloom.session import new_work_folder
 # A writer holds one row group in memory and a reader scans one per task.
 ROW_GROUP_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 1_000_000
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_size(spark: SparkSession) -> None:
+    """Send rows to Python a few megabytes at a time, unless the session names a size itself.
+
+    Call this at the start of a job. Batches lie outside the JVM's heap, and at Spark's default size
+    the memory that they leave behind adds up to several hundred megabytes per executor.
+    """
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, "3m")
 
 
 def readable(text: Column | str) -> Column:

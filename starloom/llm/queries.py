@@ -22,7 +22,7 @@ from starloom.llm import (
     quality,
     warc,
 )
-from starloom.llm.frames import stored
+from starloom.llm.frames import limit_batch_size, stored
 from starloom.session import new_work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -30,6 +30,8 @@ QUALITY_THRESHOLD = 0.7
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Every job begins here, so this also readies the session."""
+    limit_batch_size(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
