@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import stored
 
+EDGES_PER_TASK = 200_000
+
+
+def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest node in the component of each of ``size`` nodes, given the edges' two ends."""
+    roots = np.arange(size)
+    while (a != b).any():
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        a, b = roots[a], roots[b]
+    return roots
+
 
-def local_components(linked: np.ndarray) -> np.ndarray:
-    """The smallest index in each node's component, given a symmetric adjacency matrix."""
-    roots = np.arange(len(linked), dtype=np.int32)
-    while True:
-        lowest = np.where(linked, roots, roots[:, None]).min(axis=1)
-        if np.array_equal(lowest, roots):
-            return roots
-        roots = lowest[lowest]
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes = np.unique(ends)
+    roots = local_components(len(nodes), *np.searchsorted(nodes, ends))
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -32,11 +45,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every run. Each round merges every node into the leader of its neighbourhood (local
     contraction; Lacki, Mirrokni and Wlodarczyk, 2018). The first round follows the smallest id,
     which ends stars at once; later ones follow hashes, so that chains take a logarithmic number of
-    rounds. A hub's neighbours are only ever aggregated, never gathered.
+    rounds. A hub's neighbours are only ever aggregated, never gathered. Once no more than
+    ``EDGES_PER_TASK`` edges are left, one task merges the rest.
     """
     rounds: list[DataFrame] = []
     edges = stored(edges.toDF("a", "b").where("a != b").distinct())
-    while not edges.isEmpty():
+    while edges.count() > EDGES_PER_TASK:
         rank = (lambda node: F.xxhash64(node, F.lit(len(rounds)))) if rounds else F.col
         ends = edges.select(
             F.explode(F.array("a", "b")).alias("node"),
@@ -46,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         rounds.append(stored(ends.groupBy("node").agg(leader)))
         merged = _relabel(_relabel(edges, "a", rounds[-1]), "b", rounds[-1]).where("a != b")
         edges = stored(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    components = rounds.pop() if rounds else edges.toDF("node", "component")
+    components = stored(edges.coalesce(1).mapInArrow(_finish, "node long, component long"))
     for leaders in reversed(rounds):
         components = stored(_relabel(leaders, "component", components))
     return components

@@ -133,7 +133,8 @@ def _brute_force(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterato
         offsets, roots = offsets_of(batch["members"].value_lengths().to_numpy()), ids.copy()
         for bucket in map(slice, offsets[:-1], offsets[1:]):
             agreement = (signatures[bucket, None] == signatures[bucket]).sum(axis=2, dtype=np.uint8)
-            roots[bucket] = ids[bucket][local_components(agreement >= least)]
+            likely = np.nonzero(agreement >= least)
+            roots[bucket] = ids[bucket][local_components(len(agreement), *likely)]
         yield pa.record_batch({"root": roots, "doc_id": ids})
 
 
@@ -199,8 +200,8 @@ def _count_links(tile: pa.RecordBatch, width: int, threshold: float) -> pa.Recor
     linked = (jaccard_matrix(tile["text"], width) >= threshold) & (opposite[:, None] == blocks)
     np.fill_diagonal(linked, False)
     links = linked @ tile["copies"].to_numpy()
-    found = {"root": ids[local_components(linked)], "doc_id": ids, "links": links}
-    return pa.record_batch(found).filter(links > 0)
+    roots = ids[local_components(len(ids), *np.nonzero(np.triu(linked)))]
+    return pa.record_batch({"root": roots, "doc_id": ids, "links": links}).filter(links > 0)
 
 
 def _near_centre(tile: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm import files, frames, parcels
+from starloom.llm import components, files, frames, parcels
 from starloom.llm.components import connected_components
 from starloom.llm.elias_fano import EliasFano
 from starloom.llm.hilbert import hilbert_keys
@@ -78,7 +78,9 @@ def test_parcels_deliver_every_value_in_order(rows):
     assert delivered == sorted(rows, key=lambda row: row[0])
 
 
-def test_components_of_a_long_chain_a_star_and_loops(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 20, 1000])
+def test_components_of_a_long_chain_a_star_and_loops(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     chain = list(itertools.pairwise(range(60)))
     star = [(500, leaf) for leaf in range(400, 700)]
     edges = chain + star + [(900, 901), (901, 900), (950, 950)]
@@ -98,6 +100,19 @@ def test_ids_beyond_the_bound_are_not_broadcast(spark, configure, monkeypatch):
     assert matched.count() == 3
 
 
+def test_jobs_send_small_batches_unless_the_session_names_a_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    frames.limit_batch_size(session)
+    rows = session.range(0, 3000, 1, 1).selectExpr("repeat('x', 4000)")
+    assert max(rows.mapInArrow(sizes, "size long").collect()).size < 4 << 20
+    session.conf.set(frames.BATCH_SIZE_SETTING, "9m")
+    frames.limit_batch_size(session)
+    assert session.conf.get(frames.BATCH_SIZE_SETTING) == "9m"
+
+
 def test_training_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     texts = frames.texts_of(corpus(spark, {n: f"{n} " * 50 for n in range(1000)}))
     labels = table(spark, [(n, int(n < 40)) for n in range(1000)], "doc_id long, quality int")
