@@ -29,6 +29,7 @@ HASHED_FEATURES = 1 << 12
 DIMENSIONS = 8
 BITS_PER_DIMENSION = 5
 TOKENS_PER_SHARE = 1024
+BYTES_PER_BATCH = 2 << 20
 
 PIECE_SCHEMA = (
     "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, "
@@ -110,12 +111,14 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.min_scalar_type(largest_id)
-    shared_definition = documents.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps a broadcast value between tasks, and with it the words that it has learned.
+    per_worker = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared_definition.value)
+        state = per_worker.value
+        encoder = state.pop("encoder", None) or Encoder(state["definition"])
         directions = np.random.default_rng(seed).standard_normal((DIMENSIONS, HASHED_FEATURES))
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=BYTES_PER_BATCH):
             ids, offsets = encoder.encode(Texts.of(batch["text"]))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             points, ties = _project(ids, offsets, directions), mix(batch["doc_id"].to_numpy())
@@ -127,6 +130,7 @@ def pack_documents(
                     "ids": _as_binary(ids.astype(id_type), offsets),
                 }
             )
+        state["encoder"] = encoder
 
     schema = "position long, doc_id long, doc_tokens long, ids binary"
     tokenized = stored(texts_of(documents).mapInArrow(tokenize, schema))

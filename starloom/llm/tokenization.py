@@ -11,13 +11,13 @@ from tokenizers import Tokenizer, pre_tokenizers
 from starloom.llm.arrays import offsets_of, ranges, runs
 from starloom.llm.text import Spans, Texts
 
-MAX_REMEMBERED_IDS = 4_000_000
+MAX_REMEMBERED_IDS = 6_000_000
 BYTES_PER_CALL = 2048
 
 _BYTES = np.arange(256)
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def _opens_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -72,7 +72,7 @@ class Encoder:
         spaces = np.flatnonzero(data <= ord(" "))
         is_edge[spaces] = _opens_word(data, spaces)
         marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-        is_edge[marks] = _IS_LETTER[data[marks - 1]]
+        is_edge[marks] = _IS_ASCII_LETTER[data[marks - 1]]
         # White space at the end of a text does not open the first word of the next.
         is_edge[texts.offsets - 1] = False
         is_edge[texts.offsets] = True
