@@ -5,7 +5,7 @@ a position near documents with similar words. The documents are laid end to end
 cut at every multiple of the sequence length, so only the very last sequence needs padding.
 
 Texts are tokenized once. The curve is cut into ranges, of which only the starts and token totals
-reach the driver; the ids are then shuffled once, to their range, and sorted there.
+are collected; the ids are then shuffled once, to their range, and sorted there.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def pack_documents(
     that id. A piece holds the ``length`` ids from ``start`` on, as little-endian unsigned 32-bit
     numbers in ``ids``, and lies at ``offset`` of sequence ``sequence_id``. Equal texts are ordered
     by a hash of their ids, and a repeated row is packed once. The layout does not depend on the
-    partitioning. Only the driver reads ``tokenizer_file``.
+    partitioning. Executors need not have ``tokenizer_file``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
