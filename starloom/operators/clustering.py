@@ -1,7 +1,7 @@
 """K-means in which all starts share every pass over the rows.
 
 A pass measures each point against the centres of every start that is still moving, and one
-aggregation by start and cluster returns the new centres. Nothing but centres reaches the driver.
+aggregation by start and cluster returns the new centres. Nothing but centres is collected.
 Random choices come from hashes of the points, so they do not depend on partitioning or row order.
 """
 

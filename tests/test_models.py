@@ -116,7 +116,7 @@ def test_clusters_of_skewed_points_are_as_good_as_brute_force(spark):
     assert np.array_equal(result, cluster(spark, points[::-1], partitions=7))
 
 
-def test_only_centres_reach_the_driver(spark, monkeypatch):
+def test_only_centres_are_collected(spark, monkeypatch):
     rows = spark.range(60_000).selectExpr("exp(randn(1)) AS a", "id % 3 AS b", "rand(2) AS c")
     collect, sizes = type(rows).collect, []
 
