@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Hashable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 ARTICLE_WEIGHT = 8.0
 HEADLINE_WEIGHT = 4.0
 HINT_WEIGHT = 0.02
+# An article without a headline of its own takes one from this many blocks before it.
+HEADLINE_REACH = 2
 # Text whose class says furniture is an article only with a headline or with this many blocks.
 MIN_HINTED_BLOCKS = 3
 THRESHOLD = 0.5
@@ -63,14 +66,20 @@ def _container(element: Element) -> Element:
 
 
 def _under_headline(blocks: list[Block]) -> Element | None:
-    """The part of the page that opens with its headline, unless that is the whole page."""
+    """The part of the page that opens with its headline, unless that is the whole page.
+
+    A site's name may be set as a headline too, so of several such parts the longest counts.
+    """
+    parts = []
     for index, block in enumerate(blocks):
         if block.element.tag == "h1" and not block.element.is_furniture and not block.link_chars:
             part = block.element
             while part.parent and (not _is_container(part) or part.end - index < 2):
                 part = part.parent
-            return part if part.first >= index - 1 and part.end - part.first < len(blocks) else None
-    return None
+            if part.first >= index - 1 and part.end - part.first < len(blocks):
+                parts.append(part)
+    before = [0, *accumulate(len(block.text) - block.link_chars for block in blocks)]
+    return max(parts, key=lambda part: before[part.end] - before[part.first], default=None)
 
 
 def _is_within(element: Element, outer: Element | None) -> bool:
@@ -106,6 +115,15 @@ def _article(lead: Element, peers: list[tuple[Element, bool]], titled: Element |
     return region
 
 
+def _without_empty_headings(kept: list[int], elements: list[Element], end: int) -> list[int]:
+    """``kept`` less its closing subheadings if what they introduce, up to ``end``, was dropped."""
+    size = len(kept)
+    if kept and kept[-1] + 1 < end:
+        while size > 1 and elements[kept[size - 1]].tag in HEADINGS - {"h1"}:
+            size -= 1
+    return kept[:size]
+
+
 def main_text(page: str) -> str:
     """The blocks of a page's article in page order, joined by blank lines."""
     blocks = parse_blocks(page)
@@ -156,8 +174,12 @@ def main_text(page: str) -> str:
             return is_marked_out or home.tag == "section" or containers[index] in strong_containers
         return strong[index] or (is_marked_out and element.wrapper_path == region.wrapper_path)
 
-    with_headline = range(max(0, region.first - 2), region.end)
-    return "\n\n".join(blocks[index].text for index in with_headline if is_content(index))
+    has_headline = elements[region.first].tag == "h1"
+    first = region.first if has_headline else max(0, region.first - HEADLINE_REACH)
+    kept = list(filter(is_content, range(first, region.end)))
+    if lead.tag not in HEADINGS:
+        kept = _without_empty_headings(kept, elements, region.end)
+    return "\n\n".join(blocks[index].text for index in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

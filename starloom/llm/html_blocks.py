@@ -31,20 +31,25 @@ IMPLIED_ENDS = {
 }
 # Words with which pages commonly name their furniture in a class, id or role.
 FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog discussion footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies dialog discussion "
+    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Tags, roles and item properties with which pages mark their article.
+ARTICLE_MARKS = {"article", "articlebody", "main"}
+MIN_STORY_BLOCKS = 2
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?
-    |<(?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?
+    |<(?P<raw>iframe|noembed|noframes|noscript|script|style|textarea|title)(?=[\s>])
+        .*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
     |(?P<text>.[^<]*)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
 _STATE_CLASS = re.compile(r"\b(?:has|with|without|no|is)[-_]\S+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -84,6 +89,16 @@ class Block:
     element: Element
 
 
+def _read_attributes(source: str) -> tuple[dict[str, str], set[str]]:
+    """A tag's attributes in lower case, and the words of its class, id and role."""
+    written = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+    if not written:
+        return {}, set()
+    names = " ".join(written.get(name, "") for name in ("class", "id", "role"))
+    words = re.findall("[a-z]+", _STATE_CLASS.sub("", _CAMEL_HUMP.sub("-", names).lower()))
+    return {name: value.lower() for name, value in written.items()}, set(words)
+
+
 class _Parser:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
@@ -112,16 +127,20 @@ class _Parser:
                 self._end_block()
                 self._open_blocks.pop().end = len(self.blocks)
 
+    def _follows_story(self) -> bool:
+        """Whether an open article has begun its text, so that one nested in it is a comment."""
+        depth = self._depth({"article"})
+        return depth > 0 and len(self.blocks) - self._open[depth].first >= MIN_STORY_BLOCKS
+
     def _enter(self, tag: str, source: str) -> None:
-        pairs = _ATTRIBUTE.findall(source.lower())
-        attributes = {name: value.strip("\"'") for name, value in pairs}
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = set(re.findall("[a-z]+", _STATE_CLASS.sub("", names)))
+        attributes, words = _read_attributes(source)
         outer, parent = self._open[-1], self._open_blocks[-1]
         is_furniture = tag in FURNITURE_TAGS or (tag == "header" and not outer.in_article)
         is_hinted = (
             is_furniture
             or tag == "form"
+            or (tag == "article" and self._follows_story())
+            or attributes.get("aria-hidden") == "true"
             or not (tag in HEADINGS or words.isdisjoint(FURNITURE_WORDS))
             or ("header" in words and not outer.in_article)
         )
@@ -131,6 +150,7 @@ class _Parser:
             or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
             or (is_hinted and tag not in BLOCK_TAGS and parent.tag != "pre")
         )
+        marks = tag, attributes.get("role"), attributes.get("itemprop")
         first_class = attributes.get("class", "").split()[:1] if tag in LAYOUT_TAGS else []
         path = self._paths.setdefault((parent.path, tag, *first_class), len(self._paths) + 1)
         element = Element(
@@ -143,7 +163,7 @@ class _Parser:
             wrapper_path=parent.wrapper_path if tag in PROSE_TAGS else path,
             hints=outer.hints + is_hinted,
             is_furniture=outer.is_furniture or is_furniture,
-            in_article=outer.in_article or tag in ("article", "main"),
+            in_article=outer.in_article or not ARTICLE_MARKS.isdisjoint(marks),
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
             is_unseen=outer.is_unseen or is_unseen,
         )

@@ -57,6 +57,24 @@ LAYOUTS = {
     "no container": f"<header><h1>Gazette</h1></header>{MENU}{STORY}<div>{NOTICE}</div>",
     "whole page in a form": f"""<form><div class="menu">{MENU}</div><div>{STORY}
         <button>Send</button><p hidden>{NOTICE}</p></div></form>""",
+    "classes in camel case": f"""<div class="hasSidebar">{STORY}<p class="cookieNotice">{NOTICE}
+        <ul class="userComments"><li>{REMARK}<li>{REMARK}</ul></div><div>{MENU}</div>""",
+    "classes in one word": f"""<article>{STORY}<ins class="adsbygoogle">{NOTICE}</ins>
+        <ol class="commentlist"><li><p>{REMARK}<li><p>{REMARK}</ol></article>""",
+    "comments as nested articles": f"""<article>{STORY}<section><h2>3 responses</h2>
+        {f"<article><p>{REMARK}</article>" * 3}</section></article>""",
+    "story as a nested article": f"<article><article>{STORY}</article></article><div>{NOTICE}",
+    "role instead of a tag": f"""<div>{f"<p>{REMARK}" * 30}</div><div role="main">{STORY}</div>""",
+    "site name as a headline": f"""<div><h1>Gazette</h1><p>News, daily.</div><div>{STORY}</div>
+        <div>{f"<p>{REMARK}" * 6}</div>""",
+    "heading of a link list": f"<article>{STORY}<h3>Read more</h3>{MENU}</article>",
+    "heading of the comments": f"""<div>{MENU}</div><div>{STORY}<h3>Comments</h3>
+        <div class="comment"><p>{REMARK}</div></div>""",
+    "hidden from readers": f"""<article>{STORY}<p aria-hidden="true">{NOTICE}</p>
+        <noembed>{NOTICE}</noembed><noframes>{NOTICE}</noframes></article>""",
+    "empty comment": f"<!--><article>{STORY}</article>",
+    "oddly closed comment": f"<!-- <p>{NOTICE} --!><article>{STORY}</article>",
+    "oddly closed script": f"<script>'</scripts>'</script defer><article>{STORY}</article>",
 }
 
 
@@ -66,6 +84,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page).split("\n\n") == [TITLE, *PARAGRAPHS]
 
 
+def test_headings_stay_before_an_advert_and_at_the_very_end():
+    page = f"<article>{STORY}<h2>Next</h2><div class=ad>{NOTICE}</div>{BODY}<h2>End</h2></article>"
+    assert main_text(page + MENU).split("\n\n") == [TITLE, *PARAGRAPHS, "Next", *PARAGRAPHS, "End"]
+
+
 def test_markup_references_and_white_space():
     page = """<script>var end = "</p>";</script><STYLE>p {}</STYLE><article><!-- <p>no</p> -->
         <p title="a > b">Fish &amp;\n chips,&nbsp; <a href="/x">ca</a>f&#233; &lt;b&gt; 1 < 2<br>ok
