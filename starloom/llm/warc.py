@@ -30,6 +30,7 @@ from starloom.llm.warc_format import (
     REVISIT_PROFILE,
     http_payload,
     http_response,
+    parse_number,
     parse_records,
     payload_digest,
     record_bytes,
@@ -172,7 +173,7 @@ def _file_records(path: str) -> Iterator[dict]:
             for fields, block in parse_records(file):
                 row = {column: fields.get(name) for column, name in TEXT_FIELDS.items()}
                 for column, name in NUMBER_FIELDS.items():
-                    row[column] = int(fields[name]) if name in fields else None
+                    row[column] = parse_number(fields[name]) if name in fields else None
                 yield row | {"path": path, "block": block}
         except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
             yield {"path": path, "problem": "damaged file"}

@@ -11,6 +11,7 @@ from typing import BinaryIO
 CRLF = b"\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MAX_LINE_BYTES = 1 << 24
+BYTES_PER_READ = 1 << 22
 
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
@@ -39,6 +40,25 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return CRLF.join([head.encode(), b"", block, b"", b""])
 
 
+def parse_number(field: str) -> int:
+    """A header's integer. Raises ValueError if it is none or does not fit 64 bits."""
+    number = int(field)
+    if not -(1 << 63) <= number < 1 << 63:
+        raise ValueError("a number is out of range")
+    return number
+
+
+def _read_block(file: BinaryIO, length: int) -> bytes:
+    """Read in steps, so that a damaged length cannot claim more memory than the file has bytes."""
+    pieces = []
+    while length > 0 and (piece := file.read(min(length, BYTES_PER_READ))):
+        pieces.append(piece)
+        length -= len(piece)
+    if length:
+        raise ValueError("a record does not have its stated length")
+    return b"".join(pieces)
+
+
 def parse_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields and block of each record in a stream. Raises ValueError where it is damaged."""
     while version := file.readline(MAX_LINE_BYTES):
@@ -47,10 +67,7 @@ def parse_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         if not version.startswith(b"WARC/"):
             raise ValueError("a record does not start with its version")
         fields = _fields(iter(lambda: file.readline(MAX_LINE_BYTES).rstrip(CRLF), b""))
-        length = fields.get("content-length", "")
-        if not length.isdecimal() or len(block := file.read(int(length))) < int(length):
-            raise ValueError("a record is cut short")
-        yield fields, block
+        yield fields, _read_block(file, parse_number(fields.get("content-length", "")))
 
 
 def http_response(payload: bytes | None, chunk_bytes: int) -> bytes:

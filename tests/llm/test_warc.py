@@ -94,6 +94,18 @@ def test_faults_in_foreign_archives_are_reported(spark, tmp_path):
     ]
 
 
+def test_absurd_numbers_damage_only_the_rest_of_their_file(spark, tmp_path):
+    """The records are made up, and deliberately corrupted."""
+    sound = record_bytes({"WARC-Type": "resource"}, b"abc")
+    damaged = [sound.replace(b": 3", b": %d" % length) for length in (-1, 10**15, 10**30)]
+    damaged.append(record_bytes({"WARC-Segment-Number": 1 << 63}, b""))
+    for number, record in enumerate(damaged):
+        (tmp_path / f"{number}.warc").write_bytes(sound + record)
+    records = warc.read_records(warc.list_archives(spark, str(tmp_path)))
+    expected = [(None, b"abc")] * 4 + [("damaged file", None)] * 4
+    assert rows_of(records.select("problem", "block")) == expected
+
+
 def test_chunk_extensions_and_trailers_are_skipped():
     body = b"2;name=value\r\nab\r\nA \r\n0123456789\r\n0\r\nExpires: never\r\n\r\n"
     assert http_payload(CHUNKED + body) == b"ab0123456789"
