@@ -17,7 +17,7 @@ from codecs import BOM_UTF32_BE
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import broadcast_if_small, let, stored, texts_of
+from starloom.llm.frames import broadcast_if_small, let, readable, stored, texts_of
 from starloom.operators.joins import lookup
 
 # What a seed of each kind looks like. Possessive repeats and the guards in front change no match;
@@ -211,7 +211,8 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """The same rows and columns, with each span of ``text`` replaced by its kind, as in [EMAIL].
 
     Overlapping spans become one, named after the first. Texts without spans, null ones included,
-    stay as they are.
+    stay as they are. In the others, bytes that are not UTF-8 become replacement characters, as
+    they did when the spans were found.
     """
     in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -236,7 +237,8 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
         return F.array_join(F.transform(edits["cuts"], piece), "")
 
-    edited = F.concat(let(F.encode(text, "UTF-32"), spliced), F.substr(text, edits["rest"] + 1))
+    valid = readable(text)
+    edited = F.concat(let(F.encode(valid, "UTF-32"), spliced), F.substr(valid, edits["rest"] + 1))
     return (
         documents.where(documents["doc_id"].isNotNull())
         .join(broadcast_if_small(edits, size), documents["doc_id"] == edits["doc_id"], "left")

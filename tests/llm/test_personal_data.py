@@ -6,7 +6,7 @@ import re
 
 from starloom.llm import queries
 from starloom.llm.personal_data import find_personal_data, redact
-from tests.llm.support import ODD_TEXTS, by_id, column, corpus, plan_of
+from tests.llm.support import ODD_TEXTS, by_id, column, corpus, plan_of, table
 from tests.support import rows_of
 
 
@@ -95,6 +95,16 @@ def test_redaction_of_overlapping_spans_long_texts_and_odd_rows(spark):
     assert rows_of(redacted) == rows_of(corpus(spark, enumerate(cases.values())))
 
 
+def test_redaction_finds_its_places_behind_bytes_that_are_not_utf8(spark):
+    """The texts are deliberately corrupted."""
+    rows = [(1, b"\xf0 \xe2\x82 ann@example.com and more"), (2, b"\xf0 harmless")]
+    documents = table(spark, rows, "doc_id long, text binary")
+    documents = documents.selectExpr("doc_id", "string(text) AS text")
+    redacted = redact(documents, find_personal_data(documents, iterations=0))
+    expected = [(1, "\ufffd \ufffd [EMAIL] and more".encode()), rows[1]]
+    assert rows_of(redacted.selectExpr("doc_id", "binary(text)")) == expected
+
+
 def test_an_empty_table_has_no_spans(spark):
     documents = corpus(spark, {})
     assert redact(documents, find_personal_data(documents)).count() == 0
