@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import offsets_of, owners_of
 from starloom.llm.frames import texts_of
 from starloom.llm.text import IS_LETTER, Texts, chunks
-from starloom.llm.training import Adam, training_sample
+from starloom.llm.training import Adam, load_arrays, save_arrays, training_sample
 
 UNDETERMINED = "und"
 
@@ -73,6 +73,16 @@ class LanguageModel:
             output_bias=np.zeros(len(languages), np.float32),
         )
 
+    @classmethod
+    def load(cls, uri: str) -> LanguageModel:
+        """The model that ``save`` wrote."""
+        arrays = load_arrays(uri)
+        return cls(tuple(arrays.pop("languages").tolist()), **arrays)
+
+    def save(self, uri: str) -> None:
+        """Keep the model in a file, to label other corpora with it."""
+        save_arrays(uri, vars(self) | {"languages": np.array(self.languages, str)})
+
     def weights(self) -> list[np.ndarray]:
         return [self.embeddings, self.filters, self.filter_bias, self.output, self.output_bias]
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import mix, owners_of, row_sums, runs
 from starloom.llm.frames import readable, texts_of
 from starloom.llm.text import IS_LETTER, Texts, chunks
-from starloom.llm.training import Adam, training_sample
+from starloom.llm.training import Adam, load_arrays, save_arrays, training_sample
 
 # Kinds of bytes whose shares describe a line; all other bytes form one more kind.
 BYTE_CLASSES = (
@@ -168,6 +168,15 @@ class QualityModel:
     words: np.ndarray = field(default_factory=lambda: np.zeros(WORD_BUCKETS))
     transitions: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
 
+    @classmethod
+    def load(cls, uri: str) -> QualityModel:
+        """The model that ``save`` wrote."""
+        return cls(**load_arrays(uri))
+
+    def save(self, uri: str) -> None:
+        """Keep the model in a file, to score other corpora without their labels."""
+        save_arrays(uri, vars(self))
+
     def infer(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
         """The result of ``forward_backward`` for these lines."""
         evidence = row_sums(self.words[lines.words], lines.word_offsets, np.float64)

@@ -1,14 +1,16 @@
-"""What the classifiers share: a bounded training sample and a gradient optimiser."""
+"""What the classifiers share: a bounded training sample, a gradient optimiser and weight files."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm import files
 from starloom.operators.joins import lookup
 
 
@@ -56,3 +58,17 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-8)
+
+
+def save_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """Write named arrays as one file in NumPy's own format."""
+    content = io.BytesIO()
+    np.savez_compressed(content, **arrays)
+    with files.create(uri) as file:
+        file.write(content.getvalue())
+
+
+def load_arrays(uri: str) -> dict[str, np.ndarray]:
+    """Read what ``save_arrays`` wrote. The file holds only data, so reading it runs no code."""
+    with files.open_file(uri) as file:
+        return dict(np.load(io.BytesIO(file.read()), allow_pickle=False))
