@@ -6,9 +6,10 @@ tears apart stay close on another. Each curve is cut into cells of equal size, w
 range-partitions. A query visits a window of cells around its own on every curve, and what it finds
 there is merged and ranked by the exact inner product.
 
-The window is not guessed. A sample of the queries is answered by brute force, and the window is the
-narrowest that reaches the wanted recall on them. On clustered vectors it is a small part of the
-curve; on vectors without structure it grows until the search costs about as much as a full scan.
+Neither the window nor the number of curves is guessed. A sample of the queries is answered by brute
+force, and of all searches that reach the wanted recall on them, that which shuffles the fewest rows
+is run. On clustered vectors it covers a small part of a few curves; on vectors without structure it
+grows until it costs about as much as a full scan.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from starloom.operators.joins import lookup
 DIMENSIONS = 8
 BITS_PER_DIMENSION = 6
 MIN_CELLS = 64
+MIN_CURVES = 4
 PROJECTION_SAMPLE = 2048
 ROWS_PER_PRODUCT = 512
 
@@ -108,6 +110,10 @@ class Curves:
         boundaries = np.array([np.sort(on_curve)[ranks] for on_curve in positions.columns])
         return replace(self, boundaries=boundaries)
 
+    def first(self, count: int) -> Curves:
+        """The first ``count`` of the curves, once they are cut."""
+        return Curves(self.projections[:count], self.shifts[:count], self.boundaries[:count])
+
     def cells(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
         """Each row's cell on every curve."""
         by_curve = zip(self.boundaries, self.positions(rows), strict=True)
@@ -152,20 +158,37 @@ def _top(found: DataFrame, query: str, k: int) -> DataFrame:
 
 
 def recall_by_window(curves: Curves, probes: pa.Table, candidates: DataFrame, k: int) -> np.ndarray:
-    """The share of the probes' true ``k`` best that a window of 0, 1, 2... cells each way finds."""
+    """The share of the probes' true ``k`` best that a search finds.
+
+    Rows stand for the first 1, 2, 3... curves, and columns for 0, 1, 2... cells each way.
+    """
     matrix, cells = _matrix(probes, curves.width), curves.cells(probes)
 
     def scan(batches: Batches) -> Batches:
         for batch in batches:
             ids = batch["vec_id"].to_numpy()
             rows, columns, scores = _best(matrix, _matrix(batch, curves.width), ids, k)
-            gaps = np.abs(cells[rows] - curves.cells(batch.take(columns))).min(axis=1)
-            best = {"probe": rows, "vec_id": ids[columns], "score": scores, "gap": gaps}
+            gaps = list(np.abs(cells[rows] - curves.cells(batch.take(columns))))
+            best = {"probe": rows, "vec_id": ids[columns], "score": scores, "gaps": gaps}
             yield pa.record_batch(best)
 
-    found = candidates.mapInArrow(scan, "probe long, vec_id long, score double, gap long")
-    gaps = _top(found, "probe", k).toArrow()["gap"].to_numpy()
-    return np.bincount(gaps).cumsum() / len(gaps)
+    found = candidates.mapInArrow(scan, "probe long, vec_id long, score double, gaps array<long>")
+    gaps = np.array(_top(found, "probe", k).toArrow()["gaps"].to_pylist())
+    narrowest, windows = np.minimum.accumulate(gaps.T), gaps.max() + 1
+    counts = np.array([np.bincount(on_curves, minlength=windows) for on_curves in narrowest])
+    return counts.cumsum(axis=1) / len(gaps)
+
+
+def cheapest_search(recalls: np.ndarray, recall: float, visit_cost: float) -> tuple[int, int]:
+    """The number of curves and the window that reach ``recall`` with the fewest shuffled rows.
+
+    ``recalls`` comes from ``recall_by_window``. Each curve moves every candidate once, and each
+    cell of its window ``visit_cost`` times as many queries.
+    """
+    counts = np.arange(min(MIN_CURVES, len(recalls)), len(recalls) + 1)
+    windows = np.argmax(recalls[counts - 1] >= recall, axis=1)
+    best = np.argmin(counts * (1 + visit_cost * (2 * windows + 1)))
+    return int(counts[best]), int(windows[best])
 
 
 def _search(batches: Batches, width: int, k: int) -> Batches:
@@ -204,8 +227,9 @@ def nearest_neighbours(
     zero, or have a null or non-finite component, take no part. Shorter vectors count as padded with
     zeros, and a repeated row counts once.
 
-    Cell boundaries are fitted on at most ``index_sample`` candidates and the window on at most
-    ``recall_sample`` queries, but all candidates are indexed. A task holds about ``block_rows``.
+    Cell boundaries are fitted on at most ``index_sample`` candidates. The window, and how many of
+    the ``curve_count`` curves to use, are fitted on at most ``recall_sample`` queries. All
+    candidates are indexed, and a task holds about ``block_rows`` of them.
     """
     # Equal queries are searched once, with one result to spare for dropping their own ids. Of equal
     # candidates, only that many with the smallest ids can ever be in a result.
@@ -224,10 +248,12 @@ def nearest_neighbours(
     cells = max(1, min(max(MIN_CELLS, -(-size // block_rows)), min(size, index_sample) // depth))
     curves = Curves.fit(candidates, width, curve_count, seed)
     curves = curves.cut(_sample(candidates, index_sample), cells)
-    window = int(np.argmax(recall_by_window(curves, probes, candidates, depth) >= recall))
-
     # A cell that is larger than a block is dealt into several, and its queries visit them all.
     parts = -(-size // (cells * block_rows))
+    recalls = recall_by_window(curves, probes, candidates, depth)
+    used, window = cheapest_search(recalls, recall, queries.count() * parts / size)
+    curves = curves.first(used)
+
     first_block = (F.col("curve").cast("long") * cells + F.col("cell")) * parts
     visited = F.sequence(
         first_block - F.least("cell", F.lit(window)) * parts,

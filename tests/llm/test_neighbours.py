@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from starloom.llm import queries
-from starloom.llm.neighbours import Curves, nearest_neighbours, recall_by_window
+from starloom.llm.neighbours import Curves, cheapest_search, nearest_neighbours, recall_by_window
 from tests.llm.support import column, table
 
 
@@ -59,7 +59,14 @@ def test_recall_with_unequal_lengths_small_samples_and_cells_of_several_blocks(s
 def test_clustered_vectors_need_only_their_own_cell(spark):
     frame = vectors_of(spark, clustered(3000).items()).select("vec_id", "embedding")
     curves = Curves.fit(frame, 32, 16, seed=0).cut(frame, 64)
-    assert recall_by_window(curves, frame.limit(50).toArrow(), frame, 10)[0] > 0.95
+    assert recall_by_window(curves, frame.limit(50).toArrow(), frame, 10)[-1, 0] > 0.95
+
+
+@pytest.mark.parametrize("visit_cost, expected", [(0.001, (4, 2)), (1.0, (6, 0))])
+def test_few_queries_get_wide_windows_and_many_get_more_curves(visit_cost, expected):
+    recalls = np.array([[0.1, 0.2, 1]] * 4 + [[0.5, 0.96, 1]] + [[0.95, 1, 1]] * 2)
+    assert cheapest_search(recalls, 0.95, visit_cost) == expected
+    assert cheapest_search(recalls[:2], 0.95, visit_cost) == (2, 2)
 
 
 def test_odd_vectors_ties_and_copies(spark):
