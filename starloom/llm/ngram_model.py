@@ -5,16 +5,16 @@ is cut into shards of about equal size, each an Elias-Fano trie in a file of the
 shard has all that is needed to score a word after its contexts. Scoring sends each trigram to its
 shard, which memory-maps the file and answers with one sum per document.
 
-The most frequent words have ids of their own, in a vocabulary of bounded size that is broadcast.
-All others form one class in the n-grams, within which a word has its own share by an exact count
-that is joined in Spark. Words are known by 64-bit hashes.
+Words are known by 64-bit hashes, and every one of them stands for itself in the n-grams. As a
+shortcut that changes no score, the most frequent travel as small ids from a broadcast vocabulary.
+The others, called rare, travel as their hashes, and each shard numbers those that it holds.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,19 +23,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import files
 from starloom.llm.arrays import mix, offsets_of, owners_of, ranges, row_sums, runs, slices
 from starloom.llm.frames import groups, stored, texts_of
-from starloom.llm.ngram_trie import COSTS_PER_DECADE, ID_BITS, ID_MASK, Trie, quantise
+from starloom.llm.ngram_codes import END, RARE, START, Codes, sorted_runs
+from starloom.llm.ngram_trie import COST_BITS, COSTS_PER_DECADE, RareWords, Trie, quantise
 from starloom.llm.parcels import MERGE_ENTRIES, PARCEL_SCHEMA, bundled, receive, send, totals
 from starloom.llm.text import Texts, chunks
 from starloom.session import new_work_folder
 
-# The vocabulary begins with END, and a word that is missing from it falls just below, on RARE.
-START, RARE, END = range(3)
 END_HASH = 0
 # Added to the count of every word, and of one more that stands for all unseen ones.
 PSEUDO_COUNT = 0.5
@@ -60,17 +59,6 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch(list(np.unique(hashes, return_counts=True)), names=["word", "count"])
 
 
-def _send_counts(to: np.ndarray, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    contexts, words = ngrams >> ID_BITS, ngrams & ID_MASK
-    return send(to, lambda at: [np.diff(contexts[at], prepend=0), words[at], counts[at]])
-
-
-def _total_counts(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    return totals(
-        (steps.cumsum() << ID_BITS | words, counts) for steps, words, counts in receive(batches)
-    )
-
-
 def _total_costs(batches: Batches) -> Batches:
     for _, parts in groups(batches, "to"):
         sums = totals((steps.cumsum(), costs) for steps, costs in receive(parts))
@@ -84,7 +72,7 @@ class Shards:
     Words are laid on a line, each as long as its count, and the line is cut every
     ``tokens_per_shard``. A trigram falls on its previous word, at a place given by a hash of the
     word before that. So a very frequent word spreads over many shards, each with a copy of its
-    bigrams.
+    bigrams. Rare words share one stretch of the line, where each has one place, given by its hash.
     """
 
     folder: str
@@ -93,6 +81,10 @@ class Shards:
     counts: Broadcast
     rare_words: int
 
+    @property
+    def _codes(self) -> Codes:
+        return Codes(len(self.counts.value))
+
     def _line(self) -> np.ndarray:
         lengths = self.counts.value.copy()
         lengths[[START, END]] = lengths[END], 0
@@ -114,85 +106,128 @@ class Shards:
         return f"{self.folder}/shards/{shard:06d}.trie"
 
     def _trigrams(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batch by batch: every token's doc_id and trigram."""
+        """Batch by batch: every token's doc_id and the codes of its trigram."""
         vocabulary = pd.Index(self.hashes.value)
         for doc_ids, hashes, offsets in _tokens(batches):
-            ids = [vocabulary.get_indexer(hashes) + END]
-            for _ in range(2):
-                ids.append(np.roll(ids[-1], 1))
-                ids[-1][offsets[:-1]] = START
-            word, previous, earlier = ids
-            trigrams = (previous << ID_BITS | earlier) << ID_BITS | word
-            del ids, word, previous, earlier
+            previous, earlier, word = trigrams = np.empty((3, len(hashes)), np.int64)
+            word[:] = vocabulary.get_indexer(hashes) + END
+            np.copyto(word, hashes, where=word == RARE)
+            for before, after in (previous, word), (earlier, previous):
+                before[1:] = after[:-1]
+                before[offsets[:-1]] = START
             yield doc_ids.to_numpy().repeat(np.diff(offsets)), trigrams
 
-    def _locate(self, trigrams: np.ndarray, line: np.ndarray) -> np.ndarray:
-        previous, share = trigrams >> 2 * ID_BITS, (mix(trigrams >> ID_BITS) >> 40) / (1 << 24)
+    def _locate(self, ngrams: np.ndarray, line: np.ndarray) -> np.ndarray:
+        """The shard of each trigram, or of each bigram whose previous word is rare."""
+        is_rare = self._codes.is_rare(ngrams[0])
+        previous = np.where(is_rare, RARE, ngrams[0])
+        share = (mix(np.where(is_rare, ngrams[0], ngrams[0] << 32 ^ ngrams[1])) >> 40) / (1 << 24)
         places = line[previous] + (share * (line[previous + 1] - line[previous])).astype(np.int64)
         return np.minimum(places, line[-1] - 1) // self.tokens_per_shard
 
     def count_bigrams(self, batches: Batches) -> Batches:
+        codes = self._codes
         for _, trigrams in self._trigrams(batches):
-            bigrams = trigrams >> 2 * ID_BITS << ID_BITS | trigrams & ID_MASK
-            bigrams, counts = np.unique(bigrams, return_counts=True)
+            bigrams, counts = codes.add_up(trigrams[::2])
+            previous, word = bigrams
             # A word's successors travel in long runs, which compress well and still spread out.
-            yield _send_counts(mix(bigrams >> 14) % self.size(), bigrams, counts)
+            # All bigrams that end in the same rare word meet, so that they add up to its count.
+            keys = np.where(codes.is_rare(word), word, previous << 7 ^ word >> 14)
+            yield codes.send(mix(keys) % self.size(), bigrams, counts)
 
     def copy_bigrams(self, batches: Batches) -> Batches:
-        """Add up bigram counts and pass them on to every shard of their previous word."""
-        bigrams, counts = _total_counts(batches)
-        line, previous = self._line(), bigrams >> ID_BITS
+        """Add up bigram counts and pass them on to every shard of their previous word.
+
+        A bigram that ends in a rare word takes that word's count along.
+        """
+        codes, line = self._codes, self._line()
+        bigrams, counts = codes.totals(batches, 2)
+        begins_rare, ends_rare = codes.is_rare(bigrams)
+        words, sums = totals([(bigrams[1, ends_rare], counts[ends_rare])])
+        word_counts = np.zeros_like(counts)
+        word_counts[ends_rare] = sums[np.searchsorted(words, bigrams[1, ends_rare])]
+
+        previous = np.where(begins_rare, RARE, bigrams[0])
         first = line[previous] // self.tokens_per_shard
         copies = (line[previous + 1] - 1) // self.tokens_per_shard - first + 1
+        first[begins_rare], copies[begins_rare] = self._locate(bigrams[:, begins_rare], line), 1
         for begin, end in slices(offsets_of(copies), MERGE_ENTRIES):
             rows = begin + owners_of(offsets_of(copies[begin:end]))
             to = ranges(first[begin:end], copies[begin:end])
-            yield _send_counts(to, bigrams[rows], counts[rows])
+            yield codes.send(to, bigrams.take(rows, 1), counts[rows], word_counts[rows])
 
     def count_trigrams(self, batches: Batches) -> Batches:
-        line = self._line()
+        codes, line = self._codes, self._line()
         for _, trigrams in self._trigrams(batches):
-            trigrams, counts = np.unique(trigrams, return_counts=True)
-            yield _send_counts(self._locate(trigrams, line), trigrams, counts)
+            trigrams, counts = codes.add_up(trigrams)
+            yield codes.send(self._locate(trigrams, line), trigrams, counts)
+
+    def _build(self, parts: Batches, discount: float) -> tuple[Trie, RareWords, int]:
+        """A shard's trie, its rare words and its number of trigrams."""
+        codes = self._codes
+        pairs, (trigrams, counts) = np.empty((4, 0), np.int64), codes.totals([], 3)
+        for order, found in groups(parts, "order"):
+            if order == 2:
+                pairs = np.hstack([np.stack(columns) for columns in codes.receive(found, 2)])
+            elif order == 3:
+                trigrams, counts = codes.totals(found, 3)
+        bigrams, (bigram_counts, word_counts) = pairs[:2], pairs[2:]
+        rare = np.union1d(bigrams[codes.is_rare(bigrams)], trigrams[codes.is_rare(trigrams)])
+        bigrams[:], trigrams = codes.numbered(bigrams, rare), codes.numbered(trigrams, rare)
+
+        # A word that ends no bigram here goes without its count: ``answer`` takes its cost off.
+        masses, ends_rare = np.full(len(rare), PSEUDO_COUNT), codes.is_rare(bigrams[1])
+        masses[bigrams[1, ends_rare] - codes.listed] = word_counts[ends_rare] + PSEUDO_COUNT
+        unigrams = np.append(self._unigrams(), masses / self.masses().sum())
+        pairs[:] = pairs.take(sorted_runs(bigrams)[0], 1)
+        trie = Trie.of(unigrams, (bigrams, bigram_counts), (trigrams, counts), discount)
+        return trie, RareWords(rare, quantise(unigrams[codes.listed :])), len(counts)
 
     def write(self, batches: Batches, discount: float) -> Batches:
         for shard, parts in groups(batches, "to"):
-            counts = {order: _total_counts(found) for order, found in groups(parts, "order")}
-            trigrams = counts.get(3) or _total_counts([])
+            trie, rare, trigrams = self._build(parts, discount)
             with files.create(self._path(shard)) as file:
-                Trie.of(self._unigrams(), counts[2], trigrams, discount).write(file)
-            yield pa.record_batch({"trigrams": [len(trigrams[0])]})
+                trie.write(file)
+                rare.write(file)
+            yield pa.record_batch({"trigrams": [trigrams]})
 
     def ask(self, batches: Batches) -> Batches:
         """Send every token's trigram to its shard, with one doc_id per run of a document."""
 
         def columns(doc_ids: np.ndarray, trigrams: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-            doc_ids, trigrams = doc_ids[at], trigrams[at]
+            doc_ids, (ids, hashes) = doc_ids[at], codes.split(trigrams.take(at, 1))
             bounds = runs(doc_ids)
-            ids = [trigrams >> shift & ID_MASK for shift in (2 * ID_BITS, ID_BITS, 0)]
-            return [np.diff(doc_ids[bounds[:-1]], prepend=0), np.diff(bounds), *ids]
+            return [np.diff(doc_ids[bounds[:-1]], prepend=0), np.diff(bounds), hashes, *ids]
 
-        line = self._line()
+        codes, line = self._codes, self._line()
         for doc_ids, trigrams in self._trigrams(batches):
             yield send(self._locate(trigrams, line), partial(columns, doc_ids, trigrams))
 
     def answer(self, batches: Batches, collectors: int) -> Batches:
-        """Look the trigrams up, and send each document's sum of costs to its collector."""
+        """Look the trigrams up, and send each document's sum of costs to its collector.
+
+        No shard knows all rare words, so the sums leave out the unigram cost of each of them.
+        """
 
         def columns(doc_ids: np.ndarray, costs: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
             return [np.diff(doc_ids[at], prepend=0), costs[at]]
 
-        unigram_costs = quantise(self._unigrams())
+        codes, listed_costs = self._codes, quantise(self._unigrams())
         for shard, parts in groups(batches, "to"):
             with files.open_file(self._path(shard)) as file:
-                trie = Trie.read(file)
+                trie, rare = Trie.read(file), RareWords.read(file)
+            unigram_costs = np.concatenate([listed_costs, rare.costs, [0]])
             questions = (
-                (steps.cumsum(), sizes, (previous << ID_BITS | earlier) << ID_BITS | word)
-                for steps, sizes, previous, earlier, word in receive(parts)
+                (steps.cumsum(), sizes, *codes.join(ids, hashes))
+                for steps, sizes, hashes, *ids in receive(parts)
             )
-            for doc_ids, sizes, trigrams in bundled(questions, LOOKUPS_PER_BATCH):
-                distinct, which = np.unique(trigrams, return_inverse=True)
-                costs = row_sums(trie.costs(distinct, unigram_costs)[which], offsets_of(sizes))
+            for doc_ids, sizes, *rows in bundled(questions, LOOKUPS_PER_BATCH):
+                trigrams = codes.numbered(np.stack(rows), rare.hashes)
+                order, bounds = sorted_runs(trigrams)
+                distinct, costs = trigrams.take(order[bounds[:-1]], 1), np.empty_like(order)
+                left_out = unigram_costs[distinct[2]] * codes.is_rare(distinct[2])
+                costs[order] = (trie.costs(distinct, unigram_costs) - left_out)[owners_of(bounds)]
+                costs = row_sums(costs, offsets_of(sizes))
                 yield send(mix(doc_ids >> 6) % collectors, partial(columns, doc_ids, costs))
 
     def tally(self, batches: Batches) -> Batches:
@@ -264,10 +299,8 @@ def train_ngram_model(
 
     Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end. A
     null text is empty, and a repeated row counts each time. ``tokens_per_shard`` sets a task's
-    memory, at about 150 bytes a token, and changes no score.
+    memory, and ``max_vocabulary`` the number of words that are broadcast. Neither changes a score.
     """
-    if max_vocabulary + END > ID_MASK:
-        raise ValueError(f"the vocabulary can hold at most {ID_MASK - END} words")
     spark, texts = documents.sparkSession, texts_of(documents)
     folder = folder or new_work_folder(spark)
     words = texts.mapInArrow(_count_words, "word long, count long")
@@ -279,9 +312,12 @@ def train_ngram_model(
     bigrams = texts.mapInArrow(shards.count_bigrams, PARCEL_SCHEMA).repartitionById(tasks, "to")
     bigrams = bigrams.mapInArrow(shards.copy_bigrams, PARCEL_SCHEMA)
     trigrams = texts.mapInArrow(shards.count_trigrams, PARCEL_SCHEMA)
+    # A shard on which no word falls can still be asked about unseen ones, so it needs a file too.
+    blanks = spark.range(shards.size(), numPartitions=1).selectExpr("int(id) `to`", "X'' data")
     written = (
         bigrams.withColumn("order", F.lit(2))
         .union(trigrams.withColumn("order", F.lit(3)))
+        .union(blanks.withColumn("order", F.lit(0)))
         .repartitionById(tasks, "to")
         .sortWithinPartitions("to", "order")
         .mapInArrow(partial(shards.write, discount=discount), "trigrams long")
@@ -292,6 +328,12 @@ def train_ngram_model(
     return model
 
 
+def _unigram_cost(count: Column, total_mass: float) -> Column:
+    """What ``quantise`` makes of the probability of a word with that count."""
+    cost = F.rint(-COSTS_PER_DECADE * F.log10((count + PSEUDO_COUNT) / total_mass))
+    return F.least(cost.cast("long"), F.lit((1 << COST_BITS) - 1))
+
+
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     """One row per doc_id, with the log10 probability ``score`` of its whole text.
 
@@ -314,6 +356,8 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     )
     schema = "doc_id long, n_tokens long, n_known long, log_mass double, rare array<long>"
     tallies = stored(texts.mapInArrow(shards.tally, schema))
+    total_mass = float(shards.masses().sum())
+    unseen_cost = _unigram_cost(F.lit(0), total_mass)
     # The tally took all rare words for unseen; those that were seen add the rest of their mass.
     rare = (
         tallies.select("doc_id", F.explode("rare").alias("word"))
@@ -322,6 +366,7 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
         .agg(
             F.count("*").alias("seen"),
             F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("more_mass"),
+            F.sum(unseen_cost - _unigram_cost(F.col("count"), total_mass)).alias("less_cost"),
         )
     )
     joined = (
@@ -335,14 +380,14 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
         .join(costs, "doc_id", "left")
         .fillna(0)
     )
-    masses, more_mass = shards.masses(), F.col("more_mass") / F.col("rows")
-    base_score = F.col("log_mass") + more_mass - F.col("n_tokens") * math.log10(masses.sum())
-    within_rare = more_mass + F.col("n_rare") * math.log10(PSEUDO_COUNT / masses[RARE])
+    more_mass = F.col("more_mass") / F.col("rows")
+    base_score = F.col("log_mass") + more_mass - F.col("n_tokens") * math.log10(total_mass)
+    gain = (F.col("less_cost") - F.col("cost")) / F.col("rows") - F.col("n_rare") * unseen_cost
     return joined.select(
         "doc_id",
         "n_tokens",
         F.expr("n_known + seen DIV rows").alias("n_known"),
         F.lit(int(shards.counts.value.sum())).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
-        (within_rare - F.col("cost") / F.col("rows") / COSTS_PER_DECADE).alias("score"),
+        (gain / COSTS_PER_DECADE).alias("score"),
     )

@@ -1,8 +1,8 @@
 """One shard of a trigram model as an Elias-Fano trie (Pibiri and Venturini, 2017).
 
-An n-gram is one integer: the id of the previous word, then for a trigram that of the word before
-it, then that of the predicted word. The root level lists previous words. Under each hang its
-successors (bigrams) and the words seen before it (contexts), and under each context its own
+Words are numbered within the shard. A pair of them is one integer: the id of the previous word,
+then that of its successor (a bigram) or of the word before it (a context). The root level lists
+previous words. Under each hang its bigrams and its contexts, and under each context its own
 successors (trigrams). A trigram does not store its word but that word's rank among the successors
 of the previous word, which is a much smaller number.
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from starloom.llm.arrays import offsets_of, owners_of, row_sums, runs
 from starloom.llm.elias_fano import EliasFano, PackedInts
 
-ID_BITS = 21
+ID_BITS = 31
 ID_MASK = (1 << ID_BITS) - 1
 COST_BITS = 10
 COSTS_PER_DECADE = 64
@@ -32,6 +32,23 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.clip(costs, 0, (1 << COST_BITS) - 1).astype(np.int64)
 
 
+class RareWords(NamedTuple):
+    """The sorted hashes of the words that a shard numbers itself, and their unigram costs."""
+
+    hashes: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def read(cls, file: pa.NativeFile) -> RareWords:
+        (size,) = np.frombuffer(file.read(8), "<i8").tolist()
+        hashes = np.frombuffer(file.read_buffer(8 * size), "<i8")
+        return cls(hashes, np.frombuffer(file.read_buffer(2 * size), "<i2"))
+
+    def write(self, file: pa.NativeFile) -> None:
+        file.write(np.append(len(self.hashes), self.hashes).astype("<i8"))
+        file.write(self.costs.astype("<i2").tobytes())
+
+
 class Level(NamedTuple):
     """The children of all nodes of the level above, each with a cost.
 
@@ -90,15 +107,17 @@ class Trie(NamedTuple):
 
         Every context must come with all its trigrams and all the bigrams of its previous word.
         """
-        bigrams, counts = bigram_counts
+        (previous, word), counts = bigram_counts
+        bigrams = previous << ID_BITS | word
         by_word = runs(bigrams >> ID_BITS)
         words = bigrams[by_word[:-1]] >> ID_BITS
         after_word, word_backoff = _smooth(counts, by_word, unigrams[bigrams & ID_MASK], discount)
 
-        trigrams, counts = trigram_counts
-        by_context = runs(trigrams >> ID_BITS)
-        contexts = trigrams[by_context[:-1]] >> ID_BITS
-        suffixes = np.searchsorted(bigrams, trigrams >> 2 * ID_BITS << ID_BITS | trigrams & ID_MASK)
+        (previous, earlier, word), counts = trigram_counts
+        contexts = previous << ID_BITS | earlier
+        by_context = runs(contexts)
+        contexts = contexts[by_context[:-1]]
+        suffixes = np.searchsorted(bigrams, previous << ID_BITS | word)
         after_context, context_backoff = _smooth(counts, by_context, after_word[suffixes], discount)
         contexts_by_word = np.append(np.searchsorted(contexts >> ID_BITS, words), len(contexts))
         return cls(
@@ -123,10 +142,10 @@ class Trie(NamedTuple):
 
     def costs(self, trigrams: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
         """The cost of each trigram's last word, backing off as needed; fastest if sorted."""
-        earlier, word = trigrams >> ID_BITS & ID_MASK, trigrams & ID_MASK
+        previous, earlier, word = trigrams
         costs = unigram_costs[word]
-        by_word = runs(trigrams >> 2 * ID_BITS)
-        previous = trigrams[by_word[:-1]] >> 2 * ID_BITS
+        by_word = runs(previous)
+        previous = previous[by_word[:-1]]
         found, nodes, _ = self.words.find(np.zeros_like(previous), previous)
         parents = np.full(len(previous), -1)
         parents[found] = nodes
@@ -137,7 +156,7 @@ class Trie(NamedTuple):
 
         found, nodes, ranks = self.bigrams.find(parents, word[known])
         costs[known[found]] = self.bigrams.costs[nodes]
-        rank = np.full(len(trigrams), -1)
+        rank = np.full(len(word), -1)
         rank[known[found]] = ranks
 
         found, parents, _ = self.contexts.find(parents, earlier[known])

@@ -28,7 +28,7 @@ def _pack(compressor: zstandard.ZstdCompressor, columns: Sequence[np.ndarray]) -
     stream, parts = compressor.compressobj(), []
     for column in columns:
         values = column.astype("<u8")
-        width = -(-int(values.max()).bit_length() // 8)
+        width = -(-int(values.max(initial=0)).bit_length() // 8)
         parts.append(stream.compress(struct.pack(_HEADER, len(values), width)))
         for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
             parts.append(stream.compress(plane.tobytes()))

@@ -2,11 +2,13 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from starloom.llm import queries
+from starloom.llm.ngram_codes import Codes
 from starloom.llm.ngram_model import NgramModel, score_documents, train_ngram_model
-from starloom.llm.ngram_trie import COSTS_PER_DECADE
+from starloom.llm.ngram_trie import COSTS_PER_DECADE, Trie, quantise
 from tests.llm.support import ODD_TEXTS, by_id, column, corpus, prose
 
 
@@ -17,15 +19,10 @@ def tokens(text):
 class PlainModel:
     """The same model in dictionaries."""
 
-    def __init__(self, texts, max_vocabulary=math.inf, discount=0.9):
+    def __init__(self, texts, discount=0.9):
         self.discount = discount
         self.counts = Counter(token for text in texts for token in tokens(text))
         self.total = self.counts.total() + 0.5 * (len(self.counts) + 1)
-        ranked = [count for word, count in self.counts.most_common() if word != "end"]
-        self.least = ranked[max_vocabulary] if len(ranked) > max_vocabulary else 0
-        self.masses = Counter({"rare": 0.5})
-        for word, count in self.counts.items():
-            self.masses[self.word_class(word)] += count + 0.5
         self.successors = defaultdict(Counter)
         for text in texts:
             for earlier, previous, word in self.trigrams(text):
@@ -33,11 +30,8 @@ class PlainModel:
                 self.successors[earlier, previous][word] += 1
         self.totals = {context: seen.total() for context, seen in self.successors.items()}
 
-    def word_class(self, token):
-        return token if token == "end" or self.counts[token] > self.least else "rare"
-
     def trigrams(self, text):
-        words = ["start", "start", *map(self.word_class, tokens(text))]
+        words = ["start", "start", *tokens(text)]
         return zip(words, words[1:], words[2:], strict=False)
 
     def backoff(self, context):
@@ -45,7 +39,7 @@ class PlainModel:
 
     def probability(self, context, word):
         if not context:
-            return self.masses[word] / self.total
+            return (self.counts[word] + 0.5) / self.total
         shorter = self.probability(context[1:], word)
         if context not in self.totals:
             return shorter
@@ -64,14 +58,12 @@ class PlainModel:
 
     def row(self, text):
         words = tokens(text)
-        shares = [(self.counts[word] + 0.5) / self.masses[self.word_class(word)] for word in words]
         return {
             "n_tokens": len(words),
             "n_known": sum(word in self.counts for word in words),
             "train_tokens": self.counts.total(),
             "base_score": sum(math.log10((self.counts[word] + 0.5) / self.total) for word in words),
-            "score": sum(self.quantised(ngram[:2], ngram[2]) for ngram in self.trigrams(text))
-            + sum(map(math.log10, shares)),
+            "score": sum(self.quantised(ngram[:2], ngram[2]) for ngram in self.trigrams(text)),
         }
 
 
@@ -92,9 +84,10 @@ def test_scores_of_the_corpus_equal_those_of_a_plain_model(spark, sample):
 
 
 def test_probabilities_sum_to_one_after_any_context():
-    plain = PlainModel([prose(80, seed, 12) for seed in range(5)], max_vocabulary=8)
-    for context in [("start", "start"), (b"w1", b"w2"), ("rare", "rare"), (b"new", b"w3")]:
-        assert sum(plain.probability(context, word) for word in plain.masses) == pytest.approx(1)
+    plain = PlainModel([prose(80, seed, 12) for seed in range(5)])
+    words = [*plain.counts, "unseen"]
+    for context in [("start", "start"), (b"w1", b"w2"), ("unseen", "unseen"), (b"new", b"w3")]:
+        assert sum(plain.probability(context, word) for word in words) == pytest.approx(1)
 
 
 def test_many_shards_rare_words_a_hot_pair_and_odd_rows(spark, tmp_path, many_partitions):
@@ -106,10 +99,32 @@ def test_many_shards_rare_words_a_hot_pair_and_odd_rows(spark, tmp_path, many_pa
 
     texts = dict(enumerate([*training[:9], "of the of the", prose(300_000, 99, 400)], -4))
     scored = corpus(spark, [*texts.items(), (3, texts[3]), (None, "no id")])
-    plain = PlainModel([text for _, text in rows], max_vocabulary=100)
+    plain = PlainModel([text for _, text in rows])
     assert_scores(by_id(score_documents(scored, model)), texts, plain)
 
 
+@pytest.mark.parametrize("max_vocabulary", [0, 3])
+def test_words_outside_the_vocabulary_keep_their_own_ngrams(spark, max_vocabulary):
+    training = ["a b c", "d e f", "a b c a b f"] * 9
+    model = train_ngram_model(
+        corpus(spark, enumerate(training)), max_vocabulary=max_vocabulary, tokens_per_shard=8
+    )
+    texts = dict(enumerate(["d e f", "f e d", "a b c", "a e c", f"d {prose(200, 1)} e f"]))
+    scores = by_id(score_documents(corpus(spark, texts), model))
+    assert_scores(scores, texts, PlainModel(training))
+    assert scores[0].score > scores[1].score
+
+
+def test_a_shard_tells_millions_of_words_apart():
+    codes, size = Codes(3), 2_200_000
+    hashes = -1 - np.arange(size)
+    trigrams, counts = codes.add_up(np.stack([hashes, np.roll(hashes, 1), np.roll(hashes, -1)]))
+    assert len(counts) == size
+    ids, unigrams = codes.numbered(trigrams, np.sort(hashes)), np.full(size + 3, 1 / size)
+    trie = Trie.of(unigrams, (ids[::2], counts), (ids, counts), 0.5)
+    assert (trie.costs(ids[:, ::997], quantise(unigrams)) == quantise(0.75 + 0.25 / size)).all()
+
+
 def test_empty_tables(spark):
     nothing = corpus(spark, {})
     model = train_ngram_model(nothing)
