@@ -17,6 +17,7 @@ broadcast, so the corpus is scanned but only candidates are shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -56,20 +57,29 @@ class SizePartition(NamedTuple):
         return cls(size_class, size, min(needed, fewest_shared), fewest_shared)
 
 
-def shingle_hashes(text: Column | str, width: int) -> Column:
-    """Hashes of every ``width`` consecutive words; a text with fewer words is one shingle."""
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
-    def hashes(words: Column) -> Column:
+
+def shingle_hashes(text: Column | str, *widths: int) -> Column:
+    """Hashes of every run of words of each width; a text with fewer words is one shingle.
+
+    Missing words leave a hash as it is, so a short text equals the same words in a longer one.
+    """
+
+    def hashes(words: Column, width: int) -> Column:
         def shingle(first: Column) -> Column:
             return F.xxhash64(*(F.get(words, first + step) for step in range(width)))
 
         firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
         return F.when(F.size(words) > 0, F.transform(firsts, shingle))
 
-    return let(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), ""), hashes)
+    return let(_words(text), lambda words: F.concat(*(hashes(words, width) for width in widths)))
 
 
-def _candidates(texts: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
+def _candidates(
+    texts: DataFrame, items: DataFrame, threshold: float, widths: Sequence[int]
+) -> DataFrame:
     """doc_id and item_key of the pairs that share enough min-hashes for the item's partition."""
     partitions = literal_rows(
         texts.sparkSession,
@@ -89,7 +99,7 @@ def _candidates(texts: DataFrame, items: DataFrame, threshold: float, width: int
     size, ceiling = sketches.agg(F.count("*"), F.max("min_hash")).first()
     # After an inner explode, Spark would compute the shingles twice to filter out empty arrays.
     min_hashes = (
-        texts.select("doc_id", shingle_hashes("text", width).alias("shingles"))
+        texts.select("doc_id", shingle_hashes("text", *widths).alias("shingles"))
         .withColumn("length", F.size("shingles"))
         .select("doc_id", "length", F.explode_outer("shingles").alias("min_hash"))
         .where(F.col("min_hash") <= ceiling)
@@ -111,17 +121,19 @@ def find_contamination(
 
     Returns doc_id, item_id, shared_shingles, item_shingles and their exact ratio ``containment``,
     which is at least ``threshold``. Words are runs of letters and digits, so case, punctuation and
-    line breaks do not matter. An item of fewer than ``width`` words matches only a document of
-    just those words. Texts that are null or have no word match nothing, and repeated rows count
+    line breaks do not matter. An item of fewer than ``width`` words matches every document that has
+    all of them in a row. Texts that are null or have no word match nothing, and repeated rows count
     once. An item with a null id is searched for like any other.
     """
     texts = texts_of(documents)
     shingles = F.sort_array(F.array_distinct(shingle_hashes("text", width)))
-    listed = stored(benchmark.select("item_id", shingles.alias("shingles")))
+    item_width = F.least(F.size(_words("text")), F.lit(width)).alias("width")
+    listed = stored(benchmark.select("item_id", shingles.alias("shingles"), item_width))
     listed = listed.where("shingles IS NOT NULL").withColumn("item_key", F.xxhash64("shingles"))
     items = listed.select("item_key", "shingles").distinct()
+    widths = sorted(row.width for row in listed.select("width").distinct().collect()) or [width]
 
-    candidates = stored(_candidates(texts, items, threshold, width))
+    candidates = stored(_candidates(texts, items, threshold, widths))
     wanted = candidates.join(items, "item_key").select(
         "doc_id",
         "item_key",
@@ -129,7 +141,7 @@ def find_contamination(
         F.explode("shingles").alias("shingle"),
     )
     present = match_ids(texts, candidates.select("doc_id")).select(
-        "doc_id", F.explode(F.array_distinct(shingle_hashes("text", width))).alias("shingle")
+        "doc_id", F.explode(F.array_distinct(shingle_hashes("text", *widths))).alias("shingle")
     )
     return (
         wanted.join(present, ["doc_id", "shingle"], "left_semi")

@@ -50,16 +50,29 @@ def test_partial_leaks_of_items_of_every_size(spark, monkeypatch, threshold, bro
     assert rows_of(found) == brute_force(texts, items, threshold)
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = {size: prose(size, size) for size in range(1, 6)}
+    texts, leaks = {}, []
+    for size, item in items.items():
+        for text in item, f"{item} a b c d e", f"a b c, {item.upper()}! d e", f"a b c d e {item}":
+            leaks.append((len(texts), size, 1, 1, 1.0))
+            texts[len(texts)] = text
+    clean = {-1: f"a b {items[1]}s c d", -2: " a ".join(items[4].split()), -3: items[2].split()[0]}
+    documents, benchmark = corpus(spark, texts | clean), benchmark_of(spark, items.items())
+    assert rows_of(find_contamination(documents, benchmark)) == leaks
+    assert {row.doc_id for row in drop_contaminated(documents, benchmark).collect()} == set(clean)
+
+
 def test_odd_rows(spark):
     item = prose(12, 1)
     texts = dict(enumerate([*ODD_TEXTS, f"{prose(200_000, 2)}\n{item}", "x marks a spot"]))
     documents = corpus(spark, [*texts.items(), (6, texts[6]), (None, item)])
     items = [(1, item), (1, item), (None, item), (2, None), (3, "?"), (4, "X!")]
     benchmark = benchmark_of(spark, items)
-    leaks = [(3, 4, 1, 1, 1.0), (6, None, 8, 8, 1.0), (6, 1, 8, 8, 1.0)]
+    leaks = [(3, 4, 1, 1, 1.0), (6, None, 8, 8, 1.0), (6, 1, 8, 8, 1.0), (7, 4, 1, 1, 1.0)]
     assert rows_of(find_contamination(documents, benchmark)) == leaks
     kept = drop_contaminated(documents, benchmark)
-    assert rows_of(kept) == rows_of(documents.where("doc_id NOT IN (3, 6)"))
+    assert rows_of(kept) == rows_of(documents.where("doc_id NOT IN (3, 6, 7)"))
 
 
 def test_empty_tables(spark):
