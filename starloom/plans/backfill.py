@@ -9,16 +9,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.dates import key_date
+from starloom.functions.dates import date_key, key_date
+from starloom.functions.money import AMOUNT
 from starloom.operators import scd2
 from starloom.operators.checks import IntegrityError
-from starloom.operators.keys import with_stable_keys
+from starloom.operators.frames import with_implied, without_implied
+from starloom.operators.joins import lookup
+from starloom.operators.keys import digest_key, with_stable_keys
+from starloom.operators.sieve import transform_some
 from starloom.plans.history import LISTED_ATTRIBUTES, version_history
 from starloom.plans.marts import load_marts
 from starloom.plans.warehouse import FACT_PARTITIONS, ensure_facts, stored_name, write_described
-from starloom.session import run_concurrently
+from starloom.session import bulk_step, materialize, run_concurrently
 from starloom.sources.store import Store, Table
 from starloom.sources.tables import Sources
 from starloom.warehouse.dimensions import EXTRACTED_ON, MEMBER_BUILDERS, every_extract
@@ -39,13 +44,40 @@ def _write_history(sources: Sources, store: Store, dimension: Dimension) -> Tabl
     return written
 
 
+def _usual_values(fact: Fact) -> dict[str, Column]:
+    """The columns that most rows of a fact need not carry through a shuffle, and their values."""
+    usual = {fact.surrogate: digest_key(fact.grain)}
+    if fact == SALES:
+        usual |= dict.fromkeys(("gross", "net"), F.expr("quantity * unit_price").try_cast(AMOUNT))
+    return usual
+
+
+def _misbound_members(rows: DataFrame, dimension: Dimension, history: DataFrame) -> DataFrame:
+    """The members with a fact row that does not rest on the version of its ``day``."""
+    key = [*dimension.natural, dimension.surrogate]
+    spans = rows.groupBy(*key).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    covers = "first_day >= valid_from AND (valid_to IS NULL OR last_day <= valid_to)"
+    periods = history.select(*key, "valid_from", "valid_to")
+    misbound = lookup(spans, periods, key, "left_anti", where=covers)
+    return materialize(misbound.select(*dimension.natural))
+
+
+def _rebound(dimension: Dimension, history: DataFrame, rows: DataFrame) -> DataFrame:
+    key = dimension.surrogate
+    return scd2.with_version_on(rows.drop(key), history, dimension.natural, "day", key)
+
+
 def _write_rebound(store: Store, fact: Fact, versions: Mapping[Dimension, DataFrame]) -> Table:
     stored = store.read(stored_name(fact))
-    rows = stored.withColumn("day", key_date(fact.day_key))
-    for dimension, history in versions.items():
-        if dimension in fact.dimensions:
-            key = dimension.surrogate
-            rows = scd2.with_version_on(rows.drop(key), history, dimension.natural, "day", key)
+    usual = _usual_values(fact)
+    dated = stored.withColumn("day", key_date(fact.day_key)).drop(fact.day_key)
+    steps = [
+        (_misbound_members(dated, dimension, history), partial(_rebound, dimension, history))
+        for dimension, history in versions.items()
+        if dimension in fact.dimensions
+    ]
+    rows = transform_some(without_implied(dated, usual), *steps)
+    rows = with_implied(rows, usual).withColumn(fact.day_key, date_key("day"))
     return write_described(store, fact, rows.select(*stored.columns), partition_by=FACT_PARTITIONS)
 
 
@@ -59,7 +91,8 @@ def backfill(sources: Sources, store: Store) -> None:
     versions = {dimension: store.scan(table) for dimension, table in dimensions.items()}
     stored_facts = [fact for fact in FACTS if stored_name(fact) in store]
     jobs = {fact: partial(_write_rebound, store, fact, versions) for fact in stored_facts}
-    facts = run_concurrently(store.spark, jobs)
+    with bulk_step(store.spark):
+        facts = run_concurrently(store.spark, jobs)
     with store.transaction() as draft:
         draft.publish({stored_name(name): table for name, table in (dimensions | facts).items()})
         load_marts(draft, [mart for mart in MARTS if stored_name(mart.fact, mart.name) in store])

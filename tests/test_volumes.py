@@ -5,15 +5,16 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import literal_rows
+from starloom.operators.frames import literal_rows, with_implied, without_implied
 from starloom.operators.keys import digest_key
-from starloom.plans import warehouse
+from starloom.plans import backfill, marts, warehouse
 from starloom.session import BULK_SETTINGS, OPEN_FILES_SETTING, bulk_step
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.warehouse.model import SALES
-from tests.support import branch
+from tests.support import branch, rows_of
 
 
 @pytest.fixture
@@ -76,3 +77,21 @@ def test_a_bulk_step_respects_and_restores_the_settings(spark, configure):
         raise OSError("executor lost")
     assert during == BULK_SETTINGS | before
     assert spark.conf.getAll == before
+
+
+def test_values_that_are_not_the_usual_ones_survive_blanking(spark):
+    pairs = [(1, 2), (2, 5), (3, None), (None, None), (None, 7)]
+    rows, usual = literal_rows(spark, pairs, "a int, b int"), {"b": F.expr("a * 2")}
+    blanked = without_implied(rows, usual)
+    assert rows_of(blanked.select("b").dropna()) == [(5,), (7,)]
+    assert rows_of(with_implied(blanked, usual)) == rows_of(rows)
+
+
+def test_a_backfill_shuffles_no_line_that_is_on_the_right_versions(
+    spark, loaded, sample, written, shuffles
+):
+    sources, store = Sources(spark, sample.folder), branch(loaded(sample))
+    store.publish({}, withdraw=[*marts.mart_table_names(), "dw.fato_compras", "dw.fato_entregas"])
+    for _ in range(2):
+        backfill.backfill(sources, store)
+    assert {rows for names, rows in shuffles(written["dw.fato_vendas"]) if "net" in names} == {0}
