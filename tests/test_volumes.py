@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import literal_rows, with_implied, without_implied
 from starloom.operators.keys import digest_key
-from starloom.plans import backfill, marts, warehouse
+from starloom.plans import backfill, marts, staging, warehouse
 from starloom.session import BULK_SETTINGS, OPEN_FILES_SETTING, bulk_step
+from starloom.sources.schemas import RETAIL_LINES
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.warehouse.model import SALES
@@ -95,3 +96,10 @@ def test_a_backfill_shuffles_no_line_that_is_on_the_right_versions(
     for _ in range(2):
         backfill.backfill(sources, store)
     assert {rows for names, rows in shuffles(written["dw.fato_vendas"]) if "net" in names} == {0}
+
+
+def test_staging_shuffles_little_more_than_the_copies(spark, store, sample, written, shuffles):
+    sources = Sources(spark, sample.folder)
+    staging.load_staging(sources, store)
+    shuffled = sum(rows for _, rows in shuffles(written[staging.STAGED_NAMES[RETAIL_LINES]]))
+    assert shuffled < 0.2 * sources.read(RETAIL_LINES).count()
