@@ -14,7 +14,7 @@ from starloom.session import BULK_SETTINGS, OPEN_FILES_SETTING, bulk_step
 from starloom.sources.schemas import RETAIL_LINES
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
-from starloom.warehouse.model import SALES
+from starloom.warehouse.model import SALES, SALES_MART
 from tests.support import branch, rows_of
 
 
@@ -103,3 +103,13 @@ def test_staging_shuffles_little_more_than_the_copies(spark, store, sample, writ
     staging.load_staging(sources, store)
     shuffled = sum(rows for _, rows in shuffles(written[staging.STAGED_NAMES[RETAIL_LINES]]))
     assert shuffled < 0.2 * sources.read(RETAIL_LINES).count()
+
+
+def test_a_mart_copies_its_fact_without_sorting_it_again(loaded, sample):
+    store = branch(loaded(sample))
+    marts.load_marts(store, [SALES_MART])
+    assert not store.tables()["dm_vendas.fato_vendas"].sort_by
+    original = store.read("dw.fato_vendas")
+    copy = store.read("dm_vendas.fato_vendas").select(*original.columns)
+    assert copy.count() == original.count()
+    assert copy.exceptAll(original).isEmpty()
