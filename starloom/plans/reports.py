@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from starloom.warehouse.model import (
     REPORTS,
     SALES_MART,
     SUPPLY_MART,
+    Fact,
 )
 from starloom.warehouse.star import Star, StoredStar
 
@@ -34,6 +36,18 @@ SEGMENT_PROFILES = "07a_segmentos_resumo"
 SEGMENT_MEMBERS = "07b_clientes_segmentados"
 FORECAST = "08_previsao"
 
+# Even if no two of this many rows share a product, their sums take a few hundred megabytes.
+ROWS_PER_SUMMING_TASK = 4_000_000
+
+
+class _CoarseStar(StoredStar):
+    """Reads facts in few, large tasks, since every task shuffles its own sums for each product."""
+
+    def fact(self, fact: Fact, origin: str | None = None) -> DataFrame:
+        rows = super().fact(fact, origin)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.coalesce(max(cores, math.ceil(rows.count() / ROWS_PER_SUMMING_TASK)))
+
 
 def table_volumes(store: Store) -> DataFrame:
     """Row counts of the calendar and of every fact, in the warehouse and in its mart."""
@@ -63,14 +77,19 @@ def _calendar_reports(warehouse: Star) -> dict[str, DataFrame]:
     }
 
 
-def _mart_reports(selling: Star, buying: Star, shipping: Star) -> dict[str, DataFrame]:
-    carriers = logistics.carrier_performance(shipping)
+def _product_reports(selling: Star, buying: Star) -> dict[str, DataFrame]:
     margins = supply.product_margin(selling, buying)
     return {
         "02_top_produtos": sales.top_products_by_revenue(selling),
+        "06_margem_por_produto": margins.orderBy(F.desc_nulls_first("unit_margin"), "product_id"),
+    }
+
+
+def _mart_reports(selling: Star, shipping: Star) -> dict[str, DataFrame]:
+    carriers = logistics.carrier_performance(shipping)
+    return {
         "03_faturamento_uf": sales.revenue_by_state(selling),
         "05_transportadoras": carriers.orderBy(F.asc_nulls_last("mean_lead_days"), "carrier_name"),
-        "06_margem_por_produto": margins.orderBy(F.desc_nulls_first("unit_margin"), "product_id"),
     }
 
 
@@ -88,7 +107,8 @@ def export_reports(store: Store, output: Store) -> list[str]:
         "segments": lambda: write(_segment_reports(selling)),
         "forecast": lambda: write(_forecast_report(warehouse)),
         "calendar": lambda: write(_calendar_reports(warehouse)),
-        "marts": lambda: write(_mart_reports(selling, buying, shipping)),
+        "products": lambda: write(_product_reports(_CoarseStar(store, SALES_MART.name), buying)),
+        "marts": lambda: write(_mart_reports(selling, shipping)),
         "overview": lambda: write({"00_visao_geral": table_volumes(store).orderBy("name")}),
         "headlines": lambda: output.write_all({HEADLINES: executive_summary(selling, shipping)}),
     }

@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.functions import bitmaps
 from starloom.operators.frames import literal_rows, with_implied, without_implied
 from starloom.operators.keys import digest_key
-from starloom.plans import backfill, marts, staging, warehouse
+from starloom.plans import backfill, marts, reports, staging, warehouse
 from starloom.session import BULK_SETTINGS, OPEN_FILES_SETTING, bulk_step
 from starloom.sources.schemas import RETAIL_LINES
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
-from starloom.warehouse.model import SALES, SALES_MART
+from starloom.warehouse.model import FACTS, QUARANTINE, SALES, SALES_MART, WAREHOUSE
 from tests.support import branch, rows_of
 
 
@@ -52,6 +53,13 @@ def shuffles(configure):
     return run
 
 
+@pytest.fixture
+def shuffled_sales_columns(spark, loaded, awkward, written, shuffles):
+    """The column names of each shuffle in a load of the sales fact."""
+    warehouse.load_facts(Sources(spark, awkward.folder), branch(loaded(awkward)), [SALES])
+    return [names for names, _ in shuffles(written["dw.fato_vendas"])]
+
+
 def test_fact_keys_take_few_bytes_on_disk(spark, store):
     chance = random.Random(1)
     lines = [(number // 3, number, chance.randrange(4000)) for number in range(20_000)]
@@ -113,3 +121,26 @@ def test_a_mart_copies_its_fact_without_sorting_it_again(loaded, sample):
     copy = store.read("dm_vendas.fato_vendas").select(*original.columns)
     assert copy.count() == original.count()
     assert copy.exceptAll(original).isEmpty()
+
+
+def test_sales_lines_are_shuffled_without_product_keys(shuffled_sales_columns):
+    of_lines = [names for names in shuffled_sales_columns if "quantity" in names]
+    assert len(of_lines) == 2
+    assert not any("product_sk" in names for names in of_lines)
+
+
+def test_facts_are_the_same_when_no_dimension_fits_a_broadcast(spark, loaded, awkward, monkeypatch):
+    packed = loaded(awkward)
+    joined = branch(packed)
+    monkeypatch.setattr(bitmaps, "MAX_BROADCAST_BYTES", 0)
+    warehouse.load_facts(Sources(spark, awkward.folder), joined)
+    for name in (f"{layer}.{fact.table}" for layer in (WAREHOUSE, QUARANTINE) for fact in FACTS):
+        assert rows_of(joined.read(name)) == rows_of(packed.read(name))
+
+
+def test_product_reports_add_up_many_small_files_in_few_tasks(spark, store, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    cores = spark.sparkContext.defaultParallelism
+    store.replace({"dm_vendas.fato_vendas": spark.range(0, 9000, 1, 3 * cores)})
+    lines = reports._CoarseStar(store, SALES_MART.name).fact(SALES)
+    assert (lines.rdd.getNumPartitions(), lines.count()) == (cores, 9000)
