@@ -16,6 +16,7 @@ from itertools import chain, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.bitmaps import bits_of, fits_broadcast, has_bit, word_of
 from starloom.operators.states import without_copies
 from starloom.session import SPLIT_HOT_KEYS_SETTING
 
@@ -77,12 +78,22 @@ def used_members(
 ) -> DataFrame:
     """The dimension rows that the fact refers to through any of the ``roles`` columns.
 
-    The fact is reduced to its distinct keys first, so several roles need one scan and one
-    equi-join instead of a join on an OR condition.
+    The fact is reduced to a bitmap of its integer keys first, so several roles need one scan and
+    one equi-join instead of a join on an OR condition. The dimension is shuffled only if its keys
+    span more than a broadcast bitmap can hold.
     """
     value = F.explode(F.array(*roles)) if len(roles) > 1 else F.col(roles[0])
-    used = fact.select(value.alias("_used")).distinct()
-    return dimension.join(used, F.expr(f"{key} = _used"), "left_semi")
+    lowest, highest = (end or 0 for end in dimension.agg(F.min(key), F.max(key)).first())
+    used = (
+        fact.select(value.alias("_used"))
+        .where(F.col("_used").between(lowest, highest))
+        .groupBy(F.expr(f"{word_of('_used')} AS _word"))
+        .agg(F.expr(f"{bits_of('_used')} AS _bits"))
+    )
+    if fits_broadcast(highest // 64 - lowest // 64 + 1):
+        used = F.broadcast(used)
+    is_used = F.expr(f"{word_of(key)} = _word AND {has_bit('_bits', key)}")
+    return dimension.join(used, is_used, "left_semi")
 
 
 def near_ids(stored: DataFrame, key: str, batch: DataFrame) -> DataFrame:

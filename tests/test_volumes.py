@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import bitmaps
 from starloom.operators.frames import literal_rows, with_implied, without_implied
+from starloom.operators.joins import used_members
 from starloom.operators.keys import digest_key
 from starloom.plans import backfill, marts, reports, staging, warehouse
 from starloom.session import BULK_SETTINGS, OPEN_FILES_SETTING, bulk_step
@@ -144,3 +145,15 @@ def test_product_reports_add_up_many_small_files_in_few_tasks(spark, store, conf
     store.replace({"dm_vendas.fato_vendas": spark.range(0, 9000, 1, 3 * cores)})
     lines = reports._CoarseStar(store, SALES_MART.name).fact(SALES)
     assert (lines.rdd.getNumPartitions(), lines.count()) == (cores, 9000)
+
+
+@pytest.mark.parametrize("step", [1, 2**55], ids=["running keys", "scattered keys"])
+def test_used_members_are_shuffled_only_if_their_keys_are_scattered(
+    spark, configure, shuffles, step
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = spark.range(-70, 200).selectExpr(f"id * {step} AS key", "id AS label")
+    uses = [(-64 * step,), (63 * step,), (63 * step,), (250 * step,), (None,)]
+    used = used_members(members, "key", literal_rows(spark, uses, "role bigint"), ["role"])
+    assert rows_of(used) == [(-64 * step, -64), (63 * step, 63)]
+    assert any("label" in names for names, _ in shuffles(used)) == (step > 1)
