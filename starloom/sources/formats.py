@@ -20,7 +20,16 @@ _DIALECT = {
     "mode": "FAILFAST",
 }
 # A fact is stored again in its mart and by every refresh, so it pays to compress tables well.
-_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "7"}
+# Ascending ids are stored as differences, which Parquet does only in the absence of a dictionary.
+# All tables get the same options, because writers in one JVM share their choice of encodings.
+_ASCENDING_IDS = ("order_id", "line_id", "purchase_id")
+_COMPRESSION = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "7",
+    "parquet.writer.version": "v2",
+    "parquet.page.row.count.limit": "100000",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _ASCENDING_IDS},
+}
 _WRITE_OPTIONS = {PARQUET: _COMPRESSION, DELIMITED: {**_DIALECT, "lineSep": "\n"}}
 # With a null marker that never occurs, an empty field reads as null and "" as empty text.
 _READ_OPTIONS = {

@@ -157,3 +157,12 @@ def test_used_members_are_shuffled_only_if_their_keys_are_scattered(
     used = used_members(members, "key", literal_rows(spark, uses, "role bigint"), ["role"])
     assert rows_of(used) == [(-64 * step, -64), (63 * step, 63)]
     assert any("label" in names for names, _ in shuffles(used)) == (step > 1)
+
+
+def test_ascending_ids_are_stored_in_less_than_a_bit_each(spark, store):
+    rows = spark.range(0, 90_000, 1, 1).selectExpr("id div 3 AS order_id", "id AS line_id")
+    table = store.write("a.lines", rows)
+    (folder,) = store.paths(table)
+    size = sum(file.stat().st_size for file in Path(folder.removeprefix("file:")).glob("*.parquet"))
+    assert size < 2 * 90_000 / 8
+    assert rows_of(store.scan(table)) == rows_of(rows)
