@@ -32,6 +32,16 @@ def latest(rows: DataFrame, key: Sequence[str], by: Sequence[str], *extra: Colum
     return _pick("max_by", rows, key, by, *extra)
 
 
+def latest_rows(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+    """The same as ``latest`` by one column, but by sorting, so Catalyst sees no unique key.
+
+    ``latest`` shuffles a copy of ``by`` beside every value, which nearly doubles a wide row.
+    """
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(by)))
+    values = [f"if({by} IS NULL, NULL, {name}) AS {name}" for name in rows.drop(*key).columns]
+    return rows.withColumn("_age", number).where("_age = 1").selectExpr(*key, *values)
+
+
 def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, like ``dropDuplicates`` but by sorting.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fold
 from starloom.operators.frames import stack
 from starloom.operators.joins import lookup
-from starloom.operators.states import earliest, latest
+from starloom.operators.states import earliest, latest_rows
 from starloom.sources.schemas import ADDRESSES, EXPORT_MASTERS, EXPORT_ORDERS, STREETS
 from starloom.sources.tables import Sources
 from starloom.warehouse.countries import HOME_COUNTRY, standard_country
@@ -66,7 +66,7 @@ def neighbourhoods(sources: Sources, municipalities: DataFrame) -> DataFrame:
 
 def current_orders(sources: Sources) -> DataFrame:
     """The latest state of every export order."""
-    return latest(sources.read(EXPORT_ORDERS), ["order_id"], ["loaded_at"])
+    return latest_rows(sources.read(EXPORT_ORDERS), ["order_id"], "loaded_at")
 
 
 def with_destination(orders: DataFrame) -> DataFrame:

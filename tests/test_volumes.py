@@ -11,11 +11,13 @@ from starloom.functions import bitmaps
 from starloom.operators.frames import literal_rows, with_implied, without_implied
 from starloom.operators.joins import used_members
 from starloom.operators.keys import digest_key
+from starloom.operators.states import latest, latest_rows
 from starloom.plans import backfill, marts, reports, staging, warehouse
 from starloom.session import BULK_SETTINGS, OPEN_FILES_SETTING, bulk_step
 from starloom.sources.schemas import RETAIL_LINES
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
+from starloom.warehouse.localities import current_orders
 from starloom.warehouse.model import FACTS, QUARANTINE, SALES, SALES_MART, WAREHOUSE
 from tests.support import branch, rows_of
 
@@ -166,3 +168,15 @@ def test_ascending_ids_are_stored_in_less_than_a_bit_each(spark, store):
     size = sum(file.stat().st_size for file in Path(folder.removeprefix("file:")).glob("*.parquet"))
     assert size < 2 * 90_000 / 8
     assert rows_of(store.scan(table)) == rows_of(rows)
+
+
+def test_orders_are_shuffled_in_their_latest_state_with_one_timestamp(spark, awkward, shuffles):
+    orders = current_orders(Sources(spark, awkward.folder)).select("freight", "ship_city")
+    columns = {"order_id", "loaded_at", "freight", "ship_city"}
+    assert shuffles(orders) == [(columns, orders.count())]
+
+
+def test_sorting_and_aggregating_pick_the_same_latest_state(spark):
+    states = [(1, 1, "a"), (1, 2, None), (1, None, "b"), (2, None, "c"), (None, 1, "")]
+    rows = literal_rows(spark, states * 2, "id int, seen int, text string")
+    assert rows_of(latest_rows(rows, ["id"], "seen")) == rows_of(latest(rows, ["id"], ["seen"]))
