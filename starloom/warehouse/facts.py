@@ -161,8 +161,8 @@ def _with_converted_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _retail_headers(sources: Sources, star: Star) -> DataFrame:
-    headers = sources.read(RETAIL_SALES).selectExpr(
+def _retail_headers(sources: Sources) -> DataFrame:
+    return sources.read(RETAIL_SALES).selectExpr(
         "id_venda AS order_id",
         "id_pessoa AS customer_id",
         "data_venda AS sale_date",
@@ -170,9 +170,14 @@ def _retail_headers(sources: Sources, star: Star) -> DataFrame:
         "loaded_at AS header_loaded_at",
         "true AS has_header",
     )
+
+
+def _homes(sources: Sources, star: Star) -> Directory:
+    """Gives the key of the locality in which a retail customer's preferred address lies."""
     homes = preferred_addresses(sources).selectExpr("person_id AS customer_id", "neighbourhood_id")
-    headers = _bind(headers, star, CUSTOMER, RETAIL)
-    return lookup(headers, _locate(homes, star, ("neighbourhood_id",)), "customer_id")
+    located = _locate(homes, star, ("neighbourhood_id",))
+    key = star.surrogates(LOCALITY) or ["neighbourhood_id"]
+    return star.directory(located.select("customer_id", *key), "has_home")
 
 
 def retail_sales(sources: Sources, star: Star) -> Screening:
@@ -186,8 +191,9 @@ def retail_sales(sources: Sources, star: Star) -> Screening:
         "id_venda AS order_id",
         "loaded_at",
     )
-    headers, parties = _retail_headers(sources, star), []
-    products, has_copies = _members(star, PRODUCT, RETAIL), sources.has_copies(RETAIL_LINES)
+    parties = [_members(star, CUSTOMER, RETAIL), _homes(sources, star)]
+    products = _members(star, PRODUCT, RETAIL)
+    headers, has_copies = _retail_headers(sources), sources.has_copies(RETAIL_LINES)
     lines = _attach_orders(lines, products, headers, parties, "line_id", has_copies)
     return Screening(
         "retail",

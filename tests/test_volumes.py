@@ -180,3 +180,8 @@ def test_sorting_and_aggregating_pick_the_same_latest_state(spark):
     states = [(1, 1, "a"), (1, 2, None), (1, None, "b"), (2, None, "c"), (None, 1, "")]
     rows = literal_rows(spark, states * 2, "id int, seen int, text string")
     assert rows_of(latest_rows(rows, ["id"], "seen")) == rows_of(latest(rows, ["id"], ["seen"]))
+
+
+def test_retail_headers_are_shuffled_once_and_without_keys(shuffled_sales_columns):
+    (headers,) = [names for names in shuffled_sales_columns if "invoice_date" in names]
+    assert not headers & {"customer_sk", "locality_sk"}
