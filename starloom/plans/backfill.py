@@ -46,7 +46,7 @@ def _write_history(sources: Sources, store: Store, dimension: Dimension) -> Tabl
 
 def _usual_values(fact: Fact) -> dict[str, Column]:
     """The columns that most rows of a fact need not carry through a shuffle, and their values."""
-    usual = {fact.surrogate: digest_key(fact.grain)}
+    usual = {fact.surrogate: digest_key(fact.key_parts)}
     if fact == SALES:
         usual |= dict.fromkeys(("gross", "net"), F.expr("quantity * unit_price").try_cast(AMOUNT))
     return usual

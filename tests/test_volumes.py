@@ -185,3 +185,12 @@ def test_sorting_and_aggregating_pick_the_same_latest_state(spark):
 def test_retail_headers_are_shuffled_once_and_without_keys(shuffled_sales_columns):
     (headers,) = [names for names in shuffled_sales_columns if "invoice_date" in names]
     assert not headers & {"customer_sk", "locality_sk"}
+
+
+def test_the_key_of_a_numbered_line_leaves_out_its_product(loaded, awkward):
+    sales = loaded(awkward).read("dw.fato_vendas")
+    assert sales.select("sale_sk").distinct().count() == sales.count()
+    retail = sales.where("origin = 'RETAIL'")
+    short_keys = rows_of(retail.select(digest_key(["origin", "order_id", "line_id"])))
+    assert short_keys
+    assert rows_of(retail.select("sale_sk")) == short_keys
