@@ -13,12 +13,14 @@ from starloom.operators.joins import used_members
 from starloom.operators.keys import digest_key
 from starloom.operators.states import latest, latest_rows
 from starloom.plans import backfill, marts, reports, staging, warehouse
+from starloom.quality import warehouse_checks
 from starloom.session import BULK_SETTINGS, OPEN_FILES_SETTING, bulk_step
 from starloom.sources.schemas import RETAIL_LINES
 from starloom.sources.store import Store
 from starloom.sources.tables import Sources
 from starloom.warehouse.localities import current_orders
 from starloom.warehouse.model import FACTS, QUARANTINE, SALES, SALES_MART, WAREHOUSE
+from starloom.warehouse.star import StoredStar
 from tests.support import branch, rows_of
 
 
@@ -194,3 +196,13 @@ def test_the_key_of_a_numbered_line_leaves_out_its_product(loaded, awkward):
     short_keys = rows_of(retail.select(digest_key(["origin", "order_id", "line_id"])))
     assert short_keys
     assert rows_of(retail.select("sale_sk")) == short_keys
+
+
+def test_counting_source_lines_shuffles_little_more_than_the_copies(
+    spark, loaded, awkward, shuffles
+):
+    lines = spark.range(20_100).selectExpr("id % 20000 AS id_itemvenda")
+    sources = Sources(spark, awkward.folder).substitute({RETAIL_LINES: lines})
+    counts = warehouse_checks.reconcile_counts(sources, StoredStar(loaded(awkward)))
+    assert ("fato_vendas", "RETAIL", 20_000) in [row[:3] for row in counts.collect()]
+    assert sum(rows for names, rows in shuffles(counts) if "id_itemvenda" in names) < 500
