@@ -108,11 +108,7 @@ def _attach_orders(
 
 
 def _bind(rows: DataFrame, star: Star, dimension: Dimension, origin: str) -> DataFrame:
-    """Add ``known_<dimension>`` and, from a stored dimension, the current surrogate key."""
-    members = star.current(dimension, origin).selectExpr(
-        dimension.source_id, *star.surrogates(dimension), f"true AS known_{dimension.name}"
-    )
-    return lookup(rows, members, dimension.source_id)
+    return _members(star, dimension, origin).attach(rows)
 
 
 def _locate(rows: DataFrame, star: Star, by: tuple[str, ...]) -> DataFrame:
@@ -267,13 +263,13 @@ def _export_orders(sources: Sources) -> DataFrame:
 
 
 def _bind_orders(orders: DataFrame, star: Star) -> DataFrame:
-    """Add to export orders their date keys, locality, customer and their day's buy rate."""
+    """Add to export orders their date keys, locality and their day's buy rate."""
     # At most one row per calendar day, so this is safe to broadcast.
     rates = star.daily_rates().where(in_calendar("rate_date", *star.span))
     rates = F.broadcast(rates.selectExpr("rate_date AS order_date", "buy_rate AS rate"))
     orders = _with_date_keys(orders, star, "order_date", "ship_date")
     orders = orders.join(rates, "order_date", "left")
-    return _bind(_locate(orders, star, DESTINATION), star, CUSTOMER, EXPORT)
+    return _locate(orders, star, DESTINATION)
 
 
 def export_sales(sources: Sources, star: Star) -> Screening:
@@ -289,8 +285,9 @@ def export_sales(sources: Sources, star: Star) -> Screening:
     # rule, and the generated method would grow too long for the JVM to compile.
     exact_discount = float_decimal("source_discount", FLOAT_FRACTION)
     lines = lines.withColumns({**float_parts("source_price"), "exact_discount": exact_discount})
-    orders = _bind(_bind_orders(_export_orders(sources), star), star, SELLER, EXPORT)
-    lines = _attach_orders(lines, _members(star, PRODUCT, EXPORT), orders, [], "product_id")
+    orders = _bind_orders(_export_orders(sources), star)
+    parties = [_members(star, dimension, EXPORT) for dimension in (CUSTOMER, SELLER)]
+    lines = _attach_orders(lines, _members(star, PRODUCT, EXPORT), orders, parties, "product_id")
     return Screening(
         "export",
         _with_converted_amounts(lines),
@@ -388,7 +385,7 @@ def deliveries(sources: Sources, star: Star) -> Screening:
     )
     # Both sides are still partitioned by order here, so the join needs no shuffle.
     orders = _export_orders(sources).join(item_counts, "order_id", "left")
-    orders = _bind(_bind_orders(orders, star), star, CARRIER, EXPORT)
+    orders = _bind(_bind(_bind_orders(orders, star), star, CUSTOMER, EXPORT), star, CARRIER, EXPORT)
     orders = orders.withColumns(float_parts("source_freight"))
     return Screening(
         "deliveries",

@@ -206,3 +206,9 @@ def test_counting_source_lines_shuffles_little_more_than_the_copies(
     counts = warehouse_checks.reconcile_counts(sources, StoredStar(loaded(awkward)))
     assert ("fato_vendas", "RETAIL", 20_000) in [row[:3] for row in counts.collect()]
     assert sum(rows for names, rows in shuffles(counts) if "id_itemvenda" in names) < 500
+
+
+def test_export_orders_are_shuffled_without_customer_and_seller_keys(shuffled_sales_columns):
+    of_orders = [names for names in shuffled_sales_columns if "ship_date" in names]
+    assert of_orders
+    assert not any(names & {"customer_sk", "seller_sk"} for names in of_orders)
