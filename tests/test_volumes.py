@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import bitmaps
+from starloom.operators.checks import ForeignKey, check_foreign_keys
 from starloom.operators.frames import literal_rows, with_implied, without_implied
 from starloom.operators.joins import used_members
 from starloom.operators.keys import digest_key
@@ -212,3 +213,19 @@ def test_export_orders_are_shuffled_without_customer_and_seller_keys(shuffled_sa
     of_orders = [names for names in shuffled_sales_columns if "ship_date" in names]
     assert of_orders
     assert not any(names & {"customer_sk", "seller_sk"} for names in of_orders)
+
+
+def test_sound_references_are_counted_where_they_lie(spark, shuffles):
+    rows = spark.range(-9, 5010, 1, 2).selectExpr("nullif(id, 7) AS ref")
+    target = spark.range(-5, 5000, 1, 1).selectExpr("nullif(id, 70) AS id")
+    keys = [
+        ForeignKey("thrice", rows.union(rows).union(rows), "ref", target, "id"),
+        ForeignKey("aimless", rows.where("ref < 0"), "ref", target.where("false"), "id"),
+    ]
+    counts = check_foreign_keys(keys, count_unused=False)
+    assert rows_of(counts) == [
+        ("aimless", "ref", 9, 0, 9, 9, 0),
+        ("thrice", "ref", 15_057, 3, 45, 15, 5005),
+    ]
+    assert rows_of(counts) == rows_of(check_foreign_keys(keys).drop("unused"))
+    assert max(size for _, size in shuffles(counts)) < 5100
