@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.asof import period_lookup
-from starloom.operators.joins import lookup
+from starloom.operators.directory import Directory
 from starloom.operators.keys import highest_key, with_keys
 from starloom.session import materialize
 
@@ -111,11 +111,11 @@ def apply_snapshot(
         opened = opened.unionByName(first_versions(newcomers), allowMissingColumns=True)
     opened = with_keys(opened, key, surrogate, after=highest_key(dimension, surrogate))
 
-    closing = changed.selectExpr(surrogate, f"DATE '{effective - timedelta(days=1)}' AS _end")
-    kept = lookup(dimension, closing, surrogate).withColumns(
+    closing = Directory(changed.select(surrogate), "_ends").packed()
+    kept = closing.attach(dimension).withColumns(
         {
-            "valid_to": F.coalesce("_end", "valid_to"),
-            "is_current": F.expr("is_current AND _end IS NULL"),
+            "valid_to": F.expr(f"if(_ends, DATE '{effective - timedelta(days=1)}', valid_to)"),
+            "is_current": F.expr("is_current AND _ends IS NULL"),
         }
     )
     return kept.select(*dimension.columns).unionByName(opened.select(*dimension.columns))

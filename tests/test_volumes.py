@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from starloom.operators.checks import ForeignKey, check_foreign_keys
 from starloom.operators.frames import literal_rows, with_implied, without_implied
 from starloom.operators.joins import used_members
 from starloom.operators.keys import digest_key
+from starloom.operators.scd2 import apply_snapshot, first_versions
 from starloom.operators.states import latest, latest_rows
 from starloom.plans import backfill, marts, reports, staging, warehouse
 from starloom.quality import warehouse_checks
@@ -229,3 +231,13 @@ def test_sound_references_are_counted_where_they_lie(spark, shuffles):
     ]
     assert rows_of(counts) == rows_of(check_foreign_keys(keys).drop("unused"))
     assert max(size for _, size in shuffles(counts)) < 5100
+
+
+def test_closing_versions_does_not_shuffle_the_dimension(spark, configure, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = first_versions(spark.range(1000).selectExpr("id", "id + 1 AS sk", "0 AS price"))
+    snapshot = spark.range(1000).selectExpr("id", "int(id % 500 = 0) AS price")
+    merged = apply_snapshot(stored, snapshot, ["id"], ["price"], "sk", date(2026, 1, 2))
+    closed = merged.where("NOT is_current").select("id", "valid_to")
+    assert rows_of(closed) == [(0, date(2026, 1, 1)), (500, date(2026, 1, 1))]
+    assert max(rows for _, rows in shuffles(merged)) == 2
