@@ -18,7 +18,15 @@ from starloom.operators.joins import used_members
 from starloom.operators.keys import digest_key
 from starloom.plans.external import rate_tables, stored_municipalities
 from starloom.session import bulk_step, materialize, run_concurrently
-from starloom.sources.schemas import EXPORT, EXPORT_ORDERS, PURCHASE_LINES, RETAIL, RETAIL_SALES
+from starloom.sources.schemas import (
+    EXPORT,
+    EXPORT_LINES,
+    EXPORT_ORDERS,
+    PURCHASE_LINES,
+    RETAIL,
+    RETAIL_LINES,
+    RETAIL_SALES,
+)
 from starloom.sources.store import Store, Table
 from starloom.sources.tables import Sources
 from starloom.warehouse import dictionary
@@ -30,11 +38,13 @@ from starloom.warehouse.model import (
     CONFORMED_DIMENSIONS,
     DAILY_RATES_TABLE,
     DAY,
+    DELIVERIES,
     FACTS,
     LOCALITY,
     MARTS,
     PURCHASES,
     QUARANTINE,
+    SALES,
     WAREHOUSE,
     Dimension,
     Fact,
@@ -52,6 +62,12 @@ BUSINESS_DATES = {
     PURCHASE_LINES: "data_pedido",
     EXPORT_ORDERS: "order_date",
 }
+# The source tables whose records become the rows of each fact.
+FACT_RECORDS = {
+    SALES: (RETAIL_LINES, EXPORT_LINES),
+    PURCHASES: (PURCHASE_LINES,),
+    DELIVERIES: (EXPORT_ORDERS,),
+}
 
 
 def stored_name(table: Dimension | Fact, layer: str = WAREHOUSE) -> str:
@@ -151,7 +167,8 @@ def load_facts(sources: Sources, store: Store, facts: Iterable[Fact] = FACTS) ->
     """Replace facts and their quarantines, all or none, bound to the current stored members."""
     star = BulkStar(store)
     jobs = {fact: partial(_write_fact, sources, store, star, fact) for fact in facts}
-    with bulk_step(sources.spark):
+    sizes = [sources.read(table).count() for fact in jobs for table in FACT_RECORDS[fact]]
+    with bulk_step(sources.spark, max(sizes, default=0)):
         written = run_concurrently(sources.spark, jobs).values()
     store.publish({name: table for tables in written for name, table in tables.items()})
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -18,7 +19,10 @@ V = TypeVar("V")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+FIRST_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 MAX_CONCURRENT_JOBS = 8
+# A task joins and sorts this many fact rows in a few hundred megabytes.
+ROWS_PER_TASK = 600_000
 
 # Results do not depend on these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
@@ -88,15 +92,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def bulk_step(spark: SparkSession) -> Iterator[None]:
+def bulk_step(spark: SparkSession, rows: int = 0) -> Iterator[None]:
     """Run writes with those ``BULK_SETTINGS`` that the session leaves open, then free their disk.
 
     Spark drops a shuffle's files only when the driver collects the finished plan as garbage. A
     driver with memory to spare seldom does, so the shuffles of all steps would pile up.
+
+    If the session's partitions are too few to sort the ``rows`` of the largest table in memory,
+    shuffles start with more: Spark merges small partitions, but does not split evenly large ones.
     """
-    added = [name for name in BULK_SETTINGS if spark.conf.get(name, None) is None]
+    settings, partitions = dict(BULK_SETTINGS), math.ceil(rows / ROWS_PER_TASK)
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings[FIRST_PARTITIONS_SETTING] = str(partitions)
+    added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, BULK_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import session
 from starloom.functions import bitmaps
 from starloom.operators.checks import ForeignKey, check_foreign_keys
 from starloom.operators.frames import literal_rows, with_implied, without_implied
@@ -241,3 +242,17 @@ def test_closing_versions_does_not_shuffle_the_dimension(spark, configure, shuff
     closed = merged.where("NOT is_current").select("id", "valid_to")
     assert rows_of(closed) == [(0, date(2026, 1, 1)), (500, date(2026, 1, 1))]
     assert max(rows for _, rows in shuffles(merged)) == 2
+
+
+def test_a_fact_load_takes_more_partitions_for_more_lines(spark, loaded, awkward, monkeypatch):
+    sources, store, partitions = Sources(spark, awkward.folder), branch(loaded(awkward)), []
+
+    def record(*_):
+        partitions.append(spark.conf.get(session.FIRST_PARTITIONS_SETTING, None))
+        return {}
+
+    monkeypatch.setattr(warehouse, "_write_fact", record)
+    for rows_per_task in (1, 10**9):
+        monkeypatch.setattr(session, "ROWS_PER_TASK", rows_per_task)
+        warehouse.load_facts(sources.substitute({RETAIL_LINES: spark.range(9000)}), store, [SALES])
+    assert partitions == ["9000", None]
